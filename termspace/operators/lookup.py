@@ -1,0 +1,109 @@
+"""Looking keys up in a table that may be small or huge, from rows in which one key may be everywhere."""
+
+from copy import copy
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
+
+from termspace.runtime.batches import list_bounds, map_batches
+from termspace.runtime.limits import DOUBLE_BYTES, broadcast_limit
+from termspace.runtime.workspace import ROW_KEY, materialize_and_measure, with_row_key
+
+_ROW_OVERHEAD_BYTES = 32
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value).cast("bigint")
+    elif isinstance(kind, StructType):
+        size = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType | BinaryType | StructType | ArrayType):
+        size = F.aggregate(value, F.lit(0).cast("bigint"), lambda sofar, item: sofar + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, ArrayType):
+        size = F.array_size(value).cast("bigint") * DOUBLE_BYTES
+    else:
+        return F.lit(DOUBLE_BYTES)
+    return F.coalesce(size, F.lit(0)) + DOUBLE_BYTES
+
+
+class Lookup:
+    """A table to look ``key`` up in. It is computed once and measured, and its size picks the join strategy."""
+
+    def __init__(self, table: DataFrame, key: str):
+        row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema) + _ROW_OVERHEAD_BYTES
+        self.table, measured = materialize_and_measure(table, n_bytes=F.sum(row_bytes))
+        self.key = key
+        self.n_rows: int = measured["n_rows"]
+        self._n_bytes: int = measured["n_bytes"] or 0
+        self._limit = broadcast_limit(table.sparkSession)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the broadcast limit."""
+        return self._n_bytes <= self._limit
+
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """The table in Arrow form on every executor."""
+        if not self.is_small:
+            raise ValueError(f"a table of {self._n_bytes} bytes exceeds the broadcast limit of {self._limit}")
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+
+    def by(self, key: str) -> "Lookup":
+        """The same table, looked up by another of its columns."""
+        other = copy(self)
+        other.key = key
+        return other
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``facts`` to the table as ``facts.join(table, key, how)`` would, for inner and left kinds of join.
+
+        A small table is broadcast. Of a large one, only the rows for the most frequent keys are, so the facts that
+        would swamp a task never move; the rest meet in an ordinary shuffle.
+        """
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.key, how)
+        hot_keys = F.broadcast(self._hot_keys(facts))
+        hot = Lookup(self.table.join(hot_keys, self.key, "left_semi"), self.key)
+        hot_rows = F.broadcast(hot.table) if hot.is_small else hot.table.hint("merge")
+        frequent = facts.join(hot_keys, self.key, "left_semi").join(hot_rows, self.key, how)
+        rare = facts.join(hot_keys, self.key, "left_anti").join(self.table.hint("merge"), self.key, how)
+        return frequent.unionByName(rare)
+
+    def each(self, rows: DataFrame, column: str) -> DataFrame:
+        """Look up every element of the array ``column``. The table's keys must be unique.
+
+        Each other column of the table is added to ``rows`` as an array of the same length and order, with null
+        where an element is not in the table. With a small table, nothing is shuffled.
+        """
+        fields = [field for field in self.table.schema if field.name != self.key]
+        names, key = [field.name for field in fields], self.key
+        if not self.is_small:
+            return self._each_by_join(rows, column, names)
+        table = self.broadcast
+
+        def look_up(batch: pa.RecordBatch) -> list[pa.Array]:
+            found = table.value.select(names).take(pc.index_in(batch[column].flatten(), table.value[key]))
+            bounds = list_bounds(batch[column])
+            return [pa.ListArray.from_arrays(bounds, values.combine_chunks()) for values in found.columns]
+
+        return map_batches(rows, look_up, StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields]))
+
+    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """The keys that hold over one ``room``-th of the facts. There cannot be as many as ``room`` of them."""
+        room = max(1, self.n_rows * self._limit // (2 * self._n_bytes))
+        uses, measured = materialize_and_measure(facts.groupBy(self.key).count(), total=F.sum("count"))
+        return uses.where(F.col("count") > (measured["total"] or 0) / room).select(self.key)
+
+    def _each_by_join(self, rows: DataFrame, column: str, names: list[str]) -> DataFrame:
+        keyed = with_row_key(rows)
+        found = self.join(keyed.select(ROW_KEY, F.posexplode(column).alias("_position", self.key)), "left")
+        in_order = F.sort_array(F.collect_list(F.struct("_position", *names)))
+        regrouped = found.groupBy(ROW_KEY).agg(in_order.alias("_found"))
+        arrays = {name: F.coalesce(F.col("_found")[name], F.array()) for name in names}
+        return keyed.join(regrouped.hint("merge"), ROW_KEY, "left").withColumns(arrays).drop(ROW_KEY, "_found")

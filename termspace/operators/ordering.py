@@ -1,0 +1,52 @@
+"""Numbering and ranking rows without gathering them in one task."""
+
+import json
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termspace.runtime.workspace import materialize
+
+# ``monotonically_increasing_id`` holds the partition above this many bits, and the position within it below.
+_POSITION_BITS = 33
+
+
+class Numbered(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+
+
+def index_rows(frame: DataFrame, order: list[Column | str], name: str = "row_index", start: int = 0) -> Numbered:
+    """Number the rows from ``start``, without gaps, in the given order.
+
+    The rows are sorted into ranges, each range counts from zero, and the sizes of the ranges before it are added.
+    Only one number per partition is collected.
+    """
+    ranged = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    sizes = dict(ranged.groupBy(partition).count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), partition)
+    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    return Numbered(ranged.withColumn(name, offset + position), sum(sizes.values()))
+
+
+def first_rows(frame: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows with their ``place`` from 1. Each task keeps ``k``; the window sees only the last ``k``."""
+    return frame.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def first_rows_per_group(frame: DataFrame, keys: list[str], order: list[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group with their ``place`` from 1.
+
+    Spark applies the limit inside every task before it shuffles, so a huge group sends only ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= k)
+
+
+def latest_rows(frame: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
+    """For each key, the row whose ``version`` columns are greatest."""
+    return first_rows_per_group(frame, keys, [F.desc(name) for name in version], 1).drop("place")
