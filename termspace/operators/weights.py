@@ -83,9 +83,9 @@ class TfIdf:
         return found.withColumn("entries", F.sort_array(known)).withColumns(arrays).drop("term_id", "idf", "entries")
 
     def weighted_bags(self, idfs: Lookup | None = None) -> DataFrame:
-        """The bags with the ``weights`` of their ``terms``."""
-        found = (idfs or self.idf_lookup()).each(self.bags, "terms")
-        return found.withColumn("weights", F.zip_with("counts", "idf", lambda n, weight: n * weight)).drop("idf")
+        """The bags with the ``weights`` of their ``terms``. Under another corpus's ``idfs``, unknown terms weigh 0."""
+        weights = F.zip_with("counts", "idf", lambda count, weight: F.coalesce(count * weight, F.lit(0.0)))
+        return (idfs or self.idf_lookup()).each(self.bags, "terms").withColumn("weights", weights).drop("idf")
 
     def idf_lookup(self) -> Lookup:
         return Lookup(self.statistics().select("term", "idf"), "term")

@@ -12,7 +12,7 @@ from termspace.plans.text_jobs import Load
 from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources.matrix_files import DenseFormat, write_sparse_matrix
 from termspace.sources.parquet import save_table
-from termspace.sources.text_files import read_lines, write_dictionary
+from termspace.sources.text_files import read_dictionary, read_lines, read_token_lines, write_dictionary
 
 
 def build_tfidf_matrix(spark: SparkSession, dump: str, output: str, stop_words: DataFrame, dense: bool = False) -> DataFrame:
@@ -36,6 +36,11 @@ def export_dense_counts(docs: DataFrame, dictionary: DataFrame, output: str) ->
     DenseFormat(next_term_id(dictionary)).write(rows, output)
 
 
+def export_token_counts(spark: SparkSession, tokens: str, dictionary: str, output: str) -> None:
+    """Write token lines as a dense count matrix with one column per dictionary index."""
+    export_dense_counts(read_token_lines(spark, tokens), read_dictionary(spark, dictionary), output)
+
+
 def _format_of(lines: DataFrame, width: int | None) -> DenseFormat:
     return DenseFormat.of_most_lines(lines) if width is None else DenseFormat(width)
 

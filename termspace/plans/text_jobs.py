@@ -13,7 +13,13 @@ from termspace.functions.text import raw_words
 from termspace.linalg.layouts import to_bags
 from termspace.operators.analysis import analyse_dump, tokenize
 from termspace.operators.counting import distinct_terms, most_frequent_terms, term_counts, top_terms
-from termspace.operators.dictionary import WORD_LIST_SIZE, choose_word_list, count_matrix
+from termspace.operators.dictionary import (
+    WORD_LIST_SIZE,
+    build_dictionary,
+    choose_word_list,
+    count_matrix,
+    extend_dictionary,
+)
 from termspace.operators.records import parse_xml_rows
 from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources import text_files
@@ -94,6 +100,19 @@ def make_word_list(spark: SparkSession, counts: str, output: str, size: int = WO
     return chosen
 
 
+def make_dictionary(spark: SparkSession, tokens: str, output: str) -> DataFrame:
+    """Number all terms of token lines in code point order, as a dictionary."""
+    text_files.write_dictionary(build_dictionary(text_files.read_token_lines(spark, tokens)), output)
+    return text_files.read_dictionary(spark, output)
+
+
+def grow_dictionary(spark: SparkSession, tokens: str, dictionary: str, output: str) -> DataFrame:
+    """Add the new terms of token lines to the end of a dictionary; OUTPUT may be the dictionary's own folder."""
+    stored, docs = text_files.read_dictionary(spark, dictionary), text_files.read_token_lines(spark, tokens)
+    text_files.write_dictionary(extend_dictionary(stored, docs), output)
+    return text_files.read_dictionary(spark, output)
+
+
 def build_word_bags(spark: SparkSession, tokens: str, word_list: str, output: str) -> DataFrame:
     """Turn token lines into a table with one map from word index to count per document."""
     rows = count_matrix(text_files.read_token_lines(spark, tokens), text_files.read_word_list(spark, word_list))

@@ -8,7 +8,8 @@ from termspace.functions.arrays import comma_joined
 from termspace.linalg.layouts import small_table
 from termspace.operators import dictionary
 from termspace.operators.lsa import fit_counts
-from termspace.plans.maintenance import CorpusStore, DocumentStore, update_model
+from termspace.plans.maintenance import CorpusStore, DocumentStore
+from termspace.plans.model_jobs import add_documents
 from termspace.queries.shapes import bigint
 from termspace.runtime.workspace import scratch_folder
 from termspace.sources.tables import Tables
@@ -53,6 +54,6 @@ def append_documents_to_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The singular values of a stored model of the corpus, after it has taken in the deliveries."""
     tables, path = Tables(spark, folder), scratch_folder(spark, "model")
     fit_counts(tables.corpus().select("tokens")).model().save(path)
-    model = update_model(tables.deliveries(), path, delivery="token_lines")
+    model = add_documents(tables.deliveries(), path, delivery="token_lines")
     values = small_table(spark, component=np.arange(len(model.sigma), dtype=np.int32), sigma=model.sigma)
     return values.withColumns({"n_docs": bigint(model.n_docs), "n_terms": bigint(model.n_terms)})
