@@ -87,6 +87,10 @@ def _sweep(matrix: SparseMatrix, basis: ColumnFactor, earlier: ColumnFactor | No
     return Sweep(triangular(r, y), back.plus(earlier.times(y)))
 
 
+def _is_ill_conditioned(singular_values: np.ndarray) -> bool:
+    return len(singular_values) > 0 and singular_values[0] > ILL_CONDITIONED * singular_values[-1]
+
+
 def project(
     matrix: SparseMatrix, basis: ColumnFactor, tolerance: float = RANK_TOLERANCE, earlier: ColumnFactor | None = None
 ) -> Decomposition:
@@ -99,12 +103,15 @@ def project(
     _, strength, directions = np.linalg.svd(r)
     strength = strength[strength > tolerance * strength.max(initial=0)]
     to_q = directions[: len(strength)].T / strength
-    if len(strength) and strength[0] > ILL_CONDITIONED * strength[-1]:
+    if _is_ill_conditioned(strength):
         return project(matrix, basis.times(to_q), 1 / ILL_CONDITIONED, earlier)
     projected = back.times(to_q)
     _, sigma, small_u = np.linalg.svd(projected.r())
     small_u = small_u.T * leading_signs(projected.head @ small_u.T)
-    return Decomposition(matrix, sigma, projected.times(small_u / sigma), basis, to_q @ small_u)
+    v = projected.times(small_u / sigma)
+    if _is_ill_conditioned(sigma):
+        v = v.times(np.linalg.inv(v.r()))
+    return Decomposition(matrix, sigma, v, basis, to_q @ small_u)
 
 
 def power_iterations(

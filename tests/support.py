@@ -1,14 +1,17 @@
 """Ways to compare Spark's results with DuckDB's and NumPy's."""
 
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from termspace.queries.common_sql import COUNT_ROWS, SPARSE, TALL
+from termspace.sources.tables import DELIVERED_LINES
 
 
 @contextmanager
@@ -69,6 +72,17 @@ def documents(spark, token_lists):
     return spark.createDataFrame(list(enumerate(token_lists, 1)), "doc_id bigint, tokens array<string>")
 
 
+def delivered(spark, lines, file_name="live", day=1):
+    """The lines of one file, as they arrived on a day of January."""
+    arrived_at = datetime(2024, 1, day, tzinfo=UTC)
+    return spark.createDataFrame([(file_name, no, arrived_at, line) for no, line in enumerate(lines)], DELIVERED_LINES)
+
+
+def failing(frame):
+    """The same rows, but any job that reads them fails."""
+    return frame.where(F.assert_true(F.col(frame.columns[0]).isNull(), "stopped for the test").isNull())
+
+
 def tall_matrix(folder):
     return pivot(run_sql(folder, f"WITH {TALL} FROM tall_cells").to_pandas(), "row_id", "j", "y")
 
