@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite
-from termspace.linalg.kernels import leading_signs, weighted_sums
+from termspace.linalg.kernels import leading_signs, segment_products, weighted_sums
 from termspace.linalg.layouts import densify
 from termspace.linalg.products import multiply
 from termspace.linalg.qr import RFactor, r_factor
@@ -21,6 +21,8 @@ from termspace.linalg.svd import spectrum_table
 from termspace.runtime.batches import list_bounds, map_batches, to_matrix, to_vectors
 
 _DENSE_VALUES_AT_ONCE = 1 << 21
+# About how many products of a dense block cost as much as one product of scattered entries.
+_DENSE_SPEEDUP = 300
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,15 @@ def gram_matrix(rows: DataFrame, width: int) -> Summary:
     step = max(1, _DENSE_VALUES_AT_ONCE // width)
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        blocks = (densify(batch.slice(start, step), width) for start in range(0, len(batch), step))
-        return sum(block.T @ block for block in blocks)
+        bounds = list_bounds(batch["indices"])
+        if _DENSE_SPEEDUP * np.mean(np.diff(bounds) ** 2) > width**2:
+            blocks = (densify(batch.slice(start, step), width) for start in range(0, len(batch), step))
+            return sum(block.T @ block for block in blocks)
+        columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy().astype(float)
+        half = np.zeros((width, width))
+        for left, right in segment_products(bounds):
+            np.add.at(half.ravel(), columns[left] * width + columns[right], values[left] * values[right])
+        return half + half.T - np.diag(np.diag(half))
 
     return summarize(rows.select("indices", "values"), (width, width), of_batch, np.add)
 

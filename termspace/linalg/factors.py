@@ -1,27 +1,78 @@
 """Dense matrices with one row for each column of a sparse matrix: test matrices, term vectors and the like."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termspace.linalg.kernels import triangular
-from termspace.linalg.products import multiply, vec_or_zeros
 from termspace.linalg.qr import r_factor
+from termspace.runtime.batches import map_batches, pack_rows, to_matrix
 from termspace.runtime.workspace import materialize
 
 
+@dataclass(frozen=True, eq=False)
+class _PackedRows:
+    frame: DataFrame
+    width: int
+
+    @cached_property
+    def r(self) -> np.ndarray:
+        return r_factor(self.frame, self.width).r
+
+
+@dataclass(frozen=True)
+class Tail:
+    """Distributed rows of ``col_no`` and a packed ``vec``, times a small ``mix``. A missing row is zero.
+
+    Products with small matrices only change ``mix``, and the R factor of the rows is remembered, so a chain of
+    rotations and orthogonalizations reads the rows once.
+    """
+
+    source: _PackedRows
+    mix: np.ndarray
+
+    @classmethod
+    def of(cls, packed: DataFrame, width: int) -> "Tail":
+        return cls(_PackedRows(packed, width), np.eye(width))
+
+    @property
+    def width(self) -> int:
+        return self.mix.shape[1]
+
+    def rows(self) -> DataFrame:
+        """The rows with ``mix`` applied, still packed."""
+        mix = self.mix
+        if np.array_equal(mix, np.eye(len(mix))):
+            return self.source.frame
+
+        def mixed(batch: pa.RecordBatch) -> list[pa.Array]:
+            return [pack_rows(to_matrix(batch["vec"], len(mix)) @ mix)]
+
+        return map_batches(self.source.frame, mixed, "vec binary")
+
+    def beside(self, other: "Tail") -> "Tail":
+        if self.source is other.source:
+            return Tail(self.source, np.hstack([self.mix, other.mix]))
+        joined = self.rows().withColumnRenamed("vec", "left").join(other.rows().hint("merge"), "col_no", "full")
+        left, right = (F.lit(np.zeros(side.width).tobytes()) for side in (self, other))
+        vec = F.concat(F.coalesce("left", left), F.coalesce("vec", right))
+        return Tail.of(materialize(joined.select("col_no", vec.alias("vec"))), self.width + other.width)
+
+
 @dataclass(frozen=True)
 class ColumnFactor:
     """A tall dense matrix, split the way its ``SparseMatrix`` splits its columns.
 
-    ``head`` holds the rows for the leading columns, as many as fit the broadcast limit. ``tail`` holds the others as
-    a DataFrame of ``col_no`` and ``vec``, in which a missing row is zero; it is None if there are no others.
+    ``head`` holds the rows for the leading columns, as many as fit the broadcast limit. ``tail`` holds all others
+    on the cluster, and is None if there are none.
     """
 
     head: np.ndarray
-    tail: DataFrame | None
+    tail: Tail | None
 
     @property
     def width(self) -> int:
@@ -29,31 +80,31 @@ class ColumnFactor:
 
     def times(self, small: np.ndarray) -> "ColumnFactor":
         """The product with a small matrix."""
-        return ColumnFactor(self.head @ small, None if self.tail is None else multiply(self.tail, small))
+        return ColumnFactor(self.head @ small, self.tail and Tail(self.tail.source, self.tail.mix @ small))
+
+    def columns(self, start: int, end: int | None = None) -> "ColumnFactor":
+        """A range of its columns."""
+        return ColumnFactor(self.head[:, start:end], self.tail and Tail(self.tail.source, self.tail.mix[:, start:end]))
 
     def beside(self, other: "ColumnFactor") -> "ColumnFactor":
         """This matrix's columns followed by the other's."""
-        head = np.hstack([self.head, other.head])
-        if self.tail is None:
-            return ColumnFactor(head, None)
-        joined = self.tail.withColumnRenamed("vec", "left").join(other.tail.hint("merge"), "col_no", "full")
-        vec = F.concat(vec_or_zeros(self.width, "left"), vec_or_zeros(other.width))
-        return ColumnFactor(head, materialize(joined.select("col_no", vec.alias("vec"))))
+        return ColumnFactor(np.hstack([self.head, other.head]), self.tail and self.tail.beside(other.tail))
 
     def plus(self, other: "ColumnFactor") -> "ColumnFactor":
         """The sum with a matrix of the same shape."""
-        return self.beside(other).times(np.tile(np.eye(self.width), (2, 1)))
+        both = self.tail and self.tail.beside(other.tail)
+        return ColumnFactor(self.head + other.head, both and Tail(both.source, sum(np.hsplit(both.mix, 2))))
 
     def r(self) -> np.ndarray:
         """The square R of its QR factorization."""
-        of_tail = np.zeros((self.width, self.width)) if self.tail is None else r_factor(self.tail, self.width).r
-        return triangular(triangular(self.head), of_tail)
+        of_tail = [self.tail.source.r @ self.tail.mix] if self.tail else []
+        return triangular(triangular(self.head), *of_tail, np.zeros((self.width, self.width)))
 
     def inner(self, other: "ColumnFactor") -> np.ndarray:
         """``selfᵀ other``."""
         product = self.head.T @ other.head
-        if self.tail is None:
-            return product
-        joined = self.tail.withColumnRenamed("vec", "left").join(other.tail.hint("merge"), "col_no")
-        r = r_factor(joined.select(F.concat("left", "vec").alias("vec")), self.width + other.width).r
-        return product + r[:, : self.width].T @ r[:, self.width :]
+        if self.tail:
+            both = self.tail.beside(other.tail)
+            left, right = np.hsplit(both.source.r @ both.mix, [self.width])
+            product += left.T @ right
+        return product

@@ -9,7 +9,7 @@ from termspace.functions.scores import SCORE_STEPS
 from termspace.runtime.batches import run_bounds
 
 _CACHED_VALUES = 1 << 16
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 15
 _SCORES_AT_ONCE = 1 << 19
 _WELL_SEPARATED = 1e-3
 

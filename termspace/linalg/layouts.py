@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termspace.runtime.batches import list_bounds, map_batches, to_matrix, to_vectors
+from termspace.runtime.batches import list_bounds, map_batches, map_groups, to_matrix, to_vectors
 
 _VALUES_PER_TASK = 1 << 17
 
@@ -20,6 +20,13 @@ def densify(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
+def leading_entries(batch: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The column numbers, values and row bounds of a batch of sparse rows, within the first ``n_columns`` columns."""
+    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
+    leading = np.flatnonzero(columns < n_columns)
+    return columns[leading], values[leading], np.searchsorted(leading, list_bounds(batch["indices"]))
+
+
 def to_dense(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``values`` by a ``vec`` of ``width`` values."""
     return map_batches(rows, lambda batch: [to_vectors(densify(batch, width))], "vec array<double>", ["indices", "values"])
@@ -36,6 +43,17 @@ def to_bags(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bag", F.map_from_arrays("indices", "values")).drop("indices", "values")
 
 
+def gather_rows(cells: DataFrame, row: str = "row_id", column: str = "col_id") -> DataFrame:
+    """Sparse rows from cells without repeats. A row goes to one task, so the number of columns must be bounded."""
+
+    def gather(batch: pa.RecordBatch, bounds: np.ndarray) -> list[pa.RecordBatch]:
+        indices, values = (pa.ListArray.from_arrays(bounds, batch[name]) for name in (column, "value"))
+        return [pa.record_batch({row: batch[row].take(bounds[:-1]), "indices": indices, "values": values})]
+
+    typed = cells.select(F.col(row).cast("bigint"), F.col(column).cast("bigint"), F.col("value").cast("double"))
+    return map_groups(typed, [row], [column], gather, f"{row} bigint, indices array<bigint>, values array<double>")
+
+
 def sparse_entries(rows: DataFrame, index: str = "col_id", value: str = "value") -> DataFrame:
     """One row per stored entry of sparse rows."""
     return rows.select("*", F.inline(F.arrays_zip("indices", "values")).alias(index, value)).drop("indices", "values")

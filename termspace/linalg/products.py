@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite
-from termspace.linalg.kernels import standard_normal, sums_by_key
+from termspace.linalg.kernels import sums_by_key
 from termspace.operators.lookup import Lookup
-from termspace.runtime.batches import map_batches, map_groups, pack_rows, to_matrix, to_vectors, unpack_rows
+from termspace.runtime.batches import map_batches, map_groups, pack_rows, to_matrix, to_vectors
 
 # A task adds up its partial sums, and passes them on if need be, when it holds this many values.
 _HELD_VALUES = 1 << 23
@@ -22,9 +22,9 @@ def finite_or_zero(cells: DataFrame) -> DataFrame:
     return cells.select("row_id", "col_id", F.when(is_finite(value), value).otherwise(0.0).alias("value"))
 
 
-def vec_or_zeros(width: int, column: str = "vec") -> Column:
-    """A vector after an outer join, where a missing row is a row of zeros."""
-    return F.coalesce(column, F.array_repeat(F.lit(0.0), width))
+def vec_or_zeros(width: int) -> Column:
+    """``vec`` after an outer join, where a missing row is a row of zeros."""
+    return F.coalesce("vec", F.array_repeat(F.lit(0.0), width))
 
 
 def multiply(rows: DataFrame, small: np.ndarray) -> DataFrame:
@@ -36,17 +36,8 @@ def multiply(rows: DataFrame, small: np.ndarray) -> DataFrame:
     return map_batches(rows, product, "vec array<double>")
 
 
-def gaussian_vectors(ids: DataFrame, key: str, width: int, seed: int) -> DataFrame:
-    """Add a ``vec`` of standard normal values that depends only on the integer ``key`` and the seed."""
-
-    def draw(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [to_vectors(standard_normal(batch[key].to_numpy(), width, seed))]
-
-    return map_batches(ids, draw, "vec array<double>")
-
-
-def sum_vectors(terms: DataFrame, key: str, width: int) -> DataFrame:
-    """Per integer ``key``, the sum of ``value * vec``.
+def sum_vectors(terms: DataFrame, key: str, width: int, packed: bool = False) -> DataFrame:
+    """Per integer ``key``, the sum of ``value * vec``, as an array or ``packed`` into bytes.
 
     Tasks add up what they hold before the shuffle, so a key in a third of all rows moves no more than any other.
     """
@@ -57,7 +48,7 @@ def sum_vectors(terms: DataFrame, key: str, width: int) -> DataFrame:
         def combined() -> tuple[np.ndarray, np.ndarray]:
             return sums_by_key(*map(np.concatenate, zip(*held))) if len(held) > 1 else held[0]
 
-        def packed(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        def as_batch(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch({key: keys, "sum": pack_rows(sums)})
 
         for batch in batches:
@@ -66,17 +57,17 @@ def sum_vectors(terms: DataFrame, key: str, width: int) -> DataFrame:
             if sum(sums.size for _, sums in held) > _HELD_VALUES:
                 held = [combined()]
                 if held[0][1].size > _HELD_VALUES // 2:
-                    yield packed(*held.pop())
+                    yield as_batch(*held.pop())
         if held:
-            yield packed(*combined())
+            yield as_batch(*combined())
 
     def totals(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, sums = sums_by_key(batch[key].to_numpy(), unpack_rows(batch["sum"], width))
-        yield pa.record_batch({key: keys, "vec": to_vectors(sums)})
+        keys, sums = sums_by_key(batch[key].to_numpy(), to_matrix(batch["sum"], width))
+        yield pa.record_batch({key: keys, "vec": pack_rows(sums) if packed else to_vectors(sums)})
 
     typed = terms.select(F.col(key).cast("bigint"), F.col("value").cast("double"), "vec")
     partials = typed.mapInArrow(partial_sums, f"{key} bigint, sum binary")
-    return map_groups(partials, [key], [], totals, f"{key} bigint, vec array<double>")
+    return map_groups(partials, [key], [], totals, f"{key} bigint, vec {'binary' if packed else 'array<double>'}")
 
 
 def transpose_multiply(cells: DataFrame, rows: DataFrame, width: int) -> DataFrame:

@@ -6,28 +6,29 @@ multiplied where they lie, with no shuffle and no skew. The entries of the remai
 factor in a join, in which no key is frequent. A matrix with few columns has no tail.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import squared_length
-from termspace.linalg.factors import ColumnFactor
+from termspace.linalg.factors import ColumnFactor, Tail
 from termspace.linalg.kernels import standard_normal
-from termspace.linalg.layouts import collect_matrix, distribute, sparse_entries
-from termspace.linalg.products import finite_or_zero, gaussian_vectors, sum_vectors, vec_or_zeros
+from termspace.linalg.layouts import collect_matrix, distribute, gather_rows, sparse_entries
+from termspace.linalg.products import finite_or_zero, multiply, sum_vectors, vec_or_zeros
 from termspace.linalg.sweep import row_products, sweep_head
 from termspace.operators.lookup import Lookup
 from termspace.operators.ordering import index_rows
-from termspace.runtime.batches import map_batches, to_vectors
+from termspace.runtime.batches import map_batches, pack_rows, to_matrix, to_vectors
 from termspace.runtime.limits import broadcast_limit, broadcastable_vectors
 from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure
 
 _HAS_TAIL = "_has_tail"
-_SQUARES = "_squares"
 
 
 class Sweep(NamedTuple):
@@ -57,13 +58,7 @@ class SparseMatrix:
         Column ids are the ``indices``, from 0. Any numbering is right; busiest first is fastest.
         """
         n_head = min(n_cols, broadcastable_vectors(rows.sparkSession, width))
-        columns = {
-            "values": F.col("values").cast("array<double>"),
-            ROW_KEY: F.monotonically_increasing_id(),
-            _HAS_TAIL: F.coalesce(F.array_max("indices") >= n_head, F.lit(False)),
-            _SQUARES: squared_length(F.col("values")),
-        }
-        matrix = cls._stored(rows.withColumns(columns), n_cols, n_head)
+        matrix = cls._stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), n_cols, n_head)
         if n_head == n_cols:
             return matrix
         entries = sparse_entries(matrix._rows.where(_HAS_TAIL).select(ROW_KEY, "indices", "values"), "col_no")
@@ -76,23 +71,27 @@ class SparseMatrix:
         numbered, n_cols = index_rows(uses, [F.desc("count"), "col_id"], "col_no")
         col_ids = Lookup(numbered.select("col_id", "col_no"), "col_id")
         n_head = min(n_cols, broadcastable_vectors(cells.sparkSession, width))
+        entries = col_ids.join(finite_or_zero(cells)).withColumn(ROW_KEY, F.col("row_id").cast("bigint"))
         in_tail, value = F.col("col_no") >= n_head, F.col("value")
 
-        summed = col_ids.join(finite_or_zero(cells)).groupBy("row_id", "col_no").agg(F.sum(value).alias("value"))
-        summed = summed.withColumn(ROW_KEY, F.col("row_id").cast("bigint"))
-        tail = None if n_head == n_cols else materialize(summed.where(in_tail).drop("row_id"))
-        # Only head entries are gathered, so even a row that has every column stays within a fixed size.
-        rows = summed.groupBy("row_id", ROW_KEY).agg(
-            F.sort_array(F.collect_list(F.when(~in_tail, F.struct("col_no", "value")))).alias("head"),
-            F.bool_or(in_tail).alias(_HAS_TAIL),
-            F.sum(value * value).alias(_SQUARES),
-        )
-        rows = rows.withColumns({"indices": F.col("head.col_no"), "values": F.col("head.value")}).drop("head")
-        return replace(cls._stored(rows, n_cols, n_head), _tail=tail, _col_ids=col_ids)
+        # Within a row, one zero stands for all its tail entries, so even a row with every column has a bounded size.
+        head = entries.groupBy(ROW_KEY, F.least("col_no", F.lit(n_head)).alias("col_no"))
+        rows = gather_rows(head.agg(F.sum(F.when(in_tail, 0.0).otherwise(value)).alias("value")), ROW_KEY, "col_no")
+        matrix = replace(cls._stored(rows.withColumn("row_id", F.col(ROW_KEY)), n_cols, n_head), _col_ids=col_ids)
+        if n_head == n_cols:
+            return matrix
+        tail = entries.where(in_tail).groupBy(ROW_KEY, "col_no").agg(F.sum(value).alias("value"))
+        tail, measured = materialize_and_measure(tail, squares=F.sum(value * value))
+        return replace(matrix, squared_norm=matrix.squared_norm + measured["squares"], _tail=tail)
 
     @classmethod
     def _stored(cls, rows: DataFrame, n_cols: int, n_head: int) -> "SparseMatrix":
-        rows, measured = materialize_and_measure(rows, squares=F.sum(_SQUARES), tasks=F.max(F.spark_partition_id() + 1))
+        has_tail = F.coalesce(F.array_max("indices") >= n_head, F.lit(False))
+        rows, measured = materialize_and_measure(
+            rows.withColumns({"values": F.col("values").cast("array<double>"), _HAS_TAIL: has_tail}),
+            squares=F.sum(squared_length(F.col("values"))),
+            tasks=F.max(F.spark_partition_id() + 1),
+        )
         return cls(measured["n_rows"], n_cols, measured["squares"] or 0.0, n_head, measured["tasks"] or 0, rows)
 
     @property
@@ -106,8 +105,10 @@ class SparseMatrix:
     def gaussian(self, width: int, seed: int) -> ColumnFactor:
         """A factor of standard normal values that does not depend on partitioning."""
         head = standard_normal(np.arange(self._n_head), width, seed)
-        tail = None if self._tail is None else gaussian_vectors(self._tail_columns(), "col_no", width, seed)
-        return ColumnFactor(head, tail)
+        if self._tail is None:
+            return ColumnFactor(head, None)
+        drawn = _packed(self._tail_columns(), lambda batch: standard_normal(batch["col_no"].to_numpy(), width, seed))
+        return ColumnFactor(head, Tail.of(drawn, width))
 
     def factor_of(self, vectors: DataFrame, width: int) -> ColumnFactor:
         """A factor from rows of ``col_id`` and ``vec``. A column without one gets zeros."""
@@ -115,14 +116,18 @@ class SparseMatrix:
             numbered = vectors.select(F.col("col_id").alias("col_no"), "vec")
         else:
             numbered = self._col_ids.join(vectors.select("col_id", "vec")).drop("col_id")
-        tail = None if self._tail is None else numbered.where(F.col("col_no").between(self._n_head, self.n_cols - 1))
-        return ColumnFactor(collect_matrix(numbered, "col_no", (self._n_head, width)), tail)
+        head = collect_matrix(numbered, "col_no", (self._n_head, width))
+        if self._tail is None:
+            return ColumnFactor(head, None)
+        rest = numbered.where(F.col("col_no").between(self._n_head, self.n_cols - 1))
+        return ColumnFactor(head, Tail.of(_packed(rest, lambda batch: to_matrix(batch["vec"], width)), width))
 
     def vectors_of(self, factor: ColumnFactor) -> DataFrame:
         """A factor as ``col_id`` and ``vec``, with a row for every column."""
         vectors = distribute(self.spark, factor.head, "col_no")
-        if factor.tail is not None:
-            filled = self._tail_columns().join(factor.tail.hint("merge"), "col_no", "left")
+        if factor.tail:
+            mixed = multiply(factor.tail.source.frame, factor.tail.mix)
+            filled = self._tail_columns().join(mixed.hint("merge"), "col_no", "left")
             vectors = vectors.unionByName(filled.withColumn("vec", vec_or_zeros(factor.width)))
         if self._col_ids is None:
             return vectors.withColumnRenamed("col_no", "col_id")
@@ -130,7 +135,12 @@ class SparseMatrix:
 
     def times(self, factor: ColumnFactor) -> DataFrame:
         """``AX``: every row of the matrix with its identifying columns and its product as ``vec``."""
-        return _products(self._all_rows(self._rows_with_tail_share(factor)), self._broadcast(factor)).drop(ROW_KEY)
+        head, rows = self._broadcast(factor), self._all_rows(self._rows_with_tail_share(factor))
+
+        def products(batch: pa.RecordBatch) -> list[pa.Array]:
+            return [to_vectors(row_products(batch, head.value))]
+
+        return map_batches(rows.drop(ROW_KEY, _HAS_TAIL), products, "vec array<double>", drops=["indices", "values"])
 
     def sweep(self, factor: ColumnFactor) -> Sweep:
         """R of ``AX``, and ``AᵀAX``, from one pass over the matrix."""
@@ -141,8 +151,9 @@ class SparseMatrix:
         tail = None
         if linked is not None:
             linked.persist(StorageLevel.DISK_ONLY)
-            y = _products(linked, head).select(ROW_KEY, "vec").hint("merge")
-            tail = materialize(sum_vectors(self._tail.join(y, ROW_KEY), "col_no", factor.width))
+            y = _packed(linked.select(ROW_KEY, "indices", "values", "vec"), lambda batch: row_products(batch, head.value))
+            sums = sum_vectors(self._tail.join(y.hint("merge"), ROW_KEY), "col_no", factor.width, packed=True)
+            tail = Tail.of(materialize(sums), factor.width)
         too_much_to_collect = self._n_tasks * factor.head.nbytes > broadcast_limit(self.spark)
         r, back = sweep_head(self._all_rows(linked), head, factor.head.shape, too_much_to_collect)
         if linked is not None:
@@ -153,7 +164,7 @@ class SparseMatrix:
     def _broadcast(self, factor: ColumnFactor) -> Broadcast:
         if not self.suits(factor.width):
             raise ValueError(f"the matrix was not laid out for a factor of width {factor.width}")
-        return self.spark.sparkContext.broadcast(factor.head)
+        return self.spark.sparkContext.broadcast(np.ascontiguousarray(factor.head))
 
     def _tail_columns(self) -> DataFrame:
         return self.spark.range(self._n_head, self.n_cols).toDF("col_no")
@@ -162,7 +173,8 @@ class SparseMatrix:
         """The rows that have tail entries, with those entries' share of the product as ``vec``."""
         if self._tail is None:
             return None
-        shares = sum_vectors(self._tail.join(factor.tail.hint("merge"), "col_no"), ROW_KEY, factor.width)
+        terms = self._tail.join(factor.tail.rows().hint("merge"), "col_no")
+        shares = sum_vectors(terms, ROW_KEY, factor.width, packed=True)
         return self._rows.where(_HAS_TAIL).join(shares.hint("merge"), ROW_KEY, "left")
 
     def _all_rows(self, linked: DataFrame | None) -> DataFrame:
@@ -171,13 +183,8 @@ class SparseMatrix:
         return self._rows.where(~F.col(_HAS_TAIL)).unionByName(linked, allowMissingColumns=True)
 
 
-def _products(rows: DataFrame, head: Broadcast) -> DataFrame:
-    return map_batches(
-        rows.drop(_HAS_TAIL, _SQUARES),
-        lambda batch: [to_vectors(row_products(batch, head.value))],
-        "vec array<double>",
-        drops=["indices", "values"],
-    )
+def _packed(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    return map_batches(rows, lambda batch: [pack_rows(matrix_of(batch))], "vec binary", drops=["indices", "values"])
 
 
 def multiply_sparse(cells: DataFrame, vectors: DataFrame, width: int) -> DataFrame:

@@ -20,6 +20,8 @@ from termspace.linalg.sparse import SparseMatrix, Sweep
 
 # Directions of a sketch that are weaker than this, relative to the strongest, are floating-point noise.
 RANK_TOLERANCE = 1e-11
+# A component is signed so that its largest loading among this many leading columns is positive.
+_SIGN_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,7 @@ class Decomposition:
 
     def truncated(self, rank: int) -> "Decomposition":
         """The leading ``rank`` components, or all if there are fewer."""
-        leading = np.eye(self.rank)[:, :rank]
-        return replace(self, sigma=self.sigma[:rank], v=self.v.times(leading), rotation=self.rotation[:, :rank])
+        return replace(self, sigma=self.sigma[:rank], v=self.v.columns(0, rank), rotation=self.rotation[:, :rank])
 
     def singular_values(self) -> DataFrame:
         """``component``, ``sigma`` and ``energy``."""
@@ -105,13 +106,13 @@ def project(
     to_q = directions[: len(strength)].T / strength
     if _is_ill_conditioned(strength):
         return project(matrix, basis.times(to_q), 1 / ILL_CONDITIONED, earlier)
-    projected = back.times(to_q)
-    _, sigma, small_u = np.linalg.svd(projected.r())
-    small_u = small_u.T * leading_signs(projected.head @ small_u.T)
-    v = projected.times(small_u / sigma)
-    if _is_ill_conditioned(sigma):
+    _, sigma, small_u = np.linalg.svd(back.r() @ to_q, full_matrices=False)
+    rotation = to_q @ small_u.T
+    rotation *= leading_signs(back.head[:_SIGN_ROWS] @ rotation)
+    v = back.times(rotation / sigma)
+    if _is_ill_conditioned(sigma**2):
         v = v.times(np.linalg.inv(v.r()))
-    return Decomposition(matrix, sigma, v, basis, to_q @ small_u)
+    return Decomposition(matrix, sigma, v, basis, rotation)
 
 
 def power_iterations(

@@ -13,7 +13,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from termspace.linalg.kernels import sums_by_key, triangular, weighted_sums
-from termspace.runtime.batches import list_bounds, run_bounds, to_matrix
+from termspace.linalg.layouts import leading_entries
+from termspace.runtime.batches import run_bounds, to_matrix
 
 _COLUMNS_PER_PIECE = 128
 # Pieces with a negative number hold R factors, which are merged in this many groups.
@@ -21,16 +22,9 @@ _R_GROUPS = 64
 _PIECES = "piece bigint, columns binary, values binary"
 
 
-def _entries(batch: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The column numbers, values and row bounds of a batch's entries in the first ``n_columns`` columns."""
-    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-    leading = np.flatnonzero(columns < n_columns)
-    return columns[leading], values[leading], np.searchsorted(leading, list_bounds(batch["indices"]))
-
-
 def row_products(batch: pa.RecordBatch, head: np.ndarray) -> np.ndarray:
     """The batch's rows of ``AX``. A row that also has entries beyond the head brings their share as ``vec``."""
-    products = weighted_sums(head, *_entries(batch, len(head)))
+    products = weighted_sums(head, *leading_entries(batch, len(head)))
     if "vec" in batch.schema.names:
         has_share = batch["vec"].is_valid().to_numpy(zero_copy_only=False)
         products[has_share] += to_matrix(batch["vec"].drop_null(), head.shape[1])
@@ -48,7 +42,7 @@ class _Totals:
     def add_rows(self, batch: pa.RecordBatch, head: np.ndarray) -> None:
         y = row_products(batch, head)
         self.r = triangular(self.r, triangular(y))
-        columns, values, bounds = _entries(batch, len(head))
+        columns, values, bounds = leading_entries(batch, len(head))
         self._add(*sums_by_key(columns, y, np.repeat(np.arange(len(y)), np.diff(bounds)), values))
 
     def add_pieces(self, batches: Iterable[pa.RecordBatch]) -> "_Totals":

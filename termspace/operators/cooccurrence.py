@@ -1,6 +1,8 @@
 """Which terms occur together: the upper triangle of ``AᵀA`` for a count matrix A."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,45 +10,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termspace.linalg.kernels import segment_products
-from termspace.operators.dictionary import count_matrix
+from termspace.linalg.layouts import leading_entries
+from termspace.operators.dictionary import count_matrix, next_term_id
 from termspace.operators.lookup import Lookup
-from termspace.runtime.batches import list_bounds
+from termspace.runtime.batches import run_bounds
+from termspace.runtime.workspace import materialize
 
-_COLUMNS = ["i", "j", "n_docs", "product"]
+# Dense totals travel in pieces of this many cells.
+_PIECE_CELLS = 1 << 12
+_PARTIAL = "piece bigint, cells binary"
 
 
-def column_products(rows: DataFrame, dense_columns: int = 4096) -> DataFrame:
-    """For columns ``i <= j`` of sparse count rows, how many rows hold both, ``n_docs``, and their ``product``.
+def _leading_products(rows: DataFrame, n_columns: int) -> DataFrame:
+    """The products among the first ``n_columns`` columns.
 
-    Each task adds its rows into a triangle of fixed size for the first ``dense_columns`` columns and passes on only
-    the totals. Products that involve a later column are left to Spark's own aggregation.
+    Each task adds its rows into a triangle of fixed size and passes on only the totals, so what is shuffled
+    depends on the number of tasks, not of rows.
     """
+    column_starts = np.cumsum(np.arange(n_columns + 1))
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column_starts = np.cumsum(np.arange(dense_columns + 1))
-        n_docs, product = np.zeros((2, column_starts[-1]), np.int64)
+        totals = np.zeros((column_starts[-1], 2), np.int64)
         for batch in batches:
-            columns, counts = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-            for left, right in segment_products(list_bounds(batch["indices"])):
-                i, j, products = columns[left], columns[right], counts[left] * counts[right]
-                later = j >= dense_columns
-                if later.any():
-                    yield pa.record_batch([i[later], j[later], np.ones_like(j[later]), products[later]], _COLUMNS)
-                    i, j, products = i[~later], j[~later], products[~later]
-                np.add.at(n_docs, column_starts[j] + i, 1)
-                np.add.at(product, column_starts[j] + i, products)
-        used = np.flatnonzero(n_docs)
-        j = np.searchsorted(column_starts, used, side="right") - 1
-        yield pa.record_batch([used - column_starts[j], j, n_docs[used], product[used]], _COLUMNS)
-
-    partial = rows.select("indices", "values").mapInArrow(of_task, ", ".join(f"{name} bigint" for name in _COLUMNS))
-    return partial.groupBy("i", "j").agg(F.sum("n_docs").alias("n_docs"), F.sum("product").alias("product"))
+            columns, counts, bounds = leading_entries(batch, n_columns)
+            starts = column_starts[columns]
+            for left, right in segment_products(bounds):
+                places = 2 * (starts[right] + columns[left])
+                np.add.at(totals.ravel(), places, 1)
+                np.add.at(totals.ravel(), places + 1, counts[left] * counts[right])
+        used = np.flatnonzero(totals[:, 0])
+        cells, bounds = np.column_stack([used, totals[used]]), run_bounds(used // _PIECE_CELLS)
+        for start, end in pairwise(bounds):
+            yield pa.record_batch({"piece": [used[start] // _PIECE_CELLS], "cells": [cells[start:end].tobytes()]})
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = defaultdict(lambda: np.zeros((_PIECE_CELLS, 2), np.int64))
+        for batch in batches:
+            for piece, packed in zip(batch["piece"].to_pylist(), batch["cells"]):
+                cells = np.frombuffer(packed.as_buffer(), np.int64).reshape(-1, 3)
+                pieces[piece][cells[:, 0] % _PIECE_CELLS] += cells[:, 1:]
+        for piece, totals in pieces.items():
+            used = np.flatnonzero(totals[:, 0])
+            places = piece * _PIECE_CELLS + used
+            j = np.searchsorted(column_starts, places, side="right") - 1
+            yield pa.record_batch([places - column_starts[j], j, *totals[used].T], ["i", "j", "n_docs", "product"])
+
+    partial = rows.mapInArrow(of_task, _PARTIAL).repartition("piece")
+    return partial.mapInArrow(merged, "i bigint, j bigint, n_docs bigint, product bigint")
+
+
+def _later_products(rows: DataFrame, n_leading: int) -> DataFrame:
+    """The products that involve a later column. They are too scattered for a triangle, so Spark aggregates them."""
+    later = rows.select("*", F.posexplode("indices").alias("end", "j")).where(F.col("j") >= n_leading)
+    partners = F.inline(F.slice(F.arrays_zip("indices", "values"), 1, F.col("end") + 1)).alias("i", "of_i")
+    products = later.select("j", F.get("values", F.col("end")).alias("of_j"), partners)
+    return products.groupBy("i", "j").agg(F.count("*").alias("n_docs"), F.sum(F.col("of_i") * F.col("of_j")).alias("product"))
+
+
+def column_products(rows: DataFrame, width: int, dense_columns: int = 4096) -> DataFrame:
+    """For columns ``i <= j`` of sparse count rows, how many rows hold both, ``n_docs``, and their ``product``."""
+    rows = rows.select("indices", "values")
+    if width <= dense_columns:
+        return _leading_products(rows, width)
+    rows = materialize(rows)
+    return _leading_products(rows, dense_columns).unionByName(_later_products(rows, dense_columns))
 
 
 def term_cooccurrence(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``n_docs`` and ``product`` for the dictionary's terms ``term_a <= term_b`` that share a document."""
     names = Lookup(dictionary.select("term_id", "term"), "term_id")
-    named = column_products(count_matrix(docs.select("tokens"), names.table))
+    named = column_products(count_matrix(docs.select("tokens"), names.table), next_term_id(names.table))
     for side in ("i", "j"):
         named = names.join(named.withColumnRenamed(side, "term_id")).drop("term_id").withColumnRenamed("term", side)
     return named.select(F.least("i", "j").alias("term_a"), F.greatest("i", "j").alias("term_b"), "n_docs", "product")

@@ -52,8 +52,9 @@ def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int =
     tiled = _tiles(copies.originals, least, block_size)
     between = map_groups(tiled, ["term_id", "low_block", "high_block"], ["doc_id"], score_tiles, MATCHES)
     repeated = copies.originals.where(F.size("ids") > 1)
-    within = repeated.select("fingerprint", "ids", squared_length(F.col("values")).alias("score"))
-    return copies.neighbours(between.unionByName(within.where(F.col("score") >= least)))
+    within = repeated.select("doc_id", "fingerprint", "ids", squared_length(F.col("values")).alias("score"))
+    alike = within.where(F.col("score") >= least).withColumn("scores", F.array_repeat("score", F.size("ids")))
+    return copies.neighbours(between.unionByName(alike.drop("score")))
 
 
 def _shared_weights(corpus: TfIdf) -> DataFrame:

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
-def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """View a column of equally long vectors as a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+def to_matrix(vectors: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
+    """View a column of equally long vectors, plain or packed, as a matrix."""
+    if pa.types.is_list(vectors.type):
+        return vectors.flatten().to_numpy().reshape(len(vectors), width)
+    _, offsets, data = vectors.cast(pa.binary()).buffers()
+    start = np.frombuffer(offsets, np.int32)[vectors.offset]
+    return np.frombuffer(data, np.float64, len(vectors) * width, start).reshape(len(vectors), width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -27,13 +31,6 @@ def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())])
 
 
-def unpack_rows(packed: pa.BinaryArray, width: int) -> np.ndarray:
-    """The inverse of ``pack_rows``."""
-    _, offsets, data = packed.cast(pa.binary()).buffers()
-    start = np.frombuffer(offsets, np.int32)[packed.offset]
-    return np.frombuffer(data, np.float64, len(packed) * width, start).reshape(len(packed), width)
-
-
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
     """Where each list starts in ``lists.flatten()``, followed by where the last ends. Null lists are empty."""
     return np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(), dtype=np.int64)])

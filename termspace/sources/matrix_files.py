@@ -18,11 +18,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite, pairs_text
-from termspace.functions.text import trim_white_space, whole_number
-from termspace.runtime.batches import list_bounds, map_batches
+from termspace.functions.text import WHITE_SPACE, whole_number
+from termspace.runtime.batches import map_batches
 from termspace.sources.text_files import parse_token_lines, read_lines, write_lines
 
 
+def _fields_other_than(zero: str, lines: pa.StringArray) -> list:
+    """Per line: its id, its number of further fields, and the positions and texts of those that are not ``zero``.
+
+    The batch is scanned as one run of bytes. Zeros all have the same length, so the position of any other field
+    follows from its distance to the one before it.
+    """
+    # The space keeps an id of 0 from passing as a zero, and the comma closes each line's last field.
+    closed = pc.binary_join_element_wise(" ", lines, ",", "")
+    line_starts = np.frombuffer(closed.buffers()[1], np.int32, len(closed) + 1)
+    text = b"," + closed.buffers()[2][: line_starts[-1]] + bytes(len(zero) + 1)
+    data, stride, size = np.frombuffer(text, np.uint8), len(zero) + 1, line_starts[-1] + 1
+
+    is_comma = data[:size] == ord(",")
+    opens_zero = is_comma.copy()
+    for offset, byte in enumerate(f"{zero},".encode(), 1):
+        opens_zero &= data[offset : offset + size] == byte
+    opens = np.flatnonzero(is_comma ^ opens_zero)
+    closes = np.flatnonzero(is_comma ^ np.roll(opens_zero, stride))
+    numbers = np.cumsum((opens - closes) // stride + 1)
+
+    edges = np.column_stack([opens[:-1] + 1, closes[1:]]).astype(np.int32).ravel()
+    pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(text))
+    ids = np.searchsorted(opens, line_starts)
+    others, bounds = np.delete(np.arange(len(opens)), ids), ids - np.arange(len(ids))
+    positions = numbers[others] - np.repeat(numbers[ids[:-1]] + 1, np.diff(bounds))
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (positions, pieces.take(2 * others))]
+    return [pc.utf8_slice_codeunits(pieces.take(2 * ids[:-1]), 1), np.diff(numbers[ids]) - 1, *lists]
+
+
 @dataclass(frozen=True)
 class DenseFormat:
     """Dense lines of ``width`` values: counts in ASCII digits or, if ``weights``, any finite numbers."""
@@ -46,29 +75,20 @@ class DenseFormat:
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add a sparse row to every line, and a ``defect`` that is null unless the line must be rejected."""
-        return self._parse(lines.withColumn("_trimmed", trim_white_space(F.col("line"))))
+        return self._parse(lines, drops=[])
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by a sparse row, skipping lines of the wrong width or with a field that is no number."""
-        checked = self._parse(lines.withColumn("_trimmed", trim_white_space(F.col("line"))).drop("line"))
-        return checked.where(F.col("defect").isNull()).drop("defect")
+        return self._parse(lines, drops=["line"]).where(F.col("defect").isNull()).drop("defect")
 
-    def _parse(self, lines: DataFrame) -> DataFrame:
+    def _parse(self, lines: DataFrame, drops: list[str]) -> DataFrame:
         zero = self._zero
 
-        def fields_other_than_zero(batch: pa.RecordBatch) -> list:
-            split = pc.split_pattern(batch["_trimmed"].fill_null(""), ",")
-            fields, bounds = split.flatten(), list_bounds(split)
-            wanted = pc.not_equal(fields, zero).to_numpy(zero_copy_only=False)
-            wanted[bounds[:-1]] = False
-            found = np.flatnonzero(wanted)
-            found_bounds = np.searchsorted(found, bounds)
-            positions = found - np.repeat(bounds[:-1] + 1, np.diff(found_bounds))
-            lists = [pa.ListArray.from_arrays(found_bounds, values) for values in (positions, fields.take(found))]
-            return [fields.take(bounds[:-1]), np.diff(bounds) - 1, *lists]
+        def split_lines(batch: pa.RecordBatch) -> list:
+            return _fields_other_than(zero, pc.utf8_trim(batch["line"].cast(pa.string()), WHITE_SPACE).fill_null(""))
 
         schema = "row_id string, _width bigint, indices array<bigint>, values array<string>"
-        split = map_batches(lines, fields_other_than_zero, schema, drops=["_trimmed"])
+        split = map_batches(lines, split_lines, schema, drops)
         typed = split.withColumns(
             {"row_id": whole_number(F.col("row_id")), "values": F.transform("values", lambda text: self._number(text))}
         )

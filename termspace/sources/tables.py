@@ -55,7 +55,9 @@ class Tables:
         n_files, n_bytes = self._location(name).size()
         tasks = min(self._cores, n_bytes // _MIN_TASK_BYTES)
         too_few_splits = n_files < tasks and n_bytes < tasks * _FULL_TASK_BYTES
-        return self.read(name).repartition(tasks) if too_few_splits else self.read(name)
+        table = self.read(name)
+        row_number = next(column for column, kind in table.dtypes if kind == "bigint")
+        return table.repartition(tasks, row_number) if too_few_splits else table
 
     def as_text_files(self, name: str) -> str:
         """Export a table's ``line`` column for a job that reads files, and return their folder."""
@@ -117,12 +119,12 @@ class Tables:
 
     def tall_rows(self, *columns: str) -> DataFrame:
         """The complete, finite rows of the tall matrix: ``row_id``, ``vec`` and any other ``columns``."""
-        rows = self.spread("tall_rows").where(is_finite_vector(F.col("vec"), TALL_WIDTH))
+        rows = self.read("tall_rows").where(is_finite_vector(F.col("vec"), TALL_WIDTH))
         return rows.select("row_id", "vec", *columns)
 
     def embeddings(self) -> DataFrame:
         """The complete, finite embeddings: ``vec_id`` and ``vec``."""
-        rows = self.spread("embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vec"))
+        rows = self.read("embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vec"))
         return rows.where(is_finite_vector(F.col("vec"), EMBEDDING_WIDTH))
 
     def _location(self, name: str) -> Location:

@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Tests run thousands of tiny jobs, on which the optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

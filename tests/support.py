@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from termspace.queries.common_sql import COUNT_ROWS, SPARSE, TALL
 from termspace.sources.tables import DELIVERED_LINES
@@ -57,9 +59,16 @@ def stacked(frame, key):
     return np.array([row.vec for row in frame.orderBy(key).collect()])
 
 
+def table_of(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares every later job the Python tasks that would read a list."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def dense_rows(spark, matrix, partitions=3):
     rows = [(number, row) for number, row in enumerate(np.asarray(matrix, dtype=float).tolist())]
-    return spark.createDataFrame(rows, "row_id bigint, vec array<double>").repartition(partitions)
+    return table_of(spark, rows, "row_id bigint, vec array<double>").repartition(partitions)
 
 
 def cells_of(spark, matrix):
@@ -69,13 +78,13 @@ def cells_of(spark, matrix):
 
 
 def documents(spark, token_lists):
-    return spark.createDataFrame(list(enumerate(token_lists, 1)), "doc_id bigint, tokens array<string>")
+    return table_of(spark, list(enumerate(token_lists, 1)), "doc_id bigint, tokens array<string>")
 
 
 def delivered(spark, lines, file_name="live", day=1):
     """The lines of one file, as they arrived on a day of January."""
     arrived_at = datetime(2024, 1, day, tzinfo=UTC)
-    return spark.createDataFrame([(file_name, no, arrived_at, line) for no, line in enumerate(lines)], DELIVERED_LINES)
+    return table_of(spark, [(file_name, no, arrived_at, line) for no, line in enumerate(lines)], DELIVERED_LINES)
 
 
 def failing(frame):

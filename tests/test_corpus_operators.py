@@ -10,7 +10,7 @@ from termspace.operators.lookup import Lookup
 from termspace.operators.ordering import index_rows
 from termspace.operators.sketches import estimate_frequent_terms
 from termspace.operators.weights import TfIdf, idf_table
-from tests.support import documents, rows_of, settings
+from tests.support import documents, rows_of, settings, table_of
 
 
 @pytest.fixture
@@ -52,7 +52,7 @@ def test_documents_with_one_id_stay_separate_rows(docs, any_room):
 
 
 def test_extending_a_dictionary_twice_adds_nothing(spark, docs):
-    once = dictionary.extend_dictionary(spark.createDataFrame([(4, "c"), (0, "z")], "term_id bigint, term string"), docs)
+    once = dictionary.extend_dictionary(table_of(spark, [(4, "c"), (0, "z")], "term_id bigint, term string"), docs)
     assert rows_of(once) == [(0, "z", False), (4, "c", False), (5, "a", True), (6, "b", True), (7, "d", True)]
     assert rows_of(dictionary.extend_dictionary(once, docs)) == [(*row[:2], False) for row in rows_of(once)]
 

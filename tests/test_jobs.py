@@ -13,7 +13,7 @@ from termspace.plans import dump_to_model, matrix_jobs, text_jobs
 from termspace.plans.maintenance import CorpusStore, DocumentStore
 from termspace.sources.tables import Tables
 from termspace.sources.versioned import VersionedTable
-from tests.support import assert_close, assert_decomposes, delivered, documents, failing, rows_of, stacked
+from tests.support import assert_close, assert_decomposes, delivered, documents, failing, rows_of, stacked, table_of
 
 DUMP = """<comments>
   <row Id="1" Text="Cats, cats &amp; the birds: cats!" />
@@ -140,7 +140,7 @@ def test_an_updated_model_equals_one_fitted_to_everything(spark, any_room, run,
 def test_the_staged_job_redoes_only_what_it_must(spark, run, tmp_path, monkeypatch):
     def build(**options):
         before = {path: path.read_text() for path in tmp_path.glob(f"model/*/{dump_to_model.RECEIPT}")}
-        stop_words = spark.createDataFrame([("the",)], "term string")
+        stop_words = table_of(spark, [("the",)], "term string")
         result = dump_to_model.build_model(spark, f"{tmp_path}/dump.xml", f"{tmp_path}/model", stop_words, **options)
         receipts = tmp_path.glob(f"model/[!.]*/{dump_to_model.RECEIPT}")
         return rows_of(result), {path.parent.name for path in receipts if path.read_text() != before.get(path)}

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termspace.linalg import kernels
-from termspace.runtime.batches import pack_rows, to_matrix, to_vectors, unpack_rows
+from termspace.runtime.batches import pack_rows, to_matrix, to_vectors
 from tests.support import assert_close, positive_r
 
 seeds = st.integers(0, 2**32)
@@ -65,4 +65,4 @@ def test_normal_values_depend_on_key_and_seed_alone():
 def test_slices_of_arrow_columns_read_back(height, width, start):
     matrix = np.arange(height * width, dtype=float).reshape(width, height).T
     assert_close(to_matrix(to_vectors(matrix)[start:], width), matrix[start:])
-    assert_close(unpack_rows(pack_rows(matrix)[start:], width), matrix[start:])
+    assert_close(to_matrix(pack_rows(matrix)[start:], width), matrix[start:])

@@ -1,7 +1,7 @@
 """Reading dump lines, by pattern and as XML. The damaged lines are made up for the tests."""
 
 from termspace.operators.records import extract_documents, parse_xml_rows
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 DUMP = [
     '<?xml version="1.0" encoding="utf-8"?>',
@@ -19,7 +19,7 @@ DUMP = [
 
 
 def lines_of(spark, lines):
-    return spark.createDataFrame([(line,) for line in lines], "line string")
+    return table_of(spark, [(line,) for line in lines], "line string")
 
 
 def test_patterns_tolerate_broken_markup(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termspace.sources import matrix_files, parquet, text_files, versioned
 from termspace.sources.matrix_files import DenseFormat
 from termspace.sources.versioned import VersionedTable
-from tests.support import documents, failing, rows_of, settings
+from tests.support import documents, failing, rows_of, settings, table_of
 
 ODD_TERMS = ["plain", '"quoted', "tab\tinside", " spaced ", "back\\slash", "ünï", "7"]
 WEIGHTS = [(12, [0, 3], [0.1 + 0.2, 1e-300]), (2**63 - 1, [2], [-1.5e22]), (5, [], [])]
@@ -24,7 +24,7 @@ def test_token_lines(spark, tmp_path):
 
 
 def test_dictionaries_and_counts(spark, tmp_path):
-    dictionary = spark.createDataFrame(list(enumerate(ODD_TERMS)), "term_id bigint, term string")
+    dictionary = table_of(spark, list(enumerate(ODD_TERMS)), "term_id bigint, term string")
     counts = dictionary.select("term", F.col("term_id").alias("n"))
     text_files.write_dictionary(dictionary, f"{tmp_path}/dictionary")
     text_files.write_word_counts(counts, f"{tmp_path}/counts")
@@ -46,7 +46,7 @@ def test_line_numbers_run_across_files_and_their_splits(spark, tmp_path):
 
 
 def test_weights_keep_every_digit(spark, tmp_path):
-    rows = spark.createDataFrame(WEIGHTS, "row_id bigint, indices array<bigint>, values array<double>")
+    rows = table_of(spark, WEIGHTS, "row_id bigint, indices array<bigint>, values array<double>")
     dense = DenseFormat(4, weights=True)
     dense.write(rows, f"{tmp_path}/dense")
     matrix_files.write_sparse_matrix(rows, f"{tmp_path}/sparse")
@@ -58,13 +58,13 @@ def test_weights_keep_every_digit(spark, tmp_path):
 def test_each_malformed_count_line_is_given_its_defect(spark):
     # The damaged lines are made up for the test.
     defects = {"1,0,2": None, " 2,00,0\t": None, "3,1": "wrong width", "x,1,1": "bad id", "5,1.5,0": "bad value"}
-    lines = spark.createDataFrame([(line,) for line in defects], "line string")
+    lines = table_of(spark, [(line,) for line in defects], "line string")
     assert DenseFormat.of_most_lines(lines) == DenseFormat(2)
     assert dict(DenseFormat(2).check(lines).select("line", "defect").collect()) == defects
 
 
 def test_one_term_is_read_from_its_own_folder_alone(spark, tmp_path):
-    cells = spark.createDataFrame([(f"t{n}", n, 1, 1) for n in range(99)], "term string, doc_id long, tf long, df long")
+    cells = table_of(spark, [(f"t{n}", n, 1, 1) for n in range(99)], "term string, doc_id long, tf long, df long")
     parquet.save_postings(cells, f"{tmp_path}/postings", n_buckets=4)
     stored = spark.read.parquet(f"{tmp_path}/postings")
     own_folder = f"bucket={stored.where(F.col('term') == 't7').first().bucket}"
@@ -108,7 +108,7 @@ def totals(spark, path):
 
 def test_appends_combine_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
-    table, one = totals(spark, tmp_path), spark.createDataFrame([("a", 1)], "key string, n bigint")
+    table, one = totals(spark, tmp_path), table_of(spark, [("a", 1)], "key string, n bigint")
     assert rows_of(table.read()) == [] and not table.exists()
     for count in range(1, 7):
         table.append(one, f"delivery {count}", count=count)
@@ -119,12 +119,12 @@ def test_appends_combine_and_are_compacted(spark, tmp_path, monkeypatch):
 
 def test_a_writer_leaves_the_folders_of_earlier_runs(spark, tmp_path):
     for _ in range(4):
-        totals(spark, tmp_path).replace(spark.createDataFrame([("a", 1)], "key string, n bigint"))
+        totals(spark, tmp_path).replace(table_of(spark, [("a", 1)], "key string, n bigint"))
     assert len(list(tmp_path.glob("rows-*"))) == 4
 
 
 def test_a_failed_change_is_invisible(spark, tmp_path):
-    table, one = totals(spark, tmp_path), spark.createDataFrame([("a", 1)], "key string, n bigint")
+    table, one = totals(spark, tmp_path), table_of(spark, [("a", 1)], "key string, n bigint")
     table.append(one, "first")
     with pytest.raises(Exception, match="stopped for the test"):
         table.append(failing(one), "second")

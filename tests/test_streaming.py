@@ -9,7 +9,7 @@ from termspace.operators.latent import LatentSpace
 from termspace.streaming.dumps import DailyTopWords, TokenLog
 from termspace.streaming.matrices import RunningRFactor, RunningSvd
 from termspace.streaming.tokens import DocumentVectors, GrowingDictionary, TermStatistics
-from tests.support import assert_close, delivered, dense_rows, positive_r, rows_of, stacked
+from tests.support import assert_close, delivered, dense_rows, positive_r, rows_of, stacked, table_of
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def stop_words(spark):
-    return spark.createDataFrame([("the",)], "term string")
+    return table_of(spark, [("the",)], "term string")
 
 
 def row(doc_id, text, day="2024-01-01"):
@@ -67,14 +67,14 @@ def test_idf_follows_the_total_even_for_terms_not_seen_again(spark, feed):
 
 
 def test_a_number_once_given_never_changes(spark, feed):
-    stored = spark.createDataFrame([(0, "m"), (1, "unused")], "term_id bigint, term string")
+    stored = table_of(spark, [(0, "m"), (1, "unused")], "term_id bigint, term string")
     feed(GrowingDictionary, delivered(spark, ["1,z,m,z"]), stored)
     job = feed(GrowingDictionary, delivered(spark, ["1,z,m,z", "2,a,z"]), stored)
     assert rows_of(job.result()) == [("a", 3, True, 1), ("m", 0, False, 1), ("unused", 1, False, 0), ("z", 2, True, 2)]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, feed):
-    space = LatentSpace(spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], ["term", "vec"]), 2)
+    space = LatentSpace(table_of(spark, [("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "term string, vec array<double>"), 2)
     feed(DocumentVectors, delivered(spark, ["1,a,a", "2,a"], day=5), space)
     job = feed(DocumentVectors, delivered(spark, ["1,b"], "old", day=1).union(delivered(spark, ["2,x"], "new", day=9)), space)
     assert rows_of(job.result()) == [(1, [2, 0]), (2, [0, 0])]
@@ -92,7 +92,7 @@ def test_the_decomposition_is_current_after_each_batch(spark, feed):
     matrix = np.random.default_rng(0).poisson(2, (10, 4))
     for end in (5, 10):
         lines = [(",".join(map(str, [7, *counts])),) for counts in matrix[end - 5 : end]]
-        job = feed(RunningSvd, spark.createDataFrame(lines, "line string"), 4, 2)
+        job = feed(RunningSvd, table_of(spark, lines, "line string"), 4, 2)
         _, sigma, vt = np.linalg.svd(matrix[:end])
         assert_close(rows_of(job.result().drop("energy")), [(0, sigma[0], end), (1, sigma[1], end)])
         assert_close(np.abs(vt[:2] @ stacked(job.right_vectors(), "col_id")), np.eye(2))
