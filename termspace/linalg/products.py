@@ -82,8 +82,10 @@ def align_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.select("row_id", F.col("vec").alias("left_vec")).join(right_rows, "row_id")
 
 
-def outer_products(aligned: DataFrame) -> DataFrame:
-    """Each row's non-zero ``left_vec[i] * right_vec[j]``. For their sum over rows, use ``transpose_multiply``."""
-    left = aligned.select("row_id", "right_vec", F.posexplode("left_vec").alias("i", "left")).where(F.col("left") != 0)
-    both = left.select("row_id", "i", "left", F.posexplode("right_vec").alias("j", "right")).where(F.col("right") != 0)
-    return both.select("row_id", "i", "j", (F.col("left") * F.col("right")).alias("value"))
+def outer_products(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """The terms that ``transpose_multiply`` sums, as ``row_id, col_id, j, value``, without those that are zero."""
+    summed = finite_or_zero(cells).groupBy("row_id", "col_id").agg(F.sum("value").alias("weight"))
+    paired = Lookup(rows.select("row_id", "vec"), "row_id").join(summed)
+    entries = paired.select("*", F.posexplode("vec").alias("j", "entry"))
+    terms = entries.select("row_id", "col_id", "j", (F.col("weight") * F.col("entry")).alias("value"))
+    return terms.where(F.col("value") != 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termspace.linalg import blocks, layouts, products, qr
 from termspace.linalg.exact import PrincipalComponents, Spectrum, gram_matrix, least_squares
-from tests.support import assert_close, assert_orthonormal, dense_rows, positive_r, rows_of, stacked
+from tests.support import assert_close, assert_orthonormal, cells_of, dense_rows, positive_r, rows_of, stacked
 
 Y = [[1, 3], [1, 1], [1, 3], [1, 1]]
 
@@ -110,8 +110,8 @@ def test_layouts_round_trip(spark):
 
 
 def test_outer_products_pair_rows_by_id(spark):
-    aligned = products.align_rows(dense_rows(spark, [[1, 0], [2, 3], [9, 9]]), dense_rows(spark, [[0, 5], [7, 0]]))
-    assert rows_of(products.outer_products(aligned)) == [(0, 0, 1, 5), (1, 0, 0, 14), (1, 1, 0, 21)]
+    terms = products.outer_products(cells_of(spark, [[1, 0], [2, 3], [9, 9]]), dense_rows(spark, [[0, 5], [7, 0]]))
+    assert rows_of(terms) == [(0, 0, 1, 5), (1, 0, 0, 14), (1, 1, 0, 21)]
 
 
 def test_sums_are_whole_when_a_task_cannot_hold_them_all(spark, cramped, monkeypatch):

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from termspace.queries import counts, dumps, latent, streams, tall, updates, wide
+from termspace.queries import counts, dumps, latent, steps, streams, tall, updates, wide
 from termspace.queries.common_sql import CORPUS, DELIVERIES, DUMP_TERMS, RECORDS, TALL
 from tests.support import (
     assert_approaches,
@@ -56,6 +56,10 @@ def test_r_factor(spark, folder, query):
     assert_close(pivot(result, "i", "j"), positive_r(y))
 
 
+def test_r_factor_merged_from_random_groups(spark, folder):
+    assert_close(pivot(steps.merge_r(spark, folder).toPandas(), "i", "j"), positive_r(tall_matrix(folder)))
+
+
 def test_block_r_factors(spark, folder):
     y, result = tall_matrix(folder).to_numpy(), tall.block_r_factors(spark, folder).toPandas()
     assert (result.j >= result.i).all() and set(result.block_id) == set(np.arange(len(y)) // 500)
@@ -242,6 +246,17 @@ def test_xml_to_lsa_model(spark, folder):
     assert_approaches(result.sigma, singular_values(a), each=0.8, first=0.999)
 
 
+def test_randomized_svd_without_power_iteration(spark, folder):
+    columns = "SELECT term, row_number() OVER (ORDER BY n DESC, term) AS j FROM corpus_terms"
+    cells = run_sql(folder, f"WITH {CORPUS} FROM corpus_counts JOIN ({columns}) USING (term)").to_pandas()
+    ids = run_sql(folder, "SELECT doc_id FROM doc_tokens ORDER BY 1")["doc_id"].to_numpy()
+    a, found = pivot(cells, "doc_id", "j", "tf").reindex(ids, fill_value=0), factors(steps.randomized_svd(spark, folder))
+    sigma = found["s"].loc[0].to_numpy()
+    assert len(sigma) == 100
+    assert_decomposes(a, found["u"], sigma, found["v"])
+    assert_approaches(sigma, singular_values(a), each=0.5, first=0.95)
+
+
 def test_tfidf_lsa_model(spark, folder):
     weights = f"WITH {CORPUS} SELECT doc_id, term, tf * idf AS value FROM corpus_counts JOIN corpus_terms USING (term)"
     ids = run_sql(folder, "SELECT doc_id FROM doc_tokens ORDER BY 1")["doc_id"].to_numpy()
