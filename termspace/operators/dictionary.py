@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import tally
-from termspace.operators.counting import distinct_terms, occurrences, top_terms
+from termspace.operators.counting import distinct_terms, occurrences
 from termspace.operators.lookup import Lookup
 from termspace.operators.ordering import Numbered, index_rows
-from termspace.runtime.workspace import materialize_and_measure
 
 # The usual number of columns of a fixed-width term matrix.
 WORD_LIST_SIZE = 28_990
@@ -20,14 +19,10 @@ def build_dictionary(docs: DataFrame) -> DataFrame:
 
 def choose_word_list(counts: DataFrame, size: int = WORD_LIST_SIZE) -> DataFrame:
     """The ``size`` most frequent terms, numbered from 0, with the share of all tokens covered up to each."""
-    counts, measured = materialize_and_measure(counts, n_tokens=F.sum("n"))
-    covered = F.sum("n").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return top_terms(counts, size).select(
-        (F.col("place") - 1).cast("bigint").alias("term_id"),
-        "term",
-        "n",
-        (covered / (measured["n_tokens"] or 1)).alias("coverage"),
-    )
+    ranked = index_rows(counts, [F.desc("n"), "term"], "term_id").rows
+    n_tokens = ranked.agg(F.sum("n")).first()[0] or 1
+    chosen = ranked.where(F.col("term_id") < size)
+    return chosen.select("term_id", "term", "n", (F.sum("n").over(Window.orderBy("term_id")) / n_tokens).alias("coverage"))
 
 
 def next_term_id(dictionary: DataFrame) -> int:

@@ -5,6 +5,7 @@ delivered, and takes effect in one step, so a job that stops leaves the last com
 """
 
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from termspace.operators.counting import document_frequency
 from termspace.operators.lookup import Lookup
 from termspace.operators.ordering import latest_rows
 from termspace.operators.records import LINE_VERSION, extract_documents
-from termspace.runtime.workspace import materialize_and_measure
+from termspace.runtime.workspace import materialize
 from termspace.sources.text_files import parse_token_lines
 from termspace.sources.versioned import VersionedTable
 
@@ -36,48 +37,27 @@ class DocumentStore:
         return self._table.read()
 
 
-def _add_up_frequencies(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") != 0)
-
-
 class CorpusStore:
-    """Analysed documents by id, with document frequencies that follow every merge without a recount."""
+    """Analysed documents by id. A delivered document replaces the stored one with its id, or is added."""
 
     def __init__(self, spark: SparkSession, path: str):
         newest = partial(latest_rows, keys=["doc_id"], version=["merge_no"])
         schema = "doc_id bigint, tokens array<string>, action string, merge_no bigint"
         self._documents = VersionedTable(spark, f"{path}/documents", schema, newest)
-        self._frequencies = VersionedTable(spark, f"{path}/frequencies", "term string, df bigint", _add_up_frequencies)
 
-    def create(self, docs: DataFrame) -> "CorpusStore":
+    def create(self, docs: DataFrame) -> Self:
         """Store the first documents, whose ids must be unique. A store that exists is left as it is."""
         if not self._documents.exists():
             self._documents.replace(docs.withColumns({"action": F.lit("kept"), "merge_no": F.lit(0)}), merges=0)
-        if not self._frequencies.exists():
-            stored = self._documents.read()
-            self._frequencies.replace(document_frequency(stored), n_docs=stored.count(), merging=None)
         return self
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
-        """Insert or replace the documents of token lines that have ``arrived_at``, ``file_name`` and ``line_no``.
-
-        The stored corpus is scanned once for the versions being replaced. Frequencies change first, because
-        afterwards those versions are gone.
-        """
+        """Merge token lines that have ``arrived_at``, ``file_name`` and ``line_no``; the newest of an id counts."""
         if self._documents.has_delivery(delivery):
             return
-        facts = self._frequencies.facts()
-        if facts["merging"] not in (None, delivery) and not self._documents.has_delivery(facts["merging"]):
-            raise RuntimeError(f"the merge of {facts['merging']!r} was interrupted; run it again first")
-        delivered, of_delivered = materialize_and_measure(latest_rows(parse_token_lines(lines), ["doc_id"], LINE_VERSION))
-        delivered_ids = Lookup(delivered.select("doc_id"), "doc_id")
-        replaced, of_replaced = materialize_and_measure(self._documents.read(partial(delivered_ids.join, how="left_semi")))
-
-        if not self._frequencies.has_delivery(delivery):
-            changes = document_frequency(delivered).union(document_frequency(replaced).withColumn("df", -F.col("df")))
-            n_docs = facts["n_docs"] + of_delivered["n_rows"] - of_replaced["n_rows"]
-            self._frequencies.append(_add_up_frequencies(changes), delivery, n_docs=n_docs, merging=delivery)
-
+        delivered = materialize(latest_rows(parse_token_lines(lines), ["doc_id"], LINE_VERSION))
+        replaced = self._documents.read(partial(Lookup(delivered.select("doc_id"), "doc_id").join, how="left_semi"))
+        self._before_merge(delivered, replaced, delivery)
         merge_no = self._documents.facts()["merges"] + 1
         marked = delivered.join(replaced.select("doc_id", F.lit("updated").alias("action")), "doc_id", "left")
         rows = marked.fillna({"action": "inserted"}).withColumn("merge_no", F.lit(merge_no))
@@ -87,7 +67,42 @@ class CorpusStore:
         """``doc_id``, ``tokens`` and the ``action`` that last touched each: ``kept``, ``inserted`` or ``updated``."""
         return self._documents.read().drop("merge_no")
 
+    def _before_merge(self, delivered: DataFrame, replaced: DataFrame, delivery: str) -> None:
+        """Called while the versions that are about to be replaced can still be read."""
+
+
+def _add_up_frequencies(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") != 0)
+
+
+class CountedCorpusStore(CorpusStore):
+    """A corpus whose document frequencies follow every merge, from the added and replaced documents alone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._frequencies = VersionedTable(spark, f"{path}/frequencies", "term string, df bigint", _add_up_frequencies)
+
+    def create(self, docs: DataFrame) -> Self:
+        super().create(docs)
+        if not self._frequencies.exists():
+            stored, facts = self._documents.snapshot()
+            self._frequencies.replace(document_frequency(stored), n_docs=stored.count(), merges=facts["merges"])
+        return self
+
     def frequencies(self) -> DataFrame:
         """Each ``term`` in use with its current ``df`` and ``idf``."""
         rows, facts = self._frequencies.snapshot()
         return rows.withColumn("idf", idf(F.col("df"), facts["n_docs"]))
+
+    def _before_merge(self, delivered: DataFrame, replaced: DataFrame, delivery: str) -> None:
+        if self._frequencies.has_delivery(delivery):
+            return
+        facts, merges = self._frequencies.facts(), self._documents.facts()["merges"]
+        if facts["merges"] > merges:
+            raise RuntimeError(f"the merge of {facts['latest']!r} was interrupted; run it again first")
+        if facts["merges"] < merges:
+            raise RuntimeError("documents were merged into this corpus without updating its frequencies")
+        replaced = materialize(replaced)
+        changes = document_frequency(delivered).union(document_frequency(replaced).withColumn("df", -F.col("df")))
+        n_docs = facts["n_docs"] + delivered.count() - replaced.count()
+        self._frequencies.append(_add_up_frequencies(changes), delivery, n_docs=n_docs, merges=merges + 1, latest=delivery)

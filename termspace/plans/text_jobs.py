@@ -21,7 +21,7 @@ from termspace.operators.dictionary import (
     extend_dictionary,
 )
 from termspace.operators.records import parse_xml_rows
-from termspace.runtime.workspace import materialize, materialize_and_measure
+from termspace.runtime.workspace import materialize_and_measure
 from termspace.sources import text_files
 from termspace.sources.parquet import save_table
 
@@ -95,7 +95,7 @@ def count_terms(spark: SparkSession, tokens: str, output: str) -> DataFrame:
 
 def make_word_list(spark: SparkSession, counts: str, output: str, size: int = WORD_LIST_SIZE) -> DataFrame:
     """Write the SIZE most frequent terms of a table of counts as a word list."""
-    chosen = materialize(choose_word_list(spark.read.parquet(counts), size))
+    chosen = choose_word_list(spark.read.schema("term string, n bigint").parquet(counts), size)
     text_files.write_word_list(chosen, output)
     return chosen
 

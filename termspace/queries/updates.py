@@ -8,7 +8,7 @@ from termspace.functions.arrays import comma_joined
 from termspace.linalg.layouts import small_table
 from termspace.operators import dictionary
 from termspace.operators.lsa import fit_counts
-from termspace.plans.maintenance import CorpusStore, DocumentStore
+from termspace.plans.maintenance import CorpusStore, CountedCorpusStore, DocumentStore
 from termspace.plans.model_jobs import add_documents
 from termspace.queries.shapes import bigint
 from termspace.runtime.workspace import scratch_folder
@@ -35,7 +35,7 @@ def merge_token_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_idf_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's stored document frequency before and after the token lines are merged in, and its new IDF."""
     tables = Tables(spark, folder)
-    store = CorpusStore(spark, scratch_folder(spark, "corpus")).create(tables.corpus())
+    store = CountedCorpusStore(spark, scratch_folder(spark, "corpus")).create(tables.corpus())
     before = store.frequencies().select("term", F.col("df").alias("old_df"))
     store.merge(tables.read("token_lines"), delivery="token_lines")
     after = store.frequencies().withColumnRenamed("df", "new_df")

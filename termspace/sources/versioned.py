@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from termspace.sources.filesystem import Location
 
-# A table made of this many folders is rewritten as one by the next change.
+# Once a table is made of this many folders, the next change merges the newer ones.
 MAX_FOLDERS = 16
 
 
@@ -34,6 +34,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
         self._written: set[str] = set()
+        self._known = {"version": 0, "folders": [], "deliveries": [], "facts": {}}
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         """The current rows; none before the first commit. ``narrow`` may pick whole keys before they are combined."""
@@ -59,11 +60,13 @@ class VersionedTable:
     def append(self, rows: DataFrame, delivery: str | None = None, **facts: Any) -> None:
         """Add rows, which must already be combined among themselves, and update facts."""
         latest = self._latest()
-        if len(latest["folders"]) < MAX_FOLDERS:
-            self._commit(latest, latest["folders"], rows, delivery, facts)
-        else:
-            everything = self._scan(latest["folders"]).unionByName(rows.select(self._schema.names))
-            self._commit(latest, [], self._combine(everything), delivery, facts)
+        kept = latest["folders"]
+        if len(kept) >= MAX_FOLDERS:
+            # A folder larger than all newer ones together is left alone, so a row is rewritten only a few times.
+            sizes = [Location(self._spark, f"{self._path}/{folder}").size()[1] for folder in kept]
+            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(kept) - 1)
+            kept, rows = kept[:first], self._combine(self._scan(kept[first:]).unionByName(rows.to(self._schema)))
+        self._commit(latest, kept, rows, delivery, facts)
 
     def replace(self, rows: DataFrame, delivery: str | None = None, **facts: Any) -> None:
         """Make ``rows`` the whole table and update facts."""
@@ -78,11 +81,17 @@ class VersionedTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
+    def _commit_file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._path}/commits/{version}.json")
+
     def _latest(self) -> dict[str, Any]:
-        commits = [name for name in Location(self._spark, f"{self._path}/commits").names() if name.endswith(".json")]
-        if not commits:
-            return {"version": 0, "folders": [], "deliveries": [], "facts": {}}
-        return Location(self._spark, f"{self._path}/commits/{commits[-1]}").read_json()
+        """The newest commit. Versions have no gaps, so it is found in a few steps however many there are."""
+        version, step = self._known["version"], 1
+        while step:
+            version, step = (version + step, 2 * step) if self._commit_file(version + step).exists() else (version, step // 2)
+        if version > self._known["version"]:
+            self._known = self._commit_file(version).read_json()
+        return self._known
 
     def _commit(self, latest: dict, kept: list[str], rows: DataFrame, delivery: str | None, facts: dict) -> None:
         version = latest["version"] + 1
@@ -94,7 +103,7 @@ class VersionedTable:
             "deliveries": latest["deliveries"] + ([] if delivery is None else [delivery]),
             "facts": latest["facts"] | facts,
         }
-        Location(self._spark, f"{self._path}/commits/{version:012d}.json").create_json(commit)
+        self._commit_file(version).create_json(commit)
         self._written.add(folder)
         # A long-running writer clears away its own outdated folders, sparing the version that readers may still hold.
         for outdated in self._written - {*commit["folders"], *latest["folders"]}:

@@ -16,15 +16,20 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition has a state store of its own, and Spark's default of 200 is too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

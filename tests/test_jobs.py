@@ -10,7 +10,7 @@ from termspace.cli import main
 from termspace.linalg.svd import SvdSettings
 from termspace.operators.lsa import LsaModel
 from termspace.plans import dump_to_model, matrix_jobs, text_jobs
-from termspace.plans.maintenance import CorpusStore, DocumentStore
+from termspace.plans.maintenance import CountedCorpusStore, DocumentStore
 from termspace.sources.tables import Tables
 from termspace.sources.versioned import VersionedTable
 from tests.support import assert_close, assert_decomposes, delivered, documents, failing, rows_of, stacked, table_of
@@ -177,7 +177,7 @@ MERGED = ([(1, ["a"], "kept"), (2, [], "updated"), (3, ["a", "c"], "inserted")],
 def test_a_delivery_counts_once(spark, tmp_path):
     lines = delivered(spark, ["2,", "3,x", "3,a,c"])
     for _ in range(2):
-        store = CorpusStore(spark, str(tmp_path)).create(documents(spark, [["a"], ["a", "b"]]))
+        store = CountedCorpusStore(spark, str(tmp_path)).create(documents(spark, [["a"], ["a", "b"]]))
         store.merge(lines, "monday")
         assert corpus_state(store) == MERGED
     store.merge(lines, "monday, renamed")
@@ -185,7 +185,7 @@ def test_a_delivery_counts_once(spark, tmp_path):
 
 
 def test_a_merge_that_stops_between_its_two_tables_can_be_finished(spark, tmp_path, monkeypatch):
-    store = CorpusStore(spark, str(tmp_path)).create(documents(spark, [["a"], ["a", "b"]]))
+    store = CountedCorpusStore(spark, str(tmp_path)).create(documents(spark, [["a"], ["a", "b"]]))
     lines, append = delivered(spark, ["2,", "3,a,c"]), VersionedTable.append
 
     def append_all_but_documents(table, rows, *arguments, **facts):

@@ -117,6 +117,16 @@ def test_appends_combine_and_are_compacted(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("rows-*"))) == 2
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    table = totals(spark, tmp_path)
+    table.replace(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("n")))
+    for _ in range(6):
+        table.append(table_of(spark, [("7", 1)], "key string, n bigint"))
+    assert rows_of(table.read().where("n != 1")) == [("7", 7)]
+    assert any("/rows-1-" in path for path in totals(spark, tmp_path).read().inputFiles())
+
+
 def test_a_writer_leaves_the_folders_of_earlier_runs(spark, tmp_path):
     for _ in range(4):
         totals(spark, tmp_path).replace(table_of(spark, [("a", 1)], "key string, n bigint"))
