@@ -15,7 +15,7 @@ def _quotient(dividend: Column, divisor: int) -> Column:
 
 
 def block_rows(rows: DataFrame, size: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``row_index`` by ascending ``row_id``, the ``block_id`` of each run of ``size`` rows, and its ``block_rows``."""
+    """Add ``row_index`` by ascending ``row_id``, and the ``block_id`` and ``block_rows`` of runs of ``size`` rows."""
     numbered, n_rows = index_rows(rows, ["row_id"])
     blocked = numbered.withColumn("block_id", _quotient(F.col("row_index"), size))
     return blocked.withColumn("block_rows", F.least(F.lit(size), n_rows - F.col("block_id") * size).cast("int"))

@@ -47,7 +47,8 @@ class Spectrum:
     def from_gram(cls, gram: Summary, floor: float = 2e-7) -> "Spectrum":
         """From ``AᵀA``. Squaring halves the digits, so a ``floor`` below the default would let noise through."""
         values, v = (np.flip(part, -1) for part in np.linalg.eigh(gram.matrix))
-        return cls(np.sqrt(values.clip(0)), v * leading_signs(v), gram.n_rows, float(np.trace(gram.matrix))).above(floor)
+        sigma = np.sqrt(values.clip(0))
+        return cls(sigma, v * leading_signs(v), gram.n_rows, float(np.trace(gram.matrix))).above(floor)
 
     def above(self, floor: float) -> "Spectrum":
         return self.truncated(np.count_nonzero(self.sigma > floor * self.sigma.max(initial=0)))

@@ -37,7 +37,7 @@ def weighted_sums(matrix: np.ndarray, picks: np.ndarray, weights: np.ndarray, bo
 def sums_by_key(
     keys: np.ndarray, matrix: np.ndarray, picks: np.ndarray | None = None, weights: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and, for each, the sum of its entries' rows of ``matrix``; by default entry ``e`` is row ``e``."""
+    """The distinct keys, and the sum of each key's rows of ``matrix``. By default entry ``e`` picks row ``e``."""
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
     picks = order if picks is None else picks[order]

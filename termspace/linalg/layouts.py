@@ -29,7 +29,11 @@ def leading_entries(batch: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray,
 
 def to_dense(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``values`` by a ``vec`` of ``width`` values."""
-    return map_batches(rows, lambda batch: [to_vectors(densify(batch, width))], "vec array<double>", ["indices", "values"])
+
+    def fill(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [to_vectors(densify(batch, width))]
+
+    return map_batches(rows, fill, "vec array<double>", drops=["indices", "values"])
 
 
 def to_sparse(rows: DataFrame) -> DataFrame:

@@ -61,8 +61,11 @@ def r_factor(rows: DataFrame, width: int) -> RFactor:
     """R of dense rows, in one pass. The rows of ``block_factors`` are dense rows too, and give the same R."""
     if not width:
         return RFactor(np.zeros((0, 0)), rows.count())
-    shape = (width, width)
-    r, n_rows = summarize(rows.select("vec"), shape, lambda batch: triangular(to_matrix(batch["vec"], width)), triangular)
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return triangular(to_matrix(batch["vec"], width))
+
+    r, n_rows = summarize(rows.select("vec"), (width, width), of_batch, triangular)
     return RFactor(np.pad(r, [(0, width - len(r)), (0, 0)]), n_rows)
 
 

@@ -151,7 +151,8 @@ class SparseMatrix:
         tail = None
         if linked is not None:
             linked.persist(StorageLevel.DISK_ONLY)
-            y = _packed(linked.select(ROW_KEY, "indices", "values", "vec"), lambda batch: row_products(batch, head.value))
+            rows = linked.select(ROW_KEY, "indices", "values", "vec")
+            y = _packed(rows, lambda batch: row_products(batch, head.value))
             sums = sum_vectors(self._tail.join(y.hint("merge"), ROW_KEY), "col_no", factor.width, packed=True)
             tail = Tail.of(materialize(sums), factor.width)
         too_much_to_collect = self._n_tasks * factor.head.nbytes > broadcast_limit(self.spark)

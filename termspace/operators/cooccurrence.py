@@ -64,7 +64,8 @@ def _later_products(rows: DataFrame, n_leading: int) -> DataFrame:
     later = rows.select("*", F.posexplode("indices").alias("end", "j")).where(F.col("j") >= n_leading)
     partners = F.inline(F.slice(F.arrays_zip("indices", "values"), 1, F.col("end") + 1)).alias("i", "of_i")
     products = later.select("j", F.get("values", F.col("end")).alias("of_j"), partners)
-    return products.groupBy("i", "j").agg(F.count("*").alias("n_docs"), F.sum(F.col("of_i") * F.col("of_j")).alias("product"))
+    total = F.sum(F.col("of_i") * F.col("of_j"))
+    return products.groupBy("i", "j").agg(F.count("*").alias("n_docs"), total.alias("product"))
 
 
 def column_products(rows: DataFrame, width: int, dense_columns: int = 4096) -> DataFrame:

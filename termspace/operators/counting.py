@@ -14,7 +14,7 @@ from termspace.operators.ordering import first_rows
 from termspace.runtime.workspace import materialize_and_measure
 
 
-def zero_if_null(number: Column | str) -> Column:
+def _or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
@@ -39,9 +39,13 @@ def term_frequency(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.inline(tally(F.col("tokens"))).alias("term", "tf")).drop("tokens")
 
 
+def _terms_held(docs: DataFrame) -> DataFrame:
+    return docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+
+
 def document_frequency(docs: DataFrame) -> DataFrame:
     """Each ``term`` with the number of documents that hold it, ``df``."""
-    return docs.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    return _terms_held(docs).groupBy("term").agg(F.count("*").alias("df"))
 
 
 def term_statistics(docs: DataFrame) -> DataFrame:
@@ -52,9 +56,9 @@ def term_statistics(docs: DataFrame) -> DataFrame:
 def documents_containing(docs: DataFrame, words: DataFrame) -> DataFrame:
     """``words`` with the ``df`` of each ``term``, zero if it occurs nowhere. Other terms are never shuffled."""
     listed = Lookup(words, "term")
-    held = listed.join(docs.select(F.explode(F.array_distinct("tokens")).alias("term")), "left_semi")
+    held = listed.join(_terms_held(docs), "left_semi")
     counts = held.groupBy("term").agg(F.count("*").alias("df"))
-    return listed.table.join(counts, "term", "left").withColumn("df", zero_if_null("df"))
+    return listed.table.join(counts, "term", "left").withColumn("df", _or_zero("df"))
 
 
 def top_terms(counts: DataFrame, k: int) -> DataFrame:
@@ -71,7 +75,7 @@ def most_frequent_terms(counts: DataFrame) -> DataFrame:
 def _with_terms(docs: DataFrame) -> DataFrame:
     """One row per distinct ``term`` of a document, or one for none. Exactly one of its rows ``is_first``."""
     exploded = docs.select("*", F.posexplode_outer(F.array_distinct("tokens")).alias("position", "term"))
-    return exploded.withColumn("is_first", zero_if_null("position") == 0).drop("tokens", "position")
+    return exploded.withColumn("is_first", _or_zero("position") == 0).drop("tokens", "position")
 
 
 def corpus_size(docs: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def corpus_size(docs: DataFrame) -> DataFrame:
     return _with_terms(docs.withColumn("length", F.size("tokens"))).agg(
         F.count_if(is_first).alias("n_docs"),
         F.count_if(length == 0).alias("n_empty"),
-        zero_if_null(F.sum(F.when(is_first, length))).alias("n_tokens"),
+        _or_zero(F.sum(F.when(is_first, length))).alias("n_tokens"),
         F.count_distinct("term").alias("n_terms"),
         F.count("term").alias("n_cells"),
     )

@@ -22,7 +22,8 @@ def choose_word_list(counts: DataFrame, size: int = WORD_LIST_SIZE) -> DataFrame
     ranked = index_rows(counts, [F.desc("n"), "term"], "term_id").rows
     n_tokens = ranked.agg(F.sum("n")).first()[0] or 1
     chosen = ranked.where(F.col("term_id") < size)
-    return chosen.select("term_id", "term", "n", (F.sum("n").over(Window.orderBy("term_id")) / n_tokens).alias("coverage"))
+    covered = F.sum("n").over(Window.orderBy("term_id"))
+    return chosen.select("term_id", "term", "n", (covered / n_tokens).alias("coverage"))
 
 
 def next_term_id(dictionary: DataFrame) -> int:

@@ -23,7 +23,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, StructType):
         size = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType | BinaryType | StructType | ArrayType):
-        size = F.aggregate(value, F.lit(0).cast("bigint"), lambda sofar, item: sofar + _bytes_of(item, kind.elementType))
+        nothing = F.lit(0).cast("bigint")
+        size = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
     elif isinstance(kind, ArrayType):
         size = F.array_size(value).cast("bigint") * DOUBLE_BYTES
     else:

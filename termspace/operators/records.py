@@ -19,6 +19,7 @@ LINE_KEY = ["file_name", "line_no"]
 LINE_VERSION = ["arrived_at", *LINE_KEY]
 
 _XML_SPACE = " \t\r\n"
+_OUTCOMES = ("no_id", "no_text", "bad_id", "records")
 
 
 def filter_records(lines: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return distinct_lines.groupBy("file_name").agg(
         F.sum("copies").alias("n_rows"),
         F.sum(F.col("copies") - 1).alias("n_repeats"),
-        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("no_id", "no_text", "bad_id", "records")),
+        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES),
     )
 
 

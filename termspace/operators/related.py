@@ -65,7 +65,8 @@ def _shared_weights(corpus: TfIdf) -> DataFrame:
     dictionary = corpus.dictionary(common_first=True).rows
     n_shared = dictionary.where(F.col("df") > 1).count()
     scaled = corpus.rows(dictionary).withColumn("values", F.coalesce(unit_length(F.col("values")), F.array()))
-    cut = scaled.withColumn("length", F.least(F.size("values"), F.size(F.filter("indices", lambda index: index < n_shared))))
+    shared = F.filter("indices", lambda index: index < n_shared)
+    cut = scaled.withColumn("length", F.least(F.size("values"), F.size(shared)))
     return cut.select("doc_id", *(F.slice(name, 1, F.col("length")).alias(name) for name in ("indices", "values")))
 
 

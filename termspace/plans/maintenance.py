@@ -105,4 +105,5 @@ class CountedCorpusStore(CorpusStore):
         replaced = materialize(replaced)
         changes = document_frequency(delivered).union(document_frequency(replaced).withColumn("df", -F.col("df")))
         n_docs = facts["n_docs"] + delivered.count() - replaced.count()
-        self._frequencies.append(_add_up_frequencies(changes), delivery, n_docs=n_docs, merges=merges + 1, latest=delivery)
+        progress = {"merges": merges + 1, "latest": delivery}
+        self._frequencies.append(_add_up_frequencies(changes), delivery, n_docs=n_docs, **progress)

@@ -15,7 +15,9 @@ from termspace.sources.parquet import save_table
 from termspace.sources.text_files import read_dictionary, read_lines, read_token_lines, write_dictionary
 
 
-def build_tfidf_matrix(spark: SparkSession, dump: str, output: str, stop_words: DataFrame, dense: bool = False) -> DataFrame:
+def build_tfidf_matrix(
+    spark: SparkSession, dump: str, output: str, stop_words: DataFrame, dense: bool = False
+) -> DataFrame:
     """Write the TF-IDF matrix of an XML dump to OUTPUT/matrix, and its column names to OUTPUT/dictionary.
 
     The matrix has a sparse line, or a dense one if asked, for every document. Its sparse rows are returned with

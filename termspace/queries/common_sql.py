@@ -40,7 +40,7 @@ def _shape(stem: str) -> str:
 
 
 def _stem_step(source: str, name: str, suffixes: str, outcome: str) -> str:
-    """One step of the stemmer. ``outcome`` sees the longest ``suffix``, the ``rest``, its ``shape`` and measure ``m``."""
+    """One stemming step. ``outcome`` sees the longest ``suffix``, the ``rest``, its ``shape`` and measure ``m``."""
     return f"""
 {name}_split AS MATERIALIZED (
     SELECT word, stem, regexp_extract(stem, '({suffixes})$', 1) AS suffix,
@@ -58,7 +58,8 @@ def _stem_step(source: str, name: str, suffixes: str, outcome: str) -> str:
 
 def _table_step(source: str, name: str, rules: dict[str, str], condition: str) -> str:
     endings = " ".join(f"WHEN '{suffix}' THEN '{ending}'" for suffix, ending in rules.items())
-    return _stem_step(source, name, "|".join(rules), f"CASE WHEN {condition} THEN rest || CASE suffix {endings} END END")
+    outcome = f"CASE WHEN {condition} THEN rest || CASE suffix {endings} END END"
+    return _stem_step(source, name, "|".join(rules), outcome)
 
 
 _AFTER_ED_OR_ING = """CASE

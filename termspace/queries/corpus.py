@@ -115,7 +115,8 @@ def tfidf_related_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files_to_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored count of every term in the delivered token lines."""
-    return text_jobs.count_terms(spark, Tables(spark, folder).as_text_files("token_lines"), scratch_folder(spark, "counts"))
+    tokens = Tables(spark, folder).as_text_files("token_lines")
+    return text_jobs.count_terms(spark, tokens, scratch_folder(spark, "counts"))
 
 
 def token_files_to_word_bags(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ from termspace.queries.common_sql import CORPUS, DELIVERIES, LISTED_WORDS, WORD
 
 _WORDS = f"""
 tokenized AS (SELECT doc_id, regexp_extract_all(lower(text), {WORD}) AS tokens FROM documents),
-words AS (SELECT doc_id, (generate_subscripts(tokens, 1) - 1)::INTEGER AS pos, unnest(tokens) AS token FROM tokenized)"""
+words AS (
+    SELECT doc_id, (generate_subscripts(tokens, 1) - 1)::INTEGER AS pos, unnest(tokens) AS token FROM tokenized
+)"""
 _UNIT_WEIGHTS = f"""{CORPUS},
 unit_weights AS (
     SELECT doc_id, term, tf * idf / sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY doc_id)) AS weight
@@ -101,7 +103,8 @@ scores AS (
     FROM wanted JOIN unit_weights held USING (term)
     GROUP BY ALL
 )
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id))::INTEGER AS place,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id))::INTEGER AS place,
        doc_id, score
 FROM scores
 QUALIFY place <= 10
@@ -140,7 +143,8 @@ SELECT deliveries.file_name,
        count(term) AS n_tokens,
        count(term_id) AS n_listed,
        count(DISTINCT term) FILTER (term_id IS NULL) AS n_unlisted_terms,
-       count(DISTINCT doc_no) FILTER (term IS NOT NULL) - count(DISTINCT doc_no) FILTER (term_id IS NOT NULL) AS n_emptied
+       count(DISTINCT doc_no) FILTER (term IS NOT NULL)
+           - count(DISTINCT doc_no) FILTER (term_id IS NOT NULL) AS n_emptied
 FROM deliveries LEFT JOIN delivered_tokens USING (doc_no) LEFT JOIN listed USING (term)
 GROUP BY 1
 """

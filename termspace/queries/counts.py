@@ -62,7 +62,8 @@ def tf_file_to_svd(spark: SparkSession, folder: str) -> DataFrame:
     matrix = Tables(spark, folder).as_text_files("tf_lines")
     svd = matrix_jobs.decompose_dense_counts(spark, matrix, scratch_folder(spark, "svd"), width=TF_FORMAT.width)
     loadings = dense_entries(svd.right_vectors(), "component", "loading")
-    return loadings.select("component", F.col("col_id").alias("term_no"), by_component(svd.sigma).alias("sigma"), "loading")
+    sigma = by_component(svd.sigma).alias("sigma")
+    return loadings.select("component", F.col("col_id").alias("term_no"), sigma, "loading")
 
 
 def singular_spectrum(spark: SparkSession, folder: str) -> DataFrame:

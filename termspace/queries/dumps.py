@@ -33,7 +33,8 @@ def extract_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's id and cleaned text, and what the text would be if it ran to the line's last quote."""
     lines = Tables(spark, folder).dump_lines()
     greedy_text = records.clean_text(row_text(F.col("line"), greedy=True))
-    return records.extract_documents(lines.withColumn("greedy_text", greedy_text)).select("doc_id", "text", "greedy_text")
+    documents = records.extract_documents(lines.withColumn("greedy_text", greedy_text))
+    return documents.select("doc_id", "text", "greedy_text")
 
 
 def preview_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,10 @@ from termspace.queries.common_sql import TERM_VECTOR_CELLS, folded_in
 
 def _vectors(docs: str, key: str) -> str:
     return f"""
-SELECT {key}, list(value ORDER BY component) AS vec FROM ({folded_in(docs, key)}) GROUP BY 1 HAVING bool_or(value <> 0)"""
+SELECT {key}, list(value ORDER BY component) AS vec
+FROM ({folded_in(docs, key)})
+GROUP BY {key}
+HAVING bool_or(value <> 0)"""
 
 
 LSA_FOLD_IN = f"WITH {TERM_VECTOR_CELLS} {folded_in('doc_tokens', 'doc_id')}"
@@ -15,7 +18,8 @@ WITH {TERM_VECTOR_CELLS},
 docs AS ({_vectors("doc_tokens", "doc_id")}),
 requests AS ({_vectors("search_requests", "request_id")}),
 scores AS (SELECT request_id, doc_id, list_cosine_similarity(requests.vec, docs.vec) AS score FROM requests, docs)
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id))::INTEGER AS place,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id))::INTEGER AS place,
        doc_id, score
 FROM scores
 QUALIFY place <= 10

@@ -11,8 +11,8 @@ from termspace.operators import records
 from termspace.operators.analysis import tokenize
 from termspace.operators.counting import term_counts
 from termspace.operators.dictionary import choose_word_list, count_matrix
-from termspace.queries.shapes import factor_entries, single_row
-from termspace.runtime.workspace import materialize_and_measure, scratch_folder
+from termspace.queries.shapes import decomposition_entries
+from termspace.runtime.workspace import scratch_folder
 from termspace.sources import text_files
 from termspace.sources.matrix_files import DenseFormat
 from termspace.sources.parquet import save_table
@@ -93,8 +93,6 @@ def qr_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
 def randomized_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The factors ``u``, ``s`` and ``v`` of the corpus's counts over its word list, with no power iteration."""
     docs, settings = Tables(spark, folder).corpus(), svd.SvdSettings(power_iterations=0)
-    words, measured = materialize_and_measure(choose_word_list(term_counts(docs)))
-    matrix = SparseMatrix.from_rows(count_matrix(docs, words), measured["n_rows"], settings.width)
-    result = svd.randomized_svd(matrix, settings)
-    sigma = single_row(spark, result.sigma)
-    return factor_entries("component", u=result.left_vectors(), s=sigma, v=result.right_vectors())
+    words = choose_word_list(term_counts(docs))
+    matrix = SparseMatrix.from_rows(count_matrix(docs, words), words.count(), settings.width)
+    return decomposition_entries(svd.randomized_svd(matrix, settings))

@@ -77,7 +77,8 @@ class Tables:
         """Replay a table as a stream of several batches, over which its rows are scattered in no order."""
         folder = scratch_folder(self._spark, name)
         batch_bytes = self._location(name).size()[1] / batches
-        files = max(math.ceil(batch_bytes / _FULL_TASK_BYTES), min(self._cores, math.ceil(batch_bytes / _MIN_TASK_BYTES)))
+        to_occupy_cores = min(self._cores, math.ceil(batch_bytes / _MIN_TASK_BYTES))
+        files = max(math.ceil(batch_bytes / _FULL_TASK_BYTES), to_occupy_cores)
         self.read(name).repartition(files * batches).write.parquet(folder)
         return self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files).parquet(folder)
 

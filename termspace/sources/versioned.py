@@ -88,7 +88,10 @@ class VersionedTable:
         """The newest commit. Versions have no gaps, so it is found in a few steps however many there are."""
         version, step = self._known["version"], 1
         while step:
-            version, step = (version + step, 2 * step) if self._commit_file(version + step).exists() else (version, step // 2)
+            if self._commit_file(version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
         if version > self._known["version"]:
             self._known = self._commit_file(version).read_json()
         return self._known

@@ -65,12 +65,13 @@ class RunningSvd(TableJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         rows, facts = self.table.snapshot()
-        earlier = collect_matrix(rows.select("col_id", F.col("gram").alias("vec")), "col_id", (self._width, self._width))
-        added = gram_matrix(batch, self._width)
+        width = self._width
+        earlier = collect_matrix(rows.select("col_id", F.col("gram").alias("vec")), "col_id", (width, width))
+        added = gram_matrix(batch, width)
         gram = Summary(earlier + added.matrix, facts.get("n_rows", 0) + added.n_rows)
         spectrum = Spectrum.from_gram(gram).truncated(self._rank)
         state = distribute(self.spark, np.hstack([gram.matrix, spectrum.v]), "col_id").select(
-            "col_id", F.slice("vec", 1, self._width).alias("gram"), F.slice("vec", self._width + 1, self._rank).alias("vec")
+            "col_id", F.slice("vec", 1, width).alias("gram"), F.slice("vec", width + 1, self._rank).alias("vec")
         )
         facts = {"sigma": spectrum.sigma.tolist(), "squared_norm": spectrum.squared_norm, "n_rows": gram.n_rows}
         self.table.replace(state, batch_id=batch_id, **facts)

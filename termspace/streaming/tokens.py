@@ -75,7 +75,8 @@ class GrowingDictionary(TableJob):
         known = self.table.read(lambda rows: seen.join(rows, "left_semi")).drop("n_lines")
         terms = materialize(known.join(seen.table, "term", "right"))
         is_known, next_id = F.col("term_id").isNotNull(), self.table.facts()["next_id"]
-        added, n_added = index_rows(terms.where(~is_known).withColumn("is_new", F.lit(True)), ["term"], "term_id", next_id)
+        unknown = terms.where(~is_known).withColumn("is_new", F.lit(True))
+        added, n_added = index_rows(unknown, ["term"], "term_id", next_id)
         self.table.append(terms.where(is_known).unionByName(added), batch_id=batch_id, next_id=next_id + n_added)
 
 

@@ -115,7 +115,8 @@ def _matrix_cells(random):
     columns[::3], rows[1::3] = 7, 5
     weights = random.integers(-1, 5, 2400).astype(float).tolist()
     odd = [(900, 7, None), (901, -3, nan), (5, 8, inf), (6, 7, -inf), (902, 9, 1.0), (902, 9, -1.0)]
-    return pa.table(list(zip(*zip(rows.tolist(), columns.tolist(), weights), *odd)), names=["row_id", "col_id", "weight"])
+    cells = [*zip(rows.tolist(), columns.tolist(), weights), *odd]
+    return pa.table(list(zip(*cells)), names=["row_id", "col_id", "weight"])
 
 
 def _with_odd_vectors(matrix):
@@ -151,7 +152,7 @@ def _tables():
         "stop_words": pa.table({"word": ["the", "of", "this", "was", "t", "don", "don't", "the"]}),
         "word_list": pa.table({"line_no": range(len(listed)), "line": listed}).take(random.permutation(len(listed))),
         "term_dictionary": pa.table({"term_no": range(1000), "term": TERMS[:1000]}),
-        "term_vectors": pa.table({"col_id": np.arange(150) * 10**10, "term": TERMS[:150], "vec": term_vectors.tolist()}),
+        "term_vectors": pa.table({"col_id": np.arange(150) * 10**10, "term": TERMS[:150], "vec": list(term_vectors)}),
         "small_factor": pa.table({"row_no": random.permutation(20), "vec": random.standard_normal((20, 20)).tolist()}),
         "search_requests": pa.table({"request_id": range(len(requests)), "tokens": requests}),
     }

@@ -38,7 +38,7 @@ def run_sql(folder, sql):
 def assert_same_rows(frame, expected):
     """The same columns, types and rows, in any order; doubles agree to nine digits."""
     actual = frame.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     tables = [table.sort_by(order).to_pandas() for table in (actual, expected)]
     pd.testing.assert_frame_equal(*(table.select_dtypes(exclude=float) for table in tables), check_exact=True)

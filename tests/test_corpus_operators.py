@@ -42,7 +42,8 @@ def test_idf_counts_empty_documents(docs):
 
 def test_a_term_in_every_document_keeps_its_cells_with_weight_zero(spark):
     docs = documents(spark, [list("ab"), list("aa")])
-    assert rows_of(TfIdf.fit(docs).cells().select("doc_id", "term", "tfidf")) == [(1, "a", 0), (1, "b", log(2)), (2, "a", 0)]
+    cells = TfIdf.fit(docs).cells().select("doc_id", "term", "tfidf")
+    assert rows_of(cells) == [(1, "a", 0), (1, "b", log(2)), (2, "a", 0)]
     assert rows_of(idf_table(docs))[0][-1] == pytest.approx(log(2 / 3))
 
 
@@ -60,7 +61,8 @@ def test_extending_a_dictionary_twice_adds_nothing(spark, docs):
 def test_frequent_terms_stand_out_from_more_terms_than_the_sketch_holds(spark):
     number = F.col("id")
     term = F.when(number % 900 == 0, "often").when(number % 2100 == 1, "seldom").otherwise(number.cast("string"))
-    ((found, estimate, total),) = rows_of(estimate_frequent_terms(spark.range(900_000).select(F.array(term).alias("tokens"))))
+    docs = spark.range(900_000).select(F.array(term).alias("tokens"))
+    ((found, estimate, total),) = rows_of(estimate_frequent_terms(docs))
     assert (found, total) == ("often", 900_000) and abs(estimate - 1000) <= 225
 
 

@@ -224,13 +224,14 @@ def test_adaptive_rank_svd(spark, folder):
 def test_gradient_descent_factorization(spark, folder):
     a, found = wide_matrix(folder), factors(wide.gradient_descent_factorization(spark, folder))
     assert found["p"].shape == (len(a), 100) and found["q"].index.equals(a.columns)
-    explained = np.sum(a.to_numpy() ** 2) - np.sum((a.to_numpy() - found["p"].to_numpy() @ found["q"].to_numpy().T) ** 2)
+    explained = np.linalg.norm(a) ** 2 - np.linalg.norm(a - found["p"].to_numpy() @ found["q"].to_numpy().T) ** 2
     assert explained >= 0.9 * np.sum(wide_spectrum(folder)[:100] ** 2)
 
 
 def test_xml_to_r_factor(spark, folder):
     columns = "SELECT *, row_number() OVER (ORDER BY df DESC, term) AS j FROM dump_terms QUALIFY j <= 20"
-    cells = run_sql(folder, f"WITH {DUMP_TERMS} SELECT *, tf * idf AS value FROM dump_counts JOIN ({columns}) USING (term)")
+    weights = f"SELECT *, tf * idf AS value FROM dump_counts JOIN ({columns}) USING (term)"
+    cells = run_sql(folder, f"WITH {DUMP_TERMS} {weights}")
     cells, result = cells.to_pandas(), dumps.xml_to_r_factor(spark, folder).toPandas()
     a, r = pivot(cells, "doc_no", "j").to_numpy(), pivot(result, "i", "j").to_numpy()
     assert list(result.groupby("j").term.max()) == list(cells.groupby("j").term.max())
@@ -250,7 +251,8 @@ def test_randomized_svd_without_power_iteration(spark, folder):
     columns = "SELECT term, row_number() OVER (ORDER BY n DESC, term) AS j FROM corpus_terms"
     cells = run_sql(folder, f"WITH {CORPUS} FROM corpus_counts JOIN ({columns}) USING (term)").to_pandas()
     ids = run_sql(folder, "SELECT doc_id FROM doc_tokens ORDER BY 1")["doc_id"].to_numpy()
-    a, found = pivot(cells, "doc_id", "j", "tf").reindex(ids, fill_value=0), factors(steps.randomized_svd(spark, folder))
+    a = pivot(cells, "doc_id", "j", "tf").reindex(ids, fill_value=0)
+    found = factors(steps.randomized_svd(spark, folder))
     sigma = found["s"].loc[0].to_numpy()
     assert len(sigma) == 100
     assert_decomposes(a, found["u"], sigma, found["v"])

@@ -103,7 +103,10 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
 
 
 def totals(spark, path):
-    return VersionedTable(spark, str(path), "key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return VersionedTable(spark, str(path), "key string, n bigint", add_up)
 
 
 def test_appends_combine_and_are_compacted(spark, tmp_path, monkeypatch):

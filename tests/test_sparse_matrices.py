@@ -116,11 +116,13 @@ def test_failing_to_converge_is_an_error(spark):
 
 def test_the_rank_grows_until_the_target_is_held(spark, any_room):
     exact = exact_sigma(counts())
-    svd = iterative.svd_to_energy(cells_of(spark, counts()), 0.75, SvdSettings(rank=3, oversampling=5, power_iterations=2))
+    first_guess = SvdSettings(rank=3, oversampling=5, power_iterations=2)
+    svd = iterative.svd_to_energy(cells_of(spark, counts()), 0.75, first_guess)
     shares = np.cumsum(svd.sigma**2) / np.sum(exact**2)
     assert shares[-2] < 0.75 <= shares[-1]
     assert 3 < svd.rank <= np.searchsorted(np.cumsum(exact**2), 0.75 * np.sum(exact**2)) + 2
-    assert_decomposes(counts(), stacked(svd.left_vectors(), "row_id"), svd.sigma, stacked(svd.right_vectors(), "col_id"))
+    u, v = stacked(svd.left_vectors(), "row_id"), stacked(svd.right_vectors(), "col_id")
+    assert_decomposes(counts(), u, svd.sigma, v)
 
 
 def test_a_target_out_of_reach_is_an_error(spark):

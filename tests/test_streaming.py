@@ -76,7 +76,8 @@ def test_a_number_once_given_never_changes(spark, feed):
 def test_an_older_version_never_replaces_a_newer_one(spark, feed):
     space = LatentSpace(table_of(spark, [("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "term string, vec array<double>"), 2)
     feed(DocumentVectors, delivered(spark, ["1,a,a", "2,a"], day=5), space)
-    job = feed(DocumentVectors, delivered(spark, ["1,b"], "old", day=1).union(delivered(spark, ["2,x"], "new", day=9)), space)
+    older, newer = delivered(spark, ["1,b"], "old", day=1), delivered(spark, ["2,x"], "new", day=9)
+    job = feed(DocumentVectors, older.union(newer), space)
     assert rows_of(job.result()) == [(1, [2, 0]), (2, [0, 0])]
 
 
