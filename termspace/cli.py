@@ -1,6 +1,8 @@
-"""The command line: one subcommand per job."""
+"""The command line: one subcommand per job, with one argument for each of the job's parameters."""
 
 import argparse
+import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -8,101 +10,133 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termspace.linalg.svd import SvdSettings
 from termspace.operators.analysis import english_stop_words
-from termspace.operators.dictionary import WORD_LIST_SIZE
-from termspace.operators.lsa import LSA_SETTINGS
-from termspace.plans import dump_to_model, matrix_jobs, model_jobs, text_jobs
+from termspace.plans import delivery_jobs, dump_to_model, matrix_jobs, model_jobs, text_jobs
 from termspace.runtime.session import start_session
+from termspace.sources.parquet import save_table
 from termspace.sources.text_files import read_lines, read_word_list
 
-PATHS = {
-    "dump": "XML dump: a file, a folder or a glob",
-    "files": "text files: a file, a folder or a glob",
-    "tokens": "token lines: a file, a folder or a glob",
-    "counts": "table of term counts",
-    "word_list": "word list, one word per line",
-    "dictionary": "dictionary of index<TAB>word lines",
-    "matrix": "dense count matrix: a file, a folder or a glob",
-    "lines": "dense count matrix: a file, a folder or a glob",
-    "model": "folder of a stored model",
-    "delivery": "a name for this delivery; one that was applied before is ignored",
-    "output": "folder to write; earlier output is replaced",
+Analysis = Callable[[SparkSession, str], DataFrame]
+
+
+def _analysis(name: str) -> Analysis:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"termspace.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"termspace.queries has no {name}") from error
+
+
+def run_analysis(spark: SparkSession, analysis: Analysis, tables: str, output: str) -> None:
+    """Store the result of one of the ready-made analyses as a table."""
+    save_table(analysis(spark, tables), output)
+
+
+COMMANDS = {
+    "dump-to-model": dump_to_model.build_model,
+    "tokenize": text_jobs.tokenize_dump,
+    "load-documents": text_jobs.load_documents,
+    "count-words": text_jobs.count_words,
+    "top-words": text_jobs.top_words,
+    "most-frequent-word": text_jobs.most_frequent_words,
+    "list-words": text_jobs.list_raw_words,
+    "count-terms": text_jobs.count_terms,
+    "word-list": text_jobs.make_word_list,
+    "dictionary": text_jobs.make_dictionary,
+    "extend-dictionary": text_jobs.grow_dictionary,
+    "word-bags": text_jobs.build_word_bags,
+    "tfidf": matrix_jobs.build_tfidf_matrix,
+    "export-counts": matrix_jobs.export_token_counts,
+    "load-counts": matrix_jobs.load_dense_counts,
+    "reweigh-counts": matrix_jobs.reweigh_dense_counts,
+    "svd": matrix_jobs.decompose_dense_counts,
+    "fit-model": model_jobs.fit_model,
+    "update-model": model_jobs.add_token_files,
+    "place": model_jobs.place_documents,
+    "audit": delivery_jobs.audit_dump,
+    "merge-documents": delivery_jobs.merge_documents,
+    "merge-tokens": delivery_jobs.merge_tokens,
+    "deliver": delivery_jobs.deliver,
+    "stream-tokens": delivery_jobs.stream_tokens,
+    "stream-top-words": delivery_jobs.stream_top_words,
+    "stream-statistics": delivery_jobs.stream_statistics,
+    "stream-dictionary": delivery_jobs.stream_dictionary,
+    "stream-vectors": delivery_jobs.stream_vectors,
+    "stream-r": delivery_jobs.stream_r,
+    "stream-svd": delivery_jobs.stream_svd,
+    "analyse": run_analysis,
+}
+
+# How each parameter of a job is given. Defaults come from the job itself.
+ARGUMENTS = {
+    "dump": {"help": "XML dump: a file, a folder or a glob"},
+    "files": {"help": "text files: a file, a folder or a glob"},
+    "tokens": {"help": "token lines: a file, a folder or a glob"},
+    "matrix": {"help": "dense count matrix: a file, a folder or a glob"},
+    "lines": {"help": "dense count matrix: a file, a folder or a glob"},
+    "counts": {"help": "table of term counts"},
+    "word_list": {"help": "word list, one word per line"},
+    "dictionary": {"help": "dictionary of index<TAB>word lines"},
+    "model": {"help": "folder of a stored model"},
+    "store": {"help": "folder of the store; it is created if need be"},
+    "delivery": {"help": "a name for this delivery; one that was applied before is ignored"},
+    "inbox": {"help": "folder of delivered lines"},
+    "arrivals": {"help": "folder in which files of dense matrix lines arrive"},
+    "state": {"help": "folder for the stream's table and progress"},
+    "columns": {"type": int, "help": "number of values in a line"},
+    "analysis": {"type": _analysis, "help": "module and function in termspace.queries, such as corpus.tfidf_search"},
+    "tables": {"help": "folder of the input tables"},
+    "output": {"help": "folder to write; earlier output is replaced"},
 }
 OPTIONS = {
     "stop_words": {"metavar": "FILE", "help": "stop list, one word per line (default: Spark's English list)"},
-    "k": {"type": int, "default": 10, "help": "number of words (default: %(default)s)"},
-    "size": {"type": int, "default": WORD_LIST_SIZE, "help": "number of terms (default: %(default)s)"},
+    "k": {"type": int, "help": "number of words (default: %(default)s)"},
+    "size": {"type": int, "help": "number of terms (default: %(default)s)"},
     "width": {"type": int, "help": "number of counts in a line (default: what most lines have)"},
     "dense": {"action": "store_true", "help": "write every weight, zeros included"},
     "raw_counts": {"action": "store_true", "help": "model counts instead of TF-IDF, so that the model can be updated"},
-}
-
-# Each command's job, its positional arguments, its options, and its default decomposition settings if it has any.
-COMMANDS: dict[str, tuple[Callable, list[str], list[str], SvdSettings | None]] = {
-    "tokenize": (text_jobs.tokenize_dump, ["dump", "output"], ["stop_words"], None),
-    "load-documents": (text_jobs.load_documents, ["dump", "output"], [], None),
-    "count-words": (text_jobs.count_words, ["dump", "output"], [], None),
-    "top-words": (text_jobs.top_words, ["dump", "output"], ["k"], None),
-    "most-frequent-word": (text_jobs.most_frequent_words, ["dump", "output"], [], None),
-    "list-words": (text_jobs.list_raw_words, ["files", "output"], [], None),
-    "count-terms": (text_jobs.count_terms, ["tokens", "output"], [], None),
-    "word-list": (text_jobs.make_word_list, ["counts", "output"], ["size"], None),
-    "dictionary": (text_jobs.make_dictionary, ["tokens", "output"], [], None),
-    "extend-dictionary": (text_jobs.grow_dictionary, ["tokens", "dictionary", "output"], [], None),
-    "word-bags": (text_jobs.build_word_bags, ["tokens", "word_list", "output"], [], None),
-    "tfidf": (matrix_jobs.build_tfidf_matrix, ["dump", "output"], ["stop_words", "dense"], None),
-    "export-counts": (matrix_jobs.export_token_counts, ["tokens", "dictionary", "output"], [], None),
-    "load-counts": (matrix_jobs.load_dense_counts, ["lines", "output"], ["width"], None),
-    "reweigh-counts": (matrix_jobs.reweigh_dense_counts, ["lines", "output"], ["width"], None),
-    "svd": (matrix_jobs.decompose_dense_counts, ["matrix", "output"], ["width"], SvdSettings()),
-    "dump-to-model": (dump_to_model.build_model, ["dump", "output"], ["stop_words", "size"], SvdSettings()),
-    "fit-model": (model_jobs.fit_model, ["tokens", "model"], ["raw_counts"], LSA_SETTINGS),
-    "update-model": (model_jobs.add_token_files, ["tokens", "model", "delivery"], [], LSA_SETTINGS),
-    "place": (model_jobs.place_documents, ["tokens", "model", "output"], [], None),
-}
-SVD_OPTIONS = {
-    "rank": "number of components",
-    "oversampling": "spare columns in the sketch",
-    "power_iterations": "further passes that sharpen the sketch",
-    "seed": "seed of the random test matrix",
+    "every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '1 minute'"},
+    "rank": {"type": int, "help": "number of components (default: %(default)s)"},
+    "oversampling": {"type": int, "help": "spare columns in the sketch (default: %(default)s)"},
+    "power_iterations": {"type": int, "help": "further passes that sharpen the sketch (default: %(default)s)"},
+    "seed": {"type": int, "help": "seed of the random test matrix (default: %(default)s)"},
 }
 
 
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
+def _add_argument(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    if name in ARGUMENTS:
+        command.add_argument(name, metavar=name.upper(), **ARGUMENTS[name])
+    elif isinstance(default, SvdSettings):
+        for setting, value in vars(default).items():
+            _add_argument(command, setting, value)
+    elif name != "spark":
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, default=None if default is inspect.Parameter.empty else default, **OPTIONS[name])
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termspace", description="Build term matrices and factor them on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (job, paths, options, settings) in COMMANDS.items():
+    for name, job in COMMANDS.items():
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
-        for path in paths:
-            command.add_argument(path, metavar=path.upper(), help=PATHS[path])
-        for option in options:
-            command.add_argument(_flag(option), **OPTIONS[option])
-        for option, meaning in SVD_OPTIONS.items() if settings else ():
-            default = getattr(settings, option)
-            command.add_argument(_flag(option), type=int, default=default, help=f"{meaning} (default: {default})")
+        for parameter in inspect.signature(job).parameters.values():
+            _add_argument(command, parameter.name, parameter.default)
     return parser
 
 
-def _stop_words(spark: SparkSession, path: str | None) -> DataFrame:
-    return read_word_list(spark, path) if path else english_stop_words(spark)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("termspace").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or start_session()
-    if "stop_words" in arguments:
-        arguments["stop_words"] = _stop_words(spark, arguments["stop_words"])
-    if "lines" in arguments:
-        arguments["lines"] = read_lines(spark, arguments["lines"])
-    else:
-        arguments["spark"] = spark
-    if "rank" in arguments:
-        arguments["settings"] = SvdSettings(**{option: arguments.pop(option) for option in SVD_OPTIONS})
-    arguments.pop("job")(**arguments)
+
+    parameters = inspect.signature(given["job"]).parameters
+    if "settings" in parameters:
+        given["settings"] = SvdSettings(**{name: given[name] for name in vars(SvdSettings())})
+    spark = given["spark"] = SparkSession.getActiveSession() or start_session()
+    if "stop_words" in parameters:
+        path = given["stop_words"]
+        given["stop_words"] = read_word_list(spark, path) if path else english_stop_words(spark)
+    if "lines" in parameters:
+        given["lines"] = read_lines(spark, given["lines"])
+    given["job"](**{name: given[name] for name in parameters})

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite
 from termspace.linalg.kernels import leading_signs, segment_products, weighted_sums
-from termspace.linalg.layouts import densify
+from termspace.linalg.layouts import dense_batch_rows, densify
 from termspace.linalg.products import multiply
 from termspace.linalg.qr import RFactor, r_factor
 from termspace.linalg.summaries import Summary, summarize
 from termspace.linalg.svd import spectrum_table
 from termspace.runtime.batches import list_bounds, map_batches, to_matrix, to_vectors
 
-_DENSE_VALUES_AT_ONCE = 1 << 21
 # About how many products of a dense block cost as much as one product of scattered entries.
 _DENSE_SPEEDUP = 300
 
@@ -67,7 +66,7 @@ class Spectrum:
 
 def gram_matrix(rows: DataFrame, width: int) -> Summary:
     """``AᵀA`` of sparse rows. For counts it is exact, and the Gram matrices of separate sets of rows add up."""
-    step = max(1, _DENSE_VALUES_AT_ONCE // width)
+    step = dense_batch_rows(width)
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         bounds = list_bounds(batch["indices"])

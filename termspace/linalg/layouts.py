@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from termspace.runtime.batches import list_bounds, map_batches, map_groups, to_matrix, to_vectors
 
 _VALUES_PER_TASK = 1 << 17
+_DENSE_VALUES_AT_ONCE = 1 << 21
+
+
+def dense_batch_rows(width: int) -> int:
+    """How many sparse rows to make dense at a time."""
+    return max(1, _DENSE_VALUES_AT_ONCE // max(1, width))
 
 
 def densify(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -33,7 +39,7 @@ def to_dense(rows: DataFrame, width: int) -> DataFrame:
     def fill(batch: pa.RecordBatch) -> list[pa.Array]:
         return [to_vectors(densify(batch, width))]
 
-    return map_batches(rows, fill, "vec array<double>", drops=["indices", "values"])
+    return map_batches(rows, fill, "vec array<double>", ["indices", "values"], dense_batch_rows(width))
 
 
 def to_sparse(rows: DataFrame) -> DataFrame:

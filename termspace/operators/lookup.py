@@ -50,10 +50,11 @@ class Lookup:
 
     @cached_property
     def broadcast(self) -> Broadcast:
-        """The table in Arrow form on every executor."""
+        """The table as one Arrow batch on every executor."""
         if not self.is_small:
             raise ValueError(f"a table of {self._n_bytes} bytes exceeds the broadcast limit of {self._limit}")
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+        columns = [column.combine_chunks() for column in self.table.toArrow().columns]
+        return self.table.sparkSession.sparkContext.broadcast(pa.record_batch(columns, self.table.columns))
 
     def by(self, key: str) -> "Lookup":
         """The same table, looked up by another of its columns."""
@@ -91,7 +92,7 @@ class Lookup:
         def look_up(batch: pa.RecordBatch) -> list[pa.Array]:
             found = table.value.select(names).take(pc.index_in(batch[column].flatten(), table.value[key]))
             bounds = list_bounds(batch[column])
-            return [pa.ListArray.from_arrays(bounds, values.combine_chunks()) for values in found.columns]
+            return [pa.ListArray.from_arrays(bounds, values) for values in found.columns]
 
         return map_batches(rows, look_up, StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields]))
 

@@ -52,6 +52,11 @@ class _Stages:
         return receipt["facts"]
 
 
+def _digest(frame: DataFrame) -> str:
+    """A short text that changes when any row does, but not with their order."""
+    return str(frame.agg(F.sum(F.xxhash64(*frame.columns).cast("decimal(38)"))).first()[0])
+
+
 def build_model(
     spark: SparkSession,
     dump: str,
@@ -87,9 +92,9 @@ def build_model(
         save_decomposition(svd, output)
         return {"n_docs": svd.matrix.n_rows}
 
-    stop_list = stop_words.select("term").distinct().agg(F.bit_xor(F.xxhash64("term"))).first()[0]
+    files = spark.read.format("binaryFile").load(dump).select("path", "length", "modificationTime")
     stages = _Stages(spark, output)
-    stages.run(["tokens"], {"dump": Location(spark, dump).fingerprint(), "stop_words": stop_list}, analyse)
+    stages.run(["tokens"], {"dump": _digest(files), "stop_words": _digest(stop_words.select("term"))}, analyse)
     stages.run(["counts"], {}, count)
     stages.run(["word_list"], {"size": size}, choose_words)
     n_terms = stages.run(["dictionary", "matrix"], {}, fill_matrix)["n_terms"]

@@ -56,6 +56,7 @@ class CorpusStore:
         if self._documents.has_delivery(delivery):
             return
         delivered = materialize(latest_rows(parse_token_lines(lines), ["doc_id"], LINE_VERSION))
+        self.create(delivered.limit(0))
         replaced = self._documents.read(partial(Lookup(delivered.select("doc_id"), "doc_id").join, how="left_semi"))
         self._before_merge(delivered, replaced, delivery)
         merge_no = self._documents.facts()["merges"] + 1

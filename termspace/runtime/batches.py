@@ -1,5 +1,6 @@
 """Moving between DataFrames, Arrow batches and NumPy arrays without touching single rows in Python."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -44,9 +45,16 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 
 
 def map_batches(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], adds: str | StructType, drops: Sequence[str] = ()
+    frame: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    adds: str | StructType,
+    drops: Sequence[str] = (),
+    max_rows: int = sys.maxsize,
 ) -> DataFrame:
-    """Add the columns that ``compute`` returns for each batch, declared by ``adds``, and remove ``drops``."""
+    """Add the columns that ``compute`` returns for each batch, declared by ``adds``, and remove ``drops``.
+
+    ``max_rows`` shortens the batches, for a computation whose output is much larger than its input.
+    """
     added = StructType.fromDDL(adds) if isinstance(adds, str) else adds
     kept = [name for name in frame.columns if name not in {*drops, *added.names}]
     schema = StructType([frame.schema[name] for name in kept] + added.fields)
@@ -54,7 +62,9 @@ def map_batches(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([*batch.select(kept).columns, *compute(batch)], names)
+            for start in range(0, len(batch), max_rows):
+                part = batch[start : start + max_rows]
+                yield pa.record_batch([*part.select(kept).columns, *compute(part)], names)
 
     return frame.mapInArrow(run, schema)
 

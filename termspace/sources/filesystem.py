@@ -1,6 +1,5 @@
 """The few operations on paths that DataFrame readers and writers lack, on any file system Spark can reach."""
 
-import hashlib
 import json
 import re
 import uuid
@@ -38,15 +37,6 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and times of what this path or glob matches, to notice when input changes."""
-        digest = hashlib.sha256()
-        for match in self._system.globStatus(self._path) or []:
-            path = match.getPath()
-            n_bytes = self._system.getContentSummary(path).getLength() if match.isDirectory() else match.getLen()
-            digest.update(f"{path.toString()} {n_bytes} {match.getModificationTime()}\n".encode())
-        return digest.hexdigest()
-
     def hidden_sibling(self, suffix: str) -> "Location":
         """A path beside this one that Spark's readers skip."""
         parent = self._system.makeQualified(self._path).getParent().toString()

@@ -10,9 +10,8 @@ from termspace.functions.scores import uniform_draw
 from termspace.runtime.workspace import scratch_folder
 from termspace.sources.filesystem import Location
 from termspace.sources.matrix_files import DenseFormat
-from termspace.sources.text_files import parse_token_lines, parse_word_list, write_lines
+from termspace.sources.text_files import DELIVERED_LINES, parse_token_lines, parse_word_list, write_lines
 
-DELIVERED_LINES = "file_name string, line_no bigint, arrived_at timestamp, line string"
 SCHEMAS = {
     "dump_lines": DELIVERED_LINES,
     "token_lines": DELIVERED_LINES,

@@ -10,13 +10,17 @@ Word counts    ``word<TAB>count``
 Every reader takes a file, a folder or a glob. Every writer replaces earlier output at its path.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.text import trim_white_space, whole_number
+from termspace.operators.lookup import Lookup
 from termspace.operators.ordering import index_rows
+from termspace.runtime.workspace import materialize
 from termspace.sources.filesystem import replacing
 
+DELIVERED_LINES = "file_name string, line_no bigint, arrived_at timestamp, line string"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, as ``line``."""
@@ -30,6 +34,26 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return index_rows(lines, ["file_path", "file_block_start", "position"], "line_no").rows.select("line_no", "line")
 
 
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``DELIVERED_LINES``: each line with its file's path and time, and its number from 0 within that file.
+
+    A file is read in several splits. The sizes of the splits give each its first number, so no line is shuffled.
+    """
+    file_name, start = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start")
+    lines = spark.read.text(path).select(
+        F.struct(file_name, start.alias("start")).alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(lines)
+    splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    last_line_no = F.sum("size").over(Window.partitionBy("split.file_name").orderBy("split.start")) - 1
+    shifted = Lookup(splits.select("split", (last_line_no - F.col("last")).alias("shift")), "split").join(lines)
+    line_no = F.col("position") + F.col("shift")
+    return shifted.select("split.file_name", line_no.alias("line_no"), "arrived_at", "line")
+
+
 def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
     """Write one line per row."""
     with replacing(frame.sparkSession, path) as folder:

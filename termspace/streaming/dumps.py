@@ -24,16 +24,16 @@ class TokenLog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame):
         super().__init__(spark, folder)
         self._stop_words = stop_words
-        self._path = f"{folder}/table"
 
-    def result(self) -> DataFrame:
-        if not Location(self.spark, self._path).exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path)
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        if not Location(spark, f"{folder}/table").exists():
+            return spark.createDataFrame([], cls.schema)
+        return spark.read.schema(cls.schema).parquet(f"{folder}/table")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         docs = analyse_dump(stream.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY), self._stop_words)
-        return docs.writeStream.format("parquet").option("path", self._path)
+        return docs.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
 
 class DailyTopWords(TableJob):
@@ -51,9 +51,6 @@ class DailyTopWords(TableJob):
         self._stop_words = stop_words
         self._k = k
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _prepare(self, stream: DataFrame) -> DataFrame:
         lines = stream.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
         dated = lines.select(row_day(F.col("line")).alias("day"), "line").where(F.col("day").isNotNull())

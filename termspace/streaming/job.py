@@ -58,9 +58,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The output as of the last finished batch."""
+        return self.read(self.spark, self.folder)
+
+    @classmethod
+    @abstractmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        """The output as of the last finished batch. Any session may read it, also while the job runs."""
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
@@ -78,13 +82,22 @@ class TableJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/table", self.schema, self._combine)
+        self.table = self.table_in(spark, folder)
+
+    @classmethod
+    def table_in(cls, spark: SparkSession, folder: str) -> VersionedTable:
+        return VersionedTable(spark, f"{folder}/table", cls.schema, cls._combine)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        return cls.table_in(spark, folder).read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, including whatever needs Spark's state store."""
         return stream
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         """How the rows appended by different batches merge."""
         return rows
 

@@ -23,19 +23,26 @@ class RunningRFactor(TableJob):
         super().__init__(spark, folder)
         self._width = width
 
-    def factor(self) -> RFactor:
-        rows, facts = self.table.snapshot()
-        return RFactor(collect_matrix(rows, "i", (self._width, self._width)), facts.get("n_rows", 0))
+    @classmethod
+    def factor(cls, spark: SparkSession, folder: str) -> RFactor:
+        """The current factor; one of no columns before the first batch."""
+        rows, facts = cls.table_in(spark, folder).snapshot()
+        width = facts.get("width", 0)
+        return RFactor(collect_matrix(rows, "i", (width, width)), facts.get("n_rows", 0))
 
-    def result(self) -> DataFrame:
-        return self.factor().entries(self.spark)
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        return cls.factor(spark, folder).entries(spark)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("vec").where(is_finite_vector(F.col("vec"), self._width))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        factor = self.factor().merge(r_factor(batch, self._width))
-        self.table.replace(distribute(self.spark, factor.r, "i"), batch_id=batch_id, n_rows=factor.n_rows)
+        factor = r_factor(batch, self._width)
+        if self.table.exists():
+            factor = factor.merge(self.factor(self.spark, self.folder))
+        rows = distribute(self.spark, factor.r, "i")
+        self.table.replace(rows, batch_id=batch_id, n_rows=factor.n_rows, width=self._width)
 
 
 class RunningSvd(TableJob):
@@ -52,13 +59,15 @@ class RunningSvd(TableJob):
         self._width = width
         self._rank = rank
 
-    def result(self) -> DataFrame:
-        facts = self.table.facts()
-        values = spectrum_table(self.spark, np.array(facts.get("sigma", [])), facts.get("squared_norm", 0))
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        facts = cls.table_in(spark, folder).facts()
+        values = spectrum_table(spark, np.array(facts.get("sigma", [])), facts.get("squared_norm", 0))
         return values.withColumn("n_rows", F.lit(facts.get("n_rows", 0)).cast("bigint"))
 
-    def right_vectors(self) -> DataFrame:
-        return self.table.read().select("col_id", "vec")
+    @classmethod
+    def right_vectors(cls, spark: SparkSession, folder: str) -> DataFrame:
+        return cls.table_in(spark, folder).read().select("col_id", "vec")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return DenseFormat(self._width).parse(stream.select("line"))

@@ -1,6 +1,6 @@
 """Jobs on a stream of token lines with ``file_name``, ``line_no``, ``arrived_at`` and ``line``.
 
-Each batch appends only its own share to the job's table, so its cost does not grow with what is already stored.
+Each batch appends only its own share to the job's table, so what it writes does not grow with what is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,16 @@ class TermStatistics(TableJob):
 
     schema = "term string, n bigint, df bigint"
 
-    def result(self) -> DataFrame:
-        rows, facts = self.table.snapshot()
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        rows, facts = cls.table_in(spark, folder).snapshot()
         return rows.withColumn("idf", idf(F.col("df"), facts.get("n_docs", 0)))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _documents_once(stream)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,13 +63,11 @@ class GrowingDictionary(TableJob):
             unseen = dictionary.withColumns({"is_new": F.lit(False), "n_lines": F.lit(0)})
             self.table.replace(unseen, next_id=next_term_id(dictionary))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return _documents_once(stream)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("term", "term_id", "is_new").agg(F.sum("n_lines").alias("n_lines"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,13 +89,15 @@ class DocumentVectors(TableJob):
         super().__init__(spark, folder)
         self._space = space
 
-    def result(self) -> DataFrame:
-        return self.table.read().select("doc_id", "vec")
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DataFrame:
+        return super().read(spark, folder).select("doc_id", "vec")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return parse_token_lines(stream)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         return latest_rows(rows, ["doc_id"], LINE_VERSION)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:

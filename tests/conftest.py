@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from termspace.cli import main
 from termspace.runtime.limits import BROADCAST_SETTING
 from termspace.runtime.session import start_session
 from tests import awkward_tables
@@ -51,6 +52,12 @@ def folder(request, data_dir, awkward_folder):
     return str(data_dir / "sf0.01") if request.param == "sample" else awkward_folder
 
 
+@pytest.fixture
+def command(spark, tmp_path):
+    """Runs a command line whose ``/name`` arguments lie in the test's own folder."""
+    return lambda line: main([f"{tmp_path}{word}" if word.startswith("/") else word for word in line.split()])
+
+
 @pytest.fixture
 def cramped(spark):
     """Conditions under which small inputs behave like huge ones: little fits a broadcast, and batches are short."""

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termspace.queries.common_sql import COUNT_ROWS, SPARSE, TALL
-from termspace.sources.tables import DELIVERED_LINES
+from termspace.sources.text_files import DELIVERED_LINES
 
 
 @contextmanager

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termspace.cli import main
 from termspace.linalg.svd import SvdSettings
 from termspace.operators.lsa import LsaModel
 from termspace.plans import dump_to_model, matrix_jobs, text_jobs
@@ -29,12 +28,12 @@ WEIGHTS = COUNTS * np.log(5 / np.count_nonzero(COUNTS, axis=0))
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    """Runs a command whose ``/name`` arguments lie in a folder that already holds a dump and its token lines."""
+def run(command, tmp_path):
+    """Runs a command in a folder that already holds a dump, its token lines and a stop list."""
     (tmp_path / "dump.xml").write_text(DUMP)
     (tmp_path / "tokens.txt").write_text("\n".join(TOKENS))
     (tmp_path / "stop.txt").write_text("the\n")
-    return lambda command: main([f"{tmp_path}{word}" if word.startswith("/") else word for word in command.split()])
+    return command
 
 
 def lines_in(folder):

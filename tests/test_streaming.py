@@ -85,8 +85,8 @@ def test_the_r_factor_takes_short_and_empty_batches(spark, feed):
     matrix = np.random.default_rng(0).standard_normal((12, 3))
     for part in (matrix[:2], [[np.nan] * 3], matrix[2:]):
         job = feed(RunningRFactor, dense_rows(spark, part), 3)
-    assert job.factor().n_rows == 12 and job.table.read().count() == 3
-    assert_close(job.factor().r, positive_r(matrix))
+    assert job.factor(spark, job.folder).n_rows == 12 and job.table.read().count() == 3
+    assert_close(job.factor(spark, job.folder).r, positive_r(matrix))
 
 
 def test_the_decomposition_is_current_after_each_batch(spark, feed):
@@ -96,4 +96,4 @@ def test_the_decomposition_is_current_after_each_batch(spark, feed):
         job = feed(RunningSvd, table_of(spark, lines, "line string"), 4, 2)
         _, sigma, vt = np.linalg.svd(matrix[:end])
         assert_close(rows_of(job.result().drop("energy")), [(0, sigma[0], end), (1, sigma[1], end)])
-        assert_close(np.abs(vt[:2] @ stacked(job.right_vectors(), "col_id")), np.eye(2))
+        assert_close(np.abs(vt[:2] @ stacked(job.right_vectors(spark, job.folder), "col_id")), np.eye(2))
