@@ -48,6 +48,7 @@ COMMANDS = {
     "export-counts": matrix_jobs.export_token_counts,
     "load-counts": matrix_jobs.load_dense_counts,
     "reweigh-counts": matrix_jobs.reweigh_dense_counts,
+    "qr": matrix_jobs.factor_dense_matrix,
     "svd": matrix_jobs.decompose_dense_counts,
     "fit-model": model_jobs.fit_model,
     "update-model": model_jobs.add_token_files,
@@ -71,7 +72,7 @@ ARGUMENTS = {
     "dump": {"help": "XML dump: a file, a folder or a glob"},
     "files": {"help": "text files: a file, a folder or a glob"},
     "tokens": {"help": "token lines: a file, a folder or a glob"},
-    "matrix": {"help": "dense count matrix: a file, a folder or a glob"},
+    "matrix": {"help": "dense matrix: a file, a folder or a glob"},
     "lines": {"help": "dense count matrix: a file, a folder or a glob"},
     "counts": {"help": "table of term counts"},
     "word_list": {"help": "word list, one word per line"},
@@ -91,7 +92,7 @@ OPTIONS = {
     "stop_words": {"metavar": "FILE", "help": "stop list, one word per line (default: Spark's English list)"},
     "k": {"type": int, "help": "number of words (default: %(default)s)"},
     "size": {"type": int, "help": "number of terms (default: %(default)s)"},
-    "width": {"type": int, "help": "number of counts in a line (default: what most lines have)"},
+    "width": {"type": int, "help": "number of values in a line (default: what most lines have)"},
     "dense": {"action": "store_true", "help": "write every weight, zeros included"},
     "raw_counts": {"action": "store_true", "help": "model counts instead of TF-IDF, so that the model can be updated"},
     "every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '1 minute'"},

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.functions.scores import uniform_draw
-from termspace.operators.ordering import index_rows
+from termspace.runtime.ordering import index_rows
 
 BLOCK_ROWS = 500
 ROWS_PER_COLUMN = 1.5

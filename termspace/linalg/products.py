@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite
 from termspace.linalg.kernels import sums_by_key
-from termspace.operators.lookup import Lookup
 from termspace.runtime.batches import map_batches, map_groups, pack_rows, to_matrix, to_vectors
+from termspace.runtime.lookup import Lookup
 
 # A task adds up its partial sums, and passes them on if need be, when it holds this many values.
 _HELD_VALUES = 1 << 23

@@ -22,11 +22,11 @@ from termspace.linalg.kernels import standard_normal
 from termspace.linalg.layouts import collect_matrix, distribute, gather_rows, sparse_entries
 from termspace.linalg.products import finite_or_zero, multiply, sum_vectors, vec_or_zeros
 from termspace.linalg.sweep import row_products, sweep_head
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import index_rows
 from termspace.runtime.batches import map_batches, pack_rows, to_matrix, to_vectors
 from termspace.runtime.limits import broadcast_limit, broadcastable_vectors
-from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows
+from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, materialize_for_totals
 
 _HAS_TAIL = "_has_tail"
 
@@ -87,12 +87,14 @@ class SparseMatrix:
     @classmethod
     def _stored(cls, rows: DataFrame, n_cols: int, n_head: int) -> "SparseMatrix":
         has_tail = F.coalesce(F.array_max("indices") >= n_head, F.lit(False))
-        rows, measured = materialize_and_measure(
+        rows, measured = materialize_for_totals(
             rows.withColumns({"values": F.col("values").cast("array<double>"), _HAS_TAIL: has_tail}),
-            squares=F.sum(squared_length(F.col("values"))),
-            tasks=F.max(F.spark_partition_id() + 1),
+            squares=F.coalesce(F.sum(squared_length(F.col("values"))), F.lit(0.0)),
+            has_tail=F.bool_or(_HAS_TAIL),
         )
-        return cls(measured["n_rows"], n_cols, measured["squares"] or 0.0, n_head, measured["tasks"] or 0, rows)
+        if measured["has_tail"] and n_head == n_cols:
+            raise ValueError(f"a row has an entry beyond the matrix's {n_cols} columns")
+        return cls(measured["n_rows"], n_cols, measured["squares"], n_head, measured["n_tasks"], rows)
 
     @property
     def spark(self) -> SparkSession:

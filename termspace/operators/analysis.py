@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.text import stemmed_tokens, word_tokens
-from termspace.operators.lookup import Lookup
 from termspace.operators.records import extract_documents
+from termspace.runtime.lookup import Lookup
 
 # A list of up to this many words becomes part of the query plan.
 _INLINE_WORDS = 500

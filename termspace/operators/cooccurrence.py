@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from termspace.linalg.kernels import segment_products
 from termspace.linalg.layouts import leading_entries
 from termspace.operators.dictionary import count_matrix, next_term_id
-from termspace.operators.lookup import Lookup
 from termspace.runtime.batches import run_bounds
-from termspace.runtime.workspace import materialize
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.workspace import materialize_for_totals
 
 # Dense totals travel in pieces of this many cells.
 _PIECE_CELLS = 1 << 12
@@ -70,10 +70,9 @@ def _later_products(rows: DataFrame, n_leading: int) -> DataFrame:
 
 def column_products(rows: DataFrame, width: int, dense_columns: int = 4096) -> DataFrame:
     """For columns ``i <= j`` of sparse count rows, how many rows hold both, ``n_docs``, and their ``product``."""
-    rows = rows.select("indices", "values")
+    rows, _ = materialize_for_totals(rows.select("indices", "values"))
     if width <= dense_columns:
         return _leading_products(rows, width)
-    rows = materialize(rows)
     return _leading_products(rows, dense_columns).unionByName(_later_products(rows, dense_columns))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import tally
 from termspace.operators.analysis import remove_words
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import first_rows
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import first_rows
 from termspace.runtime.workspace import materialize_and_measure
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import tally
 from termspace.operators.counting import distinct_terms, occurrences
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import Numbered, index_rows
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import Numbered, index_rows
 
 # The usual number of columns of a fixed-width term matrix.
 WORD_LIST_SIZE = 28_990

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from termspace.functions.arrays import squared_length, tally
 from termspace.functions.scores import uniform_draw
 from termspace.linalg.svd import SvdSettings
-from termspace.operators.lookup import Lookup
 from termspace.operators.lsa import LSA_SETTINGS, LsaModel, fit_counts
+from termspace.runtime.lookup import Lookup
 from termspace.runtime.workspace import materialize_and_measure
 
 

@@ -6,6 +6,7 @@ filed only under the terms at which that length reaches the threshold, which are
 with others filed under the same term. Common terms count in every score but gather no crowds.
 """
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +18,9 @@ from termspace.functions.arrays import squared_length, unit_length
 from termspace.functions.scores import SCORE_STEPS
 from termspace.linalg.kernels import best_columns, segment_products
 from termspace.operators.copies import MATCHES, Copies, matches_in
-from termspace.operators.lookup import Lookup
 from termspace.operators.weights import TfIdf
 from termspace.runtime.batches import list_bounds, map_groups, run_bounds
+from termspace.runtime.lookup import Lookup
 
 # Within a tile, a term that one in this many documents holds is cheaper to multiply as a dense column.
 _DENSE_SHARE = 32
@@ -36,21 +37,9 @@ def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int =
     least = threshold - 0.5 / SCORE_STEPS
     copies = Copies(_shared_weights(corpus), ["indices", "values"], k)
 
-    def score_tiles(batch: pa.RecordBatch, tiles: np.ndarray) -> list[pa.RecordBatch]:
-        columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-        bounds, found = list_bounds(batch["indices"]), []
-        for start, end in pairwise(tiles):
-            entries = slice(bounds[start], bounds[end])
-            scores = _cosines(columns[entries], values[entries], np.diff(bounds[start : end + 1]))
-            asking = np.flatnonzero(scores.max(axis=1) >= least)
-            if len(asking):
-                best = best_columns(scores[asking], k + 1)
-                row, place = np.nonzero(scores[asking[:, None], best] >= least)
-                found.append((start + asking[row], start + best[row, place], scores[asking[row], best[row, place]]))
-        return matches_in(batch, found)
-
     tiled = _tiles(copies.originals, least, block_size)
-    between = map_groups(tiled, ["term_id", "low_block", "high_block"], ["doc_id"], score_tiles, MATCHES)
+    score = partial(_score_tiles, k=k + 1, least=least)
+    between = map_groups(tiled, ["term_id", "low_block", "high_block"], ["block", "doc_id"], score, MATCHES)
     repeated = copies.originals.where(F.size("ids") > 1)
     within = repeated.select("doc_id", "fingerprint", "ids", squared_length(F.col("values")).alias("score"))
     alike = within.where(F.col("score") >= least).withColumn("scores", F.array_repeat("score", F.size("ids")))
@@ -92,6 +81,7 @@ def _tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
         "term_id",
         F.least(block, "partner").alias("low_block"),
         F.greatest(block, "partner").alias("high_block"),
+        block.alias("block"),
         "doc_id",
         "fingerprint",
         "ids",
@@ -99,22 +89,47 @@ def _tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
     )
 
 
-def _cosines(columns: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The products of a tile's sparse rows with each other, and zero for a row with itself."""
+def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float) -> list[pa.RecordBatch]:
+    """Each document's ``k`` best matches in each tile. A tile is one block against another, or against itself."""
+    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
+    bounds, blocks, found = list_bounds(batch["indices"]), batch["block"].to_numpy(), []
+
+    def keep_best(scores: np.ndarray, first_row: int, first_column: int) -> None:
+        asking = np.flatnonzero(scores.max(axis=1) >= least)
+        if len(asking):
+            best = best_columns(scores[asking], k)
+            row, place = np.nonzero(scores[asking[:, None], best] >= least)
+            rows, partners = asking[row], best[row, place]
+            found.append((first_row + rows, first_column + partners, scores[rows, partners]))
+
+    for start, end in pairwise(tiles):
+        entries, split = slice(bounds[start], bounds[end]), np.searchsorted(blocks[start:end], blocks[end - 1])
+        scores = _cosines(columns[entries], values[entries], np.diff(bounds[start : end + 1]), split)
+        if split:
+            keep_best(scores.T, start + split, start)
+        else:
+            np.fill_diagonal(scores, 0)
+        keep_best(scores, start, start + split)
+    return matches_in(batch, found)
+
+
+def _cosines(columns: np.ndarray, values: np.ndarray, lengths: np.ndarray, split: int) -> np.ndarray:
+    """The products of the sparse rows before ``split`` with those from it on; of all with all if it is 0."""
     rows = np.repeat(np.arange(len(lengths)), lengths)
     _, terms, uses = np.unique(columns, return_inverse=True, return_counts=True)
     is_common = uses >= max(2, len(lengths) // _DENSE_SHARE)
     common = is_common[terms]
     dense = np.zeros((len(lengths), np.count_nonzero(is_common)))
     dense[rows[common], np.cumsum(is_common)[terms[common]] - 1] = values[common]
-    scores = dense @ dense.T
+    scores = dense[: split or None] @ dense[split:].T
 
     rare = np.flatnonzero(~common & (uses[terms] > 1))
     if len(rare):
         rare = rare[np.argsort(terms[rare])]
+        owners, weights = rows[rare], values[rare]
         for left, right in segment_products(run_bounds(terms[rare])):
-            first, second, products = rows[rare[left]], rows[rare[right]], values[rare[left]] * values[rare[right]]
-            np.add.at(scores.ravel(), first * len(lengths) + second, products)
-            np.add.at(scores.ravel(), second * len(lengths) + first, products)
-    np.fill_diagonal(scores, 0)
+            products = weights[left] * weights[right]
+            for row, partner in ((owners[left], owners[right]), (owners[right], owners[left])):
+                wanted = (row < len(scores)) & (partner >= split)
+                np.add.at(scores.ravel(), (row * scores.shape[1] + partner - split)[wanted], products[wanted])
     return scores

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import tally
 from termspace.functions.scores import comparable, idf, idf_smoothed
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import Numbered, index_rows
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import Numbered, index_rows
 from termspace.runtime.workspace import materialize_and_measure
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from termspace.functions.scores import idf
 from termspace.operators.counting import document_frequency
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import latest_rows
 from termspace.operators.records import LINE_VERSION, extract_documents
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import latest_rows
 from termspace.runtime.workspace import materialize
 from termspace.sources.text_files import parse_token_lines
 from termspace.sources.versioned import VersionedTable

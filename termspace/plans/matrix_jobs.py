@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termspace.linalg.layouts import distribute, to_dense
+from termspace.linalg.qr import tall_skinny_qr
 from termspace.linalg.sparse import SparseMatrix
 from termspace.linalg.svd import Decomposition, SvdSettings, randomized_svd
 from termspace.operators.analysis import analyse_dump
@@ -74,6 +76,15 @@ def reweigh_dense_counts(lines: DataFrame, output: str, width: int | None = None
     return rows
 
 
+def factor_dense_matrix(spark: SparkSession, matrix: str, output: str, width: int | None = None) -> None:
+    """Store the QR factorization of a tall dense matrix of any numbers as OUTPUT/q and OUTPUT/r."""
+    lines = read_lines(spark, matrix)
+    numbers = DenseFormat(_format_of(lines, width).width, weights=True)
+    factors = tall_skinny_qr(to_dense(materialize(numbers.parse(lines)), numbers.width), numbers.width)
+    save_table(factors.checked_q().withColumn("residual", F.array_max("residual")), f"{output}/q")
+    save_table(distribute(spark, factors.r, "i"), f"{output}/r")
+
+
 def save_decomposition(svd: Decomposition, output: str) -> None:
     """Store the tables ``u``, ``sigma`` and ``v`` under ``output``."""
     save_table(svd.left_vectors(), f"{output}/u")

@@ -8,11 +8,11 @@ from termspace.functions.arrays import pairs_text
 from termspace.functions.scores import comparable
 from termspace.linalg.exact import Spectrum, gram_matrix, row_residuals
 from termspace.linalg.layouts import dense_entries, distribute, small_table, sparse_entries
-from termspace.operators.ordering import first_rows_per_group
 from termspace.operators.search import scan_nearest
 from termspace.plans import matrix_jobs
 from termspace.queries.shapes import by_component
 from termspace.runtime.batches import to_vectors
+from termspace.runtime.ordering import first_rows_per_group
 from termspace.runtime.workspace import materialize, scratch_folder
 from termspace.sources import text_files
 from termspace.sources.tables import TF_FORMAT, Tables

@@ -11,11 +11,11 @@ from termspace.linalg.qr import r_factor
 from termspace.operators import records
 from termspace.operators.analysis import analyse_dump, tokenize
 from termspace.operators.counting import term_counts, top_terms
-from termspace.operators.ordering import first_rows
 from termspace.operators.sketches import estimate_vocabulary_size
 from termspace.operators.weights import TfIdf, idf_table
 from termspace.plans import matrix_jobs, text_jobs
 from termspace.plans.dump_to_model import build_model
+from termspace.runtime.ordering import first_rows
 from termspace.runtime.workspace import materialize_and_measure, scratch_folder
 from termspace.sources.tables import Tables
 from termspace.sources.text_files import read_lines

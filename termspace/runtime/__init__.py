@@ -1 +1 @@
-"""What every job needs from the cluster: shared storage, a broadcast limit and Arrow batch handling."""
+"""What all jobs build on: shared storage, size-checked joins, distributed numbering and Arrow batches."""

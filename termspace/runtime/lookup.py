@@ -8,27 +8,31 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from termspace.runtime.batches import list_bounds, map_batches
 from termspace.runtime.limits import DOUBLE_BYTES, broadcast_limit
 from termspace.runtime.workspace import ROW_KEY, materialize_and_measure, with_row_key
 
 _ROW_OVERHEAD_BYTES = 32
+_FIXED_SIZE = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType | BinaryType):
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """An estimate of the memory that a value takes."""
+    if isinstance(kind, _FIXED_SIZE):
+        return F.lit(DOUBLE_BYTES)
+    if isinstance(kind, T.StringType | T.BinaryType):
         size = F.octet_length(value).cast("bigint")
-    elif isinstance(kind, StructType):
+    elif isinstance(kind, T.StructType):
         size = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType | BinaryType | StructType | ArrayType):
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_SIZE):
+        size = F.array_size(value).cast("bigint") * DOUBLE_BYTES
+    elif isinstance(kind, T.ArrayType):
         nothing = F.lit(0).cast("bigint")
         size = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
-    elif isinstance(kind, ArrayType):
-        size = F.array_size(value).cast("bigint") * DOUBLE_BYTES
     else:
-        return F.lit(DOUBLE_BYTES)
+        raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
     return F.coalesce(size, F.lit(0)) + DOUBLE_BYTES
 
 
@@ -94,7 +98,8 @@ class Lookup:
             bounds = list_bounds(batch[column])
             return [pa.ListArray.from_arrays(bounds, values) for values in found.columns]
 
-        return map_batches(rows, look_up, StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields]))
+        arrays = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in fields]
+        return map_batches(rows, look_up, T.StructType(arrays))
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys that hold over one ``room``-th of the facts. There cannot be as many as ``room`` of them."""

@@ -7,9 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Drop a checkpoint once nothing uses it, so that an iteration does not keep those of all earlier passes.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries. These cut the fixed cost of building and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROW_KEY = "_row_key"
 
+_MAX_PARTITIONS_PER_TASK = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -42,6 +44,18 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return materialize(frame.observe(observation, *aggregates)), observation.get
 
 
+def materialize_for_totals(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_and_measure``, for passes in which every task hands on a large total of fixed size.
+
+    What such a pass shuffles grows with its ``n_tasks``, so where there are far more partitions than cores, each
+    task is given several.
+    """
+    stored, measured = materialize_and_measure(frame, n_tasks=F.max(F.spark_partition_id() + 1), **measures)
+    partitions, cores = measured["n_tasks"] or 1, frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(partitions, max(2 * cores, partitions // _MAX_PARTITIONS_PER_TASK))
+    return stored.coalesce(n_tasks) if n_tasks < partitions else stored, measured | {"n_tasks": n_tasks}
+
+
 def with_row_key(frame: DataFrame) -> DataFrame:
     """Add a unique ``ROW_KEY`` for rows whose ids may repeat. It is stored at once, so retries cannot change it."""
     return materialize(frame.withColumn(ROW_KEY, F.monotonically_increasing_id()))

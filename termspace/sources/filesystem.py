@@ -38,7 +38,7 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def hidden_sibling(self, suffix: str) -> "Location":
-        """A path beside this one that Spark's readers skip."""
+        """The path ``.NAME.suffix`` beside this one."""
         parent = self._system.makeQualified(self._path).getParent().toString()
         return Location(self._spark, f"{parent.rstrip('/')}/.{self._path.getName()}.{suffix}")
 
@@ -75,9 +75,9 @@ class Location:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the folder to write to so that ``path`` ends up holding the new output and nothing else.
 
-    Earlier output, complete or not, stays in place until the new one is written. It is then kept beside it as
-    ``.NAME.replaced-TIME`` for its owner to discard: no job deletes what it did not write. A path that holds
-    anything other than Spark output is refused.
+    Earlier output, complete or not, stays in place until the new one is written. It is then kept beside it in
+    ``.NAME.runs`` for its owner to discard: no job deletes what it did not write. A path that holds anything other
+    than Spark output is refused.
     """
     target = Location(spark, path)
     if not target.exists():
@@ -86,7 +86,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     if not all(_SPARK_OUTPUT.match(name) for name in target.names()):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming = target.hidden_sibling(f"incoming-{stamp}")
+    # A glob matches a hidden folder but skips what is hidden inside it, hence the two levels.
+    other_runs = target.hidden_sibling("runs").path
+    incoming = Location(spark, f"{other_runs}/_incoming-{stamp}")
     yield incoming.path
-    target.move_to(target.hidden_sibling(f"replaced-{stamp}"))
+    target.move_to(Location(spark, f"{other_runs}/_replaced-{stamp}"))
     incoming.move_to(target)

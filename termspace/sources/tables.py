@@ -50,10 +50,10 @@ class Tables:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def spread(self, name: str) -> DataFrame:
-        """A table for costly work on every row. One in too few small files to occupy every core is repartitioned."""
+        """A table for costly work on every row. A small one in too few files to occupy every core is repartitioned."""
         n_files, n_bytes = self._location(name).size()
         tasks = min(self._cores, n_bytes // _MIN_TASK_BYTES)
-        too_few_splits = n_files < tasks and n_bytes < tasks * _FULL_TASK_BYTES
+        too_few_splits = n_files < tasks and n_bytes < 2 * _FULL_TASK_BYTES
         table = self.read(name)
         row_number = next(column for column, kind in table.dtypes if kind == "bigint")
         return table.repartition(tasks, row_number) if too_few_splits else table

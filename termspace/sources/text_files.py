@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.text import trim_white_space, whole_number
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import index_rows
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows
 from termspace.runtime.workspace import materialize
 from termspace.sources.filesystem import replacing
 

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from termspace.functions.markup import row_day
 from termspace.operators.analysis import analyse_dump, remove_words, tokenize
 from termspace.operators.counting import occurrences
-from termspace.operators.ordering import first_rows_per_group
 from termspace.operators.records import LINE_KEY, extract_documents
+from termspace.runtime.ordering import first_rows_per_group
 from termspace.sources.filesystem import Location
 from termspace.streaming.job import StreamJob, TableJob
 

@@ -10,9 +10,9 @@ from termspace.functions.scores import idf
 from termspace.operators.counting import document_frequency, term_statistics
 from termspace.operators.dictionary import next_term_id
 from termspace.operators.latent import LatentSpace
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import index_rows, latest_rows
 from termspace.operators.records import LINE_KEY, LINE_VERSION
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows, latest_rows
 from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources.text_files import parse_token_lines
 from termspace.streaming.job import TableJob

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termspace.operators import counting, dictionary
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import index_rows
 from termspace.operators.sketches import estimate_frequent_terms
 from termspace.operators.weights import TfIdf, idf_table
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows
 from tests.support import documents, rows_of, settings, table_of
 
 

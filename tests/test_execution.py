@@ -16,9 +16,9 @@ from termspace.operators.cooccurrence import column_products
 from termspace.operators.counting import term_counts, term_frequency
 from termspace.operators.dictionary import count_matrix
 from termspace.operators.latent import LatentSpace
-from termspace.operators.lookup import Lookup
-from termspace.operators.ordering import index_rows, latest_rows
-from termspace.runtime.workspace import materialize, scratch_folder, shared_folder
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows, latest_rows
+from termspace.runtime.workspace import materialize, materialize_for_totals, scratch_folder, shared_folder
 from termspace.sources.tables import Tables
 from tests.support import assert_close, dense_rows, pivot, positive_r, rows_of
 
@@ -89,6 +89,13 @@ def test_column_products_are_whole_beyond_the_dense_triangle(spark, dense_column
     assert_close(pivot(found, "i", "j", "n_docs"), np.triu(np.sign(counts).T @ np.sign(counts)))
 
 
+def test_many_partitions_are_totalled_by_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored, measured = materialize_for_totals(spark.range(1000, numPartitions=5 * cores))
+    assert measured == {"n_rows": 1000, "n_tasks": 2 * cores}
+    assert stored.select(F.spark_partition_id()).distinct().count() == 2 * cores
+
+
 def test_retried_tasks_count_once(spark):
     values = np.random.default_rng(0).standard_normal((60, 3))
     rows = flaky(dense_rows(spark, values))

@@ -102,6 +102,13 @@ def test_a_count_file_is_decomposed_with_its_row_ids(spark, run, tmp_path):
     assert_decomposes(COUNTS, stacked(u, "row_id"), sigma, stacked(v, "col_id"))
 
 
+def test_a_matrix_file_is_factored(spark, run, tmp_path):
+    (tmp_path / "y.txt").write_text("1,1,3.0\n2,1,1e0\n3,1.0,3\n4,1,1\n5,nan,1")
+    run("qr /y.txt /out")
+    assert_close(stacked(spark.read.parquet(f"{tmp_path}/out/q"), "row_id"), [[0.5, 0.5], [0.5, -0.5]] * 2)
+    assert_close(stacked(spark.read.parquet(f"{tmp_path}/out/r"), "i"), [[2, 4], [0, 2]])
+
+
 def test_accepted_and_rejected_lines_add_up(spark, awkward_folder, tmp_path):
     tables = Tables(spark, awkward_folder)
     loads = {

@@ -77,7 +77,8 @@ def test_one_term_is_read_from_its_own_folder_alone(spark, tmp_path):
 def test_a_rerun_replaces_output_and_sets_the_old_aside(spark, tmp_path):
     for tokens in (["old"], ["new"]):
         text_files.write_token_lines(documents(spark, [tokens]), f"{tmp_path}/out")
-    (set_aside,) = tmp_path.glob(".out.replaced-*")
+    (set_aside,) = tmp_path.glob(".out.runs/*")
+    assert rows_of(text_files.read_token_lines(spark, f"{tmp_path}/*")) == [(1, ["new"])]
     assert (lines_in(tmp_path / "out"), lines_in(set_aside)) == (["1,new"], ["1,old"])
 
 
