@@ -10,7 +10,9 @@ from termspace.runtime.batches import run_bounds
 
 _CACHED_VALUES = 1 << 16
 _PAIRS_AT_ONCE = 1 << 15
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 20
+# About how many cosines of a dense block cost as much as one between scattered rows.
+_SCATTER_COST = 40
 _WELL_SEPARATED = 1e-3
 
 
@@ -77,27 +79,45 @@ def leading_signs(columns: np.ndarray) -> np.ndarray:
     return np.where(leaders < 0, -1.0, 1.0)
 
 
-def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns of the ``k`` highest cosines at nine decimals, in no order. Earlier columns win ties."""
-    width = scores.shape[1]
-    if width <= k:
-        return np.broadcast_to(np.arange(width), scores.shape)
-    rank = np.rint(scores * -SCORE_STEPS)
-    rank *= width
-    rank += np.arange(width)
-    return np.argpartition(rank, k - 1, axis=1)[:, :k]
+def contenders(scores: np.ndarray, k: int, slack: float, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of all scores from ``floor`` up that are within ``slack`` of their row's ``k`` best.
+
+    A few more may be included: the bar is the ``k``-th best of the maxima of some groups of columns, which is
+    far cheaper to find than the ``k``-th best score, and never higher.
+    """
+    height, width = scores.shape
+    bar = np.full((height, 1), floor, scores.dtype)
+    if width > k:
+        groups = min(width, 12 * k)
+        maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+        bar = np.maximum(bar, np.partition(maxima, -k, axis=1)[:, -k, None] - slack)
+    return np.divmod(np.flatnonzero(scores >= bar), width)
+
+
+def best_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Which entries are the ``k`` best of each of the ascending ``rows`` at nine decimals. Earlier ones win ties."""
+    ranked = np.lexsort((np.rint(scores * -SCORE_STEPS), rows))
+    return ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
 
 
 def nearest_rows(
     asking: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pieces of (asking row, candidate row, cosine) for the ``k`` best candidates of each row. All have length one."""
+    """Pieces of (asking row, candidate row, cosine) for the ``k`` best candidates of each row. All have length one.
+
+    Single precision finds the contenders, allowing for its worst error, and double precision ranks them.
+    """
+    rough, slack = candidates.astype(np.float32).T, 2 * (asking.shape[1] + 2) * np.finfo(np.float32).eps
     step = max(1, _SCORES_AT_ONCE // max(1, len(candidates)))
     for start in range(0, len(asking), step):
-        scores = asking[start : start + step] @ candidates.T
-        best = best_columns(scores, k)
-        rows = np.repeat(np.arange(len(scores)), best.shape[1])
-        yield start + rows, best.ravel(), scores[rows, best.ravel()]
+        part = asking[start : start + step]
+        rows, columns = contenders(part.astype(np.float32) @ rough, k, slack)
+        if _SCATTER_COST * len(rows) < len(part) * len(candidates):
+            scores = np.einsum("ew,ew->e", part[rows], candidates[columns])
+        else:
+            scores = (part @ candidates.T)[rows, columns]
+        best = best_per_row(rows, scores, k)
+        yield start + rows[best], columns[best], scores[best]
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:

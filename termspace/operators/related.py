@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import squared_length, unit_length
 from termspace.functions.scores import SCORE_STEPS
-from termspace.linalg.kernels import best_columns, segment_products
+from termspace.linalg.kernels import best_per_row, contenders, segment_products
 from termspace.operators.copies import MATCHES, Copies, matches_in
 from termspace.operators.weights import TfIdf
 from termspace.runtime.batches import list_bounds, map_groups, run_bounds
@@ -95,12 +95,10 @@ def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float)
     bounds, blocks, found = list_bounds(batch["indices"]), batch["block"].to_numpy(), []
 
     def keep_best(scores: np.ndarray, first_row: int, first_column: int) -> None:
-        asking = np.flatnonzero(scores.max(axis=1) >= least)
-        if len(asking):
-            best = best_columns(scores[asking], k)
-            row, place = np.nonzero(scores[asking[:, None], best] >= least)
-            rows, partners = asking[row], best[row, place]
-            found.append((first_row + rows, first_column + partners, scores[rows, partners]))
+        if scores.max() >= least:
+            rows, partners = contenders(scores, k, 2 / SCORE_STEPS, least)
+            best = best_per_row(rows, scores[rows, partners], k)
+            found.append((first_row + rows[best], first_column + partners[best], scores[rows[best], partners[best]]))
 
     for start, end in pairwise(tiles):
         entries, split = slice(bounds[start], bounds[end]), np.searchsorted(blocks[start:end], blocks[end - 1])

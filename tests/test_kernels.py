@@ -45,12 +45,20 @@ def test_triangular_is_accurate_however_close_the_columns(seed, height, width, s
 
 
 @repeatable
-@given(seeds, st.integers(1, 30), st.integers(1, 12))
-def test_best_columns_ignore_noise_and_prefer_the_first(seed, width, k):
+@given(seeds, st.integers(1, 3000), st.integers(1, 12), st.sampled_from([1, 1e-4]))
+def test_nearest_rows_are_exact_and_prefer_the_first_of_equals(seed, count, k, spread):
     random = np.random.default_rng(seed)
-    scores = random.integers(-2, 3, (5, width)) / 2
-    found = kernels.best_columns(scores + random.normal(0, 1e-13, scores.shape), k)
-    assert (np.sort(found) == np.sort(np.argsort(-scores, kind="stable")[:, :k])).all()
+    points = (1 + spread * random.standard_normal((count, 8)))[random.integers(count, size=count + 5)]
+    asking, candidates = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [5])
+    rows, found, scores = map(np.concatenate, zip(*kernels.nearest_rows(asking, candidates, k)))
+    cosines = asking @ candidates.T
+    assert list(found) == list(np.argsort(-cosines.round(9), kind="stable")[:, :k].ravel())
+    assert_close(scores, cosines[rows, found], 1e-14)
+
+
+def test_noise_does_not_decide_between_equal_scores():
+    scores = np.array([0.5, 0.5 + 1e-13, 0.5 + 1e-8, 0.1])
+    assert list(kernels.best_per_row(np.array([0, 0, 0, 1]), scores, 2)) == [2, 0, 3]
 
 
 def test_normal_values_depend_on_key_and_seed_alone():
