@@ -1,4 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -6,11 +9,13 @@ import pytest
 from termspace.cli import main
 from termspace.runtime.limits import BROADCAST_SETTING
 from termspace.runtime.session import start_session
+from termspace.runtime.workspace import materialize
 from tests import awkward_tables
 from tests.support import settings
 
 # Tests run thousands of tiny jobs, on which the optimizing compiler costs more than it saves.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +51,38 @@ def empty_folder(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(scope="session")
+def folders(data_dir, awkward_folder, empty_folder):
+    return {"sample": str(data_dir / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder}
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request, data_dir, awkward_folder):
+def folder(request, folders):
     """A folder of input tables: the sample, then small tables full of odd rows and hot keys."""
-    return str(data_dir / "sf0.01") if request.param == "sample" else awkward_folder
+    return folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def start_query(spark, folders):
+    """Starts, once, the ``query`` that a test is parametrized with, on that test's folder."""
+
+    def compute(parameters):
+        return materialize(parameters["query"](spark, folders[parameters["folder"]]))
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield cache(lambda test: pool.submit(compute, test.callspec.params))
+
+
+@pytest.fixture
+def outcome(request, start_query, query, folder):
+    """The result of ``query`` on ``folder``.
+
+    One small query leaves most cores idle, so those of the tests that directly follow are started too.
+    """
+    tests = request.session.items
+    following = tests[tests.index(request.node) :][: 3 * QUERIES_AT_ONCE]
+    own, *_ = [start_query(test) for test in takewhile(lambda test: "outcome" in test.fixturenames, following)]
+    return own.result()
 
 
 @pytest.fixture

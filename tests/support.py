@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,14 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def checks(*queries):
+    """Marks a test as checking the ``outcome`` of each of these analyses."""
+    return pytest.mark.parametrize("query", queries)
+
+
+on_empty_tables = pytest.mark.parametrize("folder", ["empty"], indirect=True)
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -6,7 +6,7 @@ import pytest
 
 from termspace.queries import corpus, corpus_sql, dumps, latent, latent_sql, streams, streams_sql
 from termspace.queries.common_sql import RAW_WORD
-from tests.support import assert_close, pivot, rows_of, run_sql
+from tests.support import assert_close, checks, pivot, rows_of, run_sql
 
 
 def directions(folder):
@@ -15,19 +15,21 @@ def directions(folder):
     return vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
 
 
-def test_approx_vocabulary_size(spark, folder):
+@checks(dumps.approx_vocabulary_size)
+def test_approx_vocabulary_size(outcome, folder):
     words = f"SELECT file_name, unnest(list_append(regexp_extract_all(line, {RAW_WORD}), NULL)) AS word FROM dump_lines"
     counts = "coalesce(file_name, '') AS name, count(word) AS n_words, count(DISTINCT word) AS n_distinct"
     exact = run_sql(folder, f"SELECT {counts} FROM ({words}) GROUP BY ROLLUP (file_name) ORDER BY 1").to_pandas()
-    result = dumps.approx_vocabulary_size(spark, folder).toPandas().sort_values("file_name", ignore_index=True)
+    result = outcome.toPandas().sort_values("file_name", ignore_index=True)
     assert result.file_name.equals(exact.name) and result.n_words.equals(exact.n_words)
     assert result.is_total.equals(exact.name == "")
     assert ((result.n_distinct - exact.n_distinct).abs() <= 0.03 * exact.n_distinct).all()
 
 
-def test_approx_frequent_terms(spark, folder):
+@checks(corpus.approx_frequent_terms)
+def test_approx_frequent_terms(outcome, folder):
     exact = run_sql(folder, corpus_sql.TOKEN_FILES_TO_TERM_COUNTS).to_pandas().set_index("term").n
-    result, total = corpus.approx_frequent_terms(spark, folder).toPandas().set_index("term"), exact.sum()
+    result, total = outcome.toPandas().set_index("term"), exact.sum()
     assert set(result.n_tokens) == {total}
     assert set(exact.index[exact >= 0.001 * total]) <= set(result.index) <= set(exact.index[exact >= 0.0005 * total])
     assert (result.n_estimate - exact[result.index]).abs().max() <= 0.0005 * total
@@ -38,10 +40,11 @@ def test_sketches_of_empty_tables(spark, empty_folder):
     assert rows_of(corpus.approx_frequent_terms(spark, empty_folder)) == []
 
 
-def test_approx_lsa_neighbours(spark, folder):
+@checks(latent.approx_lsa_neighbours)
+def test_approx_lsa_neighbours(outcome, folder):
     vectors = directions(folder).dropna()
     cosines = vectors.to_numpy() @ vectors.to_numpy().T - 3 * np.eye(len(vectors))
-    result = latent.approx_lsa_neighbours(spark, folder).toPandas()
+    result = outcome.toPandas()
     asking, found = vectors.index.get_indexer(result.doc_id), vectors.index.get_indexer(result.other_id)
     assert not result.duplicated(["doc_id", "other_id"]).any() and result.place.max() == 10
     assert_close(result.score, cosines[asking, found], 1e-7)
@@ -62,8 +65,9 @@ def assert_settled_clusters(result, vectors):
     return np.sum(result.distance**2) / np.sum((vectors - vectors.mean()).to_numpy() ** 2)
 
 
-def test_lsa_document_clusters(spark, folder, awkward_folder):
-    result = latent.lsa_document_clusters(spark, folder).toPandas().set_index("doc_id").sort_index()
+@checks(latent.lsa_document_clusters)
+def test_lsa_document_clusters(outcome, folder, awkward_folder):
+    result = outcome.toPandas().set_index("doc_id").sort_index()
     unexplained = assert_settled_clusters(result, directions(folder))
     # The small tables' term vectors are random, so they have no themes to find.
     assert unexplained <= (1 if folder == awkward_folder else 0.5)
@@ -81,10 +85,11 @@ def test_lsa_topic_classifier(spark, data_dir):
     assert np.mean(holdout.predicted == holdout.topic) >= 0.8
 
 
-def test_stream_dictionary_growth(spark, folder):
+@checks(streams.stream_dictionary_growth)
+def test_stream_dictionary_growth(outcome, folder):
     stored = run_sql(folder, "FROM term_dictionary").to_pandas().set_index("term").term_no
     lines = run_sql(folder, streams_sql.STREAM_TERM_STATISTICS).to_pandas().set_index("term").df
-    result = streams.stream_dictionary_growth(spark, folder).toPandas().set_index("term")
+    result = outcome.toPandas().set_index("term")
     assert sorted(result.index) == sorted({*stored.index, *lines.index})
     assert sorted(result.term_no) == list(range(len(result)))
     assert result.term_no[~result.is_new].to_dict() == stored.to_dict()

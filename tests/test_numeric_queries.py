@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from termspace.linalg.qr import DependentColumnsError
 from termspace.queries import counts, dumps, latent, steps, streams, tall, updates, wide
 from termspace.queries.common_sql import CORPUS, DELIVERIES, DUMP_TERMS, RECORDS, TALL
 from tests.support import (
@@ -13,7 +14,9 @@ from tests.support import (
     assert_close,
     assert_decomposes,
     assert_orthonormal,
+    checks,
     count_matrix,
+    on_empty_tables,
     pivot,
     positive_r,
     run_sql,
@@ -49,19 +52,21 @@ def with_positive_leaders(v):
     return v * np.sign(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])])
 
 
-@pytest.mark.parametrize("query", [tall.merged_r_factor, streams.stream_r_factor])
-def test_r_factor(spark, folder, query):
-    y, result = tall_matrix(folder), query(spark, folder).toPandas()
+@checks(tall.merged_r_factor, streams.stream_r_factor)
+def test_r_factor(outcome, folder):
+    y, result = tall_matrix(folder), outcome.toPandas()
     assert len(result) == 210 and set(result.n_rows) == {len(y)}
     assert_close(pivot(result, "i", "j"), positive_r(y))
 
 
-def test_r_factor_merged_from_random_groups(spark, folder):
-    assert_close(pivot(steps.merge_r(spark, folder).toPandas(), "i", "j"), positive_r(tall_matrix(folder)))
+@checks(steps.merge_r)
+def test_r_factor_merged_from_random_groups(outcome, folder):
+    assert_close(pivot(outcome.toPandas(), "i", "j"), positive_r(tall_matrix(folder)))
 
 
-def test_block_r_factors(spark, folder):
-    y, result = tall_matrix(folder).to_numpy(), tall.block_r_factors(spark, folder).toPandas()
+@checks(tall.block_r_factors)
+def test_block_r_factors(outcome, folder):
+    y, result = tall_matrix(folder).to_numpy(), outcome.toPandas()
     assert (result.j >= result.i).all() and set(result.block_id) == set(np.arange(len(y)) // 500)
     for block_id, entries in result.groupby("block_id"):
         block, r = y[500 * block_id :][:500], pivot(entries, "i", "j").to_numpy()
@@ -69,16 +74,18 @@ def test_block_r_factors(spark, folder):
         assert_close(r.T @ r, block.T @ block, 1e-8)
 
 
-def test_tall_skinny_qr(spark, folder):
-    y, result = tall_matrix(folder), tall.tall_skinny_qr(spark, folder).toPandas()
+@checks(tall.tall_skinny_qr)
+def test_tall_skinny_qr(outcome, folder):
+    y, result = tall_matrix(folder), outcome.toPandas()
     q = pivot(result, "row_id", "j", "q")
     assert q.index.equals(y.index) and result.residual.max() <= 1e-12 * np.abs(y.to_numpy()).max()
     assert_orthonormal(q)
     assert_close(q.to_numpy() @ positive_r(y), y)
 
 
-def test_tall_matrix_svd(spark, folder):
-    y, found = tall_matrix(folder), factors(tall.tall_matrix_svd(spark, folder))
+@checks(tall.tall_matrix_svd)
+def test_tall_matrix_svd(outcome, folder):
+    y, found = tall_matrix(folder), factors(outcome)
     _, sigma, vt = np.linalg.svd(y, full_matrices=False)
     assert found["u"].index.equals(y.index)
     assert_close(found["s"].loc[0], sigma)
@@ -86,48 +93,54 @@ def test_tall_matrix_svd(spark, folder):
     assert_close(found["u"], y.to_numpy() @ with_positive_leaders(vt.T) / sigma)
 
 
-def test_least_squares_fit(spark, folder):
+@checks(tall.least_squares_fit)
+def test_least_squares_fit(outcome, folder):
     rows = run_sql(folder, f"WITH {TALL} FROM tall WHERE isfinite(outcome)").to_pandas()
     solution, squares, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(rows)), np.stack(rows.vec)]), rows.outcome)
-    result = tall.least_squares_fit(spark, folder).toPandas().sort_values("j")
+    result = outcome.toPandas().sort_values("j")
     assert list(result.j) == list(range(-1, 20)) and set(result.n_rows) == {len(rows)}
     assert_close(result.coefficient, solution)
     assert_close(result.rmse.unique(), np.sqrt(squares / len(rows)))
 
 
-def test_embedding_principal_components(spark, folder):
+@checks(tall.embedding_principal_components)
+def test_embedding_principal_components(outcome, folder):
     usable = "len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
     x = np.stack(run_sql(folder, f"FROM embeddings WHERE {usable} ORDER BY vec_id").to_pandas().embedding).astype(float)
     centred = x - x.mean(axis=0)
     _, sigma, vt = np.linalg.svd(centred, full_matrices=False)
-    result = tall.embedding_principal_components(spark, folder).toPandas()
+    result = outcome.toPandas()
     assert_close(pivot(result, "vec_id", "component", "score"), centred @ with_positive_leaders(vt[:10].T))
     assert_close(result.groupby("component").variance_share.max(), sigma[:10] ** 2 / np.sum(centred**2))
 
 
-def test_random_row_split(spark, folder):
-    ids, result = tall_matrix(folder).index, tall.random_row_split(spark, folder).toPandas().sort_values("row_id")
+@checks(tall.random_row_split)
+def test_random_row_split(outcome, folder):
+    ids, result = tall_matrix(folder).index, outcome.toPandas().sort_values("row_id")
     assert list(result.row_id) == list(ids) and set(result.n_groups) == {len(ids) // 30}
     assert set(result.group_id) == set(range(len(ids) // 30))
     assert result.group_rows.equals(result.groupby("group_id").row_id.transform("size"))
     assert result.group_rows.max() <= 90 and (result.group_id.diff() == 0).mean() < 0.2
 
 
-def test_singular_spectrum(spark, folder):
-    sigma, result = count_svd(folder).S, by_component(counts.singular_spectrum(spark, folder))
+@checks(counts.singular_spectrum)
+def test_singular_spectrum(outcome, folder):
+    sigma, result = count_svd(folder).S, by_component(outcome)
     kept = sigma[sigma > 1e-5 * sigma[0]]
     assert_close(result.sigma, kept, 1e-8)
     assert_close(result.energy, np.cumsum(kept**2) / np.sum(sigma**2))
 
 
-def test_stream_truncated_svd(spark, folder):
-    result = by_component(streams.stream_truncated_svd(spark, folder))
+@checks(streams.stream_truncated_svd)
+def test_stream_truncated_svd(outcome, folder):
+    result = by_component(outcome)
     assert set(result.n_rows) == {len(count_svd(folder).U)}
     assert_close(result.sigma, count_svd(folder).S[:100])
 
 
-def test_lsa_topic_terms(spark, folder):
-    (_, sigma, vt), result = count_svd(folder), counts.lsa_topic_terms(spark, folder).toPandas()
+@checks(counts.lsa_topic_terms)
+def test_lsa_topic_terms(outcome, folder):
+    (_, sigma, vt), result = count_svd(folder), outcome.toPandas()
     result = result.sort_values(["component", "place"])
     strongest = np.argsort(-np.abs(vt[:100]).round(9), axis=1, kind="stable")[:, :10]
     loadings = np.take_along_axis(vt[:100], strongest, axis=1)
@@ -136,7 +149,8 @@ def test_lsa_topic_terms(spark, folder):
     assert_close(result.sigma, np.repeat(sigma[:100], 10))
 
 
-def test_lsa_related_terms(spark, folder):
+@checks(counts.lsa_related_terms)
+def test_lsa_related_terms(outcome, folder):
     _, sigma, vt = count_svd(folder)
     vectors = vt[:100].T * sigma[:100]
     lengths = np.linalg.norm(vectors, axis=1)
@@ -144,24 +158,26 @@ def test_lsa_related_terms(spark, folder):
     names, directions = term_names(folder)[kept], vectors[kept] / lengths[kept, None]
     cosines = directions @ directions.T - 3 * np.eye(len(names))
     nearest = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :5]
-    result = counts.lsa_related_terms(spark, folder).toPandas()
+    result = outcome.toPandas()
     assert len(result) == nearest.size
     result = result.pivot(index="term", columns="place").loc[names]
     assert (result.other_term.to_numpy() == names[nearest]).all()
     assert_close(result.score, np.take_along_axis(cosines, nearest, axis=1))
 
 
-def test_lsa_row_residuals(spark, folder):
+@checks(counts.lsa_row_residuals)
+def test_lsa_row_residuals(outcome, folder):
     a, vt = count_matrix(folder), count_svd(folder).Vh[:100]
     norms, residuals = np.linalg.norm(a, axis=1), np.linalg.norm(a - a.to_numpy() @ vt.T @ vt, axis=1)
-    result = counts.lsa_row_residuals(spark, folder).toPandas().sort_values("line_id")
+    result = outcome.toPandas().sort_values("line_id")
     assert list(result.line_id) == list(a.index)
     assert_close(result.norm, norms)
     assert_close(result.residual, np.where(residuals < 0.001 * norms, 0, residuals), 1e-8)
 
 
-def test_tf_file_to_svd(spark, folder):
-    result = counts.tf_file_to_svd(spark, folder).toPandas()
+@checks(counts.tf_file_to_svd)
+def test_tf_file_to_svd(outcome, folder):
+    result = outcome.toPandas()
     sigma, v = result.groupby("component").sigma.max().to_numpy(), pivot(result, "term_no", "component", "loading")
     assert v.shape == (1000, 100)
     assert (np.linalg.norm(count_matrix(folder).to_numpy() @ v.to_numpy(), axis=0) >= sigma * (1 - 1e-9)).all()
@@ -169,8 +185,9 @@ def test_tf_file_to_svd(spark, folder):
     assert_approaches(sigma, count_svd(folder).S, each=0.85, first=0.999)
 
 
-def test_random_projection(spark, folder):
-    a, found = wide_matrix(folder), factors(wide.random_projection(spark, folder), "j")
+@checks(wide.random_projection)
+def test_random_projection(outcome, folder):
+    a, found = wide_matrix(folder), factors(outcome, "j")
     omega, margin = found["omega"].to_numpy(), 1 / np.sqrt(found["omega"].size)
     assert omega.shape[1] == 120 and found["omega"].index.equals(a.columns) and found["sketch"].index.equals(a.index)
     assert abs(omega.mean()) < 5 * margin and abs(omega.var() - 1) < 8 * margin
@@ -179,26 +196,29 @@ def test_random_projection(spark, folder):
     assert_close(found["sketch"], a.to_numpy() @ omega)
 
 
-def test_sparse_randomized_svd(spark, folder):
-    a, found = wide_matrix(folder), factors(wide.sparse_randomized_svd(spark, folder))
+@checks(wide.sparse_randomized_svd)
+def test_sparse_randomized_svd(outcome, folder):
+    a, found = wide_matrix(folder), factors(outcome)
     sigma = found["s"].loc[0].to_numpy()
     assert len(sigma) == 100 and found["u"].index.equals(a.index) and found["v"].index.equals(a.columns)
     assert_decomposes(a, found["u"], sigma, found["v"])
     assert_approaches(sigma, wide_spectrum(folder), each=0.8, first=0.999)
 
 
-def test_svd_from_stored_vectors(spark, folder):
+@checks(wide.svd_from_stored_vectors)
+def test_svd_from_stored_vectors(outcome, folder):
     a, stored = wide_matrix(folder), run_sql(folder, "FROM term_vectors").to_pandas()
     w = pd.DataFrame(np.stack(stored.vec), index=stored.col_id).reindex(a.columns, fill_value=0)
     q, strength, _ = np.linalg.svd(a @ w, full_matrices=False)
     sigma = singular_values(q[:, strength >= 1e-6 * strength[0]].T @ a.to_numpy())
-    result = by_component(wide.svd_from_stored_vectors(spark, folder))
+    result = by_component(outcome)
     assert_close(result.sigma, sigma)
     assert_close(result.energy, np.cumsum(sigma**2) / np.sum(a.to_numpy() ** 2))
 
 
-def test_power_iteration_svd(spark, folder):
-    exact, result = wide_spectrum(folder), by_component(wide.power_iteration_svd(spark, folder))
+@checks(wide.power_iteration_svd)
+def test_power_iteration_svd(outcome, folder):
+    exact, result = wide_spectrum(folder), by_component(outcome)
     for iterations, share in enumerate([0.4, 0.75, 0.85]):
         rows = result[result.iterations == iterations]
         assert list(rows.component) == list(range(100))
@@ -206,64 +226,71 @@ def test_power_iteration_svd(spark, folder):
         assert_close(rows.relative_error, np.sqrt(1 - np.cumsum(rows.sigma**2) / np.sum(exact**2)))
 
 
-def test_converged_leading_components(spark, folder):
-    a, result = wide_matrix(folder).to_numpy(), wide.converged_leading_components(spark, folder).toPandas()
+@checks(wide.converged_leading_components)
+def test_converged_leading_components(outcome, folder):
+    a, result = wide_matrix(folder).to_numpy(), outcome.toPandas()
     sigma, v = result.groupby("component").sigma.max().to_numpy(), pivot(result, "col_id", "component", "loading")
     assert (np.linalg.norm(a.T @ (a @ v.to_numpy()) - v * sigma**2, axis=0) <= 1e-4 * sigma**2).all()
     assert_close(sigma, wide_spectrum(folder)[:10], 1e-6)
     assert_orthonormal(v)
 
 
-def test_adaptive_rank_svd(spark, folder):
-    exact, result = wide_spectrum(folder), by_component(wide.adaptive_rank_svd(spark, folder))
+@checks(wide.adaptive_rank_svd)
+def test_adaptive_rank_svd(outcome, folder):
+    exact, result = wide_spectrum(folder), by_component(outcome)
     fewest = np.searchsorted(np.cumsum(exact**2), 0.4 * np.sum(exact**2)) + 1
     assert list(result.index[result.energy >= 0.4]) == [len(result) - 1] and len(result) <= 1.25 * fewest + 1
     assert_approaches(result.sigma, exact, each=0.75)
 
 
-def test_gradient_descent_factorization(spark, folder):
-    a, found = wide_matrix(folder), factors(wide.gradient_descent_factorization(spark, folder))
+@checks(wide.gradient_descent_factorization)
+def test_gradient_descent_factorization(outcome, folder):
+    a, found = wide_matrix(folder), factors(outcome)
     assert found["p"].shape == (len(a), 100) and found["q"].index.equals(a.columns)
     explained = np.linalg.norm(a) ** 2 - np.linalg.norm(a - found["p"].to_numpy() @ found["q"].to_numpy().T) ** 2
     assert explained >= 0.9 * np.sum(wide_spectrum(folder)[:100] ** 2)
 
 
-def test_xml_to_r_factor(spark, folder):
+@checks(dumps.xml_to_r_factor)
+def test_xml_to_r_factor(outcome, folder):
     columns = "SELECT *, row_number() OVER (ORDER BY df DESC, term) AS j FROM dump_terms QUALIFY j <= 20"
     weights = f"SELECT *, tf * idf AS value FROM dump_counts JOIN ({columns}) USING (term)"
     cells = run_sql(folder, f"WITH {DUMP_TERMS} {weights}")
-    cells, result = cells.to_pandas(), dumps.xml_to_r_factor(spark, folder).toPandas()
+    cells, result = cells.to_pandas(), outcome.toPandas()
     a, r = pivot(cells, "doc_no", "j").to_numpy(), pivot(result, "i", "j").to_numpy()
     assert list(result.groupby("j").term.max()) == list(cells.groupby("j").term.max())
     assert len(result) == 210 and (np.diag(r) >= 0).all()
     assert_close(r.T @ r, a.T @ a)
 
 
-def test_xml_to_lsa_model(spark, folder):
+@checks(dumps.xml_to_lsa_model)
+def test_xml_to_lsa_model(outcome, folder):
     a = pivot(run_sql(folder, f"WITH {DUMP_TERMS} FROM dump_counts").to_pandas(), "doc_no", "term", "tf")
-    result = by_component(dumps.xml_to_lsa_model(spark, folder))
+    result = by_component(outcome)
     assert len(result) == 100 and set(result.n_terms) == {a.shape[1]}
     assert set(result.n_docs) == {len(run_sql(folder, f"WITH {RECORDS} FROM records"))}
     assert_approaches(result.sigma, singular_values(a), each=0.8, first=0.999)
 
 
-def test_randomized_svd_without_power_iteration(spark, folder):
+@checks(steps.randomized_svd)
+def test_randomized_svd_without_power_iteration(outcome, folder):
     columns = "SELECT term, row_number() OVER (ORDER BY n DESC, term) AS j FROM corpus_terms"
     cells = run_sql(folder, f"WITH {CORPUS} FROM corpus_counts JOIN ({columns}) USING (term)").to_pandas()
     ids = run_sql(folder, "SELECT doc_id FROM doc_tokens ORDER BY 1")["doc_id"].to_numpy()
     a = pivot(cells, "doc_id", "j", "tf").reindex(ids, fill_value=0)
-    found = factors(steps.randomized_svd(spark, folder))
+    found = factors(outcome)
     sigma = found["s"].loc[0].to_numpy()
     assert len(sigma) == 100
     assert_decomposes(a, found["u"], sigma, found["v"])
     assert_approaches(sigma, singular_values(a), each=0.5, first=0.95)
 
 
-def test_tfidf_lsa_model(spark, folder):
+@checks(latent.tfidf_lsa_model)
+def test_tfidf_lsa_model(outcome, folder):
     weights = f"WITH {CORPUS} SELECT doc_id, term, tf * idf AS value FROM corpus_counts JOIN corpus_terms USING (term)"
     ids = run_sql(folder, "SELECT doc_id FROM doc_tokens ORDER BY 1")["doc_id"].to_numpy()
     a = pivot(run_sql(folder, weights).to_pandas(), "doc_id", "term").reindex(ids, fill_value=0).to_numpy()
-    result = latent.tfidf_lsa_model(spark, folder).toPandas()
+    result = outcome.toPandas()
     sigma, scores = result.groupby("component").sigma.max().to_numpy(), pivot(result, "doc_id", "component", "score")
     assert list(scores.index) == list(ids) and len(sigma) == 100
     assert_orthonormal(scores / sigma)
@@ -271,43 +298,48 @@ def test_tfidf_lsa_model(spark, folder):
     assert_approaches(sigma, singular_values(a), each=0.9, first=0.999)
 
 
-def test_append_documents_to_svd(spark, folder):
+@checks(updates.append_documents_to_svd)
+def test_append_documents_to_svd(outcome, folder):
     both = f"WITH {CORPUS}, {DELIVERIES}"
     tokens = "SELECT doc_id, term FROM corpus_tokens UNION ALL SELECT -doc_no, term FROM delivered_tokens"
     cells = run_sql(folder, f"{both} SELECT doc_id, term, count(*) AS value FROM ({tokens}) GROUP BY ALL").to_pandas()
     n_docs = len(run_sql(folder, f"{both} SELECT 1 FROM corpus UNION ALL SELECT 1 FROM deliveries"))
-    result = by_component(updates.append_documents_to_svd(spark, folder))
+    result = by_component(outcome)
     assert len(result) == 100 and set(result.n_docs) == {n_docs} and set(result.n_terms) == {cells.term.nunique()}
     assert_approaches(result.sigma, singular_values(pivot(cells, "doc_id", "term")), each=0.8, first=0.99)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        counts.lsa_related_terms,
-        counts.lsa_row_residuals,
-        counts.lsa_topic_terms,
-        counts.singular_spectrum,
-        counts.tf_file_to_svd,
-        dumps.xml_to_lsa_model,
-        dumps.xml_to_r_factor,
-        latent.approx_lsa_neighbours,
-        latent.lsa_document_clusters,
-        latent.tfidf_lsa_model,
-        streams.stream_truncated_svd,
-        tall.block_r_factors,
-        tall.embedding_principal_components,
-        tall.random_row_split,
-        tall.tall_matrix_svd,
-        updates.append_documents_to_svd,
-        wide.adaptive_rank_svd,
-        wide.converged_leading_components,
-        wide.gradient_descent_factorization,
-        wide.power_iteration_svd,
-        wide.random_projection,
-        wide.sparse_randomized_svd,
-        wide.svd_from_stored_vectors,
-    ],
+@on_empty_tables
+@checks(
+    counts.lsa_related_terms,
+    counts.lsa_row_residuals,
+    counts.lsa_topic_terms,
+    counts.singular_spectrum,
+    counts.tf_file_to_svd,
+    dumps.xml_to_lsa_model,
+    dumps.xml_to_r_factor,
+    latent.approx_lsa_neighbours,
+    latent.lsa_document_clusters,
+    latent.tfidf_lsa_model,
+    streams.stream_truncated_svd,
+    tall.block_r_factors,
+    tall.embedding_principal_components,
+    tall.random_row_split,
+    tall.tall_matrix_svd,
+    updates.append_documents_to_svd,
+    wide.adaptive_rank_svd,
+    wide.converged_leading_components,
+    wide.gradient_descent_factorization,
+    wide.power_iteration_svd,
+    wide.random_projection,
+    wide.sparse_randomized_svd,
+    wide.svd_from_stored_vectors,
 )
-def test_empty_tables_give_no_rows(spark, empty_folder, query):
-    assert query(spark, empty_folder).collect() == []
+def test_empty_tables_give_no_rows(outcome):
+    assert outcome.collect() == []
+
+
+@checks(tall.tall_skinny_qr, tall.least_squares_fit, steps.qr_reconstruct)
+def test_analyses_that_need_independent_columns_refuse_an_empty_matrix(spark, empty_folder, query):
+    with pytest.raises(DependentColumnsError):
+        query(spark, empty_folder)

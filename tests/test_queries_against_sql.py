@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from termspace import queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, on_empty_tables, run_sql
 
 # The analyses that choose between a broadcast and a join by the size of a table.
 SIZE_DEPENDENT = {
@@ -45,13 +45,15 @@ CROSS_CHECKS = list(_cross_checks())
 
 
 @pytest.mark.parametrize("query, sql", CROSS_CHECKS)
-def test_same_rows(spark, folder, query, sql):
-    assert_same_rows(query(spark, folder), run_sql(folder, sql))
+def test_same_rows(outcome, folder, sql):
+    assert_same_rows(outcome, run_sql(folder, sql))
 
 
-@pytest.mark.parametrize("query, sql", CROSS_CHECKS)
-def test_same_rows_from_empty_tables(spark, empty_folder, query, sql):
-    assert_same_rows(query(spark, empty_folder), run_sql(empty_folder, sql))
+# An empty matrix has no QR factorization. That it is refused is checked with the numeric analyses.
+@on_empty_tables
+@pytest.mark.parametrize("query, sql", [check for check in CROSS_CHECKS if check.id != "qr_reconstruct"])
+def test_same_rows_from_empty_tables(outcome, folder, sql):
+    assert_same_rows(outcome, run_sql(folder, sql))
 
 
 @pytest.mark.parametrize("query, sql", [check for check in CROSS_CHECKS if check.id in SIZE_DEPENDENT])
