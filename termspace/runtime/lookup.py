@@ -74,11 +74,9 @@ class Lookup:
         """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
-        hot_keys = F.broadcast(self._hot_keys(facts))
-        hot = Lookup(self.table.join(hot_keys, self.key, "left_semi"), self.key)
-        hot_rows = F.broadcast(hot.table) if hot.is_small else hot.table.hint("merge")
-        frequent = facts.join(hot_keys, self.key, "left_semi").join(hot_rows, self.key, how)
-        rare = facts.join(hot_keys, self.key, "left_anti").join(self.table.hint("merge"), self.key, how)
+        hot_keys, hot_rows = self._hot_part(facts)
+        frequent = hot_rows.join(hot_keys.join(facts, "left_semi"), how)
+        rare = hot_keys.join(facts, "left_anti").join(self.table.hint("merge"), self.key, how)
         return frequent.unionByName(rare)
 
     def each(self, rows: DataFrame, column: str) -> DataFrame:
@@ -101,11 +99,18 @@ class Lookup:
         arrays = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in fields]
         return map_batches(rows, look_up, T.StructType(arrays))
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys that hold over one ``room``-th of the facts. There cannot be as many as ``room`` of them."""
-        room = max(1, self.n_rows * self._limit // (2 * self._n_bytes))
+    def _hot_part(self, facts: DataFrame) -> tuple["Lookup", "Lookup"]:
+        """The most frequent keys of the facts and this table's rows for them, both measured to be small.
+
+        Fewer than ``room`` keys can each hold over one ``room``-th of the facts, so none need be sorted.
+        """
         uses, measured = materialize_and_measure(facts.groupBy(self.key).count(), total=F.sum("count"))
-        return uses.where(F.col("count") > (measured["total"] or 0) / room).select(self.key)
+        room = self.n_rows * self._limit / (2 * self._n_bytes)
+        while True:
+            keys = Lookup(uses.where(F.col("count") * room > (measured["total"] or 0)).select(self.key), self.key)
+            if keys.is_small and (rows := Lookup(keys.join(self.table, "left_semi"), self.key)).is_small:
+                return keys, rows
+            room /= 4
 
     def _each_by_join(self, rows: DataFrame, column: str, names: list[str]) -> DataFrame:
         keyed = with_row_key(rows)

@@ -82,6 +82,12 @@ def test_a_lookup_joins_like_a_join(spark, any_room, how):
     assert rows_of(Lookup(table, "key").join(facts, how)) == rows_of(facts.join(table, "key", how))
 
 
+def test_hot_rows_too_large_to_broadcast_are_still_joined(spark, cramped):
+    facts = spark.range(300).select(F.when(F.col("id") < 100, 0).otherwise(F.col("id")).alias("id"))
+    table = spark.range(300).withColumn("text", F.repeat(F.lit("x"), F.when(F.col("id") == 0, 3000).otherwise(1)))
+    assert rows_of(Lookup(table, "id").join(facts)) == rows_of(facts.join(table, "id"))
+
+
 def test_a_lookup_measures_bytes_rather_than_rows(spark, cramped):
     def one_row_of(value):
         return Lookup(spark.range(1).withColumn("value", value), "id")
