@@ -38,7 +38,7 @@ def merge_tokens(spark: SparkSession, tokens: str, store: str, delivery: str) ->
 
 
 def deliver(spark: SparkSession, files: str, inbox: str) -> None:
-    """Add the lines of dump or token files to an inbox. A file that has grown can be delivered again."""
+    """Add the lines of dump or token files to an inbox. A file that has grown by whole lines can be sent again."""
     read_delivered_lines(spark, files).write.mode("append").parquet(inbox)
 
 

@@ -8,6 +8,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termspace.sources.filesystem import Location
 from termspace.sources.versioned import VersionedTable
 
 # A repeated line may come at any time, so the keys of all lines are remembered. They belong on disk, not the heap.
@@ -106,6 +107,8 @@ class TableJob(StreamJob):
         """Commit the batch's change, with ``batch_id`` among the table's facts."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if "batch_id" in self.table.facts() and not Location(self.spark, f"{self.folder}/checkpoint").exists():
+            raise RuntimeError(f"{self.folder} has lost its checkpoint, so new batches could not be told from old ones")
         return self._prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

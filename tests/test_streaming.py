@@ -5,11 +5,14 @@ from math import log
 import numpy as np
 import pytest
 
+from termspace.operators.counting import term_statistics
 from termspace.operators.latent import LatentSpace
+from termspace.sources.text_files import DELIVERED_LINES
+from termspace.streaming import tokens
 from termspace.streaming.dumps import DailyTopWords, TokenLog
 from termspace.streaming.matrices import RunningRFactor, RunningSvd
 from termspace.streaming.tokens import DocumentVectors, GrowingDictionary, TermStatistics
-from tests.support import assert_close, delivered, dense_rows, positive_r, rows_of, stacked, table_of
+from tests.support import assert_close, delivered, dense_rows, failing, positive_r, rows_of, stacked, table_of
 
 
 @pytest.fixture
@@ -66,6 +69,23 @@ def test_idf_follows_the_total_even_for_terms_not_seen_again(spark, feed):
     assert_close([row[-1] for row in rows_of(job.result())], [log(3), log(3 / 2)])
 
 
+def test_a_batch_that_failed_is_applied_on_the_next_start(spark, feed, tmp_path, monkeypatch):
+    feed(TermStatistics, delivered(spark, ["1,a"]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(tokens, "term_statistics", lambda docs: failing(term_statistics(docs)))
+        feed(TermStatistics, delivered(spark, ["1,a", "2,a"]))
+    assert rows_of(TermStatistics.read(spark, f"{tmp_path}/job")) == [("a", 1, 1, 0)]
+    stream = spark.readStream.schema(DELIVERED_LINES).parquet(f"{tmp_path}/inbox")
+    assert rows_of(TermStatistics(spark, f"{tmp_path}/job").catch_up(stream).result()) == [("a", 2, 2, 0)]
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, feed, tmp_path):
+    stored = table_of(spark, [("a", 1, 1)], TermStatistics.schema)
+    TermStatistics.table_in(spark, f"{tmp_path}/job").append(stored, batch_id=0, n_docs=1)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        feed(TermStatistics, delivered(spark, ["2,b"]))
+
+
 def test_a_number_once_given_never_changes(spark, feed):
     stored = table_of(spark, [(0, "m"), (1, "unused")], "term_id bigint, term string")
     feed(GrowingDictionary, delivered(spark, ["1,z,m,z"]), stored)
