@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termspace.runtime.workspace import materialize_and_measure
 
 # ``monotonically_increasing_id`` holds the partition above this many bits, and the position within it below.
-_POSITION_BITS = 33
+POSITION_BITS = 33
 
 
 class Numbered(NamedTuple):
@@ -24,13 +24,13 @@ def index_rows(frame: DataFrame, order: list[Column | str], name: str = "row_ind
     The rows are sorted into ranges, each range counts from zero, and the sizes of the ranges before it are added.
     Only one number per partition is collected.
     """
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    partition = F.shiftright(name, POSITION_BITS).cast("int")
     positioned = frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
     ranged, measured = materialize_and_measure(positioned, last_partition=F.max(partition))
     sizes = dict(ranged.groupBy(partition).count().collect()) if measured["last_partition"] else {}
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start))
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), partition)
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    position = F.col(name).bitwiseAND((1 << POSITION_BITS) - 1)
     return Numbered(ranged.withColumn(name, offset + position), measured["n_rows"])
 
 

@@ -1,6 +1,7 @@
 """The input tables of ``termspace.queries``, each stored as ``FOLDER/NAME.parquet``."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,15 @@ _FULL_TASK_BYTES = 128 << 20
 class Tables:
     """Reads the tables of one folder, in the shapes that the operators take."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str] = SCHEMAS):
+        self._schemas = schemas
         self._spark = spark
         self._folder = folder
         self._cores = spark.sparkContext.defaultParallelism
 
     def read(self, name: str) -> DataFrame:
         """A table as stored."""
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+        return self._spark.read.schema(self._schemas[name]).parquet(self._location(name).path)
 
     def spread(self, name: str) -> DataFrame:
         """A table for costly work on every row. A small one in too few files to occupy every core is repartitioned."""
@@ -79,7 +81,7 @@ class Tables:
         to_occupy_cores = min(self._cores, math.ceil(batch_bytes / _MIN_TASK_BYTES))
         files = max(math.ceil(batch_bytes / _FULL_TASK_BYTES), to_occupy_cores)
         self.read(name).repartition(files * batches).write.parquet(folder)
-        return self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files).parquet(folder)
+        return self._spark.readStream.schema(self._schemas[name]).option("maxFilesPerTrigger", files).parquet(folder)
 
     def dump_lines(self, *columns: str) -> DataFrame:
         """The ``line`` column of the XML dump, after any other ``columns``."""
