@@ -11,6 +11,7 @@ from termspace.functions.arrays import is_finite
 from termspace.linalg.kernels import sums_by_key
 from termspace.runtime.batches import map_batches, map_groups, pack_rows, to_matrix, to_vectors
 from termspace.runtime.lookup import Lookup
+from termspace.runtime.skew import BlockedFacts
 
 # A task adds up its partial sums, and passes them on if need be, when it holds this many values.
 _HELD_VALUES = 1 << 23
@@ -72,7 +73,7 @@ def sum_vectors(terms: DataFrame, key: str, width: int, packed: bool = False) ->
 
 def transpose_multiply(cells: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """``AᵀY`` for sparse cells and dense rows, as ``col_id`` and ``vec``. A row without a partner adds nothing."""
-    paired = Lookup(rows.select("row_id", "vec"), "row_id").join(finite_or_zero(cells), "left")
+    paired = BlockedFacts(finite_or_zero(cells), "row_id", "col_id").join(rows.select("row_id", "vec"), "left")
     return sum_vectors(paired.withColumn("vec", vec_or_zeros(width)), "col_id", width)
 
 

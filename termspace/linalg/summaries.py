@@ -9,10 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termspace.runtime.limits import DOUBLE_BYTES
+from termspace.runtime.limits import DOUBLE_BYTES, SUMMARY_SETTING, summary_limit
 
-# No more than this is ever collected by one reduction.
-MAX_SUMMARY_BYTES = 256 << 20
 _MAX_MERGE_GROUPS = 256
 _SCHEMA = "n_rows bigint, matrix binary"
 
@@ -33,9 +31,9 @@ def summarize(
     No row is shuffled. Each task folds its batches into one summary, groups of tasks fold those, and only the
     groups' summaries are collected. With no rows, the result is all zeros.
     """
-    n_groups = min(_MAX_MERGE_GROUPS, MAX_SUMMARY_BYTES // max(1, shape[0] * shape[1] * DOUBLE_BYTES))
+    n_groups = min(_MAX_MERGE_GROUPS, summary_limit(frame.sparkSession) // max(1, shape[0] * shape[1] * DOUBLE_BYTES))
     if not n_groups:
-        raise ValueError(f"a {shape[0]} x {shape[1]} matrix is too large to collect; use a randomized decomposition")
+        raise ValueError(f"a {shape[0]} x {shape[1]} matrix is too large to collect under {SUMMARY_SETTING}")
 
     def fold(summaries: Iterator[Summary]) -> Summary | None:
         first = next(summaries, None)

@@ -44,16 +44,30 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_batches(
     frame: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
     adds: str | StructType,
     drops: Sequence[str] = (),
     max_rows: int = sys.maxsize,
+    min_bytes: int = 0,
 ) -> DataFrame:
     """Add the columns that ``compute`` returns for each batch, declared by ``adds``, and remove ``drops``.
 
     ``max_rows`` shortens the batches, for a computation whose output is much larger than its input.
+    ``min_bytes`` lengthens them, for one with a high cost per call.
     """
     added = StructType.fromDDL(adds) if isinstance(adds, str) else adds
     kept = [name for name in frame.columns if name not in {*drops, *added.names}]
@@ -61,7 +75,7 @@ def map_batches(
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches, min_bytes):
             for start in range(0, len(batch), max_rows):
                 part = batch[start : start + max_rows]
                 yield pa.record_batch([*part.select(kept).columns, *compute(part)], names)
@@ -81,6 +95,16 @@ def map_groups(
     Unlike ``applyInArrow``, this costs nothing per group, which matters when most groups have a few rows.
     The keys must be integers, and the caller must have bounded the size of a group.
     """
+    return map_runs(frame.repartition(*keys).sortWithinPartitions(*keys, *order), keys, compute, schema)
+
+
+def map_runs(
+    frame: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``map_groups`` without a shuffle, for a frame in which the rows of each group already follow each other."""
 
     def bounds_of(batch: pa.RecordBatch) -> np.ndarray:
         return run_bounds(*(batch[key].to_numpy() for key in keys))
@@ -96,4 +120,4 @@ def map_groups(
         if last_group is not None:
             yield from compute(last_group, bounds_of(last_group))
 
-    return frame.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return frame.mapInArrow(run, schema)

@@ -1,9 +1,11 @@
-"""The size limit behind every broadcast."""
+"""The size limits on what is broadcast and on what is collected."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_SETTING = "spark.termspace.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+SUMMARY_SETTING = "spark.termspace.summaryBytes"
+DEFAULT_SUMMARY_BYTES = 256 << 20
 DOUBLE_BYTES = 8
 
 
@@ -12,6 +14,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def summary_limit(spark: SparkSession) -> int:
+    """The most bytes that one reduction may collect. The default allows an R factor of 5,792 columns."""
+    return int(spark.conf.get(SUMMARY_SETTING, str(DEFAULT_SUMMARY_BYTES)))
+
+
 def broadcastable_vectors(spark: SparkSession, width: int) -> int:
     """How many vectors of ``width`` doubles fit the broadcast limit; at least one."""
     return max(1, broadcast_limit(spark) // (DOUBLE_BYTES * max(1, width)))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from termspace.runtime.batches import list_bounds, map_batches
 from termspace.runtime.limits import DOUBLE_BYTES, broadcast_limit
-from termspace.runtime.workspace import ROW_KEY, materialize_and_measure, with_row_key
+from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, with_row_key
 
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_SIZE = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
@@ -66,14 +66,16 @@ class Lookup:
         other.key = key
         return other
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "inner", reread: bool = False) -> DataFrame:
         """Join ``facts`` to the table as ``facts.join(table, key, how)`` would, for inner and left kinds of join.
 
         A small table is broadcast. Of a large one, only the rows for the most frequent keys are, so the facts that
-        would swamp a task never move; the rest meet in an ordinary shuffle.
+        would swamp a task never move; the rest meet in an ordinary shuffle. That takes several looks at the facts, so
+        they are computed once and stored, unless the caller says that they are cheaper to ``reread``.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
+        facts = facts if reread else materialize(facts)
         hot_keys, hot_rows = self._hot_part(facts)
         frequent = hot_rows.join(hot_keys.join(facts, "left_semi"), how)
         rare = hot_keys.join(facts, "left_anti").join(self.table.hint("merge"), self.key, how)
@@ -97,7 +99,8 @@ class Lookup:
             return [pa.ListArray.from_arrays(bounds, values) for values in found.columns]
 
         arrays = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in fields]
-        return map_batches(rows, look_up, T.StructType(arrays))
+        # Each call hashes the table's keys anew, so it must be given more elements than that.
+        return map_batches(rows, look_up, T.StructType(arrays), min_bytes=min(self._limit, 4 * table.value[key].nbytes))
 
     def _hot_part(self, facts: DataFrame) -> tuple["Lookup", "Lookup"]:
         """The most frequent keys of the facts and this table's rows for them, both measured to be small.
@@ -114,7 +117,8 @@ class Lookup:
 
     def _each_by_join(self, rows: DataFrame, column: str, names: list[str]) -> DataFrame:
         keyed = with_row_key(rows)
-        found = self.join(keyed.select(ROW_KEY, F.posexplode(column).alias("_position", self.key)), "left")
+        elements = keyed.select(ROW_KEY, F.posexplode(column).alias("_position", self.key))
+        found = self.join(elements, "left", reread=True)
         in_order = F.sort_array(F.collect_list(F.struct("_position", *names)))
         regrouped = found.groupBy(ROW_KEY).agg(in_order.alias("_found"))
         arrays = {name: F.coalesce(F.col("_found")[name], F.array()) for name in names}

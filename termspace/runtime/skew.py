@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termspace.runtime.lookup import Lookup
+
+BLOCK_FACTS = 4096
+
 _SALT = "_salt"
+_N_BLOCKS = "_n_blocks"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -24,3 +29,26 @@ def salted_join(
     salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(facts.sparkSession))))
     wanted = salted.select(*keys, _SALT).distinct().join(table.hint("merge"), list(keys))
     return salted.join(wanted.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+class BlockedFacts:
+    """Facts that are to meet large rows of other tables, such as vectors, perhaps many times over.
+
+    The facts of each ``key`` are counted once, and those of a crowded key are cut into blocks of about ``BLOCK_FACTS``
+    by a hash of ``spread_by``. In a join, a table's row then moves once per block, and no task is crowded.
+    """
+
+    def __init__(self, facts: DataFrame, key: str, spread_by: str):
+        sizes = facts.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_FACTS).alias(_N_BLOCKS))
+        self._crowded = Lookup(sizes.where(F.col(_N_BLOCKS) > 1), key)
+        self._facts, self._key, self._spread_by = facts, key, spread_by
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``facts.join(table, key, how)``, for inner and left kinds of join."""
+        if not self._crowded.n_rows:
+            return self._facts.join(table.hint("merge"), self._key, how)
+        n_blocks = F.coalesce(_N_BLOCKS, F.lit(1))
+        own_block, every_block = F.pmod(F.xxhash64(self._spread_by), n_blocks), F.sequence(F.lit(0), n_blocks - 1)
+        blocked = self._crowded.join(self._facts, "left", reread=True).withColumn(_SALT, own_block).drop(_N_BLOCKS)
+        copies = self._crowded.join(table, "left").withColumn(_SALT, F.explode(every_block)).drop(_N_BLOCKS)
+        return blocked.join(copies.hint("merge"), [self._key, _SALT], how).drop(_SALT)

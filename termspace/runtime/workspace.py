@@ -44,13 +44,20 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return materialize(frame.observe(observation, *aggregates)), observation.get
 
 
-def materialize_for_totals(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_for_totals(
+    frame: DataFrame, is_stored: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize_and_measure``, for passes in which every task hands on a large total of fixed size.
 
     What such a pass shuffles grows with its ``n_tasks``, so where there are far more partitions than cores, each
-    task is given several.
+    task is given several. A frame that ``is_stored`` already is only measured.
     """
-    stored, measured = materialize_and_measure(frame, n_tasks=F.max(F.spark_partition_id() + 1), **measures)
+    if is_stored:
+        wanted = {"n_rows": F.count("*"), "n_tasks": F.max("_task") + 1, **measures}
+        aggregates = (measure.alias(name) for name, measure in wanted.items())
+        stored, measured = frame, frame.withColumn("_task", F.spark_partition_id()).agg(*aggregates).first().asDict()
+    else:
+        stored, measured = materialize_and_measure(frame, n_tasks=F.max(F.spark_partition_id() + 1), **measures)
     partitions, cores = measured["n_tasks"] or 1, frame.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(partitions, max(2 * cores, partitions // _MAX_PARTITIONS_PER_TASK))
     return stored.coalesce(n_tasks) if n_tasks < partitions else stored, measured | {"n_tasks": n_tasks}
