@@ -4,7 +4,9 @@ One pass reduces the matrix to a square summary with the same singular values an
 without a shuffle, gives whatever is wanted per row.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite
-from termspace.linalg.kernels import leading_signs, segment_products, weighted_sums
+from termspace.functions.scores import SCORE_STEPS
+from termspace.linalg.kernels import (
+    best_per_row,
+    cholesky_if_accurate,
+    contenders,
+    leading_signs,
+    segment_products,
+    triangular,
+    weighted_sums,
+)
 from termspace.linalg.layouts import dense_batch_rows, densify
 from termspace.linalg.products import multiply
 from termspace.linalg.qr import RFactor, r_factor
-from termspace.linalg.summaries import Summary, summarize
+from termspace.linalg.summaries import summarize
 from termspace.linalg.svd import spectrum_table
 from termspace.runtime.batches import list_bounds, map_batches, to_matrix, to_vectors
 
 # About how many products of a dense block cost as much as one product of scattered entries.
 _DENSE_SPEEDUP = 300
+# Merging the factors of many batches leaves an error of up to about this many roundings, even in a narrow matrix.
+_ROUNDING_STEPS = 100
+_FAR_BELOW = 1e-4
 
 
 @dataclass(frozen=True)
@@ -37,17 +51,18 @@ class Spectrum:
     squared_norm: float
 
     @classmethod
-    def from_r(cls, factor: RFactor, floor: float = 1e-9) -> "Spectrum":
-        """From an R factor, without the values that do not exceed ``floor`` times the largest."""
-        _, sigma, vt = np.linalg.svd(factor.r)
-        return cls(sigma, vt.T * leading_signs(vt.T), factor.n_rows, float(np.sum(sigma**2))).above(floor)
+    def from_r(cls, factor: RFactor, floor: float | None = None) -> "Spectrum":
+        """From an R factor, without the values that do not exceed ``floor`` times the largest.
 
-    @classmethod
-    def from_gram(cls, gram: Summary, floor: float = 2e-7) -> "Spectrum":
-        """From ``AᵀA``. Squaring halves the digits, so a ``floor`` below the default would let noise through."""
-        values, v = (np.flip(part, -1) for part in np.linalg.eigh(gram.matrix))
-        sigma = np.sqrt(values.clip(0))
-        return cls(sigma, v * leading_signs(v), gram.n_rows, float(np.trace(gram.matrix))).above(floor)
+        By default only what doubles cannot tell from zero is left out. Components far below the largest are
+        factored a second time on their own, so that one huge value does not blur them.
+        """
+        _, sigma, vt = np.linalg.svd(factor.r)
+        weak = sigma < _FAR_BELOW * sigma.max(initial=0)
+        _, sigma[weak], turn = np.linalg.svd(factor.r @ vt[weak].T, full_matrices=False)
+        vt[weak] = turn @ vt[weak]
+        whole = cls(sigma, vt.T * leading_signs(vt.T), factor.n_rows, float(np.sum(sigma**2)))
+        return whole.above(max(len(sigma), _ROUNDING_STEPS) * np.finfo(float).eps if floor is None else floor)
 
     def above(self, floor: float) -> "Spectrum":
         return self.truncated(np.count_nonzero(self.sigma > floor * self.sigma.max(initial=0)))
@@ -64,22 +79,65 @@ class Spectrum:
         return multiply(rows, self.v / self.sigma)
 
 
-def gram_matrix(rows: DataFrame, width: int) -> Summary:
-    """``AᵀA`` of sparse rows. For counts it is exact, and the Gram matrices of separate sets of rows add up."""
-    step = dense_batch_rows(width)
+def _gram_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """``AᵀA`` of a batch of sparse rows."""
+    bounds = list_bounds(batch["indices"])
+    if _DENSE_SPEEDUP * np.mean(np.diff(bounds) ** 2) > width**2:
+        return sum(block.T @ block for block in _dense_blocks(batch, width))
+    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy().astype(float)
+    half = np.zeros((width, width))
+    for left, right in segment_products(bounds):
+        np.add.at(half.ravel(), columns[left] * width + columns[right], values[left] * values[right])
+    return half + half.T - np.diag(np.diag(half))
+
+
+def _dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    step = max(width, dense_batch_rows(width))
+    return (densify(batch.slice(start, step), width) for start in range(0, len(batch), step))
+
+
+def sparse_r_factor(rows: DataFrame, width: int) -> RFactor:
+    """R of sparse rows, in one pass. Columns may be dependent or empty, and there may be fewer rows than columns.
+
+    A batch is made dense only if its cheap sparse Gram matrix would not give R to full precision.
+    """
+    if not width:
+        return RFactor(np.zeros((0, 0)), rows.count())
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        bounds = list_bounds(batch["indices"])
-        if _DENSE_SPEEDUP * np.mean(np.diff(bounds) ** 2) > width**2:
-            blocks = (densify(batch.slice(start, step), width) for start in range(0, len(batch), step))
-            return sum(block.T @ block for block in blocks)
-        columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy().astype(float)
-        half = np.zeros((width, width))
-        for left, right in segment_products(bounds):
-            np.add.at(half.ravel(), columns[left] * width + columns[right], values[left] * values[right])
-        return half + half.T - np.diag(np.diag(half))
-
-    return summarize(rows.select("indices", "values"), (width, width), of_batch, np.add)
+        used = np.unique(batch["indices"].flatten().to_numpy())
+        compact = cholesky_if_accurate(_gram_matrix(batch, width)[np.ix_(used, used)])
+        if compact is None:
+            blocks = (block[:, used] for block in _dense_blocks(batch, width))
+            compact = reduce(triangular, blocks, np.zeros((0, len(used))))
+        r = np.zeros((width, width))
+        r[np.ix_(used[: len(compact)], used)] = compact
+        return r
+
+    return RFactor(*summarize(rows.select("indices", "values"), (width, width), of_batch, triangular))
+
+
+def predicted_entries(rows: DataFrame, v: np.ndarray, k: int, above: float) -> DataFrame:
+    """For each sparse row a, the ``k`` of its zeros at which ``aVVᵀ / ‖a‖`` is highest, if that is ``above`` a bar.
+
+    Each gives a row with ``place``, ``col_id`` and ``score`` in place of the entries. Scores are compared at nine
+    decimals, and ties go to the smaller column.
+    """
+    least = above + 0.5 / SCORE_STEPS
+
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        given = densify(batch, len(v))
+        lengths = np.linalg.norm(given, axis=1, keepdims=True)
+        scores = np.where(given == 0, given @ v @ v.T / np.where(lengths > 0, lengths, 1), -np.inf)
+        owners, columns = contenders(scores, k, 2 / SCORE_STEPS, least)
+        best = best_per_row(owners, scores[owners, columns], k)
+        entries = pa.StructArray.from_arrays([columns[best], scores[owners[best], columns[best]]], ["col_id", "score"])
+        return [pa.ListArray.from_arrays(np.searchsorted(owners[best], np.arange(len(batch) + 1)), entries)]
+
+    adds = "best array<struct<col_id:bigint,score:double>>"
+    listed = map_batches(rows, predict, adds, ["indices", "values"], dense_batch_rows(len(v)))
+    placed = listed.select("*", F.posexplode("best").alias("place", "entry")).withColumn("place", F.col("place") + 1)
+    return placed.select("*", "entry.*").drop("best", "entry")
 
 
 def row_residuals(rows: DataFrame, v: np.ndarray) -> DataFrame:

@@ -56,27 +56,39 @@ def segment_products(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield left, left + np.arange(len(left)) - (before[left] - before[first])
 
 
+def cholesky_if_accurate(gram: np.ndarray) -> np.ndarray | None:
+    """R from ``AᵀA``, or None if a column lies so close to the span of the others that squaring has cost digits."""
+    with np.errstate(all="ignore"):
+        cosines = gram / np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
+    if np.isfinite(cosines).all() and np.linalg.eigvalsh(cosines).min(initial=1) > _WELL_SEPARATED:
+        return np.linalg.cholesky(gram, upper=True)
+    return None
+
+
 def triangular(*blocks: np.ndarray) -> np.ndarray:
     """R of the stacked blocks' QR factorization, with a non-negative diagonal."""
     matrix = blocks[0] if len(blocks) == 1 else np.vstack(blocks)
     if len(matrix) > 4 * matrix.shape[1] > 0:
-        # A Cholesky factor costs a tenth of Householder's method, and is as accurate while no column lies close
-        # to the span of the others.
+        # A Cholesky factor costs a tenth of Householder's method.
         with np.errstate(all="ignore"):
-            gram = matrix.T @ matrix
-            cosines = gram / np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
-        if np.isfinite(cosines).all() and np.linalg.eigvalsh(cosines)[0] > _WELL_SEPARATED:
-            return np.linalg.cholesky(gram, upper=True)
+            r = cholesky_if_accurate(matrix.T @ matrix)
+        if r is not None:
+            return r
     r = np.linalg.qr(matrix, mode="r")
     return r * np.where(np.diag(r) < 0, -1.0, 1.0)[:, None] + 0.0
 
 
+def leaders(*blocks: np.ndarray) -> np.ndarray:
+    """One row that holds the first entry of largest magnitude of each column of the stacked blocks."""
+    columns = blocks[0] if len(blocks) == 1 else np.vstack(blocks)
+    if not len(columns):
+        return np.zeros((1, columns.shape[1]))
+    return np.take_along_axis(columns, np.abs(columns).argmax(axis=0, keepdims=True), axis=0)
+
+
 def leading_signs(columns: np.ndarray) -> np.ndarray:
     """For each column, the sign that makes its first entry of largest magnitude positive."""
-    if not columns.size:
-        return np.ones(columns.shape[1])
-    leaders = columns[np.abs(columns).argmax(axis=0), np.arange(columns.shape[1])]
-    return np.where(leaders < 0, -1.0, 1.0)
+    return np.where(leaders(columns)[0] < 0, -1.0, 1.0)
 
 
 def contenders(scores: np.ndarray, k: int, slack: float, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:

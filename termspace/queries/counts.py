@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from termspace.functions.arrays import pairs_text
 from termspace.functions.scores import comparable
-from termspace.linalg.exact import Spectrum, gram_matrix, row_residuals
+from termspace.linalg.exact import Spectrum, predicted_entries, row_residuals, sparse_r_factor
 from termspace.linalg.layouts import dense_entries, distribute, small_table, sparse_entries
 from termspace.operators.search import scan_nearest
 from termspace.plans import matrix_jobs
 from termspace.queries.shapes import by_component
 from termspace.runtime.batches import to_vectors
+from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import first_rows_per_group
 from termspace.runtime.workspace import materialize, scratch_folder
 from termspace.sources import text_files
@@ -21,7 +22,7 @@ RANK = 100
 
 
 def _exact_model(rows: DataFrame) -> Spectrum:
-    return Spectrum.from_gram(gram_matrix(rows, TF_FORMAT.width)).truncated(RANK)
+    return Spectrum.from_r(sparse_r_factor(rows, TF_FORMAT.width)).truncated(RANK)
 
 
 def export_dense_tf(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +69,8 @@ def tf_file_to_svd(spark: SparkSession, folder: str) -> DataFrame:
 
 def singular_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     """The exact singular values above 1e-5 of the largest, with the share of the matrix explained up to each."""
-    gram = gram_matrix(Tables(spark, folder).count_rows(), TF_FORMAT.width)
-    return Spectrum.from_gram(gram, floor=1e-5).singular_values(spark)
+    factor = sparse_r_factor(Tables(spark, folder).count_rows(), TF_FORMAT.width)
+    return Spectrum.from_r(factor, floor=1e-5).singular_values(spark)
 
 
 def lsa_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +99,14 @@ def lsa_related_terms(spark: SparkSession, folder: str) -> DataFrame:
     return named.join(names.toDF("other_id", "other_term"), "other_id").select("term", "place", "other_term", "score")
 
 
+def lsa_suggested_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """For each row, the five terms that it lacks and that the exact rank-100 model predicts most strongly."""
+    tables = Tables(spark, folder)
+    rows = materialize(tables.count_rows().drop("row_id"))
+    predicted = predicted_entries(rows, _exact_model(rows).v, k=5, above=0.001).withColumnRenamed("col_id", "term_id")
+    return Lookup(tables.dictionary(), "term_id").join(predicted).select("line_id", "place", "term", "score")
+
+
 def lsa_row_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's length and its distance from the exact rank-100 model; 0 if under a thousandth of the length."""
     rows = materialize(Tables(spark, folder).count_rows().drop("row_id"))

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import is_finite_vector
-from termspace.linalg.exact import Spectrum, gram_matrix
+from termspace.linalg.exact import Spectrum, sparse_r_factor
 from termspace.linalg.layouts import collect_matrix, distribute
 from termspace.linalg.qr import RFactor, r_factor
-from termspace.linalg.summaries import Summary
 from termspace.linalg.svd import spectrum_table
 from termspace.sources.matrix_files import DenseFormat
 from termspace.streaming.job import TableJob
@@ -48,11 +47,11 @@ class RunningRFactor(TableJob):
 class RunningSvd(TableJob):
     """Keeps the leading singular values and right vectors of a count matrix that arrives as dense lines.
 
-    The state is the whole Gram matrix rather than a truncated sketch, so the result is exact and does not depend
-    on the order of the lines. A stored row holds one column's row of the Gram matrix and, as ``vec``, of V.
+    The state is the whole R factor rather than a truncated sketch, so the result is exact and does not depend
+    on the order of the lines. A stored row holds one row of R and, as ``vec``, one of V.
     """
 
-    schema = "col_id bigint, gram array<double>, vec array<double>"
+    schema = "col_id bigint, r array<double>, vec array<double>"
 
     def __init__(self, spark: SparkSession, folder: str, width: int, rank: int = 100):
         super().__init__(spark, folder)
@@ -75,12 +74,11 @@ class RunningSvd(TableJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         rows, facts = self.table.snapshot()
         width = self._width
-        earlier = collect_matrix(rows.select("col_id", F.col("gram").alias("vec")), "col_id", (width, width))
-        added = gram_matrix(batch, width)
-        gram = Summary(earlier + added.matrix, facts.get("n_rows", 0) + added.n_rows)
-        spectrum = Spectrum.from_gram(gram).truncated(self._rank)
-        state = distribute(self.spark, np.hstack([gram.matrix, spectrum.v]), "col_id").select(
-            "col_id", F.slice("vec", 1, width).alias("gram"), F.slice("vec", width + 1, self._rank).alias("vec")
+        earlier = collect_matrix(rows.select("col_id", F.col("r").alias("vec")), "col_id", (width, width))
+        factor = sparse_r_factor(batch, width).merge(RFactor(earlier, facts.get("n_rows", 0)))
+        spectrum = Spectrum.from_r(factor).truncated(self._rank)
+        state = distribute(self.spark, np.hstack([factor.r, spectrum.v]), "col_id").select(
+            "col_id", F.slice("vec", 1, width).alias("r"), F.slice("vec", width + 1, self._rank).alias("vec")
         )
-        facts = {"sigma": spectrum.sigma.tolist(), "squared_norm": spectrum.squared_norm, "n_rows": gram.n_rows}
+        facts = {"sigma": spectrum.sigma.tolist(), "squared_norm": spectrum.squared_norm, "n_rows": factor.n_rows}
         self.table.replace(state, batch_id=batch_id, **facts)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termspace.linalg import blocks, layouts, products, qr
-from termspace.linalg.exact import PrincipalComponents, Spectrum, gram_matrix, least_squares
+from termspace.linalg.exact import PrincipalComponents, Spectrum, least_squares, sparse_r_factor
 from tests.support import assert_close, assert_orthonormal, cells_of, dense_rows, positive_r, rows_of, stacked
 
 Y = [[1, 3], [1, 1], [1, 3], [1, 1]]
@@ -76,10 +76,18 @@ def test_a_constant_column_makes_a_fit_ambiguous(spark):
 def test_exact_decompositions_stop_at_the_rank(spark):
     rows = dense_rows(spark, random_matrix(30, 2) @ random_matrix(2, 5) + 100)
     assert len(Spectrum.from_r(qr.r_factor(rows, 5)).sigma) == 3
-    assert len(Spectrum.from_gram(gram_matrix(layouts.to_sparse(rows), 5)).sigma) == 3
+    assert len(Spectrum.from_r(sparse_r_factor(layouts.to_sparse(rows), 5)).sigma) == 3
     assert PrincipalComponents.fit(rows, 5, rank=4).variance_shares.shape == (2,)
 
 
+@pytest.mark.parametrize("height, columns", [(300, range(60)), (300, [0, 1, 0, 2]), (5, range(60))])
+def test_r_of_sparse_rows_whatever_their_rank(spark, any_room, height, columns):
+    matrix = np.random.default_rng(0).poisson(0.03, (height, 60))[:, columns] * (np.arange(len(columns)) != 1)
+    factor = sparse_r_factor(layouts.to_sparse(dense_rows(spark, matrix)), len(columns))
+    assert factor.n_rows == height and (np.diag(factor.r) >= 0).all() and not np.tril(factor.r, -1).any()
+    assert_close(factor.r.T @ factor.r, matrix.T @ matrix)
+
+
 def test_a_summary_too_large_to_collect_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         qr.r_factor(dense_rows(spark, Y), 100_000)
