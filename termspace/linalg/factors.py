@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termspace.linalg.kernels import triangular
+from termspace.linalg.kernels import leaders, leading_signs, triangular
 from termspace.linalg.qr import r_factor
+from termspace.linalg.summaries import summarize
 from termspace.runtime.batches import map_batches, pack_rows, to_matrix
 from termspace.runtime.workspace import materialize
 
@@ -54,6 +55,15 @@ class Tail:
 
         return map_batches(self.source.frame, mixed, "vec binary")
 
+    def leaders(self) -> np.ndarray:
+        """One row with each column's entry of largest magnitude."""
+        mix = self.mix
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return leaders(to_matrix(batch["vec"], len(mix)) @ mix)
+
+        return summarize(self.source.frame.select("vec"), (1, self.width), of_batch, leaders).matrix
+
     def beside(self, other: "Tail") -> "Tail":
         if self.source is other.source:
             return Tail(self.source, np.hstack([self.mix, other.mix]))
@@ -82,6 +92,15 @@ class ColumnFactor:
         """The product with a small matrix."""
         return ColumnFactor(self.head @ small, self.tail and Tail(self.tail.source, self.tail.mix @ small))
 
+    def scaled(self, factors: np.ndarray) -> "ColumnFactor":
+        """Each column times its own factor."""
+        return ColumnFactor(self.head * factors, self.tail and Tail(self.tail.source, self.tail.mix * factors))
+
+    def leading_signs(self) -> np.ndarray:
+        """For each column, the sign that makes its entry of largest magnitude positive."""
+        of_tail = [self.tail.leaders()] if self.tail and self.width else []
+        return leading_signs(np.vstack([leaders(self.head), *of_tail]))
+
     def columns(self, start: int, end: int | None = None) -> "ColumnFactor":
         """A range of its columns."""
         return ColumnFactor(self.head[:, start:end], self.tail and Tail(self.tail.source, self.tail.mix[:, start:end]))

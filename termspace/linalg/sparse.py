@@ -3,7 +3,7 @@
 In a term matrix a few columns hold most entries, and most columns hold a few. So the columns are numbered with the
 busiest first and split in two. The head is as many as let a dense factor fit the broadcast limit: their entries are
 multiplied where they lie, with no shuffle and no skew. The entries of the remaining tail meet their rows of the
-factor in a join, in which no key is frequent. A matrix with few columns has no tail.
+factor in a join, for which any long row or column is cut into blocks. A matrix with few columns has no tail.
 """
 
 from collections.abc import Callable
@@ -26,6 +26,7 @@ from termspace.runtime.batches import map_batches, pack_rows, to_matrix, to_vect
 from termspace.runtime.limits import broadcast_limit, broadcastable_vectors
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import index_rows
+from termspace.runtime.skew import BlockedFacts
 from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, materialize_for_totals
 
 _HAS_TAIL = "_has_tail"
@@ -38,6 +39,23 @@ class Sweep(NamedTuple):
     back: ColumnFactor
 
 
+class _TailEntries(NamedTuple):
+    """The stored entries beyond the head, ready to meet a vector per column or a vector per row."""
+
+    by_column: BlockedFacts
+    by_row: BlockedFacts
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "_TailEntries":
+        return cls(BlockedFacts(entries, "col_no", ROW_KEY), BlockedFacts(entries, ROW_KEY, "col_no"))
+
+
+def _numbered_by_use(entries: DataFrame) -> Lookup:
+    """The ``col_no`` of each ``col_id``, from 0 for the one with the most entries."""
+    numbered = index_rows(entries.groupBy("col_id").count(), [F.desc("count"), "col_id"], "col_no").rows
+    return Lookup(numbered.select("col_id", "col_no"), "col_id")
+
+
 @dataclass(frozen=True)
 class SparseMatrix:
     """Build one with ``from_rows`` or ``from_cells``, giving the ``width`` of the widest factor it will meet."""
@@ -48,31 +66,43 @@ class SparseMatrix:
     _n_head: int
     _n_tasks: int
     _rows: DataFrame
-    _tail: DataFrame | None = None
+    _tail: _TailEntries | None = None
     _col_ids: Lookup | None = None
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, n_cols: int, width: int) -> "SparseMatrix":
-        """From sparse rows, without a shuffle. Their other columns are carried along and need not be unique.
+    def from_rows(
+        cls, rows: DataFrame, n_cols: int, width: int, busiest_first: bool = False, is_stored: bool = False
+    ) -> "SparseMatrix":
+        """From sparse rows, whose ``indices`` from 0 are the column ids. Other columns are carried along.
 
-        Column ids are the ``indices``, from 0. Any numbering is right; busiest first is fastest.
+        If the columns do not all fit the head, their use is measured to choose it, unless they are known to be
+        numbered ``busiest_first``. If they do, rows of a table that ``is_stored`` are read from there.
         """
-        n_head = min(n_cols, broadcastable_vectors(rows.sparkSession, width))
-        matrix = cls._stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), n_cols, n_head)
+        spark, col_ids = rows.sparkSession, None
+        n_head = min(n_cols, broadcastable_vectors(spark, width))
         if n_head == n_cols:
-            return matrix
+            return cls._stored(rows, n_cols, n_head, is_stored)
+        if not busiest_first:
+            rows = rows if is_stored else materialize(rows)
+            col_ids = _numbered_by_use(rows.select(F.explode("indices").alias("col_id")).union(spark.range(n_cols)))
+            if col_ids.n_rows > n_cols:
+                raise ValueError(f"a row has an entry beyond the matrix's {n_cols} columns")
+            rows = col_ids.each(rows, "indices").withColumn("indices", F.col("col_no")).drop("col_no")
+        matrix = cls._stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), n_cols, n_head)
         entries = sparse_entries(matrix._rows.where(_HAS_TAIL).select(ROW_KEY, "indices", "values"), "col_no")
-        return replace(matrix, _tail=materialize(entries.where(F.col("col_no") >= n_head)))
+        tail = materialize(entries.where(F.col("col_no") >= n_head))
+        return replace(matrix, _tail=_TailEntries.of(tail), _col_ids=col_ids)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, width: int) -> "SparseMatrix":
         """From cells with any integer ids. Null and non-finite values count as zero, and repeated cells add up."""
-        uses = cells.groupBy("col_id").count()
-        numbered, n_cols = index_rows(uses, [F.desc("count"), "col_id"], "col_no")
-        col_ids = Lookup(numbered.select("col_id", "col_no"), "col_id")
+        col_ids = _numbered_by_use(cells)
+        n_cols = col_ids.n_rows
         n_head = min(n_cols, broadcastable_vectors(cells.sparkSession, width))
-        entries = col_ids.join(finite_or_zero(cells)).withColumn(ROW_KEY, F.col("row_id").cast("bigint"))
         in_tail, value = F.col("col_no") >= n_head, F.col("value")
+        numbered = col_ids.join(finite_or_zero(cells), reread=True)
+        entries = numbered.select(F.col("row_id").cast("bigint").alias(ROW_KEY), "col_no", "value")
+        entries = entries if n_head == n_cols else materialize(entries)
 
         # Within a row, one zero stands for all its tail entries, so even a row with every column has a bounded size.
         head = entries.groupBy(ROW_KEY, F.least("col_no", F.lit(n_head)).alias("col_no"))
@@ -82,17 +112,18 @@ class SparseMatrix:
             return matrix
         tail = entries.where(in_tail).groupBy(ROW_KEY, "col_no").agg(F.sum(value).alias("value"))
         tail, measured = materialize_and_measure(tail, squares=F.sum(value * value))
-        return replace(matrix, squared_norm=matrix.squared_norm + measured["squares"], _tail=tail)
+        return replace(matrix, squared_norm=matrix.squared_norm + measured["squares"], _tail=_TailEntries.of(tail))
 
     @classmethod
-    def _stored(cls, rows: DataFrame, n_cols: int, n_head: int) -> "SparseMatrix":
+    def _stored(cls, rows: DataFrame, n_cols: int, n_head: int, is_stored: bool = False) -> "SparseMatrix":
         has_tail = F.coalesce(F.array_max("indices") >= n_head, F.lit(False))
         rows, measured = materialize_for_totals(
             rows.withColumns({"values": F.col("values").cast("array<double>"), _HAS_TAIL: has_tail}),
+            is_stored,
             squares=F.coalesce(F.sum(squared_length(F.col("values"))), F.lit(0.0)),
-            has_tail=F.bool_or(_HAS_TAIL),
+            overflows=F.bool_or(F.array_max("indices") >= n_cols),
         )
-        if measured["has_tail"] and n_head == n_cols:
+        if measured["overflows"]:
             raise ValueError(f"a row has an entry beyond the matrix's {n_cols} columns")
         return cls(measured["n_rows"], n_cols, measured["squares"], n_head, measured["n_tasks"], rows)
 
@@ -105,12 +136,18 @@ class SparseMatrix:
         return self._n_head <= broadcastable_vectors(self.spark, width)
 
     def gaussian(self, width: int, seed: int) -> ColumnFactor:
-        """A factor of standard normal values that does not depend on partitioning."""
-        head = standard_normal(np.arange(self._n_head), width, seed)
-        if self._tail is None:
-            return ColumnFactor(head, None)
-        drawn = _packed(self._tail_columns(), lambda batch: standard_normal(batch["col_no"].to_numpy(), width, seed))
-        return ColumnFactor(head, Tail.of(drawn, width))
+        """A factor of standard normal values. Each row depends only on the seed and on its column's id.
+
+        So the sketches of separate sets of rows are parts of one sketch of them all.
+        """
+        if self._col_ids is None:
+            head_ids, others = np.arange(self._n_head), self._tail_columns().withColumn("col_id", F.col("col_no"))
+        else:
+            in_head, columns = F.col("col_no") < self._n_head, self._col_ids.table
+            head_ids = columns.where(in_head).toArrow().sort_by("col_no")["col_id"].to_numpy()
+            others = columns.where(~in_head)
+        drawn = _packed(others, lambda batch: standard_normal(batch["col_id"].to_numpy(), width, seed)).drop("col_id")
+        return ColumnFactor(standard_normal(head_ids, width, seed), self._tail and Tail.of(drawn, width))
 
     def factor_of(self, vectors: DataFrame, width: int) -> ColumnFactor:
         """A factor from rows of ``col_id`` and ``vec``. A column without one gets zeros."""
@@ -155,7 +192,7 @@ class SparseMatrix:
             linked.persist(StorageLevel.DISK_ONLY)
             rows = linked.select(ROW_KEY, "indices", "values", "vec")
             y = _packed(rows, lambda batch: row_products(batch, head.value))
-            sums = sum_vectors(self._tail.join(y.hint("merge"), ROW_KEY), "col_no", factor.width, packed=True)
+            sums = sum_vectors(self._tail.by_row.join(y), "col_no", factor.width, packed=True)
             tail = Tail.of(materialize(sums), factor.width)
         too_much_to_collect = self._n_tasks * factor.head.nbytes > broadcast_limit(self.spark)
         r, back = sweep_head(self._all_rows(linked), head, factor.head.shape, too_much_to_collect)
@@ -176,7 +213,7 @@ class SparseMatrix:
         """The rows that have tail entries, with those entries' share of the product as ``vec``."""
         if self._tail is None:
             return None
-        terms = self._tail.join(factor.tail.rows().hint("merge"), "col_no")
+        terms = self._tail.by_column.join(factor.tail.rows())
         shares = sum_vectors(terms, ROW_KEY, factor.width, packed=True)
         return self._rows.where(_HAS_TAIL).join(shares.hint("merge"), ROW_KEY, "left")
 

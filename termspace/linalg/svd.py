@@ -13,15 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from termspace.linalg.factors import ColumnFactor
-from termspace.linalg.kernels import leading_signs, triangular
+from termspace.linalg.kernels import triangular
 from termspace.linalg.layouts import small_table
 from termspace.linalg.qr import ILL_CONDITIONED
 from termspace.linalg.sparse import SparseMatrix, Sweep
 
 # Directions of a sketch that are weaker than this, relative to the strongest, are floating-point noise.
 RANK_TOLERANCE = 1e-11
-# A component is signed so that its largest loading among this many leading columns is positive.
-_SIGN_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -98,7 +96,7 @@ def project(
     """The exact SVD of the matrix projected onto the columns of ``A · basis``.
 
     Directions weaker than ``tolerance`` times the strongest are left out, so a matrix of low rank simply gets fewer
-    components. ``earlier`` is explained under ``randomized_svd``.
+    components. In each column of V the largest loading is positive. ``earlier`` is explained under ``randomized_svd``.
     """
     r, back = _sweep(matrix, basis, earlier)
     _, strength, directions = np.linalg.svd(r)
@@ -108,8 +106,9 @@ def project(
         return project(matrix, basis.times(to_q), 1 / ILL_CONDITIONED, earlier)
     _, sigma, small_u = np.linalg.svd(back.r() @ to_q, full_matrices=False)
     rotation = to_q @ small_u.T
-    rotation *= leading_signs(back.head[:_SIGN_ROWS] @ rotation)
     v = back.times(rotation / sigma)
+    signs = v.leading_signs()
+    rotation, v = rotation * signs, v.scaled(signs)
     if _is_ill_conditioned(sigma**2):
         v = v.times(np.linalg.inv(v.r()))
     return Decomposition(matrix, sigma, v, basis, rotation)

@@ -81,6 +81,21 @@ def test_rows_with_one_id_stay_separate(spark, any_room):
     assert_decomposes(counts(), stacked(svd.left_vectors(), "line"), svd.sigma, stacked(svd.right_vectors(), "col_id"))
 
 
+def test_sketches_of_two_halves_are_the_rows_of_the_whole_sketch(spark, any_room):
+    def sketch(cells):
+        matrix = SparseMatrix.from_cells(cells.where("value != 0"), width=5)
+        return stacked(matrix.times(matrix.gaussian(5, seed=3)), "row_id")
+
+    cells = cells_of(spark, counts())
+    assert_close(np.vstack([sketch(cells.where("row_id < 30")), sketch(cells.where("row_id >= 30"))]), sketch(cells))
+
+
+@pytest.mark.parametrize("busiest_first", [False, True])
+def test_an_entry_beyond_the_columns_is_refused(spark, any_room, busiest_first):
+    with pytest.raises(ValueError, match="beyond the matrix's 80 columns"):
+        SparseMatrix.from_rows(to_sparse(dense_rows(spark, counts())), 80, 10, busiest_first)
+
+
 def test_a_factor_too_wide_to_broadcast_is_refused(spark, cramped):
     matrix = SparseMatrix.from_cells(cells_of(spark, counts()), width=4)
     with pytest.raises(ValueError, match="width 40"):
@@ -103,6 +118,16 @@ def test_components_converge_beyond_the_head(spark, cramped):
     assert_orthonormal(stacked(found.vectors, "col_id"))
 
 
+def test_components_converge_below_values_of_very_different_sizes(spark):
+    matrix = counts()
+    matrix[3, 3], matrix[9, 20], matrix[11, 21] = 1e11, 1e6, 9e5
+    found = iterative.converged_components(cells_of(spark, matrix), rank=6)
+    v = stacked(found.vectors, "col_id")
+    assert (np.linalg.norm(matrix.T @ (matrix @ v) - v * found.sigma**2, axis=0) <= 1e-4 * found.sigma**2).all()
+    assert_close(found.sigma, exact_sigma(matrix)[:6], 1e-6)
+    assert_orthonormal(v)
+
+
 @pytest.mark.parametrize("copies", [1, 25])
 def test_converged_components_stop_at_the_rank(spark, copies):
     found = iterative.converged_components(cells_of(spark, np.tile(RANK_TWO, copies)))
@@ -132,12 +157,17 @@ def test_a_target_out_of_reach_is_an_error(spark):
 
 @pytest.mark.parametrize("step", [0.5, 1.0])
 def test_gradient_steps_record_a_falling_error(spark, any_room, step):
-    learned = iterative.gradient_descent(cells_of(spark, counts()), rank=8, step=step, tolerance=0, max_passes=3)
+    learned = iterative.gradient_descent(cells_of(spark, counts()), rank=8, step=step, tolerance=0.01)
     error = np.sum((counts() - stacked(learned.p, "row_id") @ stacked(learned.q, "col_id").T) ** 2)
-    assert len(learned.squared_errors) == 3 and (np.diff(learned.squared_errors) < 0).all()
+    assert len(learned.squared_errors) >= 3 and (np.diff(learned.squared_errors) < 0).all()
     assert learned.squared_errors[-1] == pytest.approx(error)
 
 
+def test_gradient_steps_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(iterative.NotConvergedError, match="after 3 passes"):
+        iterative.gradient_descent(cells_of(spark, counts()), rank=8, tolerance=0, max_passes=3)
+
+
 def test_factors_keep_their_width_for_a_matrix_of_low_rank(spark):
     learned = iterative.gradient_descent(cells_of(spark, RANK_TWO), rank=5)
     p, q = stacked(learned.p, "row_id"), stacked(learned.q, "col_id")
