@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.functions.markup import ROW_ID, ROW_TEXT, is_record, row_id, row_text
+from termspace.functions.plain_rows import attribute_value, is_plain_row
 from termspace.functions.text import strip_entities, trim_white_space, whole_number
-from termspace.runtime.batches import map_batches
 
 # Rows that agree in these columns are the same line, delivered more than once.
 LINE_KEY = ["file_name", "line_no"]
@@ -19,6 +19,7 @@ LINE_KEY = ["file_name", "line_no"]
 LINE_VERSION = ["arrived_at", *LINE_KEY]
 
 _XML_SPACE = " \t\r\n"
+_FIELDS = ("Id", "Text")
 _OUTCOMES = ("no_id", "no_text", "bad_id", "records")
 
 
@@ -43,9 +44,9 @@ def extract_documents(lines: DataFrame, greedy: bool = False, entity_replacement
     return extract_fields(lines, greedy).withColumn("text", clean_text(F.col("text"), entity_replacement))
 
 
-def _row_attributes(line: str | None) -> dict[str, str]:
+def _row_attributes(line: str) -> dict[str, str]:
     """The attributes of a line that is exactly one well-formed ``row`` element; none for any other line."""
-    element = (line or "").strip(_XML_SPACE)
+    element = line.strip(_XML_SPACE)
     if not element.startswith("<row") or element.endswith(("-->", "?>")):
         return {}
     opened = []
@@ -58,24 +59,32 @@ def _row_attributes(line: str | None) -> dict[str, str]:
     return opened[0]
 
 
+def _parse_unusual(lines: pa.Array) -> pa.Array:
+    """A struct of ``Id`` and ``Text`` for each of the few lines that are not null."""
+    present = lines.is_valid().to_numpy(zero_copy_only=False)
+    rows = [_row_attributes(line) for line in lines.drop_null().to_pylist()]
+    fields = pa.array(rows, pa.struct(dict.fromkeys(_FIELDS, pa.string())))
+    return fields.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
 def parse_xml_rows(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Parse each line strictly as XML into ``doc_id`` and decoded, trimmed ``text``.
 
     Lines that are not one well-formed row with both attributes are skipped. With ``keep_rejected`` they stay,
     with a null ``doc_id``, and so does the ``line`` column.
 
-    Spark's ``from_xml`` cannot do this: it ignores the case of attribute names, the name of the element and
-    anything after it, and gives up on long texts.
+    Plain rows are checked and decoded by SQL expressions, and only the other lines reach a parser. Spark's
+    ``from_xml`` cannot be that parser: it ignores the case of attribute names, the name of the element and anything
+    after it, and gives up on long texts.
     """
-
-    def parse(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = [_row_attributes(line) for line in batch["line"].to_pylist()]
-        return [pa.array([row.get(name) for row in rows], pa.string()) for name in ("Id", "Text")]
-
-    parsed = map_batches(lines, parse, "doc_id string, text string", drops=[] if keep_rejected else ["line"])
-    doc_id = F.when(F.col("text").isNotNull(), whole_number(F.col("doc_id")))
-    typed = parsed.withColumns({"doc_id": doc_id, "text": F.btrim("text", F.lit(_XML_SPACE))})
-    return typed if keep_rejected else typed.where(F.col("doc_id").isNotNull())
+    line, parsed = F.coalesce("line", F.lit("")), F.col("_parsed")
+    # As a deterministic function, the parser would run once more for every filter on its result.
+    parse = F.arrow_udf(_parse_unusual, "Id string, Text string").asNondeterministic()
+    examined = lines.withColumn("_parsed", parse(F.when(~is_plain_row(line), line)))
+    doc_id = F.when(parsed.isNull(), row_id(line)).when(parsed["Text"].isNotNull(), whole_number(parsed["Id"]))
+    text = F.when(parsed.isNull(), attribute_value(line, "Text")).otherwise(parsed["Text"])
+    typed = examined.withColumns({"doc_id": doc_id, "text": F.btrim(text, F.lit(_XML_SPACE))}).drop("_parsed")
+    return typed if keep_rejected else typed.where(F.col("doc_id").isNotNull()).drop("line")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

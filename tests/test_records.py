@@ -1,6 +1,14 @@
 """Reading dump lines, by pattern and as XML. The damaged lines are made up for the tests."""
 
+import random
+
+from pyspark.sql import functions as F
+
+from termspace.functions.plain_rows import is_plain_row
+from termspace.operators import records
 from termspace.operators.records import extract_documents, parse_xml_rows
+from termspace.sources.tables import Tables
+from tests.awkward_tables import DUMP_LINES
 from tests.support import rows_of, table_of
 
 DUMP = [
@@ -57,3 +65,27 @@ def test_strict_parsing_rejects_all_but_one_well_formed_row(spark):
 def test_strict_parsing_takes_children_and_texts_of_any_length(spark):
     lines = ['<row Id="1" Text="a"><b Id="9"/><![CDATA[&]]></row>', f'<row Id="2" Text="{"x" * 2_000_000}"/>']
     assert rows_of(parse_xml_rows(lines_of(spark, lines))) == [(1, "a"), (2, "x" * 2_000_000)]
+
+
+def scrambled_rows(count):
+    chance = random.Random(0)
+    harmless = "a| |é😀|>|;|#|'|\x85|\N{BYTE ORDER MARK}|&amp;|&lt;|&quot;|&apos;| Text=|amp;".split("|")
+    harmful = '&|<|"|\t|\x01|\U0000ffff|&AMP;|&#X41;|&#065;|" Id="2|" a="1" a="|"b="|" 1="'.split("|")
+    edges = [0, 8, 9, 10, 13, 31, 32, 38, 60, 0xD7FF, 0xD800, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000]
+    for number in range(count):
+        code = chance.choice([*edges, chance.randrange(0x31000)])
+        pieces = chance.choices([*harmless * 3, *harmful, *[f"&#{code};", f"&#x{code:X};"] * 5], k=number % 7)
+        yield f'<row Id="{number}" Idea="&gt;" Text="{"".join(pieces)}" Texts="x"/>'
+
+
+def test_plain_rows_are_read_as_the_parser_reads_them(spark, folders, monkeypatch):
+    lines = lines_of(spark, [*DUMP, *DUMP_LINES, *scrambled_rows(6000), f'<row Id="1" Text="{"&amp;a" * 50_000}"/>'])
+    lines = lines.union(Tables(spark, folders["sample"]).dump_lines())
+    both_ways = rows_of(parse_xml_rows(lines, keep_rejected=True))
+    monkeypatch.setattr(records, "is_plain_row", lambda _: F.lit(False))
+    assert both_ways == rows_of(parse_xml_rows(lines, keep_rejected=True))
+
+
+def test_nearly_all_accepted_rows_are_plain(spark, folders):
+    parsed = parse_xml_rows(Tables(spark, folders["sample"]).dump_lines(), keep_rejected=True).dropna(subset="doc_id")
+    assert parsed.agg(F.avg(is_plain_row(F.col("line")).cast("int"))).first()[0] > 0.97
