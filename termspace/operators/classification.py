@@ -17,6 +17,14 @@ from termspace.runtime.workspace import materialize, materialize_and_measure
 MAX_LABELS = 10_000
 
 
+def distinct_labels(rows: DataFrame, label: str, max_labels: int = MAX_LABELS) -> list[str]:
+    """The sorted labels. Over ``max_labels`` are refused, so that a column of ids is not collected by mistake."""
+    labels = sorted(row[0] for row in rows.select(label).dropna().distinct().take(max_labels + 1))
+    if len(labels) > max_labels:
+        raise ValueError(f"{label} has over {max_labels} different values; raise max_labels if that is intended")
+    return labels
+
+
 def _features(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """Each vector's direction, and a constant for the intercept."""
     vectors = to_matrix(batch["vec"], width)
@@ -36,10 +44,12 @@ class RidgeClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, label: str, penalty: float = 1.0) -> "RidgeClassifier":
-        labels = sorted(row[0] for row in rows.select(label).distinct().take(MAX_LABELS + 1))
-        if not 0 < len(labels) <= MAX_LABELS:
-            raise ValueError(f"training needs from 1 to {MAX_LABELS} different labels")
+    def fit(
+        cls, rows: DataFrame, width: int, label: str, penalty: float = 1.0, max_labels: int = MAX_LABELS
+    ) -> "RidgeClassifier":
+        labels = distinct_labels(rows, label, max_labels)
+        if not labels:
+            raise ValueError("training needs at least one labelled row")
         shape = (width + 1 + len(labels), width + 1)
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -70,7 +80,9 @@ class Evaluation:
     accuracy: float | None
 
 
-def train_and_evaluate(docs: DataFrame, width: int, label: str, holdout: float = 0.2, seed: int = 42) -> Evaluation:
+def train_and_evaluate(
+    docs: DataFrame, width: int, label: str, holdout: float = 0.2, seed: int = 42, max_labels: int = MAX_LABELS
+) -> Evaluation:
     """Hold out a random share of the labelled documents, learn from the rest and predict all, labelled or not."""
     role = (
         F.when(F.col(label).isNull(), "unlabelled")
@@ -78,7 +90,7 @@ def train_and_evaluate(docs: DataFrame, width: int, label: str, holdout: float =
         .otherwise("train")
     )
     docs = materialize(docs.withColumn("role", role))
-    classifier = RidgeClassifier.fit(docs.where(F.col("role") == "train"), width, label)
+    classifier = RidgeClassifier.fit(docs.where(F.col("role") == "train"), width, label, max_labels=max_labels)
     hits = F.when(F.col("role") == "holdout", (F.col("predicted") == F.col(label)).cast("double"))
     predictions, measured = materialize_and_measure(classifier.predict(docs), accuracy=F.avg(hits))
     return Evaluation(classifier, predictions, measured["accuracy"])

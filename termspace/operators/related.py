@@ -4,6 +4,9 @@ Take two unit vectors with their terms ordered from common to rare. All that the
 rarest shared term, so their cosine is at most the length of either vector up to that term. A document is therefore
 filed only under the terms at which that length reaches the threshold, which are its rarest few, and is compared only
 with others filed under the same term. Common terms count in every score but gather no crowds.
+
+In a large corpus even rare terms gather crowds. There the argument is taken one step further: unless the term alone
+reaches the threshold, a match must share a second one, so its documents are filed under pairs of terms instead.
 """
 
 from functools import partial
@@ -21,6 +24,7 @@ from termspace.operators.copies import MATCHES, Copies, matches_in
 from termspace.operators.weights import TfIdf
 from termspace.runtime.batches import list_bounds, map_groups, run_bounds
 from termspace.runtime.lookup import Lookup
+from termspace.runtime.workspace import materialize
 
 # Within a tile, a term that one in this many documents holds is cheaper to multiply as a dense column.
 _DENSE_SHARE = 32
@@ -29,7 +33,7 @@ _DENSE_SHARE = 32
 def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int = 1024) -> DataFrame:
     """Up to ``k`` others per document with a cosine of at least ``threshold``: ``doc_id, place, other_id, score``.
 
-    The documents under one term are cut into blocks of about ``block_size``. A task scores two blocks at a time,
+    The documents under one heading are cut into blocks of about ``block_size``. A task scores two blocks at a time,
     and passes on only each document's best matches.
     """
     if not 0 < threshold <= 1:
@@ -37,9 +41,9 @@ def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int =
     least = threshold - 0.5 / SCORE_STEPS
     copies = Copies(_shared_weights(corpus), ["indices", "values"], k)
 
-    tiled = _tiles(copies.originals, least, block_size)
+    tiled = _tiles(file_documents(copies.originals, least), block_size)
     score = partial(_score_tiles, k=k + 1, least=least)
-    between = map_groups(tiled, ["term_id", "low_block", "high_block"], ["block", "doc_id"], score, MATCHES)
+    between = map_groups(tiled, ["heading", "low_block", "high_block"], ["block", "doc_id"], score, MATCHES)
     repeated = copies.originals.where(F.size("ids") > 1)
     within = repeated.select("doc_id", "fingerprint", "ids", squared_length(F.col("values")).alias("score"))
     alike = within.where(F.col("score") >= least).withColumn("scores", F.array_repeat("score", F.size("ids")))
@@ -59,34 +63,47 @@ def _shared_weights(corpus: TfIdf) -> DataFrame:
     return cut.select("doc_id", *(F.slice(name, 1, F.col("length")).alias(name) for name in ("indices", "values")))
 
 
-def _entries_below(values: Column, length: float) -> Column:
-    """How many leading values can be taken while their vector stays shorter than ``length``."""
+def _entries_below(values: Column, squares: Column) -> Column:
+    """How many leading values can be taken while their squares add up to less than ``squares``."""
 
     def take(sofar: Column, value: Column) -> Column:
-        squares = sofar["squares"] + value * value
-        return F.struct(squares.alias("squares"), (sofar["n"] + (squares < length**2).cast("int")).alias("n"))
+        total = sofar["squares"] + value * value
+        return F.struct(total.alias("squares"), (sofar["n"] + (total < squares).cast("int")).alias("n"))
 
     return F.aggregate(values, F.struct(F.lit(0.0).alias("squares"), F.lit(0).alias("n")), take)["n"]
 
 
-def _tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
-    """File each document under its rare terms, with its vector up to that term, once per tile that its block is in."""
-    skipped = F.col("skipped")
-    rare_terms = F.posexplode(F.slice("indices", skipped + 1, F.size("indices"))).alias("offset", "term_id")
-    filed = originals.withColumn("skipped", _entries_below(F.col("values"), least - 1e-12)).select("*", rare_terms)
-    crowds = filed.groupBy("term_id").count().where(F.col("count") > 1)
-    sized = Lookup(crowds.select("term_id", F.ceil(F.col("count") / block_size).alias("blocks")), "term_id").join(filed)
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "term_id",
-        F.least(block, "partner").alias("low_block"),
-        F.greatest(block, "partner").alias("high_block"),
-        block.alias("block"),
-        "doc_id",
-        "fingerprint",
-        "ids",
-        *(F.slice(name, 1, skipped + F.col("offset") + 1).alias(name) for name in ("indices", "values")),
+def file_documents(originals: DataFrame, least: float) -> DataFrame:
+    """One row per document and ``heading`` that it is filed under, with its vector up to the heading's rarer term."""
+    indices, values, length, first = map(F.col, ["indices", "values", "length", "first"])
+    needed = F.lit(least**2 - 1e-12)
+    lengths = F.slice(F.sequence(F.lit(0), F.size(indices)), _entries_below(values, needed) + 2, F.size(indices))
+    cut = originals.withColumn("length", F.explode(lengths)).withColumns(
+        {name: F.slice(name, 1, length) for name in ("indices", "values")}
     )
+    # What the term leaves to be made up by the next rarest shared one and those before it.
+    lacking = needed - F.element_at(values, -1) ** 2
+    by_term = cut.withColumns({"term_id": F.element_at(indices, -1), "first": _entries_below(values, lacking)})
+    # A term that suffices alone is also its own second.
+    seconds = F.slice(indices, first + 1, F.greatest(length - first - (lacking > 0).cast("int"), F.lit(0)))
+
+    by_term = materialize(by_term.withColumn("seconds", seconds))
+    costs = by_term.groupBy("term_id").agg(F.count("*").alias("n"), F.sum(F.size("seconds")).alias("n_seconds"))
+    is_crowded = F.col("n") * (F.col("n") - 1) / 2 > F.col("n_seconds")
+    terms = Lookup(costs.where(F.col("n") > 1).select("term_id", is_crowded.alias("is_crowded")), "term_id")
+    second = F.explode(F.when(F.col("is_crowded"), F.col("seconds")).otherwise(F.array("term_id")))
+    filed = terms.join(by_term, reread=True).withColumn("second", second)
+    return filed.select(F.xxhash64("term_id", "second").alias("heading"), *originals.columns)
+
+
+def _tiles(filed: DataFrame, block_size: int) -> DataFrame:
+    """The filed documents that are not alone under their heading, once per tile that their block is in."""
+    crowds = filed.groupBy("heading").count().where(F.col("count") > 1)
+    sizes = Lookup(crowds.select("heading", F.ceil(F.col("count") / block_size).alias("blocks")), "heading")
+    block, partners = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
+    paired = sizes.join(filed, reread=True).withColumn("partner", F.explode(partners))
+    tile = {"low_block": F.least(block, "partner"), "high_block": F.greatest(block, "partner"), "block": block}
+    return paired.withColumns(tile).drop("blocks", "partner")
 
 
 def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float) -> list[pa.RecordBatch]:

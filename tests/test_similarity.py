@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from termspace.operators.classification import train_and_evaluate
 from termspace.operators.clustering import k_means
 from termspace.operators.neighbours import approximate_neighbours
-from termspace.operators.related import related_documents
+from termspace.operators.related import file_documents, related_documents
 from termspace.operators.weights import TfIdf
-from tests.support import assert_close, dense_rows, documents, rows_of
+from termspace.runtime.limits import BROADCAST_SETTING
+from tests.support import assert_close, dense_rows, documents, rows_of, settings, table_of
 
 
 def unit(matrix):
@@ -40,6 +41,12 @@ def test_no_related_document_is_missed_under_crowded_terms(spark, n_terms, block
     assert rows_of(found) == exact_neighbours(weights, 3, threshold, first_id=1)
 
 
+def test_a_crowd_under_one_term_is_split_by_a_second(spark):
+    rows = [(number, [number % 50, 99], [0.8, 0.6]) for number in range(1000)]
+    filed = file_documents(table_of(spark, rows, "doc_id bigint, indices array<bigint>, values array<double>"), 0.7)
+    assert filed.groupBy("heading").count().agg(F.max("count")).first()[0] == 20
+
+
 def test_a_document_of_only_ubiquitous_terms_matches_nothing(spark):
     docs = documents(spark, [["a"], ["a"], ["a", "b"], ["b", "a", "a"]])
     assert rows_of(related_documents(TfIdf.fit(docs), 5, threshold=1)) == [(3, 1, 4, 1), (4, 1, 3, 1)]
@@ -59,6 +66,13 @@ def test_full_recall_on_a_small_corpus_is_exact(spark, any_room, shard_size):
     assert rows_of(found.drop("score")) == exact_neighbours(directions, 4)
 
 
+def test_the_broadcast_limit_does_not_change_the_neighbours(spark):
+    docs = vectors(spark, unit(np.random.default_rng(0).standard_normal((1200, 12))))
+    roomy = rows_of(approximate_neighbours(docs, 12, k=5, recall=0.8).drop("score"))
+    with settings(spark, {BROADCAST_SETTING: "800"}):
+        assert rows_of(approximate_neighbours(docs, 12, k=5, recall=0.8).drop("score")) == roomy
+
+
 def test_fewer_documents_than_neighbours(spark):
     found = approximate_neighbours(vectors(spark, [[1, 0], [-1, 0]]), 2, k=10)
     assert rows_of(found) == [(0, 1, 1, -1), (1, 1, 0, -1)]
@@ -72,6 +86,11 @@ def test_clusters_are_found_whatever_their_size(spark):
     assert_close(clustering.means[np.argsort(clustering.sizes)], np.eye(3), 0.02)
 
 
+def test_one_far_row_among_many_gets_its_own_cluster(spark):
+    points = np.vstack([np.random.default_rng(0).normal(0, 0.001, (40_000, 2)), [[0, 50], [50, 0]]])
+    assert sorted(k_means(vectors(spark, points), 2, k=3).sizes) == [1, 1, 40_000]
+
+
 def test_there_are_no_more_clusters_than_distinct_vectors(spark):
     assert sorted(k_means(vectors(spark, [[1, 0]] * 5000 + [[0, 1]]), 2, k=12).sizes) == [1, 5000]
 
