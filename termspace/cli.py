@@ -34,6 +34,7 @@ def run_analysis(spark: SparkSession, analysis: Analysis, tables: str, output: s
 COMMANDS = {
     "dump-to-model": dump_to_model.build_model,
     "tokenize": text_jobs.tokenize_dump,
+    "profile-terms": text_jobs.profile_terms,
     "load-documents": text_jobs.load_documents,
     "count-words": text_jobs.count_words,
     "top-words": text_jobs.top_words,
@@ -49,6 +50,7 @@ COMMANDS = {
     "load-counts": matrix_jobs.load_dense_counts,
     "reweigh-counts": matrix_jobs.reweigh_dense_counts,
     "qr": matrix_jobs.factor_dense_matrix,
+    "dump-to-r": matrix_jobs.factor_dump,
     "svd": matrix_jobs.decompose_dense_counts,
     "fit-model": model_jobs.fit_model,
     "update-model": model_jobs.add_token_files,
@@ -90,6 +92,8 @@ ARGUMENTS = {
 }
 OPTIONS = {
     "stop_words": {"metavar": "FILE", "help": "stop list, one word per line (default: Spark's English list)"},
+    "greedy": {"action": "store_true", "help": "let a text run to the last quote of its line"},
+    "spaced": {"action": "store_true", "help": "replace entities by spaces instead of deleting them"},
     "k": {"type": int, "help": "number of words (default: %(default)s)"},
     "size": {"type": int, "help": "number of terms (default: %(default)s)"},
     "width": {"type": int, "help": "number of values in a line (default: what most lines have)"},

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,14 @@ def tokenize(docs: DataFrame, tokenizer: Callable[[Column], Column] = word_token
     return docs.withColumn("tokens", tokenizer(F.col("text"))).drop("text")
 
 
+def word_fragments(words: DataFrame) -> DataFrame:
+    """The tokens that each ``term`` is split into, as ``term``. So ``We'll`` on a stop list stops ``we`` and ``ll``."""
+    return words.select(F.explode(word_tokens(F.col("term"))).alias("term"))
+
+
 def english_stop_words(spark: SparkSession) -> DataFrame:
-    """The English stop list that comes with Spark, as a ``term`` column."""
-    return spark.createDataFrame([(word,) for word in StopWordsRemover.loadDefaultStopWords("english")], "term string")
+    """The fragments of the English stop list that comes with Spark, as a ``term`` column."""
+    return word_fragments(spark.createDataFrame(pa.table({"term": StopWordsRemover.loadDefaultStopWords("english")})))
 
 
 def _filter_tokens(docs: DataFrame, words: DataFrame, keep_listed: bool) -> DataFrame:
@@ -44,9 +50,11 @@ def keep_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     return _filter_tokens(docs, words, keep_listed=True)
 
 
-def analyse_dump(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+def analyse_dump(lines: DataFrame, stop_words: DataFrame, greedy: bool = False, spaced: bool = False) -> DataFrame:
     """Turn dump lines into ``doc_id`` and stemmed ``tokens``, with no shuffle.
 
     Stop words are matched after stemming, so ``this`` survives as ``thi`` unless the list holds that stem too.
+    A ``greedy`` text runs to the line's last quote. Entities are deleted, or replaced by spaces if ``spaced``.
     """
-    return remove_words(tokenize(extract_documents(lines), stemmed_tokens), stop_words)
+    documents = extract_documents(lines, greedy, entity_replacement=" " if spaced else "")
+    return remove_words(tokenize(documents, stemmed_tokens), stop_words)

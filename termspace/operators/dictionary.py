@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import tally
-from termspace.operators.counting import distinct_terms, occurrences
+from termspace.operators.counting import distinct_terms, occurrences, top_terms
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import Numbered, index_rows
 
@@ -18,12 +18,13 @@ def build_dictionary(docs: DataFrame) -> DataFrame:
 
 
 def choose_word_list(counts: DataFrame, size: int = WORD_LIST_SIZE) -> DataFrame:
-    """The ``size`` most frequent terms, numbered from 0, with the share of all tokens covered up to each."""
-    ranked = index_rows(counts, [F.desc("n"), "term"], "term_id").rows
-    n_tokens = ranked.agg(F.sum("n")).first()[0] or 1
-    chosen = ranked.where(F.col("term_id") < size)
-    covered = F.sum("n").over(Window.orderBy("term_id"))
-    return chosen.select("term_id", "term", "n", (covered / n_tokens).alias("coverage"))
+    """The ``size`` most frequent terms, numbered from 0, with the share of all tokens covered up to each.
+
+    The counts are read twice, but not sorted: each task passes on only its best.
+    """
+    n_tokens = counts.agg(F.sum("n")).first()[0] or 1
+    coverage = (F.sum("n").over(Window.orderBy("place")) / n_tokens).alias("coverage")
+    return top_terms(counts, size).select((F.col("place").cast("bigint") - 1).alias("term_id"), "term", "n", coverage)
 
 
 def next_term_id(dictionary: DataFrame) -> int:

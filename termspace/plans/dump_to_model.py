@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termspace.linalg.sparse import SparseMatrix
 from termspace.linalg.svd import SvdSettings, randomized_svd
 from termspace.operators.dictionary import WORD_LIST_SIZE, count_matrix, next_term_id
-from termspace.plans.matrix_jobs import save_decomposition
+from termspace.plans.factor_jobs import save_decomposition
 from termspace.plans.text_jobs import count_terms, make_word_list, tokenize_dump
 from termspace.runtime.workspace import materialize
 from termspace.sources import text_files
@@ -64,6 +64,8 @@ def build_model(
     stop_words: DataFrame,
     settings: SvdSettings = SvdSettings(),
     size: int = WORD_LIST_SIZE,
+    greedy: bool = False,
+    spaced: bool = False,
 ) -> DataFrame:
     """Build a latent semantic model of an XML dump over its SIZE most frequent terms, resuming earlier work.
 
@@ -73,7 +75,7 @@ def build_model(
     tokens, counts, word_list, matrix = (f"{output}/{name}" for name in ("tokens", "counts", "word_list", "matrix"))
 
     def analyse() -> None:
-        tokenize_dump(spark, dump, tokens, stop_words)
+        tokenize_dump(spark, dump, tokens, stop_words, greedy, spaced)
 
     def count() -> None:
         count_terms(spark, tokens, counts)
@@ -88,13 +90,16 @@ def build_model(
         return {"n_terms": next_term_id(dictionary)}
 
     def decompose() -> dict:
-        svd = randomized_svd(SparseMatrix.from_rows(spark.read.parquet(matrix), n_terms, settings.width), settings)
+        rows = spark.read.schema("doc_id bigint, indices array<bigint>, values array<bigint>").parquet(matrix)
+        laid_out = SparseMatrix.from_rows(rows, n_terms, settings.width, busiest_first=True, is_stored=True)
+        svd = randomized_svd(laid_out, settings)
         save_decomposition(svd, output)
         return {"n_docs": svd.matrix.n_rows}
 
     files = spark.read.format("binaryFile").load(dump).select("path", "length", "modificationTime")
     stages = _Stages(spark, output)
-    stages.run(["tokens"], {"dump": _digest(files), "stop_words": _digest(stop_words.select("term"))}, analyse)
+    inputs = {"dump": _digest(files), "stop_words": _digest(stop_words.select("term"))}
+    stages.run(["tokens"], inputs | {"greedy": greedy, "spaced": spaced}, analyse)
     stages.run(["counts"], {}, count)
     stages.run(["word_list"], {"size": size}, choose_words)
     n_terms = stages.run(["dictionary", "matrix"], {}, fill_matrix)["n_terms"]

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termspace.linalg.layouts import distribute, to_dense
-from termspace.linalg.qr import tall_skinny_qr
+from termspace.linalg.exact import sparse_r_factor
+from termspace.linalg.layouts import dense_entries, distribute, to_dense
 from termspace.linalg.sparse import SparseMatrix
 from termspace.linalg.svd import Decomposition, SvdSettings, randomized_svd
 from termspace.operators.analysis import analyse_dump
 from termspace.operators.dictionary import count_matrix, next_term_id
 from termspace.operators.weights import TfIdf, reweigh_counts
+from termspace.plans.factor_jobs import save_decomposition, store_qr
 from termspace.plans.text_jobs import Load
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import first_rows
 from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources.matrix_files import DenseFormat, write_sparse_matrix
 from termspace.sources.parquet import save_table
@@ -18,16 +21,22 @@ from termspace.sources.text_files import read_dictionary, read_lines, read_token
 
 
 def build_tfidf_matrix(
-    spark: SparkSession, dump: str, output: str, stop_words: DataFrame, dense: bool = False
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    stop_words: DataFrame,
+    dense: bool = False,
+    greedy: bool = False,
+    spaced: bool = False,
 ) -> DataFrame:
     """Write the TF-IDF matrix of an XML dump to OUTPUT/matrix, and its column names to OUTPUT/dictionary.
 
     The matrix has a sparse line, or a dense one if asked, for every document. Its sparse rows are returned with
     their ``terms`` and ``counts``.
     """
-    weights = TfIdf.fit(analyse_dump(read_lines(spark, dump), stop_words))
+    weights = TfIdf.fit(analyse_dump(read_lines(spark, dump), stop_words, greedy, spaced))
     dictionary, n_terms = weights.dictionary()
-    rows = weights.rows(dictionary).withColumnRenamed("doc_id", "row_id")
+    rows = materialize(weights.rows(dictionary).withColumnRenamed("doc_id", "row_id"))
     write_dictionary(dictionary, f"{output}/dictionary")
     write_matrix = DenseFormat(n_terms, weights=True).write if dense else write_sparse_matrix
     write_matrix(rows, f"{output}/matrix")
@@ -71,7 +80,7 @@ def reweigh_dense_counts(lines: DataFrame, output: str, width: int | None = None
     The weights are returned as sparse rows with an entry wherever the count was not zero.
     """
     counts = _format_of(lines, width)
-    rows = reweigh_counts(materialize(counts.parse(lines)))
+    rows = materialize(reweigh_counts(materialize(counts.parse(lines))))
     DenseFormat(counts.width, weights=True).write(rows, output)
     return rows
 
@@ -80,16 +89,31 @@ def factor_dense_matrix(spark: SparkSession, matrix: str, output: str, width: in
     """Store the QR factorization of a tall dense matrix of any numbers as OUTPUT/q and OUTPUT/r."""
     lines = read_lines(spark, matrix)
     numbers = DenseFormat(_format_of(lines, width).width, weights=True)
-    factors = tall_skinny_qr(to_dense(materialize(numbers.parse(lines)), numbers.width), numbers.width)
-    save_table(factors.checked_q().withColumn("residual", F.array_max("residual")), f"{output}/q")
-    save_table(distribute(spark, factors.r, "i"), f"{output}/r")
+    store_qr(to_dense(materialize(numbers.parse(lines)), numbers.width), numbers.width, output)
 
 
-def save_decomposition(svd: Decomposition, output: str) -> None:
-    """Store the tables ``u``, ``sigma`` and ``v`` under ``output``."""
-    save_table(svd.left_vectors(), f"{output}/u")
-    save_table(svd.singular_values().coalesce(1), f"{output}/sigma")
-    save_table(svd.right_vectors(), f"{output}/v")
+def factor_dump(
+    spark: SparkSession,
+    dump: str,
+    output: str,
+    stop_words: DataFrame,
+    size: int = 1000,
+    greedy: bool = False,
+    spaced: bool = False,
+) -> DataFrame:
+    """Store R of the TF-IDF matrix over an XML dump's SIZE most widespread terms as OUTPUT/r and OUTPUT/dictionary.
+
+    Q is not formed, so the columns may be dependent. R's upper triangle is returned as ``i, j, term, value``.
+    """
+    weights = TfIdf.fit(analyse_dump(read_lines(spark, dump), stop_words, greedy, spaced).select("tokens"))
+    widespread = first_rows(weights.statistics(), [F.desc("df"), "term"], size)
+    columns, measured = materialize_and_measure(widespread.withColumn("term_id", F.col("place") - 1))
+    factor = sparse_r_factor(weights.rows(columns), measured["n_rows"])
+    write_dictionary(columns, f"{output}/dictionary")
+    r = save_table(distribute(spark, factor.r, "i"), f"{output}/r")
+    upper = dense_entries(r, "term_id").where(F.col("i") <= F.col("term_id"))
+    named = Lookup(columns.select("term_id", "term"), "term_id").join(upper)
+    return named.select(F.col("i").cast("int"), F.col("term_id").alias("j"), "term", "value")
 
 
 def decompose_dense_counts(

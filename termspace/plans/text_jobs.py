@@ -1,7 +1,8 @@
 """File-to-file jobs on dumps and token lines.
 
 An input is a file, a folder or a glob. Each job replaces earlier output at its output path, so it can simply be
-run again after a stop, and returns what it stored, read back.
+run again after a stop, and returns what it stored. Raw words are returned as computed and not read back, because text
+readers take a word's leading U+FEFF for a byte order mark if it starts a file.
 """
 
 from dataclasses import dataclass
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from termspace.functions.text import raw_words
 from termspace.linalg.layouts import to_bags
-from termspace.operators.analysis import analyse_dump, tokenize
-from termspace.operators.counting import distinct_terms, most_frequent_terms, term_counts, top_terms
+from termspace.operators.analysis import analyse_dump, tokenize, word_fragments
+from termspace.operators.counting import distinct_terms, most_frequent_terms, term_counts, term_statistics, top_terms
 from termspace.operators.dictionary import (
     WORD_LIST_SIZE,
     build_dictionary,
@@ -21,7 +22,7 @@ from termspace.operators.dictionary import (
     extend_dictionary,
 )
 from termspace.operators.records import parse_xml_rows
-from termspace.runtime.workspace import materialize_and_measure
+from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources import text_files
 from termspace.sources.parquet import save_table
 
@@ -36,12 +37,25 @@ class Load:
     n_rejected: int
 
 
-def tokenize_dump(spark: SparkSession, dump: str, output: str, stop_words: DataFrame) -> DataFrame:
+def tokenize_dump(
+    spark: SparkSession, dump: str, output: str, stop_words: DataFrame, greedy: bool = False, spaced: bool = False
+) -> DataFrame:
     """Turn an XML dump into token lines of stemmed words, one per document."""
-    text_files.write_token_lines(analyse_dump(text_files.read_lines(spark, dump), stop_words), output)
+    text_files.write_token_lines(analyse_dump(text_files.read_lines(spark, dump), stop_words, greedy, spaced), output)
     return text_files.read_token_lines(spark, output)
 
 
+def profile_terms(
+    spark: SparkSession, dump: str, output: str, stop_words: DataFrame, greedy: bool = False, spaced: bool = False
+) -> DataFrame:
+    """Store the count and document frequency of each term that these settings would make of an XML dump.
+
+    Every fragment of a stop word is stopped too.
+    """
+    docs = analyse_dump(text_files.read_lines(spark, dump), word_fragments(stop_words), greedy, spaced)
+    return save_table(term_statistics(docs), output)
+
+
 def load_documents(spark: SparkSession, dump: str, output: str) -> Load:
     """Parse an XML dump strictly into the table OUTPUT/documents, and keep the other lines in OUTPUT/rejected."""
     parsed = parse_xml_rows(text_files.read_lines(spark, dump), keep_rejected=True)
@@ -62,8 +76,9 @@ def _raw_word_counts(spark: SparkSession, dump: str) -> DataFrame:
 
 
 def _save_counts(counts: DataFrame, output: str) -> DataFrame:
+    counts = materialize(counts.select("term", "n"))
     text_files.write_word_counts(counts, output)
-    return text_files.read_word_counts(counts.sparkSession, output)
+    return counts
 
 
 def count_words(spark: SparkSession, dump: str, output: str) -> DataFrame:
@@ -84,8 +99,9 @@ def most_frequent_words(spark: SparkSession, dump: str, output: str) -> DataFram
 def list_raw_words(spark: SparkSession, files: str, output: str) -> DataFrame:
     """List the distinct raw words of any text files, markup included, one per line."""
     texts = text_files.read_lines(spark, files).toDF("text")
-    text_files.write_lines(distinct_terms(tokenize(texts, raw_words)), "term", output)
-    return text_files.read_lines(spark, output).toDF("term")
+    words = materialize(distinct_terms(tokenize(texts, raw_words)))
+    text_files.write_lines(words, "term", output)
+    return words
 
 
 def count_terms(spark: SparkSession, tokens: str, output: str) -> DataFrame:

@@ -70,9 +70,9 @@ _AFTER_ED_OR_ING = """CASE
     WHEN m = 1 AND cvc THEN rest || 'e'
     ELSE rest END"""
 
-STEMS = ",".join(
+# The stems of the ``words`` of any table called ``records``.
+STEMMING = ",".join(
     [
-        RECORDS,
         "\nunstemmed AS (SELECT DISTINCT word, word AS stem FROM (SELECT unnest(words) AS word FROM records))",
         _table_step("unstemmed", "step_1a", {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}, "true"),
         _stem_step("step_1a", "step_1b", "eed|ed|ing", _AFTER_ED_OR_ING),
@@ -84,6 +84,7 @@ STEMS = ",".join(
         _table_step("step_5a", "stems", {"l": ""}, "m > 1 AND rest[-1] = 'l'"),
     ]
 )
+STEMS = f"{RECORDS},{STEMMING}"
 
 DUMP_TERMS = f"""{STEMS},
 dump_tokens AS MATERIALIZED (

@@ -10,7 +10,7 @@ from termspace.operators.search import search_by_terms
 from termspace.operators.sketches import estimate_frequent_terms
 from termspace.operators.weights import TfIdf
 from termspace.plans import text_jobs
-from termspace.runtime.workspace import scratch_folder
+from termspace.runtime.workspace import materialize, scratch_folder
 from termspace.sources import parquet, text_files
 from termspace.sources.tables import Tables
 
@@ -56,7 +56,7 @@ def build_term_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_word_list(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent terms, written as a word list, with the share of the text they cover."""
-    chosen = dictionary.choose_word_list(counting.term_counts(Tables(spark, folder).corpus()))
+    chosen = dictionary.choose_word_list(materialize(counting.term_counts(Tables(spark, folder).corpus())))
     text_files.write_word_list(chosen, scratch_folder(spark, "word-list"))
     return chosen
 

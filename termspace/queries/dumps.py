@@ -1,22 +1,23 @@
 """Analyses of the XML dump in ``dump_lines``."""
 
+from functools import reduce
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.markup import row_text
 from termspace.functions.porter import stem_words
 from termspace.functions.text import raw_words
-from termspace.linalg.layouts import to_dense
-from termspace.linalg.qr import r_factor
 from termspace.operators import records
 from termspace.operators.analysis import analyse_dump, tokenize
 from termspace.operators.counting import term_counts, top_terms
 from termspace.operators.sketches import estimate_vocabulary_size
-from termspace.operators.weights import TfIdf, idf_table
+from termspace.operators.weights import idf_table
 from termspace.plans import matrix_jobs, text_jobs
 from termspace.plans.dump_to_model import build_model
 from termspace.runtime.ordering import first_rows
-from termspace.runtime.workspace import materialize_and_measure, scratch_folder
+from termspace.runtime.workspace import scratch_folder
 from termspace.sources.tables import Tables
 from termspace.sources.text_files import read_lines
 
@@ -113,14 +114,30 @@ def xml_to_tfidf_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(F.col("row_id").alias("doc_id"), entries)
 
 
+def _r_factor(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    dump, stop_words = _dump_files(spark, folder), Tables(spark, folder).stop_words()
+    return matrix_jobs.factor_dump(spark, dump, scratch_folder(spark, "r-factor"), stop_words, width)
+
+
 def xml_to_r_factor(spark: SparkSession, folder: str) -> DataFrame:
     """R of the TF-IDF matrix over the twenty stems that are in the most documents."""
-    weights = TfIdf.fit(_analysed(spark, folder).select("tokens"))
-    widespread = first_rows(weights.statistics(), [F.desc("df"), "term"], 20).withColumn("term_id", F.col("place") - 1)
-    columns, measured = materialize_and_measure(widespread)
-    width = measured["n_rows"]
-    factor = r_factor(to_dense(weights.rows(columns).select("indices", "values"), width), width)
-    return factor.entries(spark).join(columns, F.col("j") == F.col("term_id")).select("i", "j", "term", "value")
+    return _r_factor(spark, folder, 20)
+
+
+def xml_to_stored_r_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored R over the thousand stems that are in the most documents, even where their columns are dependent."""
+    return _r_factor(spark, folder, 1000)
+
+
+def compare_analysis_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's count and document frequency, with and without greedy texts and spaces for entities."""
+    dump, stop_words = _dump_files(spark, folder), Tables(spark, folder).stop_words()
+
+    def profile(greedy: bool, spaced: bool) -> DataFrame:
+        terms = text_jobs.profile_terms(spark, dump, scratch_folder(spark, "terms"), stop_words, greedy, spaced)
+        return terms.select(F.lit(greedy).alias("greedy"), F.lit(spaced).alias("spaced"), "*")
+
+    return reduce(DataFrame.union, starmap(profile, product([False, True], repeat=2)))
 
 
 def xml_to_lsa_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB cross-checks for ``termspace.queries.dumps``."""
 
-from termspace.queries.common_sql import DUMP_TERMS, RAW_WORD, RECORDS, STEMS, XML_ROWS, cleaned
+from termspace.queries.common_sql import DUMP_TERMS, ENTITY, RAW_WORD, RECORDS, STEMMING, STEMS, WORD, XML_ROWS, cleaned
 
 _TO_LAST_QUOTE = """regexp_extract(line, 'Text="(.*)"', 1)"""
 _XML_WORDS = f"""{XML_ROWS},
@@ -78,3 +78,18 @@ WITH {DUMP_TERMS}
 SELECT doc_id, dense_rank() OVER (ORDER BY term) - 1 AS term_id, term, tf, tf * idf AS tfidf
 FROM dump_counts JOIN dump_terms USING (term)
 """
+
+COMPARE_ANALYSIS_SETTINGS = f"""
+WITH variants AS (
+    SELECT doc_no, greedy, spaced, if(greedy, {_TO_LAST_QUOTE}, written) AS text
+    FROM (WITH {RECORDS} FROM records), (VALUES (false), (true)) g(greedy), (VALUES (false), (true)) s(spaced)
+),
+records AS MATERIALIZED (
+    SELECT *, regexp_extract_all(lower(regexp_replace(text, {ENTITY}, if(spaced, ' ', ''), 'g')), {WORD}) AS words
+    FROM variants
+), {STEMMING}
+SELECT greedy, spaced, stem AS term, count(*) AS n, count(DISTINCT doc_no) AS df
+FROM (SELECT doc_no, greedy, spaced, unnest(words) AS word FROM records) JOIN stems USING (word)
+WHERE stem NOT IN (SELECT unnest(regexp_extract_all(lower(word), {WORD})) FROM stop_words)
+GROUP BY ALL
+"""

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from termspace.functions import text
 from termspace.functions.arrays import comma_joined
 from termspace.linalg import blocks, layouts, products, qr, svd
-from termspace.linalg.sparse import SparseMatrix
 from termspace.operators import records
 from termspace.operators.analysis import tokenize
-from termspace.operators.counting import term_counts
-from termspace.operators.dictionary import choose_word_list, count_matrix
+from termspace.operators.lsa import fit_counts
 from termspace.queries.shapes import decomposition_entries
 from termspace.runtime.workspace import scratch_folder
 from termspace.sources import text_files
@@ -91,8 +89,10 @@ def qr_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def randomized_svd(spark: SparkSession, folder: str) -> DataFrame:
-    """The factors ``u``, ``s`` and ``v`` of the corpus's counts over its word list, with no power iteration."""
-    docs, settings = Tables(spark, folder).corpus(), svd.SvdSettings(power_iterations=0)
-    words = choose_word_list(term_counts(docs))
-    matrix = SparseMatrix.from_rows(count_matrix(docs, words), words.count(), settings.width)
-    return decomposition_entries(svd.randomized_svd(matrix, settings))
+    """The factors ``u``, ``s`` and ``v`` of the counts of all terms, with no power iteration.
+
+    The dictionary that names the rows of ``v`` is stored.
+    """
+    fit = fit_counts(Tables(spark, folder).corpus(), svd.SvdSettings(power_iterations=0))
+    text_files.write_dictionary(fit.dictionary, scratch_folder(spark, "dictionary"))
+    return decomposition_entries(fit.svd)

@@ -8,13 +8,15 @@ from termspace.linalg import blocks, qr
 from termspace.linalg.exact import PrincipalComponents, Spectrum, least_squares
 from termspace.linalg.layouts import collect_matrix, dense_entries, distribute, small_table
 from termspace.linalg.products import multiply
+from termspace.plans.factor_jobs import store_blocks, store_qr
 from termspace.queries.shapes import bigint, by_component, factor_entries, single_row
+from termspace.runtime.workspace import scratch_folder
 from termspace.sources.tables import EMBEDDING_WIDTH, TALL_WIDTH, Tables
 
 
 def number_and_block_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's gap-free number, and the block of 500 consecutive rows that it falls in."""
-    return blocks.block_rows(Tables(spark, folder).tall_rows().select("row_id"))
+    """Each row's gap-free number, and the block of 500 consecutive rows that it is stored in."""
+    return store_blocks(Tables(spark, folder).tall_rows(), scratch_folder(spark, "blocks")).drop("vec")
 
 
 def random_row_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +44,15 @@ def merged_r_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tall_skinny_qr(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of Q, each with how far QR is from the input at that place."""
-    checked = qr.tall_skinny_qr(Tables(spark, folder).tall_rows(), TALL_WIDTH).checked_q()
+    """The entries of Q, each with how far QR is from the input at that place. Q and R are stored."""
+    checked = store_qr(Tables(spark, folder).tall_rows(), TALL_WIDTH, scratch_folder(spark, "qr"))
     return dense_entries(checked, "j", "q").select("row_id", "j", "q", F.get("residual", F.col("j")).alias("residual"))
 
 
 def tall_matrix_svd(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact thin decomposition, as the factors ``u``, ``s`` and ``v``."""
+    """The exact thin decomposition down to 1e-9 of the largest value, as the factors ``u``, ``s`` and ``v``."""
     rows = Tables(spark, folder).tall_rows()
-    spectrum = Spectrum.from_r(qr.r_factor(rows, TALL_WIDTH))
+    spectrum = Spectrum.from_r(qr.r_factor(rows, TALL_WIDTH), floor=1e-9)
     v = distribute(spark, spectrum.v, "col_id")
     return factor_entries("component", u=spectrum.left_vectors(rows), s=single_row(spark, spectrum.sigma), v=v)
 

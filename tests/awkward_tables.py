@@ -163,3 +163,14 @@ def write(folder, empty=False):
     for name, table in _tables().items():
         pq.write_table(table[:0] if empty and name not in FIXED_SIZE else table, folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_lopsided(folder):
+    """Write the tables with one further count, and one further cell, of a billion; return their folder."""
+    counts = ["0"] * 1000
+    counts[3], counts[40] = "2", "1000000000"
+    added = {"tf_lines": [10**6, ",".join(["8", *counts])], "matrix_cells": [17, 3 * 10**10, 1e9]}
+    for name, table in _tables().items():
+        rows = [dict(zip(table.schema.names, added[name]))] if name in added else []
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
+    return str(folder)

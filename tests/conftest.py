@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,8 +54,9 @@ def empty_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folders(data_dir, awkward_folder, empty_folder):
-    return {"sample": str(data_dir / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder}
+def folders(data_dir, awkward_folder, empty_folder, tmp_path_factory):
+    lopsided = awkward_tables.write_lopsided(tmp_path_factory.mktemp("lopsided"))
+    return {"sample": str(data_dir / "sf0.01"), "awkward": awkward_folder, "empty": empty_folder, "lopsided": lopsided}
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termspace.queries import latent_sql
 from termspace.queries.common_sql import COUNT_ROWS, SPARSE, TALL
 from termspace.sources.text_files import DELIVERED_LINES
 
@@ -35,6 +36,7 @@ def checks(*queries):
 
 
 on_empty_tables = pytest.mark.parametrize("folder", ["empty"], indirect=True)
+also_with_a_huge_value = pytest.mark.parametrize("folder", ["sample", "awkward", "lopsided"], indirect=True)
 
 
 def run_sql(folder, sql):
@@ -114,6 +116,12 @@ def count_matrix(folder):
     return pd.DataFrame(np.stack(rows.counts).astype(float), index=rows.line_id)
 
 
+def directions(folder):
+    """Every document's unit vector in the stored space, or NaN if its vector is zero."""
+    vectors = pivot(run_sql(folder, latent_sql.LSA_FOLD_IN).to_pandas(), "doc_id", "component")
+    return vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+
+
 def singular_values(matrix):
     """In descending order, from the Gram matrix of the shorter side."""
     matrix = np.asarray(matrix)

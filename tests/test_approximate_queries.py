@@ -4,15 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from termspace.queries import corpus, corpus_sql, dumps, latent, latent_sql, streams, streams_sql
+from termspace.queries import corpus, corpus_sql, dumps, latent, streams, streams_sql
 from termspace.queries.common_sql import RAW_WORD
-from tests.support import assert_close, checks, pivot, rows_of, run_sql
-
-
-def directions(folder):
-    """Every document's unit vector in the stored space, or NaN if its vector is zero."""
-    vectors = pivot(run_sql(folder, latent_sql.LSA_FOLD_IN).to_pandas(), "doc_id", "component")
-    return vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+from tests.support import assert_close, checks, directions, rows_of, run_sql
 
 
 @checks(dumps.approx_vocabulary_size)

@@ -8,7 +8,10 @@ from termspace.functions.scores import uniform_draw
 from termspace.linalg.svd import SvdSettings
 from termspace.operators.evaluation import drift, energy_by_rank
 from termspace.operators.lsa import fit_counts
-from tests.support import assert_close, documents, rows_of, table_of
+from termspace.queries import latent
+from termspace.queries.common_sql import CORPUS, DELIVERIES
+from termspace.sources.tables import Tables
+from tests.support import assert_close, documents, pivot, rows_of, run_sql, table_of
 
 
 def test_energy_by_rank_equals_that_of_an_exact_decomposition(spark):
@@ -27,3 +30,31 @@ def test_drift_tells_familiar_text_from_new(spark):
     assert empty == ("empty", 1, None, None)
     for found, expected in zip(others, [("new", 2, 0.5, 1 / 3), ("same", 1, 0, 1), ("skewed", 1, 0, 0.5)], strict=True):
         assert found == pytest.approx(expected)
+
+
+def corpus_counts(folder):
+    return pivot(run_sql(folder, f"WITH {CORPUS} FROM corpus_counts").to_pandas(), "doc_id", "term", "tf")
+
+
+def test_the_energy_report_is_close_to_that_of_an_exact_decomposition(spark, awkward_folder):
+    counts, docs = corpus_counts(awkward_folder), Tables(spark, awkward_folder).corpus()
+    held_out = counts.index.isin([row.doc_id for row in docs.where(uniform_draw(F.col("doc_id"), 42) < 0.2).collect()])
+    parts = counts[~held_out].to_numpy(), counts[held_out].to_numpy()
+    v = np.linalg.svd(parts[0]).Vh[:100].T
+    shares = [np.cumsum(np.sum((part @ v) ** 2, 0)) / np.sum(part**2) for part in parts]
+    report = rows_of(latent.holdout_energy_by_rank(spark, awkward_folder))
+    assert_close(report, np.column_stack([range(1, 101), *shares]), 0.005)
+
+
+def test_the_drift_report_is_close_to_that_of_an_exact_decomposition(spark, awkward_folder):
+    known = corpus_counts(awkward_folder)
+    v = np.linalg.svd(known).Vh[:100].T
+    cells = "SELECT file_name, doc_no, term, count(*) AS value FROM delivered_tokens GROUP BY ALL"
+    cells = run_sql(awkward_folder, f"WITH {DELIVERIES} {cells}").to_pandas()
+    docs = run_sql(awkward_folder, f"WITH {DELIVERIES} FROM deliveries").to_pandas()
+    report = latent.model_drift_by_file(spark, awkward_folder).toPandas().set_index("file_name")
+    assert report.n_docs.to_dict() == docs.file_name.value_counts().to_dict()
+    for name, own in cells.groupby("file_name"):
+        counts = pivot(own, "doc_no", "term").reindex(columns=known.columns, fill_value=0).to_numpy()
+        assert report.unknown_share[name] == pytest.approx(1 - counts.sum() / own.value.sum())
+        assert report.energy[name] == pytest.approx(np.sum((counts @ v) ** 2) / np.sum(own.value**2), abs=0.01)

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from termspace.linalg import products, sparse
 from termspace.linalg.layouts import to_sparse
 from termspace.linalg.qr import r_factor
 from termspace.linalg.sparse import SparseMatrix
@@ -16,11 +17,16 @@ from termspace.operators.cooccurrence import column_products
 from termspace.operators.counting import term_counts, term_frequency
 from termspace.operators.dictionary import count_matrix
 from termspace.operators.latent import LatentSpace
+from termspace.operators.search import search_by_terms
+from termspace.operators.weights import TfIdf
+from termspace.plans.matrix_jobs import build_tfidf_matrix
+from termspace.runtime import skew
+from termspace.runtime.batches import map_batches
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import index_rows, latest_rows
 from termspace.runtime.workspace import materialize, materialize_for_totals, scratch_folder, shared_folder
 from termspace.sources.tables import Tables
-from tests.support import assert_close, dense_rows, pivot, positive_r, rows_of
+from tests.support import assert_close, dense_rows, pivot, positive_r, rows_of, settings
 
 
 @pytest.fixture
@@ -80,6 +86,79 @@ def test_a_hot_key_does_not_gather_in_one_task(spark, cramped):
     assert materialize(joined).groupBy("id", "task").count().agg(F.max("count")).first()[0] < 400
 
 
+def test_facts_that_meet_a_large_table_are_computed_once(spark, cramped):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert Lookup(spark.range(900), "id").join(spark.range(900).mapInArrow(counted, "id bigint")).count() == 900
+    assert computed.value == 900
+
+
+def test_short_batches_are_gathered_for_a_costly_call(spark, cramped):
+    rows = spark.range(5000, numPartitions=1)
+    sized = map_batches(rows, lambda batch: [np.full(len(batch), len(batch))], "n bigint", min_bytes=8000)
+    assert rows_of(sized.groupBy("n").count()) == [(856, 856), (1036, 4144)]
+
+
+def test_tfidf_rows_are_computed_once(spark, tables, plan_of, tmp_path):
+    rows = build_tfidf_matrix(spark, tables.as_text_files("dump_lines"), str(tmp_path), tables.stop_words())
+    assert not re.search("Arrow|Exchange|Join", plan_of(rows))
+
+
+def test_a_search_shuffles_only_the_best_of_each_task(tables, plan_of):
+    plan = plan_of(search_by_terms(TfIdf.fit(tables.corpus()), tables.requests(), k=3))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\).*\n.*WindowGroupLimit", plan) == ["request_id"]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def largest_share(frame):
+    """The share of the rows that the fullest task holds."""
+    sizes = [size for _, size in materialize(frame).groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def tail_joins(spark, cramped, monkeypatch):
+    """Collects the entries that products join with vectors, in tasks that are neither merged nor split."""
+    joined = []
+
+    def recorded(terms, *arguments, **options):
+        joined.append(materialize(terms))
+        return products.sum_vectors(joined[-1], *arguments, **options)
+
+    monkeypatch.setattr(sparse, "sum_vectors", recorded)
+    monkeypatch.setattr(skew, "BLOCK_FACTS", 50)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield joined
+
+
+def test_a_very_wide_row_is_spread_over_tasks(spark, tail_joins):
+    cells = spark.range(6000).selectExpr("if(id % 2 = 0, -1, id % 100) AS row_id", "id AS col_id", "1.0 AS value")
+    matrix = SparseMatrix.from_cells(cells, width=2)
+    matrix.sweep(matrix.gaussian(2, seed=0))
+    assert len(tail_joins) == 2 and max(map(largest_share, tail_joins)) < 0.25
+
+
+def test_a_last_column_that_every_row_uses_joins_the_head(spark, tail_joins):
+    rows = spark.range(900).selectExpr("array(id, 900) AS indices", "array(1.0, 1.0) AS values")
+    matrix = SparseMatrix.from_rows(rows, 901, width=2)
+    matrix.sweep(matrix.gaussian(2, seed=0))
+    assert tail_joins[0].count() < 900 and max(map(largest_share, tail_joins)) < 0.25
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
+    table = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.salted_join(facts, table, ["key"], ["id"], "left")
+        assert largest_share(joined) < 0.25
+        assert rows_of(joined) == rows_of(facts.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("dense_columns", [0, 7, 100])
 def test_column_products_are_whole_beyond_the_dense_triangle(spark, dense_columns):
     counts = np.random.default_rng(0).poisson(1, (50, 12))

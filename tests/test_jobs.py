@@ -66,6 +66,44 @@ def test_raw_word_jobs(run, tmp_path):
     assert {"<row", 'Id="5"', "&amp;"} < set(lines_in(tmp_path / "out"))
 
 
+def test_a_word_that_starts_like_a_byte_order_mark_is_kept(spark, tmp_path):
+    word, dump = "\ufeffa", tmp_path / "dump.xml"
+    dump.write_text(f'<row Id="1" Text=" {word} {word} a " />')
+    for job in text_jobs.count_words, text_jobs.top_words:
+        assert rows_of(job(spark, str(dump), f"{tmp_path}/out")) == [("a", 1), (word, 2)]
+    assert rows_of(text_jobs.most_frequent_words(spark, str(dump), f"{tmp_path}/out")) == [(word, 2)]
+    dump.write_text(f" {word}")
+    assert rows_of(text_jobs.list_raw_words(spark, str(dump), f"{tmp_path}/out")) == [(word,)]
+
+
+@pytest.mark.parametrize(
+    "options, terms",
+    [("", ["catdog"]), ("--spaced", ["cat", "dog"]), ("--greedy --spaced", ["cat", "dog", "user", "x7"])],
+)
+def test_analysis_settings_and_stop_fragments_reach_the_commands(spark, run, tmp_path, options, terms):
+    (tmp_path / "dump.xml").write_text("""<row Id="1" Text="We'll, isn't cat&#xA;dog" User="x7" />""")
+    for command in "tokenize", "profile-terms", "tfidf":
+        run(f"{command} /dump.xml /{command} {options}")
+    assert lines_in(tmp_path / "tokenize") == [",".join(["1", *terms])]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/profile-terms")) == [(term, 1, 1) for term in terms]
+    assert lines_in(tmp_path / "tfidf/dictionary") == [f"{number}\t{term}" for number, term in enumerate(terms)]
+
+
+def test_r_alone_is_stored_even_for_dependent_columns(spark, run, tmp_path):
+    (tmp_path / "dump.xml").write_text(DUMP.replace("dogs", "dogs dodos"))
+    run("dump-to-r /dump.xml /out --size 4")
+    r, a = stacked(spark.read.parquet(f"{tmp_path}/out/r"), "i"), WEIGHTS[:, [1, 0, 2, 2]]
+    assert lines_in(tmp_path / "out/dictionary") == ["0\tcat", "1\tbird", "2\tdodo", "3\tdog"]
+    assert_close(r.T @ r, a.T @ a)
+
+
+def test_a_model_over_fewer_terms_cuts_a_tie_by_code_point(spark, run, tmp_path):
+    run("dump-to-model /dump.xml /model --size 2")
+    assert lines_in(tmp_path / "model/dictionary") == ["0\tcat", "1\tbird"]
+    sigma = [row[1] for row in rows_of(spark.read.parquet(f"{tmp_path}/model/sigma"))]
+    assert_close(sigma, np.linalg.svd(COUNTS[:, [1, 0]]).S)
+
+
 def test_both_ways_to_a_tfidf_matrix_agree(run, tmp_path):
     run("tfidf /dump.xml /direct --dense --stop-words /stop.txt")
     run("dictionary /tokens.txt /dictionary")

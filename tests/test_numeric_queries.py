@@ -10,6 +10,7 @@ from termspace.linalg.qr import DependentColumnsError
 from termspace.queries import counts, dumps, latent, steps, streams, tall, updates, wide
 from termspace.queries.common_sql import CORPUS, DELIVERIES, DUMP_TERMS, RECORDS, TALL
 from tests.support import (
+    also_with_a_huge_value,
     assert_approaches,
     assert_close,
     assert_decomposes,
@@ -28,12 +29,17 @@ from tests.support import (
 
 @cache
 def wide_spectrum(folder):
-    return singular_values(wide_matrix(folder))
+    return np.linalg.svd(wide_matrix(folder), compute_uv=False)
 
 
 @cache
 def count_svd(folder):
-    return np.linalg.svd(count_matrix(folder).to_numpy(), full_matrices=False)
+    """The first component is split off, as a huge one would cost NumPy's other components half their digits."""
+    counts = count_matrix(folder).to_numpy()
+    svd = np.linalg.svd(counts, full_matrices=False)
+    rest = np.linalg.svd(counts @ svd.Vh[1:].T, full_matrices=False)
+    svd.U[:, 1:], svd.S[1:], svd.Vh[1:] = rest.U, rest.S, rest.Vh @ svd.Vh[1:]
+    return svd
 
 
 def term_names(folder):
@@ -131,6 +137,7 @@ def test_singular_spectrum(outcome, folder):
     assert_close(result.energy, np.cumsum(kept**2) / np.sum(sigma**2))
 
 
+@also_with_a_huge_value
 @checks(streams.stream_truncated_svd)
 def test_stream_truncated_svd(outcome, folder):
     result = by_component(outcome)
@@ -138,6 +145,7 @@ def test_stream_truncated_svd(outcome, folder):
     assert_close(result.sigma, count_svd(folder).S[:100])
 
 
+@also_with_a_huge_value
 @checks(counts.lsa_topic_terms)
 def test_lsa_topic_terms(outcome, folder):
     (_, sigma, vt), result = count_svd(folder), outcome.toPandas()
@@ -149,6 +157,7 @@ def test_lsa_topic_terms(outcome, folder):
     assert_close(result.sigma, np.repeat(sigma[:100], 10))
 
 
+@also_with_a_huge_value
 @checks(counts.lsa_related_terms)
 def test_lsa_related_terms(outcome, folder):
     _, sigma, vt = count_svd(folder)
@@ -157,14 +166,28 @@ def test_lsa_related_terms(outcome, folder):
     kept = lengths > 1e-6 * sigma[0]
     names, directions = term_names(folder)[kept], vectors[kept] / lengths[kept, None]
     cosines = directions @ directions.T - 3 * np.eye(len(names))
-    nearest = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :5]
+    nearest = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, : min(5, len(names) - 1)]
     result = outcome.toPandas()
-    assert len(result) == nearest.size
-    result = result.pivot(index="term", columns="place").loc[names]
-    assert (result.other_term.to_numpy() == names[nearest]).all()
-    assert_close(result.score, np.take_along_axis(cosines, nearest, axis=1))
+    result = result.assign(number=pd.Index(names).get_indexer(result.term)).sort_values(["number", "place"])
+    assert list(zip(result.number, result.place - 1)) == list(np.ndindex(nearest.shape))
+    assert list(result.other_term) == list(names[nearest].ravel())
+    assert_close(result.score, np.take_along_axis(cosines, nearest, axis=1).ravel())
 
 
+@also_with_a_huge_value
+@checks(counts.lsa_suggested_terms)
+def test_lsa_suggested_terms(outcome, folder):
+    a, vt = count_matrix(folder), count_svd(folder).Vh[:100]
+    scores = np.where(a == 0, a.to_numpy() @ vt.T @ vt / np.linalg.norm(a, axis=1, keepdims=True).clip(1), 0)
+    best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :5]
+    rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1).round(9) > 0.001)
+    result = outcome.toPandas().sort_values(["line_id", "place"])
+    expected = zip(a.index[rows], places + 1, term_names(folder)[best[rows, places]])
+    assert list(zip(result.line_id, result.place, result.term)) == list(expected)
+    assert_close(result.score, scores[rows, best[rows, places]])
+
+
+@also_with_a_huge_value
 @checks(counts.lsa_row_residuals)
 def test_lsa_row_residuals(outcome, folder):
     a, vt = count_matrix(folder), count_svd(folder).Vh[:100]
@@ -226,6 +249,7 @@ def test_power_iteration_svd(outcome, folder):
         assert_close(rows.relative_error, np.sqrt(1 - np.cumsum(rows.sigma**2) / np.sum(exact**2)))
 
 
+@also_with_a_huge_value
 @checks(wide.converged_leading_components)
 def test_converged_leading_components(outcome, folder):
     a, result = wide_matrix(folder).to_numpy(), outcome.toPandas()
@@ -251,15 +275,15 @@ def test_gradient_descent_factorization(outcome, folder):
     assert explained >= 0.9 * np.sum(wide_spectrum(folder)[:100] ** 2)
 
 
-@checks(dumps.xml_to_r_factor)
-def test_xml_to_r_factor(outcome, folder):
-    columns = "SELECT *, row_number() OVER (ORDER BY df DESC, term) AS j FROM dump_terms QUALIFY j <= 20"
+@pytest.mark.parametrize("query, width", [(dumps.xml_to_r_factor, 20), (dumps.xml_to_stored_r_factor, 1000)])
+def test_xml_to_r_factor(outcome, folder, width):
+    columns = f"SELECT *, row_number() OVER (ORDER BY df DESC, term) AS j FROM dump_terms QUALIFY j <= {width}"
     weights = f"SELECT *, tf * idf AS value FROM dump_counts JOIN ({columns}) USING (term)"
     cells = run_sql(folder, f"WITH {DUMP_TERMS} {weights}")
     cells, result = cells.to_pandas(), outcome.toPandas()
     a, r = pivot(cells, "doc_no", "j").to_numpy(), pivot(result, "i", "j").to_numpy()
     assert list(result.groupby("j").term.max()) == list(cells.groupby("j").term.max())
-    assert len(result) == 210 and (np.diag(r) >= 0).all()
+    assert len(result) == a.shape[1] * (a.shape[1] + 1) // 2 and (np.diag(r) >= 0).all()
     assert_close(r.T @ r, a.T @ a)
 
 
@@ -313,11 +337,13 @@ def test_append_documents_to_svd(outcome, folder):
 @checks(
     counts.lsa_related_terms,
     counts.lsa_row_residuals,
+    counts.lsa_suggested_terms,
     counts.lsa_topic_terms,
     counts.singular_spectrum,
     counts.tf_file_to_svd,
     dumps.xml_to_lsa_model,
     dumps.xml_to_r_factor,
+    dumps.xml_to_stored_r_factor,
     latent.approx_lsa_neighbours,
     latent.lsa_document_clusters,
     latent.tfidf_lsa_model,
