@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from termspace.llm.buffers import cut_bytes, flat_bytes, map_texts, portions, text_portions, utf8
+from termspace.llm.buffers import cut_bytes, flat_bytes, map_texts, text_portions, utf8
 from termspace.runtime.batches import list_bounds, map_batches
 from termspace.runtime.limits import broadcast_limit
 from termspace.runtime.workspace import materialize
@@ -29,7 +29,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _PORTION_BYTES = 8 << 20
 _BYTES_PER_CALL = 1 << 18
 # Holds what normalizers change: outer and double spaces, a tab, a capital, a ligature and a combining accent.
-_NORMALIZER_PROBE = " A  ﬁ\té "
+_NORMALIZER_PROBE = " A  \ufb01\te\u0301 "
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

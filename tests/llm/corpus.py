@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n ",
     "one",
     "  two  words ",
-    "﻿mark \x00 nul\r\n\r\n",
-    "日本語のテキスト 😀 ünḯcode İß",
+    "\ufeffmark \x00 nul\r\n\r\n",
+    "日本語のテキスト 😀 ünï\u0301code İß",
     "a▁b ▁▁ <s> </s> <unk>",
     "x" * 70_000,
     " " * 100 + "." + " " * 37,

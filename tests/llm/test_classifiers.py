@@ -117,7 +117,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 
     def report(flipped):
         labels = [(n, 1, int((n % 4 == 0) != (flipped and held_out[n]))) for n in range(80)]
-        return rows_of(queries.toxicity_scores(spark, write_tables(tmp_path_factory.mktemp("t"), documents=rows, labels=labels)))
+        folder = write_tables(tmp_path_factory.mktemp("tables"), documents=rows, labels=labels)
+        return rows_of(queries.toxicity_scores(spark, folder))
 
     honest = report(flipped=False)
     assert honest == report(flipped=True)
@@ -127,6 +128,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 @pytest.mark.parametrize("classifier", [queries.QUALITY, queries.TOXICITY], ids=["quality", "toxic"])
 def test_held_out_accuracy_on_the_sample(spark, data_dir, classifier):
     folder = str(data_dir / "sf0.1")
-    judged = classifier.report(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    judged = classifier.report(spark, folder).where("held_out").join(labels, "doc_id")
     recalls = judged.groupBy(classifier.label).agg(F.avg((F.col("predicted") == F.col(classifier.label)).cast("int")))
     assert min(recall for _, recall in recalls.collect()) >= 0.92

@@ -55,7 +55,8 @@ def test_one_pass_gives_what_stored_fingerprints_give(spark, cramped):
     text = F.col("text")
     other = F.concat(text, F.lit(prose(9, 30)))
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS * 2, *map(prose, range(120))]))
-    stored = docs.select(compare_texts(text, [other, text]), fingerprint(text), fingerprint(other)).toDF("both", "a", "b")
+    at_once = compare_texts(text, [other, text])
+    stored = docs.select(at_once, fingerprint(text).alias("a"), fingerprint(other).alias("b"))
     for both, first, second, score in stored.withColumn("score", likeness(F.col("a"), F.col("b"))).collect():
         assert (both.fingerprints, both.likeness) == ([first, second, first], [score, 1.0])
         assert 0 <= score <= 1

@@ -36,7 +36,9 @@ def test_draws_are_multivariate_hypergeometric(spark):
         assert count / 20_000 == pytest.approx(math.prod(map(math.comb, urn, taken)) / math.comb(10, 4), abs=0.012)
 
 
-@pytest.mark.parametrize("good, bad, n_draws", [(10**5, 2 * 10**5, 10**5), (3, 10**10, 5 * 10**9), (10**10, 9, 5 * 10**9)])
+@pytest.mark.parametrize(
+    "good, bad, n_draws", [(10**5, 2 * 10**5, 10**5), (3, 10**10, 5 * 10**9), (10**10, 9, 5 * 10**9)]
+)
 def test_draws_from_large_urns_have_the_right_mean_and_spread(spark, good, bad, n_draws):
     draws = np.ravel(spark.range(400).select(hypergeometric(big(good), big(bad), big(n_draws), F.col("id"))).collect())
     total = good + bad

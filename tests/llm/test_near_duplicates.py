@@ -154,7 +154,8 @@ def vector_rows():
     first = centre[0].tolist()
     odd = [None, [], [0.0] * 64, [None, *first[1:]], [math.nan, *first[1:]], [math.inf, *first[1:]], first[:63], [2.0]]
     vectors = np.vstack([loose, *near, *crowd, *chain]).tolist() + odd * 2
-    return [(900 - n, vector, 1) for n, vector in enumerate(vectors)] + [(1, first, 2), (2, first, None), (3, first, None)]
+    other_labels = [(1, first, 2), (2, first, None), (3, first, None)]
+    return [(900 - n, vector, 1) for n, vector in enumerate(vectors)] + other_labels
 
 
 def test_vector_links_equal_brute_force(spark, cramped, vector_rows):

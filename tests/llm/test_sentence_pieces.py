@@ -18,7 +18,7 @@ def library():
 
 
 def jumble(seed):
-    parts = [" ", " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\xa0", "the", "ing", "é", "語", "😀", "7", ");", "�"]
+    parts = [" ", " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\xa0", "the", "ing", "é", "語", "😀", "7", ");", "\ufffd"]
     return "".join(random.Random(seed).choices(parts, k=seed % 40))
 
 
@@ -58,8 +58,8 @@ def test_a_model_with_pieces_across_words_is_refused(tmp_path, library):
 def test_the_report_on_the_sample(spark, folders, library):
     def row(doc_id, text):
         ids = library.encode(text, add_eos=True)
-        digests = (hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), library.decode(ids)))
-        return doc_id, len(ids), *digests
+        values = " ".join(map(str, ids)), library.decode(ids)
+        return doc_id, len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in values)
 
     docs = run_sql(folders["sample"], "SELECT doc_id, text FROM documents ORDER BY 1").to_pylist()
     assert rows_of(queries.piece_round_trip(spark, folders["sample"])) == [row(**doc) for doc in docs]

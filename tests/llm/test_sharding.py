@@ -40,7 +40,8 @@ def test_every_row_gets_one_place(spark, cramped, n_copies, n_shards):
 
 
 def test_the_order_is_random_and_repeatable(spark):
-    first, again, other = (np.array(rows_of(shuffle_into_shards(spark.range(0, 8000, 1, 5), 4, seed))) for seed in (1, 1, 2))
+    rows = spark.range(8000, numPartitions=5)
+    first, again, other = (np.array(rows_of(shuffle_into_shards(rows, 4, seed))) for seed in (1, 1, 2))
     assert np.array_equal(first, again) and not np.array_equal(first, other)
     position = first[:, 1] * 2000 + first[:, 2]
     counts = np.histogram2d(first[:, 0], position, 10)[0]
@@ -57,5 +58,6 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 def test_the_report_describes_each_text(spark, tmp_path):
     rows = rows_of(queries.shard_assignment(spark, write_tables(tmp_path, documents=document_rows(ODD_TEXTS * 3))))
     payloads = [(text or "").encode() for text in ODD_TEXTS * 3]
-    assert [row[:4] for row in rows] == [(n, len(data) + 1, zlib.crc32(data), "rows") for n, data in enumerate(payloads)]
+    expected = [(n, len(data) + 1, zlib.crc32(data), "rows") for n, data in enumerate(payloads)]
+    assert [row[:4] for row in rows] == expected
     assert_exact_shards([row[4:6] for row in rows], len(payloads), 16)

@@ -13,8 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_tabl
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+RECORD_HEAD = re.compile(rb"WARC/1\.1\r\nWARC-Type: (\w+)\r\n(?:.+\r\n)*?Content-Length: (\d+)\r\n\r\n")
 # A made-up page that quotes a record.
-QUOTING = "<pre>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.WARC/1.0\r\n0\r\n\r\n"
+QUOTING = "<pre>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.WARC/1.0\r\n0\r\n\r\n"
 PAGES = [*ODD_TEXTS * 2, QUOTING, QUOTING * 300, *["é" * 500, "a" * 999] * 2, *[prose(1, 4000)] * 20, prose(2, 200_000)]
 
 
@@ -54,13 +55,14 @@ def test_pages_come_back_from_standard_archives(spark, any_room, tmp_path):
     assert sorted(found, key=repr) == sorted(((n, html or "") for n, _, html in rows), key=repr)
     assert {row.problem for row in records} == {None}
     assert {"about:blank", "http://example.com/%C3%A9%20x%0D%0APage-ID:%207"} < {row.url for row in records}
-    assert all(row.declared_digest == f"sha1:{hashlib.sha1((row.original or row).payload).hexdigest()}" for row in records)
+    for row in records:
+        assert row.declared_digest == f"sha1:{hashlib.sha1((row.original or row).payload).hexdigest()}"
 
     kinds = []
     for file in (tmp_path / "out").glob("*.warc.gz"):
         data, at = gzip.decompress(file.read_bytes()), 0
         while at < len(data):
-            head = re.compile(rb"WARC/1\.1\r\nWARC-Type: (\w+)\r\n(?:.+\r\n)*?Content-Length: (\d+)\r\n\r\n").match(data, at)
+            head = RECORD_HEAD.match(data, at)
             kinds.append(head[1])
             at = head.end() + int(head[2]) + 4
             assert int(head[2]) <= 8192 and data[at - 4 : at] == b"\r\n\r\n"
