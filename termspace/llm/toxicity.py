@@ -34,8 +34,9 @@ _N_BUCKETS = 1 << 21
 _EMBEDDING_WIDTH = 8
 # Every text is averaged with this many blank words, so that one accident cannot decide a very short text.
 _BLANK_WORDS = 30
-# Standard deviations by which a count in toxic texts is lowered before it is believed.
-_CAUTION = 2.6
+# Standard deviations by which the higher of two counts is lowered, and the other raised, before they are compared.
+_DEVIATIONS_DOWN = 2.6
+_DEVIATIONS_UP = 2
 _PORTION_BYTES = 2 << 20
 
 
@@ -68,7 +69,7 @@ def _word_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _evidence(examples: Examples) -> np.ndarray:
-    """For each bucket, a cautious estimate of the log of how much more often toxic texts use it than clean ones."""
+    """For each bucket, a cautious estimate of the log of how much more often one class uses it than the other."""
     uses, first = np.zeros((len(CLASSES), _N_BUCKETS), np.float32), 0
     for texts in text_portions(examples.texts, _PORTION_BYTES):
         words = lowercase_words(texts)
@@ -79,10 +80,10 @@ def _evidence(examples: Examples) -> np.ndarray:
             for value in CLASSES:
                 np.add.at(uses[value], buckets, n_texts[value][owners].astype(np.float32))
         first += len(texts)
-    clean, toxic = uses
-    expected = (clean + 1) * (toxic.sum() + 1) / (clean.sum() + 1)
-    at_least = np.maximum(np.sqrt(toxic) - _CAUTION / 2, 0) ** 2
-    return np.log(np.maximum(at_least / expected, 1))
+    totals = uses.sum(axis=1, keepdims=True) + 1
+    at_least = np.maximum(np.sqrt(uses) - _DEVIATIONS_DOWN / 2, 0) ** 2 / totals
+    at_most = (np.sqrt(uses) + _DEVIATIONS_UP / 2) ** 2 / totals
+    return np.log(np.maximum(at_least / at_most[::-1], 1).max(axis=0))
 
 
 def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -126,7 +127,7 @@ class ToxicityModel(NamedTuple):
         """Train on toxic (label 1) and clean texts, giving both classes equal weight.
 
         A few words make a text toxic, and a model free to use all the others would learn the examples by heart. So
-        only the ``max_subwords`` subwords that lean most clearly to toxic texts get an embedding, and ``decay``
+        only the ``max_subwords`` subwords that lean most clearly to one class get an embedding, and ``decay``
         pulls it to zero the harder, the weaker that evidence is.
 
         Without examples of both classes, every text gets the smoothed share of label 1; with none at all, 0.5.

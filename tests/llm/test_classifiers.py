@@ -75,6 +75,11 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(toxicity):
     assert (toxicity.probabilities(as_bytes(prose(seed, seed % 90) for seed in range(500, 700))) < 0.3).all()
 
 
+def test_words_can_also_speak_for_the_clean_class():
+    model = ToxicityModel.fit(examples(insulting, prose))
+    assert list(model.probabilities(as_bytes([insulting(999), prose(999)])) > 0.7) == [False, True]
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_a_score_depends_on_its_text_alone(spark, cramped, request, name):
     model, texts = request.getfixturevalue(name), [*ODD_TEXTS, *map(insulting, range(30)), *map(junk, range(30))] * 2
