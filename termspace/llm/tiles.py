@@ -29,7 +29,7 @@ def deal_into_tiles(entries: DataFrame, block_load: int = BLOCK_LOAD) -> DataFra
     """
     n_blocks = F.ceil(F.sum(F.least("load", F.lit(block_load))) / block_load).cast("int")
     crowded = entries.groupBy("bucket").agg(n_blocks.alias("n_blocks")).where(F.col("n_blocks") > 1)
-    sized = Lookup(crowded, "bucket").join(entries.drop("load"), "left").fillna({"n_blocks": 1})
+    sized = Lookup(crowded, "bucket").join(entries.drop("load"), "left", reread=True).fillna({"n_blocks": 1})
     block = F.pmod(F.xxhash64("node", "bucket"), "n_blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     seats = sized.select("bucket", "node", block.alias("block"), other.alias("other")).withColumns(

@@ -111,7 +111,7 @@ def write_warc(
     large = rows.where(F.length("payload") >= min_revisit_bytes).select("content", holder.alias("holder"))
     groups = large.groupBy("content").agg(F.max("holder").key.alias("original"), F.count("*").alias("n_pages"))
     originals = Lookup(groups.where(F.col("n_pages") > 1).drop("n_pages"), "content")
-    marked = originals.join(rows, "left").withColumn("sha1", F.sha1("payload")).drop("content")
+    marked = originals.join(rows, "left", reread=True).withColumn("sha1", F.sha1("payload")).drop("content")
 
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     records = partial(_page_records, date=stamp, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
