@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from termspace.llm.mixing import Mix
 from termspace.llm.queries import MIX_SHARE, QUALITY, SOURCE_WEIGHTS, read_table
 from termspace.llm.secret_scan import redact_secrets
 from termspace.llm.sentence_pieces import PieceCodec
+from termspace.runtime.session import start_session
 from termspace.runtime.workspace import scratch_folder
 from termspace.sources.parquet import save_table
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write; earlier output is replaced")
+    given = parser.parse_args()
+    save_table(run(start_session(), given.tables), given.output)
+
+
+if __name__ == "__main__":
+    main()
