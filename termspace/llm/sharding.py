@@ -18,9 +18,6 @@ from termspace.runtime.skew import shuffle_partitions
 from termspace.runtime.workspace import ROW_KEY, with_row_key
 from termspace.sources.filesystem import replacing
 
-# Receivers reach tasks by a hash, so a task needs several for the loads to even out.
-_RECEIVERS_PER_TASK = 8
-
 
 def even_split(total: int, n_parts: int) -> np.ndarray:
     """Sizes that are at most one apart and add up to ``total``."""
@@ -67,7 +64,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     stored = with_row_key(rows.select(F.struct("*").alias("row")))
     counts = dict(stored.groupBy(F.shiftright(ROW_KEY, POSITION_BITS)).count().collect())
     sent = np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
-    per_shard = -(-_RECEIVERS_PER_TASK * shuffle_partitions(spark) // n_shards)
+    per_shard = -(-shuffle_partitions(spark) // n_shards)
     received = np.array([even_split(size, per_shard) for size in even_split(sent.sum(), n_shards)])
     first_slots = np.concatenate([bounds_of(sizes)[:-1] for sizes in received])
     margins = spark.sparkContext.broadcast((sent, received.ravel(), first_slots))
@@ -84,12 +81,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
                     current, deck = sender, np.arange(len(quotas), dtype=np.int32).repeat(quotas)
                     np.random.default_rng([seed, sender, sender + 1]).shuffle(deck)
                 receivers[senders == sender] = deck[positions[senders == sender]]
-            yield pa.StructArray.from_arrays([receivers // per_shard, starts[receivers]], ["shard", "first_slot"])
-
-    addressed = stored.withColumn("to", F.arrow_udf(address, "shard int, first_slot bigint")(ROW_KEY))
-    receiver = Window.partitionBy("to.shard", "to.first_slot").orderBy(F.xxhash64(F.lit(seed), ROW_KEY), ROW_KEY)
-    placed = addressed.withColumn("slot", F.col("to.first_slot") + F.row_number().over(receiver) - 1)
-    complete = F.col("row").withField("shard", F.col("to.shard")).withField("slot", F.col("slot"))
+            yield pa.StructArray.from_arrays([receivers, starts[receivers]], ["receiver", "first_slot"])
+
+    destination = F.arrow_udf(address, "receiver int, first_slot bigint")(ROW_KEY)
+    addressed = stored.withColumn("to", destination).select("row", ROW_KEY, "to.*")
+    exchanged = addressed.repartitionById(received.size, "receiver")
+    shuffled = Window.partitionBy("receiver").orderBy(F.xxhash64(F.lit(seed), ROW_KEY), ROW_KEY)
+    placed = exchanged.withColumn("slot", F.col("first_slot") + F.row_number().over(shuffled) - 1)
+    shard = F.floor(F.col("receiver") / per_shard).cast("int")
+    complete = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
     return placed.select(complete.alias("row")).select("row.*")
 
 
