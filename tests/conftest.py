@@ -94,6 +94,16 @@ def command(spark, tmp_path):
     return lambda line: main([f"{tmp_path}{word}" if word.startswith("/") else word for word in line.split()])
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        capsys.readouterr()
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def cramped(spark):
     """Conditions under which small inputs behave like huge ones: little fits a broadcast, and batches are short."""

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,6 +104,17 @@ def failing(frame):
     return frame.where(F.assert_true(F.col(frame.columns[0]).isNull(), "stopped for the test").isNull())
 
 
+def flaky(frame):
+    """The same rows, but every task dies after producing them and must be run a second time."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
 def tall_matrix(folder):
     return pivot(run_sql(folder, f"WITH {TALL} FROM tall_cells").to_pandas(), "row_id", "j", "y")
 

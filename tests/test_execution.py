@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from termspace.linalg import products, sparse
@@ -26,7 +25,7 @@ from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import index_rows, latest_rows
 from termspace.runtime.workspace import materialize, materialize_for_totals, scratch_folder, shared_folder
 from termspace.sources.tables import Tables
-from tests.support import assert_close, dense_rows, pivot, positive_r, rows_of, settings
+from tests.support import assert_close, dense_rows, flaky, pivot, positive_r, rows_of, settings
 
 
 @pytest.fixture
@@ -34,27 +33,6 @@ def tables(spark, data_dir):
     return Tables(spark, str(data_dir / "sf0.001"))
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-def flaky(frame):
-    """The same rows, but every task dies after producing them and must be run a second time."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost for the test")
-
-    return frame.mapInArrow(pass_on, frame.schema)
-
-
 def test_analysis_needs_no_shuffle_no_python_and_one_column(tables, plan_of):
     docs = analyse_dump(tables.read("dump_lines"), tables.stop_words())
     plan = plan_of(term_frequency(docs).select("doc_id", "term", "tf"))
