@@ -20,22 +20,37 @@ from termspace.runtime.workspace import ROW_KEY, materialize, with_row_key
 class Rule(NamedTuple):
     """Finds a ``value`` after a ``lead``. A match with under ``min_length`` characters of value is passed over.
 
-    What a ``certain`` rule finds is always reported; what another finds, only if it is no example.
+    Every text with a finding matches ``hint``, which starts with a rare character and so is quick to look for. What
+    a ``certain`` rule finds is always reported; what another finds, only if it is no example.
     """
 
     kind: str
-    lead: str
     value: str
     min_length: int
+    hint: str
+    lead: str = ""
     certain: bool = True
 
 
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?""", "[A-Za-z0-9+/_.=-]+", 8),
-    Rule("access", "", "AKIA[A-Z0-9]{12,}", 16),
-    Rule("hex", "", "[0-9a-f]{32,}", 32),
+    Rule(
+        "assign",
+        lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?""",
+        value="[A-Za-z0-9+/_.=-]+",
+        min_length=8,
+        hint=r"""[:=](?<=[dtnyDTNY"' ].) *+["']?[A-Za-z0-9+/_.=-]{8}""",
+    ),
+    Rule("access", value="AKIA[A-Z0-9]+", min_length=16, hint="AKIA"),
+    Rule("hex", value="[0-9a-f]{32,}", min_length=32, hint="[0-9a-f][0-9a-f]{31}"),
     # A long run of key characters that changes from digits to letters at least three times, as words do not.
-    Rule("opaque", r"(?<![\w+-])(?=[\w+-]{20})(?=(?>[\w+-]*?[0-9][A-Za-z]){3})", r"[\w+-]+", 20, certain=False),
+    Rule(
+        "opaque",
+        lead=r"(?<![\w+-])(?=[\w+-]{20})(?=(?>[\w+-]*?[0-9][A-Za-z]){3})",
+        value=r"[\w+-]+",
+        min_length=20,
+        hint=r"[0-9][A-Za-z](?>[\w+-]*?[0-9][A-Za-z]){2}",
+        certain=False,
+    ),
 )
 SECRETS = "array<struct<start:int,end:int,kind:string,verdict:string,n_repositories:bigint,n_owners:bigint>>"
 EXAMPLE_OWNERS = 3
@@ -91,8 +106,8 @@ def _ownership(candidates: DataFrame) -> DataFrame:
 def _scan(docs: DataFrame, owner: str, repository: str, example_owners: int) -> DataFrame:
     """Each ``row`` as a struct, and its ``secrets``."""
     text = F.coalesce("text", F.lit(""))
-    has_match = reduce(or_, (text.rlike(rule.lead + rule.value) for rule in RULES))
-    suspects = with_row_key(docs.where(has_match).select(F.struct("*").alias("row")))
+    has_hint = reduce(or_, (text.rlike(rule.hint) for rule in RULES))
+    suspects = with_row_key(docs.where(has_hint).select(F.struct("*").alias("row")))
     candidates = materialize(_candidates(suspects, F.col("row")[owner], F.col("row")[repository]))
     counted = salted_join(candidates, _ownership(candidates), ["hash"], [ROW_KEY])
 
@@ -109,7 +124,7 @@ def _scan(docs: DataFrame, owner: str, repository: str, example_owners: int) ->
 
     nothing = F.array().cast(SECRETS)
     examined = suspects.join(findings.hint("merge"), ROW_KEY, "left").select("row", F.coalesce("secrets", nothing))
-    return docs.where(~has_match).select(F.struct("*").alias("row"), nothing.alias("secrets")).union(examined)
+    return docs.where(~has_hint).select(F.struct("*").alias("row"), nothing.alias("secrets")).union(examined)
 
 
 def _masked(text: Column, secrets: Column, placeholder: str) -> Column:
@@ -144,7 +159,7 @@ def find_secrets(
     An ``opaque`` string is reported only if it is no example and no other finding covers it.
 
     A null text has no secrets. Null is one owner, and one repository of each owner. Repeated rows get the same
-    findings but count once. Texts without a match, which are nearly all, are neither stored nor shuffled.
+    findings but count once. Texts without a hint, which are nearly all, are neither stored nor shuffled.
     """
     complete = F.col("row").withField("secrets", F.col("secrets"))
     return _scan(docs, owner, repository, example_owners).select(complete.alias("row")).select("row.*")
