@@ -102,8 +102,8 @@ class QualityModel(NamedTuple):
         for start in range(0, len(votes), _CHUNKS_AT_ONCE):
             # Products of one shape round alike, so a text's score does not depend on the texts beside it.
             part = np.arange(start, start + _CHUNKS_AT_ONCE).clip(max=len(votes) - 1)
-            _, responses = self._convolve(chunks.symbols(part))
-            votes[part] = (self._features(responses.max(axis=0)) * self.output).sum(axis=1)
+            pooled = self._convolve(chunks.symbols(part)).max(axis=0)
+            votes[part] = (self._features(pooled) * self.output).sum(axis=1)
         return sigmoid(np.bincount(chunks.owners, votes, len(texts)) / chunks.counts + self.output_bias)
 
     @classmethod
@@ -119,19 +119,20 @@ class QualityModel(NamedTuple):
         ]
         return cls(*(weight.astype(np.float32) for weight in weights))
 
-    def _convolve(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded windows and the filters' responses, both indexed by position and chunk first."""
-        windows = self.embeddings.take(sliding_window_view(symbols, FILTER_BYTES, axis=0), axis=0)
-        positions, n_chunks = windows.shape[:2]
-        responses = windows.reshape(positions * n_chunks, -1) @ self.filters
-        return windows.reshape(positions, n_chunks, -1), responses.reshape(positions, n_chunks, -1)
+    def _convolve(self, symbols: np.ndarray) -> np.ndarray:
+        """The responses by position, chunk and filter. What a byte adds at each offset of a filter is looked up."""
+        first, *others = self.embeddings @ self.filters.reshape(FILTER_BYTES, _EMBEDDING_WIDTH, -1)
+        responses = first.take(symbols[: len(symbols) - len(others)], axis=0)
+        for offset, table in enumerate(others, 1):
+            responses += table.take(symbols[offset : offset + len(responses)], axis=0)
+        return responses
 
     def _features(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0.0) -> list[np.ndarray]:
         """The mean cross-entropy's gradient by each weight. Each text has equally many columns of ``symbols``."""
-        windows, responses = self._convolve(symbols)
+        responses = self._convolve(symbols)
         strongest, pooled = responses.argmax(axis=0), responses.max(axis=0) + noise
         features = self._features(pooled)
         n_chunks = len(features)
@@ -145,7 +146,7 @@ class QualityModel(NamedTuple):
         at_read = (at_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_WIDTH)
         return [
             np.stack([np.bincount(read, column, len(self.embeddings)) for column in at_read.T], axis=1),
-            np.einsum("cfw,cf->wf", windows[strongest, chunk], at_pooled),
+            np.einsum("cfw,cf->wf", self.embeddings[read].reshape(*at_pooled.shape, -1), at_pooled),
             pooled.T @ at_features,
             at_features.sum(axis=0),
             means.T @ errors / len(labels),
