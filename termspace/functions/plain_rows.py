@@ -1,7 +1,7 @@
 """Checking and decoding the plain kind of XML row, which is nearly every line of a dump, without a parser.
 
-A plain row closes itself, starts with its ``Id``, has a ``Text``, and writes every attribute as ``Name="value"``.
-Every plain row is well-formed XML. A line that is not plain may still be, and is left to a real parser.
+A plain row closes itself, starts with its ``Id``, has a ``Text``, and otherwise only usual attributes of a comment,
+all in double quotes. Every plain row is well-formed XML. Another line may still be, and is left to a real parser.
 """
 
 from itertools import chain
@@ -9,38 +9,41 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The entities that XML declares.
+# The attributes that follow the Id of a comment, and the entities that XML declares.
+ATTRIBUTES = ("PostId", "Score", "Text", "CreationDate", "UserId", "UserDisplayName", "ContentLicense")
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
 # References to tab, LF, CR, and most characters from the space on; none to a character that XML forbids.
 _HEXADECIMAL = "(?i:[9ad]|[2-9a-f][0-9a-f]|[1-9a-f][0-9a-f]{2}|[1-9a-c][0-9a-f]{3}|1[0-9a-f]{4})"
 _DECIMAL = "(?:9|1[03]|3[2-9]|[4-9][0-9]|[1-9][0-9]{2,3}|[1-4][0-9]{4}|1[0-9]{5})"
-_VALUE = rf'(?:[^"<&\x00-\x1f\ufffd-\uffff]++|&(?:{"|".join(ENTITIES)}|#x{_HEXADECIMAL}|#{_DECIMAL});)*+'
-_NAME = "[A-Za-z_][A-Za-z0-9_]*+"
+# Listed one by one, the control characters become one table lookup, which is several times faster than a range.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_CHARACTERS = f'(?>[^"<&{_CONTROLS}]*)'
+_VALUE = f"{_CHARACTERS}(?:&(?:{'|'.join(ENTITIES)}|#x{_HEXADECIMAL}|#{_DECIMAL});{_CHARACTERS})*+"
+# An empty group records that a name was seen.
+_NEW_NAME = "|".join(rf"{name}(?!\{number})(?<{name}>)" for number, name in enumerate(ATTRIBUTES, 1))
+_TEXT_START = '" Text="'
+_ROW = rf'\A *<row Id="[0-9]*"(?: (?:{_NEW_NAME})=(?!{_TEXT_START})"{_VALUE}")*+\k<Text> */> *\z'
+# How U+FFC0 to U+FFFF begin in UTF-8. XML forbids the last two.
+_NEAR_FORBIDDEN = b"\xef\xbf"
 _BYTE_ORDER_MARK = "0000FEFF"
 
 
-def _up_to(name: str) -> str:
-    """A pattern for any other attributes, and then the start of the value of this one."""
-    return f'(?: ++(?!{name}=){_NAME}="[^"]*+")*+ ++{name}="'
-
-
 def is_plain_row(line: Column) -> Column:
     """Whether the line is one plain row, in which no attribute comes twice."""
-    attribute = f' ++({_NAME})="{_VALUE}"(?!{_up_to(r"\1")})'
-    return line.rlike(rf"\A[ \t]*+<row(?= Id=)(?={_up_to('Text')})(?:{attribute})*+ *+/>[ \t]*+\z")
+    return line.rlike(_ROW) & F.is_valid_utf8(line) & ~F.contains(line, F.lit(_NEAR_FORBIDDEN).cast("string"))
 
 
-def attribute_value(line: Column, name: str) -> Column:
-    """The decoded value of an attribute of a plain row."""
+def plain_text(line: Column) -> Column:
+    """The decoded ``Text`` of a plain row."""
 
     def decoded(piece: Column, number: Column) -> Column:
         reference = F.substring_index(piece, ";", 1)
         rest = F.substr(piece, F.length(reference) + 2)
         return F.when(number == 0, piece).otherwise(F.concat(_character(reference), rest))
 
-    written = F.regexp_extract(line, f'<row{_up_to(name)}([^"]*+)', 1)
-    return F.array_join(F.transform(F.split(written, "&"), decoded), "")
+    written = F.regexp_extract(line, f'{_TEXT_START}([^"]*)', 1)
+    return F.when(line.contains("&"), F.array_join(F.transform(F.split(written, "&"), decoded), "")).otherwise(written)
 
 
 def _character(reference: Column) -> Column:

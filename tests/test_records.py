@@ -70,12 +70,12 @@ def test_strict_parsing_takes_children_and_texts_of_any_length(spark):
 def scrambled_rows(count):
     chance = random.Random(0)
     harmless = "a| |é😀|>|;|#|'|\x85|\N{BYTE ORDER MARK}|&amp;|&lt;|&quot;|&apos;| Text=|amp;".split("|")
-    harmful = '&|<|"|\t|\x01|\U0000ffff|&AMP;|&#X41;|&#065;|" Id="2|" a="1" a="|"b="|" 1="'.split("|")
+    harmful = '&|<|"|\t|\x01|\U0000ffff|&AMP;|&#X41;|&#065;|" Id="2|" Text="|" UserId="|"b="|" 1="'.split("|")
     edges = [0, 8, 9, 10, 13, 31, 32, 38, 60, 0xD7FF, 0xD800, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000]
     for number in range(count):
         code = chance.choice([*edges, chance.randrange(0x31000)])
         pieces = chance.choices([*harmless * 3, *harmful, *[f"&#{code};", f"&#x{code:X};"] * 5], k=number % 7)
-        yield f'<row Id="{number}" Idea="&gt;" Text="{"".join(pieces)}" Texts="x"/>'
+        yield f'<row Id="{number}" Score="{chance.choice(harmless)}" Text="{"".join(pieces)}" UserId="7"/>'
 
 
 def test_plain_rows_are_read_as_the_parser_reads_them(spark, folders, monkeypatch):
