@@ -28,6 +28,8 @@ from termspace.runtime.workspace import materialize
 
 # Within a tile, a term that one in this many documents holds is cheaper to multiply as a dense column.
 _DENSE_SHARE = 32
+# Filing under pairs of terms copies vectors. It is done where it copies at most this many entries per pair spared.
+_ENTRIES_PER_PAIR = 1
 
 
 def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int = 1024) -> DataFrame:
@@ -41,7 +43,7 @@ def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int =
     least = threshold - 0.5 / SCORE_STEPS
     copies = Copies(_shared_weights(corpus), ["indices", "values"], k)
 
-    tiled = _tiles(file_documents(copies.originals, least), block_size)
+    tiled = _tiles(copies.originals, least, block_size)
     score = partial(_score_tiles, k=k + 1, least=least)
     between = map_groups(tiled, ["heading", "low_block", "high_block"], ["block", "doc_id"], score, MATCHES)
     repeated = copies.originals.where(F.size("ids") > 1)
@@ -74,36 +76,36 @@ def _entries_below(values: Column, squares: Column) -> Column:
 
 
 def file_documents(originals: DataFrame, least: float) -> DataFrame:
-    """One row per document and ``heading`` that it is filed under, with its vector up to the heading's rarer term."""
+    """Each ``doc_id`` with every ``heading`` it is filed under, and its vector's ``length`` up to the rarer term."""
     indices, values, length, first = map(F.col, ["indices", "values", "length", "first"])
     needed = F.lit(least**2 - 1e-12)
     lengths = F.slice(F.sequence(F.lit(0), F.size(indices)), _entries_below(values, needed) + 2, F.size(indices))
-    cut = originals.withColumn("length", F.explode(lengths)).withColumns(
-        {name: F.slice(name, 1, length) for name in ("indices", "values")}
-    )
     # What the term leaves to be made up by the next rarest shared one and those before it.
-    lacking = needed - F.element_at(values, -1) ** 2
-    by_term = cut.withColumns({"term_id": F.element_at(indices, -1), "first": _entries_below(values, lacking)})
+    lacking = needed - F.element_at(values, length) ** 2
+    cut = originals.withColumn("length", F.explode(lengths)).withColumn("first", _entries_below(values, lacking))
     # A term that suffices alone is also its own second.
     seconds = F.slice(indices, first + 1, F.greatest(length - first - (lacking > 0).cast("int"), F.lit(0)))
+    term_id = F.element_at(indices, length)
+    by_term = materialize(cut.select("doc_id", length, term_id.alias("term_id"), seconds.alias("seconds")))
 
-    by_term = materialize(by_term.withColumn("seconds", seconds))
-    costs = by_term.groupBy("term_id").agg(F.count("*").alias("n"), F.sum(F.size("seconds")).alias("n_seconds"))
-    is_crowded = F.col("n") * (F.col("n") - 1) / 2 > F.col("n_seconds")
-    terms = Lookup(costs.where(F.col("n") > 1).select("term_id", is_crowded.alias("is_crowded")), "term_id")
+    n_pairs = F.count("*") * (F.count("*") - 1.0) / 2
+    is_crowded = _ENTRIES_PER_PAIR * n_pairs > F.sum(F.size("seconds").cast("bigint") * length)
+    shared = by_term.groupBy("term_id").agg(F.when(n_pairs > 0, is_crowded).alias("is_crowded")).dropna()
     second = F.explode(F.when(F.col("is_crowded"), F.col("seconds")).otherwise(F.array("term_id")))
-    filed = terms.join(by_term, reread=True).withColumn("second", second)
-    return filed.select(F.xxhash64("term_id", "second").alias("heading"), *originals.columns)
+    filed = Lookup(shared, "term_id").join(by_term, reread=True).withColumn("second", second)
+    return filed.select("doc_id", F.xxhash64("term_id", "second").alias("heading"), length)
 
 
-def _tiles(filed: DataFrame, block_size: int) -> DataFrame:
-    """The filed documents that are not alone under their heading, once per tile that their block is in."""
+def _tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
+    """The documents that are not alone under a heading, with their vectors up to it, once per tile of their block."""
+    filed = file_documents(originals, least)
     crowds = filed.groupBy("heading").count().where(F.col("count") > 1)
     sizes = Lookup(crowds.select("heading", F.ceil(F.col("count") / block_size).alias("blocks")), "heading")
     block, partners = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
-    paired = sizes.join(filed, reread=True).withColumn("partner", F.explode(partners))
+    fetched = sizes.join(filed, reread=True).join(originals.hint("merge"), "doc_id")
     tile = {"low_block": F.least(block, "partner"), "high_block": F.greatest(block, "partner"), "block": block}
-    return paired.withColumns(tile).drop("blocks", "partner")
+    cut = {name: F.slice(name, 1, F.col("length")) for name in ("indices", "values")}
+    return fetched.withColumn("partner", F.explode(partners)).withColumns(tile | cut).drop("blocks", "partner")
 
 
 def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float) -> list[pa.RecordBatch]:
