@@ -14,7 +14,7 @@ from termspace.linalg.qr import tall_skinny_qr
 from termspace.linalg.sparse import SparseMatrix
 from termspace.linalg.svd import Decomposition, SvdSettings, power_iterations, project
 from termspace.runtime.batches import to_vectors
-from termspace.sources.parquet import save_table
+from termspace.sources.parquet import save_table, save_tables
 
 
 def store_blocks(rows: DataFrame, output: str, size: int = BLOCK_ROWS) -> DataFrame:
@@ -28,15 +28,13 @@ def store_qr(rows: DataFrame, width: int, output: str) -> DataFrame:
     """Store the tables ``q`` and ``r``, and return ``q``. Its ``residual`` says how far QR is from each entry."""
     factors = tall_skinny_qr(rows, width)
     r = small_table(rows.sparkSession, i=np.arange(width), vec=to_vectors(factors.r))
-    save_table(r.coalesce(1), f"{output}/r")
-    return save_table(factors.checked_q(), f"{output}/q")
+    return save_tables(output, q=factors.checked_q(), r=r.coalesce(1))["q"]
 
 
 def save_decomposition(svd: Decomposition, output: str) -> DataFrame:
     """Store the tables ``u``, ``v`` and ``sigma``, and return ``sigma``."""
-    save_table(svd.left_vectors(), f"{output}/u")
-    save_table(svd.right_vectors(), f"{output}/v")
-    return save_table(svd.singular_values().coalesce(1), f"{output}/sigma")
+    sigma = svd.singular_values().coalesce(1)
+    return save_tables(output, u=svd.left_vectors(), sigma=sigma, v=svd.right_vectors())["sigma"]
 
 
 def sharpen_decomposition(matrix: SparseMatrix, settings: SvdSettings, output: str) -> DataFrame:
@@ -61,6 +59,5 @@ def learn_factors(cells: DataFrame, rank: int, output: str) -> Factorization:
     learned = gradient_descent(cells, rank)
     errors = np.array(learned.squared_errors)
     by_pass = small_table(cells.sparkSession, n_passes=np.arange(len(errors)) + 1, squared_error=errors)
-    save_table(by_pass.coalesce(1), f"{output}/errors")
-    p, q = save_table(learned.p, f"{output}/p"), save_table(learned.q, f"{output}/q")
-    return Factorization(p, q, learned.squared_errors)
+    stored = save_tables(output, p=learned.p, q=learned.q, errors=by_pass.coalesce(1))
+    return Factorization(stored["p"], stored["q"], learned.squared_errors)

@@ -14,6 +14,7 @@ from termspace.plans.factor_jobs import save_decomposition, store_qr
 from termspace.plans.text_jobs import Load
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.ordering import first_rows
+from termspace.runtime.session import at_once
 from termspace.runtime.workspace import materialize, materialize_and_measure
 from termspace.sources.matrix_files import DenseFormat, write_sparse_matrix
 from termspace.sources.parquet import save_table
@@ -37,9 +38,12 @@ def build_tfidf_matrix(
     weights = TfIdf.fit(analyse_dump(read_lines(spark, dump), stop_words, greedy, spaced))
     dictionary, n_terms = weights.dictionary()
     rows = materialize(weights.rows(dictionary).withColumnRenamed("doc_id", "row_id"))
-    write_dictionary(dictionary, f"{output}/dictionary")
     write_matrix = DenseFormat(n_terms, weights=True).write if dense else write_sparse_matrix
-    write_matrix(rows, f"{output}/matrix")
+    at_once(
+        spark,
+        lambda: write_matrix(rows, f"{output}/matrix"),
+        lambda: write_dictionary(dictionary, f"{output}/dictionary"),
+    )
     return rows
 
 

@@ -1,8 +1,11 @@
 """Parquet tables that later jobs read."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termspace.runtime.session import at_once
 from termspace.sources.filesystem import Location, replacing
 
 _LAYOUT_FILE = "_LAYOUT.json"
@@ -16,6 +19,13 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def save_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
+    """``save_table`` for several tables at once, each under its name in a folder."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = (partial(save_table, frame, f"{folder}/{name}") for name, frame in frames.items())
+    return dict(zip(frames, at_once(spark, *writes)))
+
+
 def _bucket(term: Column, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(n_buckets)).cast("int")
 
