@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from termspace.functions.arrays import let
 from termspace.functions.scores import uniform_draw
 from termspace.runtime.lookup import Lookup
-from termspace.runtime.skew import shuffle_partitions
-from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, with_row_key
+from termspace.runtime.skew import BlockedFacts, shuffle_partitions
+from termspace.runtime.workspace import materialize, materialize_and_measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +26,7 @@ _BLOCK_MULTIPLIER = 6364136223846793061
 # Beyond this many standard deviations, a hypergeometric probability is below the precision of a double.
 _REACH = 9
 _LEVELS_PER_STAGE = 8
+_COPIES_PER_TASK = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -141,6 +142,14 @@ def _identity(row: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(row), 256))
 
 
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Each row ``count`` times, numbered in ``copy``. The copies of a much repeated row are made by many tasks."""
+    copy, count = F.col("copy"), F.col("count")
+    firsts = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_TASK))))
+    following = F.sequence(copy, F.least(copy + _COPIES_PER_TASK, count) - 1)
+    return firsts.repartition("identity", "copy").withColumn("copy", F.explode(following))
+
+
 class Mix:
     """A mix of the rows of ``docs`` in which each ``source`` has its target, as ``source_targets`` defines it.
 
@@ -167,8 +176,10 @@ class Mix:
         size = word_count(F.col("text")) if size is None else F.zeroifnull(size).cast("bigint")
         self._docs, self._block_size, self._seed = docs, block_size, seed
         identity = _identity(F.struct("*")).alias("identity")
-        self._rows = with_row_key(docs.select(identity, "doc_id", "source", size.alias("size")))
-        sizes = self._rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sized = docs.select(identity, "doc_id", "source", size.alias("size"))
+        distinct = sized.groupBy(*sized.columns).count()
+        self._distinct = materialize(distinct.withColumn("extent", F.col("size") * F.col("count")))
+        sizes = self._distinct.groupBy("source").agg(F.sum("extent").alias("source_size"))
         targets = source_targets(sizes, weights, share, max_repeats)
         quotas = targets.withColumn("quota", F.ceil(F.col("target") / block_size))
         self.sources, measured = materialize_and_measure(quotas, n_blocks=F.sum("quota"))
@@ -181,18 +192,18 @@ class Mix:
         ``with_places`` adds its ``shard``, and its ``slot`` from 0 within that.
         """
         whole = self._docs.select(F.struct("*").alias("row")).withColumn("identity", _identity(F.col("row")))
-        drawn = self._draws.select("identity", "shard", "slot")
-        fetched = drawn.join(whole.dropDuplicates(["identity"]).hint("merge"), "identity").drop("identity")
+        drawn = BlockedFacts(self._draws.select("identity", "copy", "shard", "slot"), "identity", "copy")
+        fetched = drawn.join(whole.dropDuplicates(["identity"])).drop("identity", "copy")
         placed = fetched.repartition("shard").sortWithinPartitions("shard", "slot")
         complete = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
         return (placed.withColumn("row", complete) if with_places else placed).select("row.*")
 
     def usage(self) -> DataFrame:
         """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, the size ``taken``, and its ``shards``."""
-        uses = self._draws.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        uses = self._draws.groupBy("identity", "copy").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array())
         taken = F.col("size") * F.size(shards)
-        used = self._lined_up.join(uses.hint("merge"), ROW_KEY, "left")
+        used = self._lined_up.join(uses.hint("merge"), ["identity", "copy"], "left")
         return used.select("doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards"))
 
     @cached_property
@@ -200,23 +211,25 @@ class Mix:
         """The rows with the columns of their source, and the ``offset`` at which they stand in its random order.
 
         The order is cut into stretches by its leading bits. Sizes add up within a stretch, and the stretches' totals
-        add up within a source, so no task sees more of a source than one stretch.
+        add up within a source, so no task sees more of a source than one stretch. The repeats of a row stand together
+        and are one item until the end, when each gets a number ``copy``.
         """
-        bits = shuffle_partitions(self._rows.sparkSession).bit_length()
-        rows = self._rows.withColumn("place", F.xxhash64(F.lit(self._seed), "identity"))
+        bits = shuffle_partitions(self._docs.sparkSession).bit_length()
+        rows = self._distinct.withColumn("place", F.xxhash64(F.lit(self._seed), "identity"))
         # Inside a struct, a null source equals itself in joins.
         rows = rows.withColumns({"source": F.struct("source"), "stretch": F.shiftright("place", 64 - bits)})
-        totals = rows.groupBy("source", "stretch").agg(F.sum("size").alias("total"))
+        totals = rows.groupBy("source", "stretch").agg(F.sum("extent").alias("total"))
         start = F.sum("total").over(Window.partitionBy("source").orderBy("stretch")) - F.col("total")
         sources = self.sources.withColumn("source", F.struct("source"))
         stretches = totals.withColumn("start", start).join(sources.hint("merge"), "source")
-        so_far = F.sum("size").over(Window.partitionBy("source", "stretch").orderBy("place", "identity", ROW_KEY))
+        so_far = F.sum("extent").over(Window.partitionBy("source", "stretch").orderBy("place", "identity"))
         joined = rows.join(stretches.hint("merge"), ["source", "stretch"])
-        return materialize(joined.withColumn("offset", F.col("start") + so_far - F.col("size")))
+        copies = _each_copy(joined.withColumn("start", F.col("start") + so_far - F.col("extent")))
+        return materialize(copies.withColumn("offset", F.col("start") + F.col("copy") * F.col("size")))
 
     @cached_property
     def _draws(self) -> DataFrame:
-        """A row's key, ``identity``, ``shard`` and ``slot`` for each time that its middle falls within the target."""
+        """A row's ``identity``, ``copy``, ``shard`` and ``slot`` for each time its middle falls within the target."""
         size, epoch, quota = F.col("size"), F.col("epoch"), F.col("quota")
         epochs = F.sequence(F.lit(0), F.floor(F.try_divide("target", "source_size")))
         middle = epoch * F.col("source_size") + F.col("offset") + size / 2
@@ -232,4 +245,4 @@ class Mix:
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("place", "offset", epoch), "source_no", "offset")
         placed = wanted.join(blocks.hint("merge"), ["source_no", "block"])
         slot = (F.row_number().over(shuffled) - 1).cast("bigint")
-        return materialize(placed.select(ROW_KEY, "identity", "shard", slot.alias("slot")))
+        return materialize(placed.select("identity", "copy", "shard", slot.alias("slot")))

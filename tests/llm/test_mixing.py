@@ -96,6 +96,13 @@ def test_the_mix_meets_its_targets_with_whole_rows(spark):
         assert Counter(again.documents().collect()) == Counter(mixed)
 
 
+def test_a_row_that_is_repeated_very_often_counts_every_time(spark):
+    doc_id = F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("doc_id")
+    mix = Mix(spark.range(12_000).select(doc_id, F.lit("only").alias("source")), [1], share=2, size=F.lit(3))
+    assert rows_of(mix.usage().groupBy("taken").count()) == [(6, 12_000)]
+    assert rows_of(mix.documents().groupBy(F.col("doc_id") == 0).count()) == [(False, 4000), (True, 20_000)]
+
+
 def test_the_report_on_the_sample(spark, folders):
     docs = queries.read_table(spark, folders["sample"], "documents")
     report = queries.source_mix(spark, folders["sample"]).join(docs, "doc_id")
