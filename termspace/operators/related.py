@@ -7,6 +7,9 @@ with others filed under the same term. Common terms count in every score but gat
 
 In a large corpus even rare terms gather crowds. There the argument is taken one step further: unless the term alone
 reaches the threshold, a match must share a second one, so its documents are filed under pairs of terms instead.
+
+Documents first meet as short sketches: the lengths of their vectors within groups of terms. The product of two
+sketches is at least the cosine, so only the few documents for which it reaches the threshold have their vectors moved.
 """
 
 from functools import partial
@@ -22,14 +25,18 @@ from termspace.functions.scores import SCORE_STEPS
 from termspace.linalg.kernels import best_per_row, contenders, segment_products
 from termspace.operators.copies import MATCHES, Copies, matches_in
 from termspace.operators.weights import TfIdf
-from termspace.runtime.batches import list_bounds, map_groups, run_bounds
+from termspace.runtime.batches import list_bounds, map_batches, map_groups, pack_rows, run_bounds, to_matrix
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.workspace import materialize
 
+TILE = ["heading", "low_block", "high_block"]
+
 # Within a tile, a term that one in this many documents holds is cheaper to multiply as a dense column.
 _DENSE_SHARE = 32
-# Filing under pairs of terms copies vectors. It is done where it copies at most this many entries per pair spared.
-_ENTRIES_PER_PAIR = 1
+# Filing under pairs of terms makes more rows. It is done where each new row spares at least this many comparisons.
+_PAIRS_PER_ROW = 32
+_SKETCH_BYTES = 128
+_SKETCH_STEPS = 255
 
 
 def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int = 1024) -> DataFrame:
@@ -43,9 +50,10 @@ def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int =
     least = threshold - 0.5 / SCORE_STEPS
     copies = Copies(_shared_weights(corpus), ["indices", "values"], k)
 
-    tiled = _tiles(copies.originals, least, block_size)
+    fetched = candidate_tiles(copies.originals, least, block_size).join(copies.originals.hint("merge"), "doc_id")
+    tiled = fetched.withColumns({name: F.slice(name, 1, F.col("length")) for name in ("indices", "values")})
     score = partial(_score_tiles, k=k + 1, least=least)
-    between = map_groups(tiled, ["heading", "low_block", "high_block"], ["block", "doc_id"], score, MATCHES)
+    between = map_groups(tiled, TILE, ["block", "doc_id"], score, MATCHES)
     repeated = copies.originals.where(F.size("ids") > 1)
     within = repeated.select("doc_id", "fingerprint", "ids", squared_length(F.col("values")).alias("score"))
     alike = within.where(F.col("score") >= least).withColumn("scores", F.array_repeat("score", F.size("ids")))
@@ -75,37 +83,62 @@ def _entries_below(values: Column, squares: Column) -> Column:
     return F.aggregate(values, F.struct(F.lit(0.0).alias("squares"), F.lit(0).alias("n")), take)["n"]
 
 
+def _sketches(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Each vector's length within each of a few groups of terms, rounded up to one byte."""
+    rows = np.arange(len(batch)).repeat(np.diff(list_bounds(batch["indices"])))
+    slots = rows * _SKETCH_BYTES + batch["indices"].flatten().to_numpy() % _SKETCH_BYTES
+    squares = np.bincount(slots, batch["values"].flatten().to_numpy() ** 2, len(batch) * _SKETCH_BYTES)
+    steps = np.ceil(np.sqrt(squares).clip(max=1) * _SKETCH_STEPS)
+    return [pack_rows(steps.reshape(len(batch), -1), np.uint8)]
+
+
 def file_documents(originals: DataFrame, least: float) -> DataFrame:
-    """Each ``doc_id`` with every ``heading`` it is filed under, and its vector's ``length`` up to the rarer term."""
+    """Each ``doc_id`` and ``sketch`` with every ``heading`` it is filed under, and its ``length`` up to that term."""
     indices, values, length, first = map(F.col, ["indices", "values", "length", "first"])
     needed = F.lit(least**2 - 1e-12)
     lengths = F.slice(F.sequence(F.lit(0), F.size(indices)), _entries_below(values, needed) + 2, F.size(indices))
     # What the term leaves to be made up by the next rarest shared one and those before it.
     lacking = needed - F.element_at(values, length) ** 2
-    cut = originals.withColumn("length", F.explode(lengths)).withColumn("first", _entries_below(values, lacking))
+    sketched = map_batches(originals.select("doc_id", indices, values), _sketches, "sketch binary")
+    cut = sketched.withColumn("length", F.explode(lengths)).withColumn("first", _entries_below(values, lacking))
     # A term that suffices alone is also its own second.
     seconds = F.slice(indices, first + 1, F.greatest(length - first - (lacking > 0).cast("int"), F.lit(0)))
     term_id = F.element_at(indices, length)
-    by_term = materialize(cut.select("doc_id", length, term_id.alias("term_id"), seconds.alias("seconds")))
+    by_term = materialize(cut.select("doc_id", "sketch", length, term_id.alias("term_id"), seconds.alias("seconds")))
 
     n_pairs = F.count("*") * (F.count("*") - 1.0) / 2
-    is_crowded = _ENTRIES_PER_PAIR * n_pairs > F.sum(F.size("seconds").cast("bigint") * length)
+    is_crowded = n_pairs > _PAIRS_PER_ROW * F.sum(F.size("seconds"))
     shared = by_term.groupBy("term_id").agg(F.when(n_pairs > 0, is_crowded).alias("is_crowded")).dropna()
     second = F.explode(F.when(F.col("is_crowded"), F.col("seconds")).otherwise(F.array("term_id")))
     filed = Lookup(shared, "term_id").join(by_term, reread=True).withColumn("second", second)
-    return filed.select("doc_id", F.xxhash64("term_id", "second").alias("heading"), length)
+    return filed.select("doc_id", "sketch", F.xxhash64("term_id", "second").alias("heading"), length)
 
 
-def _tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
-    """The documents that are not alone under a heading, with their vectors up to it, once per tile of their block."""
+def candidate_tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
+    """The documents of each tile whose sketch allows a match with another in it."""
     filed = file_documents(originals, least)
     crowds = filed.groupBy("heading").count().where(F.col("count") > 1)
     sizes = Lookup(crowds.select("heading", F.ceil(F.col("count") / block_size).alias("blocks")), "heading")
     block, partners = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
-    fetched = sizes.join(filed, reread=True).join(originals.hint("merge"), "doc_id")
     tile = {"low_block": F.least(block, "partner"), "high_block": F.greatest(block, "partner"), "block": block}
-    cut = {name: F.slice(name, 1, F.col("length")) for name in ("indices", "values")}
-    return fetched.withColumn("partner", F.explode(partners)).withColumns(tile | cut).drop("blocks", "partner")
+    paired = sizes.join(filed, reread=True).withColumn("partner", F.explode(partners))
+    tiled = paired.withColumns(tile).drop("blocks", "partner")
+    screen = partial(_screen_tiles, least=least)
+    return map_groups(tiled, TILE, ["block", "doc_id"], screen, tiled.drop("sketch").schema.toDDL())
+
+
+def _screen_tiles(batch: pa.RecordBatch, tiles: np.ndarray, least: float) -> list[pa.RecordBatch]:
+    """Sums of products of bytes are exact in single precision, so rounding loses no match."""
+    sketches = to_matrix(batch["sketch"], _SKETCH_BYTES, np.uint8).astype(np.float32)
+    blocks, wanted = batch["block"].to_numpy(), np.zeros(len(batch), bool)
+    for start, end in pairwise(tiles):
+        split = start + np.searchsorted(blocks[start:end], blocks[end - 1])
+        low, high = slice(start, split if split > start else end), slice(split, end)
+        allowed = sketches[low] @ sketches[high].T >= int(least * _SKETCH_STEPS**2)
+        if low == high:
+            np.fill_diagonal(allowed, False)
+        wanted[low], wanted[high] = allowed.any(axis=1), allowed.any(axis=0)
+    return [batch.drop_columns("sketch").filter(wanted)]
 
 
 def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float) -> list[pa.RecordBatch]:

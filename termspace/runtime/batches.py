@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
-def to_matrix(vectors: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
+def to_matrix(vectors: pa.ListArray | pa.BinaryArray, width: int, kind: type = np.float64) -> np.ndarray:
     """View a column of equally long vectors, plain or packed, as a matrix."""
     if pa.types.is_list(vectors.type):
         return vectors.flatten().to_numpy().reshape(len(vectors), width)
     _, offsets, data = vectors.cast(pa.binary()).buffers()
     start = np.frombuffer(offsets, np.int32)[vectors.offset]
-    return np.frombuffer(data, np.float64, len(vectors) * width, start).reshape(len(vectors), width)
+    return np.frombuffer(data, kind, len(vectors) * width, start).reshape(len(vectors), width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -25,9 +25,9 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(height + 1) * width, matrix.ravel())
 
 
-def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+def pack_rows(matrix: np.ndarray, kind: type = np.float64) -> pa.BinaryArray:
     """One byte string per row. Spark copies these whole, where it converts arrays value by value."""
-    matrix = np.ascontiguousarray(matrix, dtype=np.float64)
+    matrix = np.ascontiguousarray(matrix, dtype=kind)
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from termspace.operators.classification import train_and_evaluate
 from termspace.operators.clustering import k_means
 from termspace.operators.neighbours import approximate_neighbours
-from termspace.operators.related import file_documents, related_documents
+from termspace.operators.related import candidate_tiles, file_documents, related_documents
 from termspace.operators.weights import TfIdf
 from termspace.runtime.limits import BROADCAST_SETTING
 from tests.support import assert_close, dense_rows, documents, rows_of, settings, table_of
@@ -31,8 +31,12 @@ def exact_neighbours(directions, k, threshold=-2.0, first_id=0):
     ]
 
 
+@pytest.mark.parametrize("pairs_per_row", [0, 32])
 @pytest.mark.parametrize("n_terms, block_size, threshold", [(12, 8, 0.7), (150, 1024, 0.3)])
-def test_no_related_document_is_missed_under_crowded_terms(spark, n_terms, block_size, threshold):
+def test_no_related_document_is_missed_under_crowded_terms(
+    spark, monkeypatch, n_terms, block_size, threshold, pairs_per_row
+):
+    monkeypatch.setattr("termspace.operators.related._PAIRS_PER_ROW", pairs_per_row)
     counts = np.random.default_rng(0).poisson(1.5 / np.arange(1, n_terms + 1) ** 0.8, (500, n_terms))
     counts = counts[counts.any(axis=1)][:, counts.any(axis=0)]
     docs = documents(spark, [np.repeat(np.arange(len(row)), row).astype(str).tolist() for row in counts])
@@ -47,6 +51,13 @@ def test_a_crowd_under_one_term_is_split_by_a_second(spark):
     assert filed.groupBy("heading").count().agg(F.max("count")).first()[0] == 20
 
 
+def test_sketches_spare_the_vectors_of_documents_that_share_too_little(spark):
+    rows = [(number, [min(number, 28), 99], [0.8, 0.6]) for number in range(30)]
+    originals = table_of(spark, rows, "doc_id bigint, indices array<bigint>, values array<double>")
+    candidates = candidate_tiles(originals, 0.7, block_size=8)
+    assert rows_of(candidates.select("doc_id", "length")) == [(28, 1), (28, 2), (29, 1), (29, 2)]
+
+
 def test_a_document_of_only_ubiquitous_terms_matches_nothing(spark):
     docs = documents(spark, [["a"], ["a"], ["a", "b"], ["b", "a", "a"]])
     assert rows_of(related_documents(TfIdf.fit(docs), 5, threshold=1)) == [(3, 1, 4, 1), (4, 1, 3, 1)]
