@@ -1,8 +1,8 @@
 """A quality classifier that reads bytes: a small convolutional network over overlapping chunks of the whole text.
 
 Bytes are embedded, filters slide over each chunk, and each filter's strongest response is kept. A hidden layer turns
-these into the chunk's features, whose mean over all chunks gives one probability. Odd symbols make a filter fire;
-a chunk that repeats a few words leaves most filters quiet.
+these into the chunk's features, whose mean over all chunks gives one probability. A filter is too short to notice
+that words recur, so a byte that repeats an earlier stretch of its chunk gets a second embedding on top of its own.
 """
 
 from typing import NamedTuple
@@ -18,8 +18,10 @@ from termspace.llm.training import CLASSES, Adam, Examples, sigmoid
 CHUNK_BYTES = 96
 CHUNK_STRIDE = 88
 FILTER_BYTES = 4
+REPEAT_BYTES = 6
 
 _PADDING = 256
+_N_SYMBOLS = 257
 _EMBEDDING_WIDTH = 8
 _N_FILTERS = 32
 _N_FEATURES = 16
@@ -58,10 +60,22 @@ def _shift_letters(symbols: np.ndarray, random: np.random.Generator) -> np.ndarr
     return np.where((letters >= 0) & (letters < _N_LETTERS), (letters + shifts) % _N_LETTERS + ord("a"), symbols)
 
 
+def _mark_repeats(symbols: np.ndarray) -> np.ndarray:
+    """Add ``_N_SYMBOLS`` to each byte that ends a run of ``REPEAT_BYTES`` which its chunk already holds."""
+    n_runs = len(symbols) - REPEAT_BYTES + 1
+    runs = sum(symbols[offset : offset + n_runs] * _N_SYMBOLS**offset for offset in range(REPEAT_BYTES))
+    in_order = np.sort((runs.T << 8 | np.arange(REPEAT_BYTES - 1, len(symbols))).copy())
+    chunks, places = np.nonzero(in_order[:, 1:] >> 8 == in_order[:, :-1] >> 8)
+    marked = symbols.copy()
+    marked[in_order[chunks, places + 1] & 0xFF, chunks] += _N_SYMBOLS
+    return np.where(symbols == _PADDING, symbols, marked)
+
+
 class QualityModel(NamedTuple):
     """The weights of the network."""
 
     embeddings: np.ndarray
+    repeat_embedding: np.ndarray
     filters: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
@@ -102,7 +116,7 @@ class QualityModel(NamedTuple):
         for start in range(0, len(votes), _CHUNKS_AT_ONCE):
             # Products of one shape round alike, so a text's score does not depend on the texts beside it.
             part = np.arange(start, start + _CHUNKS_AT_ONCE).clip(max=len(votes) - 1)
-            pooled = self._convolve(chunks.symbols(part)).max(axis=0)
+            pooled = self._convolve(_mark_repeats(chunks.symbols(part))).max(axis=0)
             votes[part] = (self._features(pooled) * self.output).sum(axis=1)
         return sigmoid(np.bincount(chunks.owners, votes, len(texts)) / chunks.counts + self.output_bias)
 
@@ -110,7 +124,8 @@ class QualityModel(NamedTuple):
     def _untrained(cls, random: np.random.Generator) -> "QualityModel":
         window = FILTER_BYTES * _EMBEDDING_WIDTH
         weights = [
-            random.normal(0, 0.3, (_PADDING + 1, _EMBEDDING_WIDTH)),
+            random.normal(0, 0.3, (_N_SYMBOLS, _EMBEDDING_WIDTH)),
+            random.normal(0, 0.3, _EMBEDDING_WIDTH),
             random.normal(0, window**-0.5, (window, _N_FILTERS)),
             random.normal(0, _N_FILTERS**-0.5, (_N_FILTERS, _N_FEATURES)),
             np.full(_N_FEATURES, 0.3),
@@ -119,9 +134,13 @@ class QualityModel(NamedTuple):
         ]
         return cls(*(weight.astype(np.float32) for weight in weights))
 
+    def _inputs(self) -> np.ndarray:
+        """The vector of each symbol, followed by that of each symbol as a repeat."""
+        return np.vstack([self.embeddings, self.embeddings + self.repeat_embedding])
+
     def _convolve(self, symbols: np.ndarray) -> np.ndarray:
         """The responses by position, chunk and filter. What a byte adds at each offset of a filter is looked up."""
-        first, *others = self.embeddings @ self.filters.reshape(FILTER_BYTES, _EMBEDDING_WIDTH, -1)
+        first, *others = self._inputs() @ self.filters.reshape(FILTER_BYTES, _EMBEDDING_WIDTH, -1)
         responses = first.take(symbols[: len(symbols) - len(others)], axis=0)
         for offset, table in enumerate(others, 1):
             responses += table.take(symbols[offset : offset + len(responses)], axis=0)
@@ -132,6 +151,7 @@ class QualityModel(NamedTuple):
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0.0) -> list[np.ndarray]:
         """The mean cross-entropy's gradient by each weight. Each text has equally many columns of ``symbols``."""
+        symbols, inputs = _mark_repeats(symbols), self._inputs()
         responses = self._convolve(symbols)
         strongest, pooled = responses.argmax(axis=0), responses.max(axis=0) + noise
         features = self._features(pooled)
@@ -144,9 +164,11 @@ class QualityModel(NamedTuple):
         chunk = np.arange(n_chunks)[:, None]
         read = sliding_window_view(symbols, FILTER_BYTES, axis=0)[strongest, chunk].ravel()
         at_read = (at_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_WIDTH)
+        at_inputs = np.stack([np.bincount(read, column, len(inputs)) for column in at_read.T], axis=1)
         return [
-            np.stack([np.bincount(read, column, len(self.embeddings)) for column in at_read.T], axis=1),
-            np.einsum("cfw,cf->wf", self.embeddings[read].reshape(*at_pooled.shape, -1), at_pooled),
+            at_inputs[:_N_SYMBOLS] + at_inputs[_N_SYMBOLS:],
+            at_inputs[_N_SYMBOLS:].sum(axis=0),
+            np.einsum("cfw,cf->wf", inputs[read].reshape(*at_pooled.shape, -1), at_pooled),
             pooled.T @ at_features,
             at_features.sum(axis=0),
             means.T @ errors / len(labels),
