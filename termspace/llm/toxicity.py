@@ -72,7 +72,7 @@ def _evidence(examples: Examples) -> np.ndarray:
     """For each bucket, a cautious estimate of the log of how much more often one class uses it than the other."""
     uses, first = np.zeros((len(CLASSES), _N_BUCKETS), np.float32), 0
     for texts in text_portions(examples.texts, _PORTION_BYTES):
-        words = lowercase_words(texts)
+        words = lowercase_words(texts, SEPARATORS)
         rows, codes, _ = _word_counts(words)
         labels = examples.labels[first + rows]
         n_texts = [np.bincount(codes[labels == value], minlength=len(words.distinct)) for value in CLASSES]
@@ -92,7 +92,7 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
     entries[vocabulary] = np.arange(len(vocabulary))
     parts, first = [], 0
     for portion in text_portions(texts, _PORTION_BYTES):
-        words = lowercase_words(portion)
+        words = lowercase_words(portion, SEPARATORS)
         owners, buckets = map(np.concatenate, zip(*_subwords(words.distinct)))
         known = np.flatnonzero(entries[buckets] >= 0)
         known = known[np.argsort(owners[known], kind="stable")]
@@ -165,7 +165,7 @@ class ToxicityModel(NamedTuple):
         """``score`` for texts that are at hand."""
         pulls = np.zeros(_N_BUCKETS, np.float32)
         pulls[self.vocabulary] = self._pulls()
-        words = lowercase_words(texts)
+        words = lowercase_words(texts, SEPARATORS)
         n_words = len(words.distinct)
         by_word = sum(np.bincount(owners, pulls[buckets], n_words) for owners, buckets in _subwords(words.distinct))
         rows, _ = enumerate_runs(np.diff(words.bounds))

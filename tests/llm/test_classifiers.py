@@ -49,6 +49,12 @@ def test_the_network_tells_unseen_junk_from_prose(quality):
     assert (quality.probabilities(as_bytes(map(junk, range(500, 560)))) < 0.3).mean() >= 0.95
 
 
+def test_repetition_is_noticed_in_words_that_were_never_seen(quality):
+    # Invented words, repeated on purpose.
+    stutters = [f"{word} " * 60 for word in ["Quizzically", "jugendfrei", "whipcrack.", "flyweight,", "überzwölf"]]
+    assert (quality.probabilities(as_bytes(stutters)) < 0.3).all()
+
+
 def test_every_part_of_a_long_text_counts(quality, toxicity):
     start = prose(1, 2000)
     assert quality.probabilities(as_bytes([start + " ".join(map(junk, range(300)))]))[0] < 0.3
@@ -75,6 +81,13 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(toxicity):
     assert (toxicity.probabilities(as_bytes(prose(seed, seed % 90) for seed in range(500, 700))) < 0.3).all()
 
 
+def test_punctuation_does_not_hide_a_word(toxicity):
+    texts = [insulting(999).replace(" ", separator) for separator in [" ", ",", "!! ", " | ", "/"]]
+    scores = toxicity.probabilities(as_bytes(texts))
+    assert scores[0] > 0.7
+    assert_close(scores, [scores[0]] * len(texts))
+
+
 def test_words_can_also_speak_for_the_clean_class():
     model = ToxicityModel.fit(examples(insulting, prose))
     assert list(model.probabilities(as_bytes([insulting(999), prose(999)])) > 0.7) == [False, True]
