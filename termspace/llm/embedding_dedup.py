@@ -33,11 +33,23 @@ _VALUES_AT_ONCE = 1 << 18
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
-    height, width = columns.shape
-    for level in range(height.bit_length() - 1):
-        halves = columns.reshape(1 << level, 2, -1)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
-    return columns.reshape(height, width) / math.sqrt(height)
+    current = np.divide(columns, math.sqrt(len(columns)), order="C")
+    following = np.empty_like(current)
+    for level in range(len(columns).bit_length() - 1):
+        halves, results = current.reshape(1 << level, 2, -1), following.reshape(1 << level, 2, -1)
+        np.add(halves[:, 0], halves[:, 1], out=results[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=results[:, 1])
+        current, following = following, current
+    return current
+
+
+def _largest_axes(coordinates: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the columns of its ``count`` entries of largest magnitude, the largest first."""
+    magnitudes, axes = np.abs(coordinates, order="C"), []
+    for _ in range(min(count, coordinates.shape[1])):
+        axes.append(magnitudes.argmax(axis=1))
+        magnitudes[np.arange(len(magnitudes)), axes[-1]] = -1
+    return np.stack(axes, axis=1)
 
 
 class CrossPolytopeTables(NamedTuple):
@@ -63,7 +75,8 @@ class CrossPolytopeTables(NamedTuple):
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row, its ``n_probes`` buckets of the first table, then those of the next, and so on."""
-        padded = np.zeros((max(POLYTOPE_DIMENSION, 1 << (vectors.shape[1] - 1).bit_length()), len(vectors)))
+        height = max(POLYTOPE_DIMENSION, 1 << (vectors.shape[1] - 1).bit_length())
+        padded = np.zeros((height, len(vectors)), np.float32)
         padded[: vectors.shape[1]] = vectors.T
         return np.hstack([self._probes(padded, table) for table in range(self.n_tables)]).view(np.int64)
 
@@ -73,10 +86,10 @@ class CrossPolytopeTables(NamedTuple):
         keys, costs = np.full((n_vectors, 1), table + 1, np.uint64), np.zeros((n_vectors, 1))
         for _ in range(self.n_hashes):
             rotated = columns
-            for signs in random.choice([-1.0, 1.0], (_ROTATION_ROUNDS, len(columns), 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, len(columns), 1)):
                 rotated = hadamard(rotated * signs)
             coordinates = rotated[:POLYTOPE_DIMENSION].T
-            axes = np.argsort(-np.abs(coordinates), kind="stable")[:, : self.n_probes]
+            axes = _largest_axes(coordinates, self.n_probes)
             largest = np.take_along_axis(coordinates, axes, axis=1)
             vertices = (2 * axes + (largest < 0)).astype(np.uint64)
             shortfalls = (np.abs(largest[:, :1]) - np.abs(largest)) ** 2
@@ -111,6 +124,18 @@ def _first_shared_bucket(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(shared[first_table], left[first_table], np.iinfo(np.int64).max).min(axis=1)
 
 
+def _new_pairs(seats: pa.RecordBatch, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of these tiles, less those that share their likeliest bucket of an earlier table and so met there."""
+    table = (buckets == seats["bucket"].to_numpy()[:, None, None]).any(axis=2).argmax(axis=1)
+    likeliest = np.ascontiguousarray(buckets[:, :-1, 0].T)
+    for left, right in tile_pairs(seats):
+        for earlier, bucket in enumerate(likeliest):
+            new = (bucket[left] != bucket[right]) | (table[left] <= earlier)
+            left, right = left[new], right[new]
+        if len(left):
+            yield left, right
+
+
 def _verify(tables: CrossPolytopeTables, threshold: float, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The links among the pairs that meet in these tiles. A pair counts in the first bucket it shares, so only once."""
     for rows, vectors in _by_width(batch):
@@ -118,7 +143,7 @@ def _verify(tables: CrossPolytopeTables, threshold: float, batch: pa.RecordBatch
         squares = np.vecdot(vectors, vectors)
         here, scope = seats["bucket"].to_numpy(), seats["scope"].to_numpy()
         buckets = seats["buckets"].flatten().to_numpy().reshape(len(rows), tables.n_tables, tables.n_probes)
-        for left, right in tile_pairs(seats):
+        for left, right in _new_pairs(seats, buckets):
             parts = portions(np.full(len(left), vectors.shape[1]), _VALUES_AT_ONCE)
             products = np.concatenate([np.vecdot(vectors[left[part]], vectors[right[part]]) for part in parts])
             near = (products / np.sqrt(squares[left] * squares[right]) >= threshold) & (scope[left] == scope[right])
