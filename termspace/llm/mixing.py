@@ -58,56 +58,70 @@ def hypergeometric(good: Column, bad: Column, n_draws: Column, key: Column) -> C
 
 
 def multivariate_hypergeometric(urn: Column, n_draws: Column, key: Column) -> Column:
-    """How many balls of each colour of the array ``urn`` are taken: one colour after another, against the rest."""
+    """How many balls of each colour of the array ``urn`` are taken.
 
-    def state(taken: Column, n_left: Column, n_wanted: Column) -> Column:
-        return F.struct(taken.alias("taken"), n_left.alias("n_left"), n_wanted.alias("n_wanted"))
+    The colours are halved again and again, and each time one draw divides what is taken between the halves.
+    """
+
+    def group(first: Column, counts: Column, n_taken: Column) -> Column:
+        return F.struct(first.alias("first"), counts.alias("counts"), n_taken.alias("n_taken"))
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    def halve(whole: Column) -> Column:
+        size = F.size(whole.counts)
+        half = F.shiftright(size, 1)
+        lower, upper = F.slice(whole.counts, 1, half), F.slice(whole.counts, half + 1, size)
+        own_key = F.xxhash64(key, whole.first, size)
+        drawn = let(F.array(total(lower), total(upper)), lambda n: hypergeometric(n[0], n[1], whole.n_taken, own_key))
+
+        def halves(taken: Column) -> Column:
+            return F.array(group(whole.first, lower, taken), group(whole.first + half, upper, whole.n_taken - taken))
 
-    def take(before: Column, good: Column) -> Column:
-        bad = before.n_left - good
-        drawn = hypergeometric(good, bad, before.n_wanted, F.xxhash64(key, F.size(before.taken)))
-        return let(drawn, lambda k: state(F.concat(before.taken, F.array(k)), bad, before.n_wanted - k))
+        return F.when(size > 1, let(drawn, halves)).otherwise(F.array_repeat(whole, size))
 
-    n_balls = F.aggregate(urn, F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return F.aggregate(urn, state(F.array().cast("array<bigint>"), n_balls, n_draws), take).taken
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(urn) + 1)))
+    everything = F.array(group(F.lit(0), urn, n_draws))
+    return F.aggregate(levels, everything, lambda groups, _: F.flatten(F.transform(groups, halve))).n_taken
 
 
 def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    """Divide the ``quota`` of each ``source_no`` from 0, ``n_blocks`` in all, among shards of equal size.
+    """Divide the ``quota`` of each ``source_no``, ``n_blocks`` in all, among shards of equal size.
 
     The result has ``shard``, ``source_no``, and the ``first`` and ``count`` of that source's draws which it gets.
+    A node of the tree lists only the sources that it has blocks of, so no level holds more entries than blocks.
     """
-    low, high, counts, firsts = map(F.col, ["low", "high", "counts", "firsts"])
+    low, high, ranges = map(F.col, ["low", "high", "ranges"])
     middle = F.shiftright(low + high + 1, 1)
 
     def blocks_before(shard: Column) -> Column:
         return shard.cast("bigint") * (n_blocks // n_shards) + F.least(shard, F.lit(n_blocks % n_shards))
 
-    def node(*values: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in zip(["low", "high", "counts", "firsts"], values)))
+    def block_range(source_no: Column, first: Column, count: Column) -> Column:
+        return F.struct(source_no.alias("source_no"), first.alias("first"), count.alias("count"))
 
-    urn = quotas.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).quota.alias("counts"))
-    nodes = urn.withColumns({"low": F.lit(0), "high": F.lit(n_shards), "firsts": F.transform(counts, lambda n: n * 0)})
+    def node(start: Column, stop: Column, parts: Column) -> Column:
+        filled = F.filter(parts, lambda part: part["count"] > 0)
+        return F.struct(start.alias("low"), stop.alias("high"), filled.alias("ranges"))
+
+    def halves(taken: Column) -> Column:
+        lower = F.zip_with(ranges, taken, lambda part, n: block_range(part.source_no, part.first, n))
+        upper = F.zip_with(
+            ranges, taken, lambda part, n: block_range(part.source_no, part.first + n, part["count"] - n)
+        )
+        return F.array(node(low, middle, lower), node(middle, high, upper))
+
+    whole = block_range(F.col("source_no"), F.lit(0).cast("bigint"), F.col("quota"))
+    root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
+    nodes = root.withColumns({"low": F.lit(0), "high": F.lit(n_shards)})
     for level in range(1, (n_shards - 1).bit_length() + 1):
         wanted, key = blocks_before(middle) - blocks_before(low), F.xxhash64(F.lit(seed), low, high)
-        halves = let(
-            multivariate_hypergeometric(counts, wanted, key),
-            lambda taken: F.array(
-                node(low, middle, taken, firsts),
-                node(
-                    middle,
-                    high,
-                    F.zip_with(counts, taken, lambda count, gone: count - gone),
-                    F.zip_with(firsts, taken, lambda first, gone: first + gone),
-                ),
-            ),
-        )
-        nodes = nodes.select(F.inline(halves)).where(low < high)
+        drawn = multivariate_hypergeometric(ranges["count"], wanted, key)
+        nodes = nodes.select(F.inline(let(drawn, halves))).where(low < high)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = materialize(nodes.repartition(shuffle_partitions(quotas.sparkSession), "low"))
-    leaves = nodes.select(low.alias("shard"), "firsts", F.posexplode(counts).alias("source_no", "count"))
-    first = F.get(firsts, F.col("source_no")).alias("first")
-    return leaves.where(F.col("count") > 0).select("shard", "source_no", first, "count")
+    return nodes.select(low.alias("shard"), F.inline(ranges))
 
 
 def source_targets(

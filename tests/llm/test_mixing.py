@@ -57,6 +57,21 @@ def test_the_tree_deals_every_block_once_into_equal_shards(spark, n_shards):
     assert Counter(block[0] for block in blocks) == Counter(n % n_shards for n in range(sum(quotas)))
 
 
+@pytest.mark.parametrize("n_colours", [0, 1, 2, 3, 8, 9])
+def test_drawing_everything_empties_an_urn_of_any_length(spark, n_colours):
+    urn = list(range(n_colours))
+    draw = multivariate_hypergeometric(F.lit(urn).cast("array<bigint>"), big(sum(urn)), F.col("id"))
+    assert spark.range(1).select(draw).first()[0] == urn
+
+
+def test_the_tree_copes_with_many_small_sources_beside_a_hot_one(spark):
+    quota = F.when(F.col("id") == 0, big(5001)).otherwise(1).alias("quota")
+    ranges = split_quotas(spark.range(10_000).select(F.col("id").alias("source_no"), quota), 15_000, 50, 0).toPandas()
+    assert ranges.groupby("shard")["count"].sum().tolist() == [300] * 50
+    assert ranges.groupby("source_no")["count"].sum().tolist() == [5001] + [1] * 9999
+    assert ranges[ranges.source_no == 0]["count"].between(60, 140).all()
+
+
 @pytest.mark.parametrize("share", [0.1, 1.5, 3])
 def test_targets_equal_repeated_resharing(spark, share):
     sizes = {"B": 9000, "a": 10, "b": 0, "c": 2500, "～": 700, "😀": 4000, None: 300}
