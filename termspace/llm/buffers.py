@@ -14,6 +14,8 @@ from termspace.runtime.batches import run_bounds
 
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
 
+_BYTES_IN_CACHE = 1 << 14
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the ``distinct`` words numbered ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -68,6 +70,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_bytes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of many short byte strings, the same in every task."""
+    hashes = [np.zeros(0, np.uint64)]
+    for data, bounds in map(flat_bytes, text_portions(texts, _BYTES_IN_CACHE)):
+        positions = np.arange(1, len(data) + 1) - bounds[:-1].repeat(np.diff(bounds))
+        sums = np.cumulative_sum(scramble((positions << 8 | data).view(np.uint64)), include_initial=True)
+        hashes.append(scramble(np.diff(sums[bounds])))
+    return np.concatenate(hashes)
+
+
 def lowercase_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE) -> Words:
     """Split texts at the given ASCII characters. Bytes that are not valid UTF-8 count as U+FFFD."""
     try:

@@ -87,7 +87,7 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    encoded = PieceCodec().encode(read_table(spark, folder, "documents"), decoded=True)
+    encoded = PieceCodec().encode(read_table(spark, folder, "documents").select("doc_id", "text"), decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

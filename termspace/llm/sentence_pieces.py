@@ -1,33 +1,45 @@
 """SentencePiece encoding through a table of the corpus's distinct chunks, and decoding.
 
 A chunk is a marked word: a run of spaces and what follows up to the next space. If no piece of a model reaches
-across the start of a chunk, a text's ids are those of its chunks in order. So Spark finds the distinct chunks of the
-corpus, each is segmented once, and its ids are joined back to every position at which it stands. Texts never move.
+across the start of a chunk, a text's ids are those of its chunks in order. So each distinct chunk of the corpus is
+segmented once, and its ids are joined back to every position at which it stands:
+
+1. Each portion of consecutive rows lists its distinct chunks.
+2. The table is spread over tasks by a hash of the chunk. Each task segments what is new to it, and answers the lists.
+3. A portion's rows meet its answers, and each chunk in their texts is replaced by its ids.
+
+The table is never broadcast or collected, so it may have any size. The commonest word is asked for once per portion.
 """
 
 import os
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from termspace.llm.buffers import cut_bytes, flat_bytes, map_texts, text_portions, utf8
-from termspace.runtime.batches import list_bounds, map_batches
-from termspace.runtime.limits import broadcast_limit
-from termspace.runtime.workspace import materialize
+from termspace.llm.buffers import bounds_of, cut_bytes, flat_bytes, hash_bytes, portions, text_portions, utf8
+from termspace.llm.packing import pack, pack_batch, unpack, unpack_batch
+from termspace.runtime.batches import list_bounds, run_bounds
+from termspace.runtime.ordering import POSITION_BITS
+from termspace.runtime.skew import shuffle_partitions
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_PORTION_BYTES = 4 << 20
+# A portion is up to 65,536 consecutive rows of a partition.
+_PORTION_BITS = 16
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_REQUEST_BYTES_AT_ONCE = 2 << 20
 _BYTES_PER_CALL = 1 << 18
+_IDS = pa.list_(pa.int32())
 # Holds what normalizers change: outer and double spaces, a tab, a capital, a ligature and a combining accent.
 _NORMALIZER_PROBE = " A  \ufb01\te\u0301 "
 
@@ -49,6 +61,82 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+
+
+def _texts(rows: pa.Array) -> pa.Array:
+    return rows.field("text").cast(pa.binary()).fill_null(b"")
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches of ``number`` and ``row`` into slices of bounded size, each with the portion that it lies in."""
+    for batch in batches:
+        portion = batch["number"].to_numpy() >> _PORTION_BITS
+        stretch = flat_bytes(_texts(batch["row"]))[1][:-1] // _TEXT_BYTES_AT_ONCE
+        yield from ((int(portion[start]), batch[start:end]) for start, end in pairwise(run_bounds(portion, stretch)))
+
+
+def _distinct_chunks(parts: Iterable[pa.Array]) -> pa.Array:
+    """The distinct chunks of texts that come in parts, with at most a few times as many held on the way."""
+    held = []
+    for texts in parts:
+        held.append(_chunks(texts)[0].unique())
+        if sum(map(len, held)) > 8 * len(held[0]):
+            held = [pa.chunked_array(held).unique()]
+    return pa.chunked_array(held).unique()
+
+
+def _requests(docs: DataFrame) -> DataFrame:
+    """Each ``portion`` with its ``request`` to each part of the table. Equal chunks end up in the same partition."""
+    n_parts = shuffle_partitions(docs.sparkSession)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion, slices in groupby(_slices(batches), itemgetter(0)):
+            chunks = _distinct_chunks(_texts(rows["row"]) for _, rows in slices)
+            parts = (hash_bytes(chunks) % n_parts).astype(np.int32)
+            order = np.argsort(parts)
+            (data, cuts), bounds = flat_bytes(chunks.take(order)), run_bounds(parts[order])
+            requests = [pack(np.diff(cuts[a : b + 1]), data[cuts[a] : cuts[b]]) for a, b in pairwise(bounds)]
+            columns = [parts[order[bounds[:-1]]], np.full(len(requests), portion), pa.array(requests, pa.binary())]
+            yield pa.record_batch(columns, ["part", "portion", "request"])
+
+    requests = _numbered(docs).mapInArrow(ask, "part int, portion bigint, request binary")
+    return requests.repartitionById(n_parts, "part")
+
+
+class _TablePart:
+    """The ``chunks`` that one task has been asked for, and their ``ids``."""
+
+    def __init__(self, segment: Callable[[pa.Array], pa.Array]):
+        self._segment, self.chunks, self.ids = segment, pa.array([], pa.binary()), pa.array([], _IDS)
+
+    def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each request, its ``portion`` and the ``packed`` ids of its chunks. The ids spell out the chunks."""
+        for batch in batches:
+            for part in portions(pc.binary_length(batch["request"]).to_numpy(), _REQUEST_BYTES_AT_ONCE):
+                sizes, data = zip(*map(unpack, batch["request"][part].to_pylist()))
+                ids = self._look_up(cut_bytes(np.concatenate(data), bounds_of(np.concatenate(sizes))))
+                found = (ids[start:end] for start, end in pairwise(bounds_of(list(map(len, sizes)))))
+                answers = [pack(np.diff(list_bounds(lists)), lists.flatten().to_numpy()) for lists in found]
+                yield pa.record_batch({"portion": batch["portion"][part], "packed": answers})
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. Only those that are new to the table are segmented."""
+        n_known = len(self.chunks)
+        coded = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
+        self.chunks = coded.dictionary
+        self.ids = pa.concat_arrays([self.ids, self._segment(self.chunks[n_known:])])
+        return self.ids.take(coded.indices[n_known:])
+
+
+def _pack_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``number`` and ``row``: slices of ``packed`` rows, with their ``portion`` and their ``first`` number."""
+    for portion, rows in _slices(batches):
+        packed = pack_batch(rows.select(["row"]))
+        yield pa.record_batch({"portion": [portion], "first": rows["number"][:1], "packed": [packed]})
+
+
 class PieceCodec:
     """Encodes and decodes columns exactly as the SentencePiece model at ``path`` does.
 
@@ -69,44 +157,47 @@ class PieceCodec:
             raise ValueError(f"{path} has no byte fallback")
 
     def chunk_table(self, docs: DataFrame) -> DataFrame:
-        """The ``chunk`` and ``ids`` of the chunks of ``text`` that several portions of the corpus need.
+        """The ``chunk`` and ``ids`` of every distinct chunk of ``text``. Null and empty texts have none."""
 
-        The table is certain to fit the broadcast limit: if it would not, the chunks that the fewest portions need are
-        left out. Those, and the chunks that only one portion needs, are segmented where they occur.
-        """
+        def of_part(requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table, n_listed = _TablePart(self.segment), 0
+            for _ in table.answer(requests):
+                yield pa.record_batch({"chunk": table.chunks[n_listed:], "ids": table.ids[n_listed:]})
+                n_listed = len(table.chunks)
 
-        def distinct_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for texts in text_portions(batch[0], _PORTION_BYTES):
-                    yield pa.record_batch([_chunks(texts)[0].unique()], ["chunk"])
-
-        needs = docs.select(utf8(F.col("text")).alias("text")).mapInArrow(distinct_chunks, "chunk binary")
-        shared = materialize(needs.groupBy("chunk").agg(F.count("*").alias("uses")).where(F.col("uses") > 1))
-        # A byte gives at most one id of four bytes, and a row has two offsets.
-        most_bytes = F.sum(5 * F.length("chunk") + 8)
-        level = F.floor(4 * F.log2("uses")).alias("level")
-        levels = shared.groupBy(level).agg(most_bytes).orderBy(F.desc("level")).collect()
-        totals, limit = accumulate(size for _, size in levels), broadcast_limit(docs.sparkSession)
-        fitting = [row.level for row, total in zip(levels, totals) if total <= limit]
-        chosen = shared.where(level.isin(fitting)).select("chunk")
-        return map_batches(chosen, lambda batch: [self._segment(batch["chunk"])], "ids array<int>")
+        return _requests(docs.select("text")).mapInArrow(of_part, "chunk binary, ids array<int>")
 
     def encode(self, docs: DataFrame, begin: bool = False, end: bool = True, decoded: bool = False) -> DataFrame:
-        """Add the ``ids`` of each whole ``text``, with the model's begin and end ids if asked. Null counts as empty.
+        """Add the ``ids`` of each whole ``text``, with the model's begin and end ids if asked.
+
+        With ``decoded``, the same pass adds a column of that name: what the ids decode to. The rows are read twice
+        and shuffled once, compressed; those of a partition stay together and in order.
 
-        With ``decoded``, the same pass adds a column of that name: what the ids decode to.
+        A null text is encoded as empty and stays null, and a text may have any length. Every row gives one, repeated
+        rows too, so an empty table gives none. Columns named like the added ones are replaced; others are unchanged.
         """
-        table = self.chunk_table(docs).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
 
-        def encode_portion(texts: pa.Array) -> pa.Array:
-            ids = self._join_ids(texts, shared, begin, end)
-            return pa.StructArray.from_arrays([ids, self._decode(ids)] if decoded else [ids], list(kinds))
+        def answer(requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _TablePart(self.segment).answer(requests)
 
-        kinds = {"ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
-        returns = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-        result = map_texts(F.col("text"), encode_portion, returns, _PORTION_BYTES)
-        return docs.withColumns({name: result[name] for name in kinds})
+        def add_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, table in self._rows_with_tables(batches):
+                ids = self._join_ids(_texts(rows), table, begin, end)
+                yield pa.record_batch({"row": rows, "ids": ids} | ({"decoded": self._decode(ids)} if decoded else {}))
+
+        numbered = _numbered(docs)
+        packed = numbered.mapInArrow(_pack_rows, "portion bigint, first bigint, packed binary")
+        answers = _requests(docs).mapInArrow(answer, "portion bigint, packed binary")
+        # All portions of a partition go the same way, so a retry that reorders its rows cannot lose or repeat any.
+        origin = F.shiftright("portion", POSITION_BITS - _PORTION_BITS).cast("int")
+        both = packed.unionByName(answers, allowMissingColumns=True)
+        met = both.repartitionById(shuffle_partitions(docs.sparkSession), origin)
+        added = StructType.fromDDL("ids array<int>, decoded string" if decoded else "ids array<int>")
+        schema, complete = StructType([numbered.schema["row"], *added]), F.col("row")
+        for name in added.names:
+            complete = complete.withField(name, F.col(name))
+        encoded = met.sortWithinPartitions("portion", F.asc_nulls_first("first")).mapInArrow(add_ids, schema)
+        return encoded.select(complete.alias("row")).select("row.*")
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids. A null list gives the empty text, and null ids are skipped."""
@@ -116,26 +207,52 @@ class PieceCodec:
 
         return F.arrow_udf(decode_batch, "string")(F.array_compact(ids.cast("array<int>")))
 
-    def _segment(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each chunk. The model puts back the first space, except into an empty text."""
-        lone_space, kind = [self._model.piece_to_id(MARKER)], pa.list_(pa.int32())
-        parts = [pa.array([], kind)]
+    def segment(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some chunks. The model puts back the first space, except into an empty text."""
+        lone_space, parts = [self._model.piece_to_id(MARKER)], [pa.array([], _IDS)]
         for part in text_portions(chunks, _BYTES_PER_CALL):
             lists = self._model.encode([chunk[1:] for chunk in part.to_pylist()], num_threads=1)
-            parts.append(pa.array([ids or lone_space for ids in lists], kind))
+            parts.append(pa.array([ids or lone_space for ids in lists], _IDS))
         return pa.concat_arrays(parts)
 
-    def _join_ids(self, texts: pa.Array, shared: Broadcast, begin: bool, end: bool) -> pa.Array:
-        known_chunks, known_ids = shared.value
+    def _spellings(self) -> pa.Array:
+        """The bytes that each id stands for within a chunk."""
+
+        def spelling(number: int) -> bytes:
+            piece = self._model.id_to_piece(number)
+            return bytes([int(piece[1:-1], 16)]) if self._model.is_byte(number) else piece.replace(MARKER, " ").encode()
+
+        return pa.array(map(spelling, range(self._model.get_piece_size())), pa.binary())
+
+    def _rows_with_tables(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+        """From each portion's answers followed by its rows: slices of rows, with the ``chunk`` and ``ids`` for them."""
+        spellings = self._spellings()
+        arrivals = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        table = pa.record_batch({"chunk": pa.array([], pa.binary()), "ids": pa.array([], _IDS)})
+        for (_, are_answers), run in groupby(arrivals, lambda arrival: (arrival["portion"], arrival["first"] is None)):
+            if are_answers:
+                sizes, ids = map(np.concatenate, zip(*(unpack(answer["packed"]) for answer in run)))
+                (data, cuts), bounds = flat_bytes(spellings.take(ids)), bounds_of(sizes)
+                lists = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
+                table = pa.record_batch({"chunk": cut_bytes(data, cuts[bounds]), "ids": lists})
+            else:
+                yield from ((unpack_batch(rows["packed"])["row"], table) for rows in run)
+
+    def _join_ids(self, texts: pa.Array, table: pa.RecordBatch, begin: bool, end: bool) -> pa.Array:
+        """The ids of each text.
+
+        The table lacks a chunk only if it is not valid UTF-8, so that its ids spell something else, or if its row
+        fell into different portions in the two readings. Such a chunk is segmented on the spot.
+        """
         chunks, bounds = _chunks(texts)
         own = chunks.dictionary_encode()
-        # The table streams past this portion's few distinct chunks, so it needs no hash table of its own.
-        matches = pc.index_in(known_chunks, own.dictionary)
-        found = matches.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(own.dictionary)), found)
-        fresh = self._segment(own.dictionary.take(missing))
-        table = pa.concat_arrays([known_ids.filter(matches.is_valid()).cast(fresh.type), fresh])
-        placed = table.take(np.argsort(np.concatenate([found, missing]))).take(own.indices)
+        matches = pc.index_in(table["chunk"], own.dictionary)
+        entries = np.full(len(own.dictionary), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(table) + np.arange(len(missing))
+        lists = pa.concat_arrays([table["ids"], self.segment(own.dictionary.take(missing))])
+        placed = lists.take(entries).take(own.indices)
 
         ids, bounds = placed.flatten().to_numpy(), list_bounds(placed)[bounds]
         if begin:

@@ -47,12 +47,16 @@ def test_sharding_has_one_exchange(docs, plan_of):
     assert plan_of(shuffle_into_shards(docs, 3)).count("Exchange") == 1
 
 
-def test_texts_are_encoded_where_they_lie_in_one_call(docs, plan_of):
-    plan = plan_of(PieceCodec().encode(docs, decoded=True))
-    assert "Exchange" not in plan and plan.count("compute_portions(") == 1
+def encoded(docs):
+    return PieceCodec().encode(docs, decoded=True)
 
 
-@pytest.mark.parametrize("operator", [JaccardJoin().classes, mixed, find_secrets])
+def test_encoding_moves_chunks_and_texts_once_each_and_broadcasts_nothing(docs, stored_plans, plan_of):
+    plan = plan_of(encoded(docs))
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan and not stored_plans
+
+
+@pytest.mark.parametrize("operator", [JaccardJoin().classes, mixed, find_secrets, encoded])
 def test_retried_tasks_change_nothing(spark, operator):
     # The tokens are made up.
     texts = [f"{reworded(prose(number % 9, 200), number % 20)} token=made-up-{number % 7}" for number in range(60)]

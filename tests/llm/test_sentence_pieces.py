@@ -2,11 +2,14 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from termspace.llm import queries
+from termspace.llm.packing import pack, unpack
 from termspace.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, run_sql, table_of
@@ -38,15 +41,54 @@ def test_begin_ids_and_separate_decoding(spark, library):
     assert rows_of(lists.select(codec.decode(F.col("ids")))) == [("",), ("",), ("one",)]
 
 
-def test_the_table_holds_each_shared_chunk_once(spark, library):
-    docs = documents(spark, [f"in  all only{n}" for n in range(30)])
-    table = {bytes(row.chunk): row.ids for row in PieceCodec().chunk_table(docs).collect()}
-    assert table == {b" in": library.encode("in"), b"  all": library.encode(" all")}
+def test_the_table_holds_every_distinct_chunk_once(spark, any_room, library):
+    docs = documents(spark, [None, "", *(f"in  all only{n}" for n in range(900))])
+    chunks = sorted([" in", "  all", *(f" only{n}" for n in range(900))])
+    assert rows_of(PieceCodec().chunk_table(docs)) == [(chunk.encode(), library.encode(chunk[1:])) for chunk in chunks]
 
 
-def test_the_table_keeps_within_the_broadcast_limit(spark, cramped):
-    table = PieceCodec().chunk_table(documents(spark, [prose(seed, 6) for seed in range(900)])).toArrow()
-    assert 0 < table.nbytes <= 2000
+def test_each_distinct_chunk_is_segmented_once_when_nothing_fits_a_broadcast(spark, cramped, library):
+    n_segmented = spark.sparkContext.accumulator(0)
+
+    class CountingCodec(PieceCodec):
+        def segment(self, chunks):
+            n_segmented.add(len(chunks))
+            return super().segment(chunks)
+
+    texts = [f"the {prose(seed, 12)}" for seed in range(900)]
+    encoded = rows_of(CountingCodec().encode(documents(spark, texts)).select("doc_id", "ids"))
+    assert encoded == list(enumerate(library.encode(texts, add_eos=True)))
+    assert n_segmented.value == len({word for text in texts for word in text.split()}) > 3000
+
+
+def test_rows_come_back_as_they_were(spark, cramped):
+    broken = F.when(F.col("doc_id") == 5, F.unhex(F.lit("61FF2062")).cast("string")).otherwise(F.col("text"))
+    extra = {"text": broken, "at": F.timestamp_micros("doc_id"), "tags": F.create_map("doc_id", F.array("source"))}
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS)).drop("ids").withColumns(extra)
+    comparable = {"text": F.hex("text"), "tags": F.to_json("tags")}
+    encoded = PieceCodec().encode(docs.union(docs)).drop("ids")
+    assert rows_of(encoded.withColumns(comparable)) == rows_of(docs.union(docs).withColumns(comparable))
+
+
+def test_ids_are_exact_when_rows_change_places_between_the_readings(spark, library):
+    def reshuffled(batches):
+        rows = pa.concat_batches(batches)
+        yield rows.take(np.random.default_rng().permutation(len(rows)))
+
+    docs = spark.range(70_000, numPartitions=1).select(F.concat(F.lit("word "), "id").alias("text"))
+    encoded = PieceCodec().encode(docs.mapInArrow(reshuffled, docs.schema), end=False).toArrow().to_pydict()
+    assert len(set(encoded["text"])) == 70_000 and encoded["ids"] == library.encode(encoded["text"])
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_the_library_encodes_them(spark, library):
+    broken = spark.range(1).select(F.unhex(F.lit("61FF2062E2")).cast("string").alias("text"))
+    assert PieceCodec().encode(broken, end=False).select("ids").first().ids == library.encode(b"a\xff b\xe2")
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 70_000, 2**40])
+def test_packed_integers_come_back(largest):
+    arrays = [np.array([largest, 0, largest // 3]), np.zeros(0, int), np.arange(1000)[::2]]
+    assert [array.tolist() for array in unpack(pack(*arrays))] == [array.tolist() for array in arrays]
 
 
 def test_a_model_with_pieces_across_words_is_refused(tmp_path, library):
