@@ -3,9 +3,13 @@
 A word's vector is the sum of the embeddings of its character n-grams and of the word itself. A text's vector is the
 average over its words, and a linear softmax classifies it. Embeddings and softmax are trained together. A misspelling
 that was never seen still shares most of its n-grams with the word it stands for.
+
+Every subword is hashed to a row of one large table. A training step updates the rows that its texts use.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +25,7 @@ from termspace.llm.buffers import (
     flat_bytes,
     lowercase_words,
     map_texts,
+    portions,
     scramble,
     text_portions,
 )
@@ -38,6 +43,12 @@ _BLANK_WORDS = 30
 _DEVIATIONS_DOWN = 2.6
 _DEVIATIONS_UP = 2
 _PORTION_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
+# How large an embedding may grow without any evidence, beside one with the strongest.
+_LEAST_SCALE = 0.02
+_RATE = 0.1
+_TABLE_RATE = 0.5
+_FEWEST_PASSES = 3
 
 
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,92 +97,127 @@ def _evidence(examples: Examples) -> np.ndarray:
     return np.log(np.maximum(at_least / at_most[::-1], 1).max(axis=0))
 
 
-def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text number, vocabulary entry and share in the text's average of each subword that is in the vocabulary."""
-    entries = np.full(_N_BUCKETS, -1, np.int32)
-    entries[vocabulary] = np.arange(len(vocabulary))
-    parts, first = [], 0
-    for portion in text_portions(texts, _PORTION_BYTES):
-        words = lowercase_words(portion, SEPARATORS)
-        owners, buckets = map(np.concatenate, zip(*_subwords(words.distinct)))
-        known = np.flatnonzero(entries[buckets] >= 0)
-        known = known[np.argsort(owners[known], kind="stable")]
-        n_known = np.bincount(owners[known], minlength=len(words.distinct))
-        rows, codes, counts = _word_counts(words)
-        use, number = enumerate_runs(n_known[codes])
-        entry = entries[buckets[known[bounds_of(n_known)[codes[use]] + number]]]
-        pairs, merged = np.unique(rows[use] << 32 | entry, return_inverse=True)
-        shares = np.bincount(merged, counts[use]) / _divisors(words)[pairs >> 32]
-        parts.append((first + (pairs >> 32), pairs & 0xFFFFFFFF, shares))
-        first += len(portion)
-    return tuple(map(np.concatenate, zip(*parts)))
-
-
 def _divisors(words: Words) -> np.ndarray:
     """Averages are per hundred words, which keeps the vectors of rare but telling words near unit length."""
     return (np.diff(words.bounds) + _BLANK_WORDS) / 100
 
 
+def _probabilities(pulls: np.ndarray, bias: float, texts: pa.Array) -> np.ndarray:
+    """The softmax's probability of label 1, given what each bucket and the bias add to its log-odds."""
+    words = lowercase_words(texts, SEPARATORS)
+    n_words = len(words.distinct)
+    by_word = sum(np.bincount(owners, pulls[buckets], n_words) for owners, buckets in _subwords(words.distinct))
+    rows, _ = enumerate_runs(np.diff(words.bounds))
+    return sigmoid(np.bincount(rows, by_word[words.codes], len(texts)) / _divisors(words) + bias)
+
+
+class _Batch:
+    """Some texts as bags of words, and their distinct words as bags of the subwords in ``buckets``."""
+
+    def __init__(self, texts: pa.Array):
+        words = lowercase_words(texts, SEPARATORS)
+        rows, codes, counts = _word_counts(words)
+        owners, buckets = map(np.concatenate, zip(*_subwords(words.distinct)))
+        is_used = np.zeros(_N_BUCKETS, bool)
+        is_used[buckets] = True
+        self.buckets = np.flatnonzero(is_used).astype(np.int32)
+        self._entries = (np.cumsum(is_used, dtype=np.int32) - 1)[buckets[np.argsort(owners, kind="stable")]]
+        self._word_bounds = bounds_of(np.bincount(owners))
+        self._rows, self._codes, self._n_texts = rows.astype(np.int32), codes.astype(np.int32), len(texts)
+        self._shares = (counts / _divisors(words)[rows]).astype(np.float32)
+
+    def averages(self, by_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the average over its words of the sum of their subwords' values."""
+        by_word = np.add.reduceat(by_bucket.take(self._entries), self._word_bounds[:-1])
+        return np.bincount(self._rows, self._shares * by_word[self._codes], self._n_texts)
+
+    def gradient(self, by_text: np.ndarray) -> np.ndarray:
+        """From a gradient by the ``averages``, that by the subwords' values."""
+        by_word = np.bincount(self._codes, self._shares * by_text[self._rows])
+        return np.bincount(self._entries, by_word.repeat(np.diff(self._word_bounds))).astype(np.float32)
+
+
+class _EmbeddingTable:
+    """A vector for every bucket, under training. Each is ``scales`` times a vector that decays like all others.
+
+    Only the rows of a batch are updated, each at a rate that falls with its past gradients (Duchi et al., 2011).
+    """
+
+    def __init__(self, scales: np.ndarray, batches: list[_Batch], decay: float):
+        self._scales, self._squares = scales, np.full(_N_BUCKETS, decay**2, np.float32)
+        self._unscaled = np.zeros((_N_BUCKETS, _EMBEDDING_WIDTH), np.float32)
+        n_visits = np.zeros(_N_BUCKETS, np.float32)
+        for batch in batches:
+            n_visits[batch.buckets] += 1
+        self.used = np.flatnonzero(n_visits)
+        # A row decays only when it is visited, so it then takes its share of a whole pass.
+        self._decays = decay / np.maximum(n_visits, 1)
+
+    def rows(self, buckets: np.ndarray) -> np.ndarray:
+        return self._unscaled.take(buckets, axis=0) * self._scales[buckets, None]
+
+    def update(self, buckets: np.ndarray, gradients: np.ndarray) -> None:
+        unscaled = self._unscaled.take(buckets, axis=0)
+        gradients = gradients * self._scales[buckets, None] + self._decays[buckets, None] * unscaled
+        self._squares[buckets] = squares = self._squares[buckets] + np.einsum("ij,ij->i", gradients, gradients)
+        self._unscaled[buckets] = unscaled - gradients * (_TABLE_RATE / np.sqrt(squares))[:, None]
+
+
 class ToxicityModel(NamedTuple):
-    """The hash buckets that have an embedding, those embeddings, and the softmax layer."""
+    """The embeddings of the hash ``buckets`` that training met, and the softmax layer. Other buckets have zeros."""
 
-    vocabulary: np.ndarray
+    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def fit(
-        cls, examples: Examples, max_subwords: int = 5000, n_steps: int = 200, decay: float = 0.3, seed: int = 0
-    ) -> "ToxicityModel":
-        """Train on toxic (label 1) and clean texts, giving both classes equal weight.
+    def fit(cls, examples: Examples, n_steps: int = 80, decay: float = 0.3, seed: int = 0) -> "ToxicityModel":
+        """Train on toxic (label 1) and clean texts, giving both classes equal weight, for at least ``n_steps``.
 
-        A few words make a text toxic, and a model free to use all the others would learn the examples by heart. So
-        only the ``max_subwords`` subwords that lean most clearly to one class get an embedding, and ``decay``
-        pulls it to zero the harder, the weaker that evidence is.
+        Every subword of the examples learns a vector. But a few words make a text toxic, and a model that used all
+        others as freely would learn the examples by heart. So ``decay`` pulls a vector to zero the harder, the less
+        clearly its subword leans to one class.
 
         Without examples of both classes, every text gets the smoothed share of label 1; with none at all, 0.5.
         """
         random = np.random.default_rng(seed)
-        output = random.normal(0, 0.1, (_EMBEDDING_WIDTH, len(CLASSES)))
+        output = random.normal(0, 0.1, (_EMBEDDING_WIDTH, len(CLASSES))).astype(np.float32)
         if not examples.has_both_classes:
             bias = np.array([0, examples.prior_log_odds])
             return cls(np.zeros(0, np.int64), np.zeros((0, _EMBEDDING_WIDTH)), output, bias)
-        evidence = _evidence(examples)
-        leaning = np.flatnonzero(evidence > 0)
-        vocabulary = leaning[np.argsort(-evidence[leaning], kind="stable")[:max_subwords]]
-        scale = evidence[vocabulary, None] / evidence.max()
-        rows, entries, shares = _bags(examples.texts, vocabulary)
-
-        labels = examples.labels
-        importance = len(labels) / 2 / np.bincount(labels)[labels]
-        unscaled, bias = random.normal(0, 0.01, (len(vocabulary), _EMBEDDING_WIDTH)), np.zeros(len(CLASSES))
-        optimizer = Adam([unscaled, output, bias], 0.1, n_steps)
-        for _ in range(n_steps):
-            model = cls(vocabulary, unscaled * scale, output, bias)
-            log_odds = np.bincount(rows, shares * model._pulls()[entries], len(labels)) + bias[1] - bias[0]
-            errors = (sigmoid(log_odds) - labels) * importance
-            at_classes = np.outer(np.bincount(entries, shares * errors[rows], len(vocabulary)), [-1, 1])
-            at_unscaled = at_classes @ output.T * scale + decay * unscaled
-            at_output = model.embeddings.T @ at_classes + decay * output
-            optimizer.update([at_unscaled, at_output, errors.sum() * np.array([-1, 1])])
-        return cls(vocabulary, unscaled * scale, output, bias)
+        labels, order = examples.labels, random.permutation(len(examples.labels))
+        members = [order[part] for part in portions(pc.binary_length(examples.texts).to_numpy()[order], _BATCH_BYTES)]
+        batches = [_Batch(examples.texts.take(rows)) for rows in members]
+        evidence, n_steps = _evidence(examples), max(n_steps, _FEWEST_PASSES * len(batches))
+        table = _EmbeddingTable(np.maximum(evidence / max(evidence.max(), 1), _LEAST_SCALE), batches, decay)
+
+        importance, bias = len(labels) / 2 / np.bincount(labels)[labels], np.zeros(len(CLASSES))
+        optimizer, towards_toxic = Adam([output, bias], _RATE, n_steps), np.float32([-1, 1])
+        for rows, batch in islice(cycle(zip(members, batches)), n_steps):
+            vectors, direction = table.rows(batch.buckets), output @ towards_toxic
+            log_odds = batch.averages(vectors @ direction) + bias @ towards_toxic
+            errors = (sigmoid(log_odds) - labels[rows]) * importance[rows]
+            at_pulls = batch.gradient(errors)
+            table.update(batch.buckets, np.outer(at_pulls, direction))
+            at_output = np.outer(at_pulls @ vectors, towards_toxic) + decay * len(rows) / len(labels) * output
+            optimizer.update([at_output, errors.sum() * towards_toxic])
+        return cls(table.used, table.rows(table.used), output, bias)
 
     def score(self, text: Column) -> Column:
-        """The probability that each text is toxic, from all of its words. Null or no words give the bias alone."""
-        return map_texts(text, lambda texts: pa.array(self.probabilities(texts)), "double", _PORTION_BYTES)
+        """The probability that each text is toxic, from all of its words. Null or no words give the bias alone.
+
+        A score depends on its text alone, however long, so repeated rows score alike and an empty table gives none.
+        """
+        scorer = self._scorer()
+        return map_texts(text, lambda texts: pa.array(scorer(texts)), "double", _PORTION_BYTES)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """``score`` for texts that are at hand."""
+        return self._scorer()(texts)
+
+    def _scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """The layer is linear, so it may precede the average. That leaves one number per bucket for tasks: 8 MiB."""
         pulls = np.zeros(_N_BUCKETS, np.float32)
-        pulls[self.vocabulary] = self._pulls()
-        words = lowercase_words(texts, SEPARATORS)
-        n_words = len(words.distinct)
-        by_word = sum(np.bincount(owners, pulls[buckets], n_words) for owners, buckets in _subwords(words.distinct))
-        rows, _ = enumerate_runs(np.diff(words.bounds))
-        averages = np.bincount(rows, by_word[words.codes], len(texts)) / _divisors(words)
-        return sigmoid(averages + self.bias[1] - self.bias[0])
-
-    def _pulls(self) -> np.ndarray:
-        """What each embedding adds to the softmax's log-odds. The layer is linear, so it may precede the average."""
-        return self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        pulls[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        return partial(_probabilities, pulls, self.bias[1] - self.bias[0])

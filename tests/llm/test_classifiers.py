@@ -1,12 +1,14 @@
 import random
+import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termspace.llm import queries
-from termspace.llm.quality import CHUNK_BYTES, QualityModel
+from termspace.llm.quality import CHUNK_BYTES, CHUNK_STRIDE, FILTER_BYTES, REPEAT_BYTES, QualityModel
 from termspace.llm.toxicity import ToxicityModel
 from termspace.llm.training import Examples, sample_examples
 from tests.llm.corpus import ODD_TEXTS, as_bytes, document_rows, documents, prose, with_clashing_columns, write_tables
@@ -44,6 +46,59 @@ def toxicity():
     return ToxicityModel.fit(examples(prose, insulting))
 
 
+def splitmix(value):
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_subwords(text):
+    """For each word of a text, the buckets of its n-grams and of itself."""
+    for word in re.findall(r"""[^\x20\x09-\x0D"'(),.:;?!\[\]{}<>|/]+""", text.lower()):
+        codes = list(map(ord, f"<{word}>"))
+        grams = [codes[start : start + size] for size in range(3, 7) for start in range(len(codes) - size + 1)]
+        hashes = [sum(code * 0x9E3779B97F4A7C15**at for at, code in enumerate(reversed(gram))) for gram in grams]
+        hashes.append(sum(splitmix(code + (at << 32)) for at, code in enumerate(codes)))
+        yield [splitmix(value % 2**64) % 2**21 for value in hashes]
+
+
+def plain_toxicity(model, text):
+    vectors, blank = dict(zip(model.buckets.tolist(), model.embeddings)), np.zeros(len(model.output))
+    words = [sum(vectors.get(bucket, blank) for bucket in buckets) for buckets in plain_subwords(text)]
+    odds = np.exp(100 * sum(words, blank) / (len(words) + 30) @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
+def plain_quality(model, text):
+    data, features = text.encode(), []
+    last = max(len(data) - CHUNK_BYTES, 0)
+    for chunk in (data[start : start + CHUNK_BYTES] for start in [*range(0, last, CHUNK_STRIDE), last]):
+        inputs = model.embeddings[[*chunk, *[256] * (CHUNK_BYTES - len(chunk))]].astype(float)
+        for end in range(REPEAT_BYTES, len(chunk) + 1):
+            if chunk[end - REPEAT_BYTES : end] in chunk[: end - 1]:
+                inputs[end - 1] += model.repeat_embedding
+        windows = [inputs[at : at + FILTER_BYTES].ravel() for at in range(CHUNK_BYTES - FILTER_BYTES + 1)]
+        pooled = np.max([window @ model.filters for window in windows], axis=0)
+        features.append(np.maximum(pooled @ model.hidden + model.hidden_bias, 0))
+    return 1 / (1 + np.exp(-(np.mean(features, axis=0) @ model.output + model.output_bias[0])))
+
+
+@pytest.mark.parametrize("name, plain_score", [("quality", plain_quality), ("toxicity", plain_toxicity)])
+def test_scores_equal_those_of_a_plain_loop(spark, request, name, plain_score):
+    mixed = [f"{prose(seed, 9 * seed)} {junk(seed)[: 40 * seed]} gr0bnik, (VEXHULK)" for seed in range(12)]
+    texts = [None, "", " \t", "é 語😀", *mixed, *map(insulting, range(3)), *map(junk, range(3))]
+    model = request.getfixturevalue(name)
+    scores = [score for _, score in rows_of(documents(spark, texts).select("doc_id", model.score(F.col("text"))))]
+    np.testing.assert_allclose(scores, [plain_score(model, text or "") for text in texts], rtol=1e-3, atol=1e-12)
+
+
+def test_every_subword_of_the_examples_learns_a_vector(toxicity):
+    texts = examples(prose, insulting).texts.to_pylist()
+    met = {bucket for text in texts for buckets in plain_subwords(text.decode()) for bucket in buckets}
+    assert set(toxicity.buckets.tolist()) == met and len(met) > 10_000
+    assert toxicity.embeddings.any(axis=1).all()
+
+
 def test_the_network_tells_unseen_junk_from_prose(quality):
     assert (quality.probabilities(as_bytes(map(prose, range(500, 560)))) > 0.5).all()
     assert (quality.probabilities(as_bytes(map(junk, range(500, 560)))) < 0.3).mean() >= 0.95
@@ -129,20 +184,29 @@ def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     assert len(sample_examples(docs, labels, "good", max_rows=10).texts) == 10
 
 
-def test_held_out_labels_change_no_score(spark, tmp_path_factory):
+@pytest.mark.parametrize(
+    "scores, n_folds, fold", [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 3, 1)], ids=["quality", "toxic"]
+)
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, scores, n_folds, fold):
     rows = document_rows([insulting(n) if n % 4 == 0 else prose(n) for n in range(80)])
-    held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(80)]
+    held_out = [zlib.crc32(str(n).encode()) % n_folds == fold for n in range(80)]
 
     def report(flipped):
-        labels = [(n, 1, int((n % 4 == 0) != (flipped and held_out[n]))) for n in range(80)]
-        folder = write_tables(tmp_path_factory.mktemp("tables"), documents=rows, labels=labels)
-        return rows_of(queries.toxicity_scores(spark, folder))
+        labels = [(n, *[int((n % 4 == 0) != (flipped and held_out[n]))] * 2) for n in range(80)]
+        return rows_of(scores(spark, write_tables(tmp_path_factory.mktemp("tables"), documents=rows, labels=labels)))
 
     honest = report(flipped=False)
     assert honest == report(flipped=True)
     assert [row[1] for row in honest] == held_out
 
 
+@pytest.mark.parametrize("classifier, threshold", [(queries.QUALITY, 0.3), (queries.TOXICITY, 0.7)])
+def test_a_score_at_the_threshold_predicts_label_one(spark, tmp_path, classifier, threshold):
+    reads_its_score = SimpleNamespace(fit=lambda _: SimpleNamespace(score=lambda text: text.cast("double")))
+    folder = write_tables(tmp_path, documents=document_rows(map(str, [0, threshold - 1e-9, threshold, 1])))
+    assert [row[3] for row in rows_of(classifier._replace(kind=reads_its_score).report(spark, folder))] == [0, 0, 1, 1]
+
+
 @pytest.mark.parametrize("classifier", [queries.QUALITY, queries.TOXICITY], ids=["quality", "toxic"])
 def test_held_out_accuracy_on_the_sample(spark, data_dir, classifier):
     folder = str(data_dir / "sf0.1")
