@@ -1,14 +1,18 @@
-"""Near-duplicate vectors, by multiprobe cross-polytope hashing (Andoni et al., 2015).
+"""Near-duplicate vectors, by cross-polytope hashing that adapts to how the vectors are spread.
 
-A vector is rotated by three rounds of random signs and fast Hadamard transforms, and hashed to the nearest vertex of
-the cross-polytope: its largest coordinate and that coordinate's sign. A table's bucket joins several such hashes.
 Each vector is filed under its likeliest few buckets of each table, and vectors that share one are compared exactly.
+Real embeddings do not fill the sphere, and would crowd a few buckets, so two things are done about that:
+
+* Vectors that lean one way are hashed as seen from their mean, from where they spread out again. Near duplicates
+  then span a wider angle too, so the closer a vector is to that centre, the more tables it is filed in.
+* Vectors that still crowd buckets, as those of a large cluster do, are hashed again with more rotations per bucket
+  and more tables, for as long as that is cheaper. A pair is sought at the last level at which both are filed.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,88 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termspace.functions.arrays import is_finite
-from termspace.llm.buffers import portions, scramble
+from termspace.functions.arrays import is_finite, squared_length
+from termspace.linalg.kernels import sums_by_key
+from termspace.llm.buffers import portions
 from termspace.llm.copies import LINK_SUMMARY, Copies, summarize_links
-from termspace.llm.tiles import BLOCK_LOAD, deal_into_tiles, map_tiles, tile_pairs
-from termspace.runtime.batches import map_batches, to_matrix, to_vectors
-from termspace.runtime.workspace import materialize
-
-POLYTOPE_DIMENSION = 64
+from termspace.llm.cross_polytope import CrossPolytopeTables
+from termspace.llm.tiles import BLOCK_LOAD, crowded_buckets, deal_into_tiles, map_tiles, screened_pairs, tile_partners
+from termspace.runtime.batches import list_bounds, map_batches, to_matrix, to_vectors
+from termspace.runtime.lookup import Lookup
+from termspace.runtime.workspace import materialize, materialize_and_measure
 
-_ROTATION_ROUNDS = 3
-_BUCKETS_PER_VECTOR = 16
-_TRIAL_PAIRS = 2000
 _VALUES_AT_ONCE = 1 << 18
-
-
-def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
-    current = np.divide(columns, math.sqrt(len(columns)), order="C")
-    following = np.empty_like(current)
-    for level in range(len(columns).bit_length() - 1):
-        halves, results = current.reshape(1 << level, 2, -1), following.reshape(1 << level, 2, -1)
-        np.add(halves[:, 0], halves[:, 1], out=results[:, 0])
-        np.subtract(halves[:, 0], halves[:, 1], out=results[:, 1])
-        current, following = following, current
-    return current
-
-
-def _largest_axes(coordinates: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the columns of its ``count`` entries of largest magnitude, the largest first."""
-    magnitudes, axes = np.abs(coordinates, order="C"), []
-    for _ in range(min(count, coordinates.shape[1])):
-        axes.append(magnitudes.argmax(axis=1))
-        magnitudes[np.arange(len(magnitudes)), axes[-1]] = -1
-    return np.stack(axes, axis=1)
-
-
-class CrossPolytopeTables(NamedTuple):
-    """Hash tables whose buckets join ``n_hashes`` vertices, and in which a vector takes ``n_probes`` buckets."""
-
-    n_tables: int
-    n_hashes: int
-    n_probes: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, n_vectors: int, cosine: float, miss: float, n_probes: int, seed: int) -> "CrossPolytopeTables":
-        """Tables in which unrelated vectors rarely meet, and a pair at ``cosine`` is missed with probability ``miss``.
-
-        How often such a pair meets in one table depends only on its angle, so it is measured on random pairs.
-        """
-        n_hashes = max(2, math.ceil(math.log(_BUCKETS_PER_VECTOR * (n_vectors + 1), 2 * POLYTOPE_DIMENSION)))
-        one = cls(1, n_hashes, n_probes, seed)
-        first, noise = np.random.default_rng(seed).normal(size=(2, _TRIAL_PAIRS, POLYTOPE_DIMENSION))
-        second = cosine * first + math.sqrt(1 - cosine**2) * noise
-        n_missed = (one.buckets(first)[:, :, None] != one.buckets(second)[:, None, :]).all(axis=(1, 2)).sum()
-        return one._replace(n_tables=math.ceil(math.log(miss, (n_missed + 1) / (_TRIAL_PAIRS + 2))))
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """For each row, its ``n_probes`` buckets of the first table, then those of the next, and so on."""
-        height = max(POLYTOPE_DIMENSION, 1 << (vectors.shape[1] - 1).bit_length())
-        padded = np.zeros((height, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = vectors.T
-        return np.hstack([self._probes(padded, table) for table in range(self.n_tables)]).view(np.int64)
-
-    def _probes(self, columns: np.ndarray, table: int) -> np.ndarray:
-        """The buckets whose vertices fall least short of the nearest ones, by the sum of the squared shortfalls."""
-        random, n_vectors = np.random.default_rng([self.seed, table]), columns.shape[1]
-        keys, costs = np.full((n_vectors, 1), table + 1, np.uint64), np.zeros((n_vectors, 1))
-        for _ in range(self.n_hashes):
-            rotated = columns
-            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, len(columns), 1)):
-                rotated = hadamard(rotated * signs)
-            coordinates = rotated[:POLYTOPE_DIMENSION].T
-            axes = _largest_axes(coordinates, self.n_probes)
-            largest = np.take_along_axis(coordinates, axes, axis=1)
-            vertices = (2 * axes + (largest < 0)).astype(np.uint64)
-            shortfalls = (np.abs(largest[:, :1]) - np.abs(largest)) ** 2
-            keys = (scramble(keys)[:, :, None] + vertices[:, None, :]).reshape(n_vectors, -1)
-            costs = (costs[:, :, None] + shortfalls[:, None, :]).reshape(n_vectors, -1)
-            cheapest = np.argsort(costs, kind="stable")[:, : self.n_probes]
-            keys, costs = np.take_along_axis(keys, cheapest, axis=1), np.take_along_axis(costs, cheapest, axis=1)
-        return keys
+# A mean is taken as if this many zeros were among the vectors, and is ignored if it is then shorter than this.
+_BLANK_VECTORS = 256
+_SHORTEST_CENTRE = 0.25
+# Vectors are sorted into rings around their centre, each this much closer than the one before.
+_RING_RATIO = 0.9
+_CLOSEST_TO_CENTRE = 0.2
+_EXTRA_HASHES_PER_LEVEL = 2
 
 
 def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,12 +49,56 @@ def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _file_vectors(tables: CrossPolytopeTables, batch: pa.RecordBatch) -> list[pa.Array]:
-    buckets = np.empty((len(batch), tables.n_tables * tables.n_probes), np.int64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _centres(nodes: DataFrame, longest: float) -> Lookup:
+    """Each ``scope`` whose vectors lean one way, and its ``centre``: their mean direction, cut to ``longest``."""
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, vectors in _by_width(batch):
+                counted = np.column_stack([np.ones(len(rows)), _unit(vectors)])
+                scopes, sums = sums_by_key(batch["scope"].to_numpy()[rows], counted)
+                yield pa.record_batch({"scope": scopes, "n": sums[:, 0], "sum": to_vectors(sums[:, 1:])})
+
+    sums = nodes.select("scope", "vector").mapInArrow(partial_sums, "scope bigint, n double, sum array<double>")
+    by_axis = sums.select("scope", "n", F.posexplode("sum").alias("axis", "sum")).groupBy("scope", "axis")
+    values = by_axis.agg((F.sum("sum") / (F.sum("n") + _BLANK_VECTORS)).alias("value"))
+    means = values.groupBy("scope").agg(F.sort_array(F.collect_list(F.struct("axis", "value"))).value.alias("mean"))
+    length = F.col("length")
+    measured = means.withColumn("length", F.sqrt(squared_length(F.col("mean"))))
+    centre = F.transform("mean", lambda value: value * F.least(F.lit(1.0), longest / length))
+    leaning = measured.where(F.least(length, F.lit(longest)) >= _SHORTEST_CENTRE)
+    return Lookup(leaning.select("scope", centre.alias("centre")), "scope")
+
+
+def _file_vectors(by_ring: list[CrossPolytopeTables], batch: pa.RecordBatch) -> list[pa.Array]:
+    """Each vector's ring, and its buckets in the tables for that ring."""
+    rings, numbers, buckets = np.zeros(len(batch), np.int32), [], []
     for rows, vectors in _by_width(batch):
-        for part in portions(np.full(len(rows), vectors.shape[1]), _VALUES_AT_ONCE):
-            buckets[rows[part]] = tables.buckets(vectors[part])
-    return [to_vectors(buckets ^ batch["scope"].to_numpy()[:, None])]
+        centres, offsets = batch["centre"].take(rows), _unit(vectors)
+        offsets[centres.is_valid().to_numpy(zero_copy_only=False)] -= to_matrix(centres.drop_null(), vectors.shape[1])
+        steps = np.log(np.linalg.norm(offsets, axis=1)) / math.log(_RING_RATIO)
+        rings[rows] = np.ceil(steps.round(6)).clip(0, len(by_ring) - 1)
+        for ring in np.unique(rings[rows]):
+            members = np.flatnonzero(rings[rows] == ring)
+            for part in portions(np.full(len(members), vectors.shape[1]), _VALUES_AT_ONCE):
+                numbers.append(rows[members[part]])
+                buckets.append(to_vectors(by_ring[ring].buckets(offsets[members[part]])))
+    lists = pa.concat_arrays(buckets).take(np.argsort(np.concatenate(numbers)))
+    bounds = list_bounds(lists)
+    in_scope = lists.flatten().to_numpy() ^ batch["scope"].to_numpy().repeat(np.diff(bounds))
+    return [rings, pa.ListArray.from_arrays(bounds, in_scope)]
+
+
+def _buckets_by_table(lists: pa.Array, n_probes: int) -> np.ndarray:
+    """Buckets by row, table and probe. In tables that a row is not filed in, it has a bucket of its own."""
+    sizes = np.diff(list_bounds(lists))
+    buckets = np.arange(len(lists))[:, None].repeat(sizes.max(), axis=1)
+    buckets[np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy()
+    return buckets.reshape(len(lists), -1, n_probes)
 
 
 def _first_shared_bucket(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -124,32 +108,106 @@ def _first_shared_bucket(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(shared[first_table], left[first_table], np.iinfo(np.int64).max).min(axis=1)
 
 
-def _new_pairs(seats: pa.RecordBatch, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of these tiles, less those that share their likeliest bucket of an earlier table and so met there."""
-    table = (buckets == seats["bucket"].to_numpy()[:, None, None]).any(axis=2).argmax(axis=1)
-    likeliest = np.ascontiguousarray(buckets[:, :-1, 0].T)
-    for left, right in tile_pairs(seats):
-        for earlier, bucket in enumerate(likeliest):
-            new = (bucket[left] != bucket[right]) | (table[left] <= earlier)
-            left, right = left[new], right[new]
-        if len(left):
-            yield left, right
+def _candidates(seats: pa.RecordBatch, vectors: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of these tiles that include a host, less those that single precision can tell are not near."""
+    rough, scope = _unit(vectors).astype(np.float32), seats["scope"].to_numpy()
+    floor = threshold - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    is_guest = seats["is_guest"].to_numpy(zero_copy_only=False)
+    for left, right in screened_pairs(*tile_partners(seats), lambda some, more: rough[some] @ rough[more].T >= floor):
+        wanted = ~(is_guest[left] & is_guest[right]) & (scope[left] == scope[right])
+        yield left[wanted], right[wanted]
 
 
-def _verify(tables: CrossPolytopeTables, threshold: float, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _verify(threshold: float, n_probes: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The links among the pairs that meet in these tiles. A pair counts in the first bucket it shares, so only once."""
     for rows, vectors in _by_width(batch):
-        seats = batch.take(rows)
-        squares = np.vecdot(vectors, vectors)
-        here, scope = seats["bucket"].to_numpy(), seats["scope"].to_numpy()
-        buckets = seats["buckets"].flatten().to_numpy().reshape(len(rows), tables.n_tables, tables.n_probes)
-        for left, right in _new_pairs(seats, buckets):
-            parts = portions(np.full(len(left), vectors.shape[1]), _VALUES_AT_ONCE)
-            products = np.concatenate([np.vecdot(vectors[left[part]], vectors[right[part]]) for part in parts])
-            near = (products / np.sqrt(squares[left] * squares[right]) >= threshold) & (scope[left] == scope[right])
-            left, right = left[near], right[near]
-            counts_here = _first_shared_bucket(buckets[left], buckets[right]) == here[left]
-            yield summarize_links(seats, left[counts_here], right[counts_here])
+        seats, squares = batch.take(rows), np.vecdot(vectors, vectors)
+        here, buckets = seats["bucket"].to_numpy(), _buckets_by_table(seats["buckets"], n_probes)
+        table = (buckets == here[:, None, None]).any(axis=2).argmax(axis=1)
+        likeliest = np.ascontiguousarray(buckets[:, :-1, 0].T)
+        for left, right in _candidates(seats, vectors, threshold):
+            # Most pairs that met before did so in their likeliest bucket, which is quick to see.
+            for earlier, bucket in enumerate(likeliest):
+                new = (bucket[left] != bucket[right]) | (table[left] <= earlier)
+                left, right = left[new], right[new]
+            for part in portions(np.full(len(left), vectors.shape[1] + buckets[0].size), _VALUES_AT_ONCE):
+                one, other = left[part], right[part]
+                cosines = np.vecdot(vectors[one], vectors[other]) / np.sqrt(squares[one] * squares[other])
+                counts = (cosines >= threshold) & (_first_shared_bucket(buckets[one], buckets[other]) == here[one])
+                yield summarize_links(seats, one[counts], other[counts])
+
+
+def _entries(filed: DataFrame) -> DataFrame:
+    return filed.select("node", "is_guest", F.explode("buckets").alias("bucket"), F.lit(1).alias("load"))
+
+
+def _extra_seats(filed: DataFrame, crowded: Lookup) -> DataFrame:
+    """Each ``node`` in a crowded bucket, and in how many more tiles than buckets it would sit: ``extra_seats``."""
+    in_crowds = crowded.join(_entries(filed), reread=True)
+    return in_crowds.groupBy("node").agg(F.sum(F.col("n_blocks") - 1).alias("extra_seats")).hint("merge")
+
+
+@dataclass(frozen=True)
+class AdaptiveIndex:
+    """Brings together the pairs of ``n_vectors`` that may have a cosine of ``threshold``, and few others."""
+
+    n_vectors: int
+    threshold: float = 0.98
+    miss: float = 1e-7
+    n_probes: int = 4
+    seed: int = 0
+    block_load: int = BLOCK_LOAD
+    level: int = 0
+
+    def seats(self, nodes: DataFrame) -> list[DataFrame]:
+        """For each level that is used, the rows of ``node, scope, vector`` in their tiles, with their ``buckets``."""
+        centred = _centres(nodes, 1 - self._least_distance).join(nodes, "left", reread=True)
+        return self._seats(self._file(centred))
+
+    @property
+    def _reach(self) -> float:
+        """How far apart two unit vectors at the threshold are."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+    @property
+    def _least_distance(self) -> float:
+        """How far a centre stays from the sphere, so that near duplicates span at most 30 degrees around it."""
+        return min(1.0, max(2 * self._reach, _CLOSEST_TO_CENTRE))
+
+    @cached_property
+    def _tables_by_ring(self) -> list[CrossPolytopeTables]:
+        """The sine of a pair's angle is at most its reach over either one's distance, so the outer ring's suffice."""
+        distances = _RING_RATIO ** np.arange(math.ceil(math.log(self._least_distance, _RING_RATIO)) + 1)
+        cosines = np.sqrt(1 - (self._reach / distances) ** 2) if len(distances) > 1 else [self.threshold]
+        settings = self.miss, self.n_probes, self.seed, self.level * _EXTRA_HASHES_PER_LEVEL
+        return [CrossPolytopeTables.sized_for(self.n_vectors, cosine, *settings) for cosine in cosines]
+
+    def _file(self, centred: DataFrame) -> DataFrame:
+        filed = map_batches(centred, partial(_file_vectors, self._tables_by_ring), "ring int, buckets array<bigint>")
+        return materialize(filed.withColumn("is_guest", F.lit(False)))
+
+    def _seats(self, filed: DataFrame) -> list[DataFrame]:
+        """Vectors that move on to the next level stay here as guests, to meet those that do not."""
+        crowded = crowded_buckets(_entries(filed), self.block_load)
+        finer, later = replace(self, level=self.level + 1), []
+        if crowded.n_rows and (moved := finer._better_off(filed.join(_extra_seats(filed, crowded), "node"))):
+            guests = moved.select("node", F.lit(True).alias("is_guest")).hint("merge")
+            filed = materialize(filed.drop("is_guest").join(guests, "node", "left").fillna({"is_guest": False}))
+            crowded, later = None, finer._seats(moved)
+        seats = deal_into_tiles(_entries(filed), self.block_load, crowded)
+        return [seats.join(filed.drop("centre", "ring").hint("merge"), "node"), *later]
+
+    def _better_off(self, burdened: DataFrame) -> DataFrame | None:
+        """Those vectors, filed here, that need fewer seats here than their ``extra_seats`` at the level before.
+
+        Near copies crowd the buckets of every level, so they stay where they are.
+        """
+        n_buckets = F.get(F.lit([tables.n_tables * tables.n_probes for tables in self._tables_by_ring]), F.col("ring"))
+        tried = self._file(burdened.withColumnRenamed("extra_seats", "saving").where(n_buckets < F.col("saving")))
+        costed = tried.join(_extra_seats(tried, crowded_buckets(_entries(tried), self.block_load)), "node", "left")
+        cheaper = costed.where(n_buckets + F.zeroifnull("extra_seats") < F.col("saving"))
+        moved, measured = materialize_and_measure(cheaper.drop("extra_seats", "saving"))
+        return moved if measured["n_rows"] else None
 
 
 def _has_direction(vector: Column) -> Column:
@@ -173,7 +231,7 @@ def near_duplicate_vectors(
     Every input row gives one of ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id that links reach) and ``kept`` (whether that is its own). A vector that is null, empty, zero, or holds a null
     or non-finite value links with nothing. Repeated rows link with each other. A row with a null id links like any
-    other but is never kept.
+    other but is never kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -187,11 +245,9 @@ def near_duplicate_vectors(
             vector.alias("vector"),
         )
     )
-    tables = CrossPolytopeTables.sized_for(copies.n_nodes, threshold, miss, n_probes, seed)
-    nodes = copies.nodes.select("node", "n_copies", "scope", "vector")
-    filed = materialize(map_batches(nodes, partial(_file_vectors, tables), "buckets array<bigint>"))
-    entries = filed.select("node", F.explode("buckets").alias("bucket"), F.lit(1).alias("load"))
-    seats = deal_into_tiles(entries, block_load).join(filed.hint("merge"), "node")
-    links = map_tiles(seats, partial(_verify, tables, threshold), LINK_SUMMARY)
+    index = AdaptiveIndex(copies.n_nodes, threshold, miss, n_probes, seed, block_load)
+    levels = index.seats(copies.nodes.select("node", "n_copies", "scope", "vector"))
+    verify = partial(_verify, threshold, n_probes)
+    links = reduce(DataFrame.union, (map_tiles(seats, verify, LINK_SUMMARY) for seats in levels))
     members = copies.members(copies.classes(links)).toDF("vec_id", "n_links", "component_id")
     return members.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -2,7 +2,8 @@
 
 Texts that agree in a band of MinHash values are candidates. Their other values are compared a few at a time, and a
 pair is dropped as soon as the posterior probability that it reaches the threshold falls below a tolerance (Satuluri
-and Parthasarathy, 2012). Only the texts of the remaining pairs are fetched, and those pairs are verified exactly.
+and Parthasarathy, 2012). The remaining pairs are verified exactly. A Bloom filter of their members keeps the other
+texts from being shuffled.
 """
 
 import math
@@ -28,8 +29,10 @@ from termspace.llm.buffers import (
     utf8,
 )
 from termspace.llm.copies import LINK_SUMMARY, Copies, summarize_links
+from termspace.llm.key_filter import KeyFilter
 from termspace.llm.tiles import BLOCK_LOAD, deal_into_tiles, map_tiles, tile_bounds, tile_pairs
 from termspace.runtime.batches import run_bounds
+from termspace.runtime.workspace import materialize_and_measure
 
 BAND_VALUES = 5
 VALUES_PER_LOOK = 32
@@ -91,18 +94,26 @@ class JaccardJoin:
         """For each row of ``doc_id, text``: ``doc_id``, ``n_links`` and ``class_id``.
 
         ``n_links`` counts the other rows that it is linked to directly, repeats of itself included. ``class_id`` is
-        the smallest id that links reach. A row with a null id takes part like any other.
+        the smallest id that links reach. A row with a null id takes part like any other. Other columns are ignored,
+        and an empty table gives no rows.
         """
         copies, classes = self._search(docs)
         return copies.members(classes).withColumnRenamed("id", "doc_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each class, with all its columns: one that has the smallest ``doc_id``."""
+        """Exactly one row of each class, with all its columns: one that has the smallest ``doc_id``.
+
+        So of repeated rows one stays, and a null id only if its class has no other. An empty table gives no rows.
+        The decision is made on digests, and rows that are a class of their own stay where they are.
+        """
         _, classes = self._search(docs)
+        contested, measured = materialize_and_measure(classes.where(F.col("n_links") > 0).select("digest", "leads"))
         precedence = F.struct(F.col("doc_id").isNull(), "doc_id")
         rows = docs.select(_digest(F.col("text")).alias("digest"), precedence.alias("rank"), F.struct("*").alias("row"))
-        firsts = rows.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
-        return firsts.join(classes.where(~F.col("leads")).hint("merge"), "digest", "left_anti").select("row.*")
+        rivals, alone = KeyFilter(contested, "digest", measured["n_rows"]).split(rows)
+        firsts = rivals.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
+        winners = firsts.join(contested.where(~F.col("leads")).hint("merge"), "digest", "left_anti")
+        return alone.select("row").union(winners.select("row")).select("row.*")
 
     def matches_needed(self, n_compared: int) -> int:
         """The fewest equal values among ``n_compared`` with which a pair may still reach the threshold.
@@ -142,9 +153,11 @@ class JaccardJoin:
         )
         seats = deal_into_tiles(self._band_entries(copies.nodes), self._block_load)
         candidates = seats.join(copies.nodes.select("node", "digest", "n_copies", "signature").hint("merge"), "node")
-        promising = map_tiles(candidates, self._prune, candidates.schema.toDDL())
-        texts = docs.select(_digest(text).alias("digest"), utf8(text).alias("text")).dropDuplicates(["digest"])
-        links = map_tiles(promising.join(texts.hint("merge"), "digest").drop("digest"), self._verify, LINK_SUMMARY)
+        promising, measured = materialize_and_measure(map_tiles(candidates, self._prune, candidates.schema.toDDL()))
+        texts = docs.select(_digest(text).alias("digest"), utf8(text).alias("text"))
+        wanted, _ = KeyFilter(promising, "digest", min(measured["n_rows"], copies.n_nodes)).split(texts)
+        with_texts = promising.join(wanted.dropDuplicates(["digest"]).hint("merge"), "digest").drop("digest")
+        links = map_tiles(with_texts, self._verify, LINK_SUMMARY)
         return copies, copies.classes(links)
 
     def _band_entries(self, nodes: DataFrame) -> DataFrame:

@@ -8,42 +8,73 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termspace.functions.scores import uniform_draw
 from termspace.llm.buffers import enumerate_runs, portions
-from termspace.runtime.batches import map_groups, run_bounds
+from termspace.runtime.batches import map_runs, run_bounds
 from termspace.runtime.lookup import Lookup
 
 TILE = ("bucket", "low_block", "high_block")
 BLOCK_LOAD = 256
 
+_WEIGHED_PER_BLOCK = 32
 _PAIRS_AT_ONCE = 1 << 15
+_STRIP_ROWS = 128
+_STRIP_COLUMNS = 2048
 
 
-def deal_into_tiles(entries: DataFrame, block_load: int = BLOCK_LOAD) -> DataFrame:
+def _is_guest(entries: DataFrame) -> Column:
+    return F.col("is_guest") if "is_guest" in entries.columns else F.lit(False)
+
+
+def crowded_buckets(entries: DataFrame, block_load: int = BLOCK_LOAD) -> Lookup:
+    """Each ``bucket`` that needs several blocks, with its ``n_blocks`` and how many hold hosts, ``n_host_blocks``.
+
+    These numbers decide only how large tiles are, never which pairs meet. So a few entries per block, chosen in
+    proportion to their load, are weighed for all, and the many buckets of one entry cost almost no shuffle.
+    """
+    load, least_weight = F.least("load", F.lit(block_load)), block_load / _WEIGHED_PER_BLOCK
+    weighed = entries.where(uniform_draw(F.struct("node", "bucket"), 0) * least_weight < load)
+    share = F.greatest(load, F.lit(least_weight)) / block_load
+    sizes = weighed.groupBy("bucket").agg(
+        F.ceil(F.sum(share)).cast("int").alias("n_blocks"),
+        F.ceil(F.sum(F.when(~_is_guest(entries), share))).cast("int").alias("n_host_blocks"),
+    )
+    return Lookup(sizes.where(F.col("n_blocks") > 1), "bucket")
+
+
+def deal_into_tiles(entries: DataFrame, block_load: int = BLOCK_LOAD, crowded: Lookup | None = None) -> DataFrame:
     """Seat the entries ``bucket, node, load`` so that any two nodes of a bucket meet in exactly one of its tiles.
 
-    A block holds a total ``load`` of about ``block_load``. The result has the columns of ``TILE``, the node's own
-    ``block`` and ``node``. Nodes that would be alone in a tile, as most are, are left out of it.
+    A block holds a total ``load`` of about ``block_load``. If there is a column ``is_guest``, two guests need not
+    meet; the others are hosts. The result has the columns of ``TILE``, the node's own ``block`` and ``node``. Nodes
+    that would be alone in a tile, as most are, are left out of it. Pass the ``crowded_buckets`` if they are at hand.
     """
-    n_blocks = F.ceil(F.sum(F.least("load", F.lit(block_load))) / block_load).cast("int")
-    crowded = entries.groupBy("bucket").agg(n_blocks.alias("n_blocks")).where(F.col("n_blocks") > 1)
-    sized = Lookup(crowded, "bucket").join(entries.drop("load"), "left", reread=True).fillna({"n_blocks": 1})
-    block = F.pmod(F.xxhash64("node", "bucket"), "n_blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    seats = sized.select("bucket", "node", block.alias("block"), other.alias("other")).withColumns(
+    crowded = crowded or crowded_buckets(entries, block_load)
+    sized = crowded.join(entries.drop("load"), "left", reread=True).fillna({"n_blocks": 1, "n_host_blocks": 1})
+    n_blocks, n_host_blocks, draw = F.col("n_blocks"), F.col("n_host_blocks"), F.xxhash64("node", "bucket")
+    guest_block = n_blocks - 1 - F.pmod(draw, F.greatest(n_blocks - n_host_blocks, F.lit(1)))
+    block = F.when(_is_guest(entries), guest_block).otherwise(F.pmod(draw, n_host_blocks)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(block < n_host_blocks, n_blocks).otherwise(n_host_blocks) - 1))
+    seats = sized.select("*", block.alias("block"), other.alias("other")).withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
-    counted = seats.select(*TILE, "block", "node", F.count("*").over(Window.partitionBy(*TILE)).alias("n_seats"))
-    return counted.where(F.col("n_seats") > 1).drop("n_seats")
+    tile = Window.partitionBy(*TILE)
+    has_pairs = (F.count("*").over(tile) > 1) & F.bool_or(~_is_guest(entries)).over(tile)
+    return seats.select(*TILE, "block", "node", has_pairs.alias("has_pairs")).where("has_pairs").drop("has_pairs")
 
 
 def map_tiles(
     seats: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Call ``compute`` on batches of whole tiles."""
-    return map_groups(seats, TILE, ["block", "node"], lambda batch, _: compute(batch), schema)
+    """Call ``compute`` on batches of whole tiles.
+
+    Tasks get ranges of tiles with equally many seats. Dealt by a hash, several full tiles would fall to one task.
+    """
+    dealt = seats.repartitionByRange(*TILE).sortWithinPartitions(*TILE, "block", "node")
+    return map_runs(dealt, TILE, lambda batch, _: compute(batch), schema)
 
 
 def tile_bounds(seats: pa.RecordBatch, *further_keys: str) -> np.ndarray:
@@ -51,14 +82,43 @@ def tile_bounds(seats: pa.RecordBatch, *further_keys: str) -> np.ndarray:
     return run_bounds(*(seats[name].to_numpy() for name in (*TILE, *further_keys)))
 
 
-def tile_pairs(seats: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that meet in a batch of tiles, in ascending order and a portion at a time."""
+def tile_partners(seats: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a batch of tiles, the first of the later rows that it meets, and where they end."""
     tiles, blocks = tile_bounds(seats), tile_bounds(seats, "block")
     tile_end, block_end = tiles[1:].repeat(np.diff(tiles)), blocks[1:].repeat(np.diff(blocks))
     within_block = seats["low_block"].to_numpy() == seats["high_block"].to_numpy()
-    first_partner = np.where(within_block, np.arange(len(seats)) + 1, block_end)
-    n_partners = tile_end - first_partner
+    return np.where(within_block, np.arange(len(seats)) + 1, block_end), tile_end
+
+
+def tile_pairs(seats: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs that meet in a batch of tiles, in ascending order and a portion at a time."""
+    first_partner, end = tile_partners(seats)
+    n_partners = end - first_partner
     for part in portions(n_partners, _PAIRS_AT_ONCE):
         rows, numbers = enumerate_runs(n_partners[part])
         if len(rows):
             yield part.start + rows, first_partner[part][rows] + numbers
+
+
+def screened_pairs(
+    first_partner: np.ndarray, end: np.ndarray, screen: Callable[[slice, slice], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a row and one of its partners that pass a screen, a portion at a time.
+
+    ``screen`` judges a range of rows against another at once, as a matrix product can. One call may span many small
+    groups, whose rows are then not taken for each other's partners.
+    """
+    held, n_held = [], 0
+    for top in range(0, len(end), _STRIP_ROWS):
+        rows = slice(top, top + _STRIP_ROWS)
+        stop = end[rows].max()
+        for start in range(first_partner[rows].min(), stop, _STRIP_COLUMNS):
+            passes = screen(rows, slice(start, min(start + _STRIP_COLUMNS, stop)))
+            left, right = pairs = np.stack(np.divmod(np.flatnonzero(passes), passes.shape[1])) + [[top], [start]]
+            held.append(pairs[:, (right >= first_partner[left]) & (right < end[left])])
+            n_held += held[-1].shape[1]
+            if n_held >= _PAIRS_AT_ONCE:
+                yield tuple(np.hstack(held))
+                held, n_held = [], 0
+    if n_held:
+        yield tuple(np.hstack(held))

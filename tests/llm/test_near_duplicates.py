@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from termspace.llm import queries, queries_sql
 from termspace.llm.components import connected_components
-from termspace.llm.embedding_dedup import CrossPolytopeTables, hadamard, near_duplicate_vectors
+from termspace.llm.cross_polytope import CrossPolytopeTables, hadamard
+from termspace.llm.embedding_dedup import AdaptiveIndex, near_duplicate_vectors
 from termspace.llm.jaccard import JaccardJoin
+from termspace.llm.key_filter import KeyFilter
 from termspace.llm.tiles import TILE, deal_into_tiles, map_tiles, tile_pairs
+from termspace.runtime.batches import to_vectors
 from tests.llm.corpus import (
     CLASHING,
     ODD_TEXTS,
@@ -27,16 +30,35 @@ from tests.llm.corpus import (
 from tests.support import assert_close, assert_same_rows, rows_of, run_sql, table_of
 
 
+def pairs_that_meet(seats):
+    batch = map_tiles(seats, lambda tiles: [tiles], seats.schema.toDDL()).toArrow().combine_chunks().to_batches()[0]
+    nodes = batch["node"].to_numpy()
+    return Counter(tuple(sorted(pair)) for left, right in tile_pairs(batch) for pair in zip(nodes[left], nodes[right]))
+
+
 def test_every_pair_of_a_crowded_bucket_meets_once_in_a_small_tile(spark, cramped):
     entries = [(1, node, 1) for node in range(90)] + [(2, 0, 1), (2, 7, 1), (3, 5, 1)]
     seats = deal_into_tiles(table_of(spark, entries, "bucket bigint, node bigint, load int"), block_load=10)
     assert seats.groupBy(*TILE).count().agg(F.max("count")).first()[0] <= 35
     assert seats.where("bucket = 3").isEmpty()
+    assert pairs_that_meet(seats) == Counter([*combinations(range(90), 2), (0, 7)])
 
-    batch = map_tiles(seats, lambda tiles: [tiles], seats.schema.toDDL()).toArrow().combine_chunks().to_batches()[0]
-    nodes = batch["node"].to_numpy()
-    met = Counter(tuple(sorted(pair)) for left, right in tile_pairs(batch) for pair in zip(nodes[left], nodes[right]))
-    assert met == Counter([*combinations(range(90), 2), (0, 7)])
+
+def test_guests_meet_every_host_but_few_of_each_other(spark):
+    entries = [(1, node, 1, node >= 15) for node in range(200)] + [(2, node, 1, True) for node in range(200, 400)]
+    schema = "bucket bigint, node bigint, load int, is_guest boolean"
+    seats = deal_into_tiles(table_of(spark, entries, schema), block_load=10)
+    met = pairs_that_meet(seats)
+    assert all(met[host, other] == 1 for host in range(15) for other in range(host + 1, 200))
+    assert met.total() < 4500 and seats.where("bucket = 2").isEmpty()
+
+
+@pytest.mark.parametrize("n_keys, most_false", [(0, 0), (1500, 0.01), (15_000, 0.5)])
+def test_the_key_filter_passes_every_key_and_few_others_within_one_page(spark, cramped, n_keys, most_false):
+    passed, stopped = KeyFilter(spark.range(n_keys), "id", n_keys).split(spark.range(n_keys + 10_000))
+    ids = {row.id for row in passed.collect()}
+    assert ids >= set(range(n_keys)) and len(ids) - n_keys <= most_false * 10_000
+    assert sorted([*ids, *(row.id for row in stopped.collect())]) == list(range(n_keys + 10_000))
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
@@ -177,6 +199,51 @@ def test_vector_links_equal_brute_force(spark, cramped, vector_rows):
     assert all(kept == (vec_id is not None and vec_id == component) for vec_id, _, component, kept in found)
 
 
+def clustered(n_vectors, n_clusters, mean_cosine, chance):
+    """Unrelated vectors, any two of a cluster at about this cosine. The clusters' axes come in opposite pairs."""
+    axes = chance.normal(size=(n_clusters, 64))
+    axes[1::2] = -axes[: n_clusters // 2 * 2 : 2]
+    return turned(axes[np.arange(n_vectors) % n_clusters], math.sqrt(mean_cosine), chance)
+
+
+def share_of_pairs_that_meet(spark, vectors, **settings):
+    """For each level of the index, how often two vectors meet, as a share of all pairs."""
+    nodes = pa.table({"node": range(len(vectors)), "scope": [0] * len(vectors), "vector": to_vectors(vectors)})
+    n_low, n_all = F.count_if(F.col("block") == F.col("low_block")), F.count("*")
+    n_pairs = F.when(F.expr("low_block = high_block"), n_all * (n_all - 1) / 2).otherwise(n_low * (n_all - n_low))
+    levels = AdaptiveIndex(len(vectors), **settings).seats(spark.createDataFrame(nodes).repartition(8))
+    totals = [seats.groupBy(*TILE).agg(n_pairs.alias("n")).agg(F.sum("n")).first()[0] or 0 for seats in levels]
+    return [total / math.comb(len(vectors), 2) for total in totals]
+
+
+def assert_planted_pairs_equal_brute_force(spark, unrelated, chance, **settings):
+    near = [turned(unrelated[:300], 0.98001, chance), turned(unrelated[300:600], 0.97999, chance)]
+    vectors = np.vstack([unrelated, *near])
+    rows = pa.table({"vec_id": range(len(vectors)), "embedding": to_vectors(vectors), "label": [1] * len(vectors)})
+    found = near_duplicate_vectors(spark.createDataFrame(rows).repartition(4), **settings).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
+def test_few_pairs_meet_among_vectors_that_lean_one_way(spark):
+    assert sum(share_of_pairs_that_meet(spark, clustered(40_000, 1, 0.7, np.random.default_rng(0)))) < 0.01
+
+
+@pytest.mark.parametrize("mean_cosine", [0.7, 0.9])
+def test_links_among_vectors_that_lean_one_way_equal_brute_force(spark, mean_cosine):
+    chance = np.random.default_rng(1)
+    leaning = clustered(2000, 1, mean_cosine, chance)
+    strays = [turned(leaning[:50], cosine, chance) for cosine in (0.9, 0.5, -0.5)]
+    assert_planted_pairs_equal_brute_force(spark, np.vstack([*strays, leaning]), chance)
+
+
+def test_clusters_that_crowd_their_buckets_are_hashed_again_and_lose_no_link(spark):
+    chance = np.random.default_rng(2)
+    vectors = clustered(4000, 2, 0.7, chance)
+    (at_first,), finer = (share_of_pairs_that_meet(spark, vectors, block_load=load) for load in (4000, 1))
+    assert len(finer) > 1 and sum(finer) < at_first / 2
+    assert_planted_pairs_equal_brute_force(spark, vectors, chance, block_load=4)
+
+
 def test_the_vector_report_equals_its_sql(spark, tmp_path, vector_rows):
     folder = write_tables(tmp_path, embeddings=vector_rows)
     assert_same_rows(queries.embedding_duplicates(spark, folder), run_sql(folder, queries_sql.EMBEDDING_DUPLICATES))
