@@ -6,12 +6,14 @@ split the lower half draws its blocks from the node's quotas without replacement
 of each source's permuted blocks, as a global shuffle of all blocks would give it, and shuffles their documents.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termspace.functions.arrays import let
 from termspace.functions.scores import uniform_draw
@@ -136,24 +138,51 @@ def source_targets(
     source, size, weight = F.col("source"), F.col("source_size"), F.col("weight")
     numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
     if isinstance(weights, Mapping):
-        named = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
-        weighed = numbered.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+        listed = json.dumps([{"name": name, "weight": float(value)} for name, value in weights.items()])
+        entries = F.inline(F.from_json(F.lit(listed), "array<struct<name string, weight double>>"))
+        named = sizes.sparkSession.range(1).select(entries).hint("merge")
+        weighed = numbered.join(named, source.eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0})
     else:
         cycle = F.lit([float(value) for value in weights])
         weighed = numbered.withColumn("weight", F.get(cycle, F.col("source_no") % len(weights)))
 
-    by_room = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "source_no")
+    room = F.try_divide(size, weight)
+    by_room = Window.orderBy(room.asc_nulls_last(), "source_no")
     everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    rest = by_room.rowsBetween(0, Window.unboundedFollowing)
+    # Spark would sum a frame that reaches to the end anew for every row. In reverse order it is a running sum.
+    rest = Window.orderBy(room.desc_nulls_first(), F.desc("source_no")).rowsBetween(Window.unboundedPreceding, 0)
     left_over = share * F.sum(size).over(everything) - max_repeats * F.zeroifnull(F.sum(size).over(earlier))
     levels = weighed.withColumn("level", F.try_divide(left_over, F.sum(weight).over(rest)))
     target = F.least(size * float(max_repeats), weight * F.zeroifnull(F.max("level").over(everything)))
     return levels.select("source", "source_size", "source_no", target.alias("target"))
 
 
-def _identity(row: Column) -> Column:
-    return F.unhex(F.sha2(F.to_json(row), 256))
+def _exact_in_json(value: Column, kind: T.DataType) -> Column:
+    """A stand-in whose JSON tells values apart. Their own drops microseconds, and bytes that are not UTF-8."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.sha2(value.cast("binary"), 256)
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(value)
+    if isinstance(kind, T.TimestampNTZType):
+        return value.cast("string")
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _exact_in_json(item, kind.elementType))
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _exact_in_json(F.map_entries(value), T.ArrayType(entry))
+    if isinstance(kind, T.StructType):
+        fields = (_exact_in_json(value[field.name], field.dataType).alias(str(at)) for at, field in enumerate(kind))
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each whole ``row``, and an ``identity`` that only equal rows share."""
+    rows = docs.select(F.struct("*").alias("row"), *columns)
+    written = F.to_json(_exact_in_json(F.col("row"), docs.schema))
+    # A key that may be null would be computed a second time, for the filter that a join puts before it.
+    return rows.withColumn("identity", F.coalesce(F.unhex(F.sha2(written, 256)), F.lit(b"")))
 
 
 def _each_copy(rows: DataFrame) -> DataFrame:
@@ -168,12 +197,13 @@ class Mix:
     """A mix of the rows of ``docs`` in which each ``source`` has its target, as ``source_targets`` defines it.
 
     ``weights`` maps sources to weights, leaving out those it does not name; or it is a list that is dealt to the
-    sources again and again, in code point order with null last. Sources are assumed to number thousands at most.
+    sources again and again, in code point order with null last. One task holds a few numbers per source.
     ``size`` measures a row, by default as the words of its ``text``.
 
     Rows are taken whole, so a source misses its target by at most half a row, and none is taken over ``max_repeats``
     times. A row of size zero or null is never taken. Repeated rows count separately. The mix depends on the rows and
     the seed, not on their order or partitioning. Shards have about ``shard_size``, in blocks of ``block_size``.
+    An empty table gives an empty mix.
     """
 
     def __init__(
@@ -189,8 +219,7 @@ class Mix:
     ):
         size = word_count(F.col("text")) if size is None else F.zeroifnull(size).cast("bigint")
         self._docs, self._block_size, self._seed = docs, block_size, seed
-        identity = _identity(F.struct("*")).alias("identity")
-        sized = docs.select(identity, "doc_id", "source", size.alias("size"))
+        sized = _identified(docs, "doc_id", "source", size.alias("size")).drop("row")
         distinct = sized.groupBy(*sized.columns).count()
         self._distinct = materialize(distinct.withColumn("extent", F.col("size") * F.col("count")))
         sizes = self._distinct.groupBy("source").agg(F.sum("extent").alias("source_size"))
@@ -203,12 +232,9 @@ class Mix:
     def documents(self, with_places: bool = True) -> DataFrame:
         """The mix itself: each row as often as it is taken, shard by shard in shuffled order.
 
-        ``with_places`` adds its ``shard``, and its ``slot`` from 0 within that.
+        ``with_places`` adds its ``shard``, and its ``slot`` from 0 within that. All other columns are unchanged.
         """
-        whole = self._docs.select(F.struct("*").alias("row")).withColumn("identity", _identity(F.col("row")))
-        drawn = BlockedFacts(self._draws.select("identity", "copy", "shard", "slot"), "identity", "copy")
-        fetched = drawn.join(whole.dropDuplicates(["identity"])).drop("identity", "copy")
-        placed = fetched.repartition("shard").sortWithinPartitions("shard", "slot")
+        placed = self._drawn_rows().repartition("shard").sortWithinPartitions("shard", "slot")
         complete = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
         return (placed.withColumn("row", complete) if with_places else placed).select("row.*")
 
@@ -220,6 +246,25 @@ class Mix:
         used = self._lined_up.join(uses.hint("merge"), ["identity", "copy"], "left")
         return used.select("doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards"))
 
+    def _drawn_rows(self) -> DataFrame:
+        """The whole ``row``, ``shard`` and ``slot`` of each draw.
+
+        While the draws fit a broadcast, rows learn their shards where they lie, and so move only once. Beyond that,
+        and if they are repeated, they first meet their draws in a shuffle, in which one stands for all its repeats.
+        """
+
+        def by_shuffle(draws: DataFrame, rows: DataFrame) -> DataFrame:
+            return BlockedFacts(draws, "identity", "copy").join(rows.dropDuplicates(["identity"])).select(columns)
+
+        columns, whole, is_repeated = ["row", "shard", "slot"], _identified(self._docs), F.col("count") > 1
+        of_sole_rows = Lookup(self._draws.where(~is_repeated).select("identity", "shard", "slot"), "identity")
+        if not of_sole_rows.is_small:
+            return by_shuffle(self._draws, whole)
+        in_place, others = of_sole_rows.join(whole).select(columns), self._draws.where(is_repeated)
+        if others.isEmpty():
+            return in_place
+        return in_place.union(by_shuffle(others, of_sole_rows.join(whole, "left_anti")))
+
     @cached_property
     def _lined_up(self) -> DataFrame:
         """The rows with the columns of their source, and the ``offset`` at which they stand in its random order.
@@ -243,7 +288,7 @@ class Mix:
 
     @cached_property
     def _draws(self) -> DataFrame:
-        """A row's ``identity``, ``copy``, ``shard`` and ``slot`` for each time its middle falls within the target."""
+        """A row's ``identity, count, copy``, with a ``shard`` and ``slot`` whenever its middle is within the target."""
         size, epoch, quota = F.col("size"), F.col("epoch"), F.col("quota")
         epochs = F.sequence(F.lit(0), F.floor(F.try_divide("target", "source_size")))
         middle = epoch * F.col("source_size") + F.col("offset") + size / 2
@@ -259,4 +304,4 @@ class Mix:
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("place", "offset", epoch), "source_no", "offset")
         placed = wanted.join(blocks.hint("merge"), ["source_no", "block"])
         slot = (F.row_number().over(shuffled) - 1).cast("bigint")
-        return materialize(placed.select("identity", "copy", "shard", slot.alias("slot")))
+        return materialize(placed.select("identity", "count", "copy", "shard", slot.alias("slot")))

@@ -118,6 +118,37 @@ def test_a_row_that_is_repeated_very_often_counts_every_time(spark):
     assert rows_of(mix.documents().groupBy(F.col("doc_id") == 0).count()) == [(False, 4000), (True, 20_000)]
 
 
+def test_rows_that_barely_differ_come_back_unchanged(spark, any_room):
+    def bit(number):
+        return F.getbit("id", F.lit(number))
+
+    docs = spark.range(32).select(
+        F.lit(1).alias("doc_id"),
+        F.lit("only").alias("source"),
+        F.timestamp_micros(100 + 100 * bit(0).cast("int")).alias("at"),
+        F.create_map(F.lit("at"), F.array(F.timestamp_micros(bit(1)).cast("timestamp_ntz"))).alias("nested"),
+        F.unhex(F.hex(254 + bit(2))).cast("string").alias("not_utf8"),
+        F.when(bit(3) == 1, F.struct(F.lit(None).cast("int").alias("a.b"))).alias("hollow"),
+        ((bit(4) - 0.5) * 0.0).alias("signed_zero"),
+    )
+
+    def spelt(rows):
+        return rows_of(rows.select([F.hex(F.col(name).cast("string")) for name in docs.columns]))
+
+    assert len(set(spelt(docs))) == 32
+    assert spelt(Mix(docs, [1], size=F.lit(1)).documents()) == spelt(docs)
+
+
+def test_very_many_sources_take_no_quadratic_time(spark):
+    sizes = {f"s{number}": 1 + number % 50 for number in range(100_000)}
+    weights = {source: 1 + len(source) % 3 for source in sizes}
+    table = table_of(spark, list(sizes.items()), "source string, source_size bigint")
+    found = source_targets(table, weights, 1.5, 2).toPandas()
+    assert found.target.sum() == pytest.approx(1.5 * sum(sizes.values()))
+    level = (found.target / found.source.map(weights)).max()
+    np.testing.assert_allclose(found.target, np.minimum(2 * found.source_size, level * found.source.map(weights)))
+
+
 def test_the_report_on_the_sample(spark, folders):
     docs = queries.read_table(spark, folders["sample"], "documents")
     report = queries.source_mix(spark, folders["sample"]).join(docs, "doc_id")
