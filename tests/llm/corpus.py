@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text, and every credential in one, is made up."""
 
+import os
 import random
 
 import numpy as np
@@ -76,3 +77,23 @@ def links_and_classes(ids, linked):
     smallest = [min((ids[at] for at in np.flatnonzero(row) if ids[at] is not None), default=None) for row in reach]
     rows = zip(ids, linked.sum(axis=1).tolist(), smallest)
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def is_one_edit(word, other):
+    """Whether one inserted, deleted or replaced character turns a word into the other."""
+    shared = len(os.path.commonprefix([word, other]))
+    word, other = word[shared:], other[shared:]
+    return word != other and (word[1:] in (other, other[1:]) or word == other[1:])
+
+
+def variants_by_brute_force(counts):
+    """The rows of ``group_variants`` for these counts of words, from a comparison of all pairs."""
+    words = {word: n for word, n in sorted(counts.items()) if len(word) >= 6 and n >= 5}
+    near = {word: [other for other in words if is_one_edit(word, other)] for word in words}
+    best = {word: max(others, key=words.get) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if words[form] >= 5 * words[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), words.get(forms.get(w))) for w, n in words.items()]
