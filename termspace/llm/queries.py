@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termspace.llm.buffers import utf8
+from termspace.llm.collocations import collocations
 from termspace.llm.embedding_dedup import near_duplicate_vectors
+from termspace.llm.frequent_phrases import frequent_phrases
 from termspace.llm.jaccard import JaccardJoin
 from termspace.llm.mixing import Mix
 from termspace.llm.quality import QualityModel
+from termspace.llm.repeats import remove_repeats
 from termspace.llm.secret_scan import RULES, find_secrets
 from termspace.llm.sentence_pieces import PieceCodec
 from termspace.llm.sharding import shuffle_into_shards
@@ -148,3 +151,20 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         spans(secrets).alias("spans"),
         *(count("verdict", verdict) for verdict in ("live", "shared", "example")),
     )
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that stand elsewhere too, and a digest of what is left."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return collocations(frequent_phrases(read_table(spark, folder, "documents")))

@@ -51,3 +51,40 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, largest, NULL) AS refers_to
 FROM payloads
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+positions AS (
+    SELECT lang, words[start:start + 3] AS context
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, generate_subscripts(words, 1) AS start
+        FROM pieces)
+),
+totals AS (SELECT lang, count(*) AS n FROM positions GROUP BY lang),
+frequent AS (
+    SELECT lang, context[1:size] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(context, 1) AS size FROM positions) GROUP BY ALL HAVING f >= 30
+),
+cuts AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, rest.f AS r,
+        (2000000::HUGEINT * whole.f // (head.f::HUGEINT + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) whole
+    JOIN frequent head ON head.lang = whole.lang AND head.words = whole.words[1:k]
+    JOIN frequent rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+),
+inside AS (
+    SELECT lang, words[low:high] AS words, f FROM frequent, range(1, 5) lows(low), range(1, 5) highs(high)
+    WHERE high <= len(frequent.words) AND high - low + 1 BETWEEN 2 AND len(frequent.words) - 1
+),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts WHERE NOT EXISTS (
+        FROM inside WHERE inside.lang = cuts.lang AND inside.words = cuts.words AND 100 * f >= 80 * a)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
