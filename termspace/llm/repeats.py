@@ -74,11 +74,11 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(let(data, gaps), "").cast("binary")).otherwise(data)
 
 
-def _map_portions(texts: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def _map_portions(texts: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
-                yield pa.record_batch(compute(batch[part]))
+                yield from map(pa.record_batch, compute(batch[part]))
 
     return texts.mapInArrow(run, schema)
 
@@ -138,7 +138,7 @@ class _Search:
         finer = replace(self, n_choices=max(1, self.n_choices // _NARROWING))
         return found.union(finer.spans(crowded.join(distinct, "left_semi", reread=True).drop("shard")))
 
-    def _list_anchors(self, texts: pa.RecordBatch) -> dict:
+    def _list_anchors(self, texts: pa.RecordBatch) -> Iterator[dict]:
         """Each stretch's anchor and place, and whether these texts alone show the anchor to be shared, or common.
 
         Only one stretch of a common anchor ``asks`` the other portions, so one that is everywhere crowds no task.
@@ -148,7 +148,7 @@ class _Search:
         has_copies = np.bincount(codes, texts["n_copies"].to_numpy()) > 1
         stretches = find_stretches(distinct["text"], self.length, self.n_choices)
         _, firsts, kinds, counts = np.unique_all(stretches.anchor)
-        return {
+        yield {
             "anchor": stretches.anchor,
             "digest": distinct["digest"].take(stretches.text),
             "page": (stretches.start // _PAGE_BYTES).astype(np.int32),
@@ -157,7 +157,7 @@ class _Search:
             "common": counts[kinds] > _MOST_RARE,
         }
 
-    def _cut_excerpts(self, texts: pa.RecordBatch) -> dict:
+    def _cut_excerpts(self, texts: pa.RecordBatch) -> Iterator[dict]:
         """Finding a text's stretches again is cheaper than carrying them along with all its anchors."""
         stretches, shared = find_stretches(texts["text"], self.length, self.n_choices), texts["shared"].flatten()
         matches = pc.index_in(stretches.anchor, shared.field("anchor")).fill_null(-1).to_numpy()
@@ -166,14 +166,17 @@ class _Search:
         firsts, lasts = np.stack([runs[:-1], runs[1:] - 1])[:, matches[runs[:-1]] >= 0]
         holders, offsets = stretches.text[firsts], stretches.start[firsts]
         sizes = stretches.start[lasts] + stretches.n_windows[lasts] + self.length - 1 - offsets
-        (data, bounds), cuts = flat_bytes(texts["text"]), bounds_of(sizes)
-        return {
-            "shard": shards[firsts],
-            "text": cut_bytes(data[np.arange(cuts[-1]) + (bounds[holders] + offsets - cuts[:-1]).repeat(sizes)], cuts),
-            "n_copies": texts["n_copies"].take(holders),
-            "holder": texts["digest"].take(holders),
-            "offset": offsets.astype(np.int32),
-        }
+        data, bounds = flat_bytes(texts["text"])
+        # Excerpts overlap, so together they may be many times as long as their texts.
+        for part in portions(sizes, _EXCERPT_BYTES_AT_ONCE):
+            cuts, starts = bounds_of(sizes[part]), bounds[holders[part]] + offsets[part]
+            yield {
+                "shard": shards[firsts[part]],
+                "text": cut_bytes(data[np.arange(cuts[-1]) + (starts - cuts[:-1]).repeat(sizes[part])], cuts),
+                "n_copies": texts["n_copies"].take(holders[part]),
+                "holder": texts["digest"].take(holders[part]),
+                "offset": offsets[part].astype(np.int32),
+            }
 
     def _sort(self, batch: pa.RecordBatch, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The spans of the excerpts of some shards. Small ones share a suffix array."""
