@@ -103,6 +103,7 @@ def write_warc(
     ``min_revisit_bytes``, the page with the largest id gets the response and the others revisit it. A response of over
     ``segment_bytes`` is cut into continuation records. Record ids derive from the row, so a repeated row gives the
     same record again. URLs are percent-encoded where they must be, and a null one becomes ``about:blank``.
+    Other columns are ignored, and an empty table gives archives without records.
     """
     spark, payload = pages.sparkSession, utf8(F.col("html"))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
@@ -208,11 +209,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Add ``original``: for a revisit, a struct of these columns of the record that it refers to.
 
-    It is null for other records, and where the original is not among ``records``.
+    It is null for other records, and where the original is not among ``records``. Every row gives one, with its other
+    columns unchanged, so an empty table gives none.
     """
-    stored = with_row_key(records.drop("original"))
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits, others = stored.where(is_revisit), stored.where(~is_revisit)
-    originals = others.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
-    resolved = salted_join(revisits, originals.dropDuplicates(["refers_to"]), ["refers_to"], [ROW_KEY], "left")
-    return others.unionByName(resolved, allowMissingColumns=True).drop(ROW_KEY)
+    row = F.col("row")
+    stored = with_row_key(records.select(F.struct("*").alias("row")))
+    is_revisit = row["record_type"].eqNullSafe("revisit")
+    revisits, others = stored.where(is_revisit).withColumn("target", row["refers_to"]), stored.where(~is_revisit)
+    wanted = F.struct(*(row[name].alias(name) for name in columns))
+    originals = others.select(row["record_id"].alias("target"), wanted.alias("original")).dropDuplicates(["target"])
+    resolved = salted_join(revisits, originals, ["target"], [ROW_KEY], "left")
+    complete = row.withField("original", F.col("original")).alias("row")
+    return others.unionByName(resolved, allowMissingColumns=True).select(complete).select("row.*")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from termspace.llm import queries, queries_sql
 from termspace.llm.warc import read_warc, resolve_revisits, write_warc
 from termspace.llm.warc_format import RECORD_START, chunked, format_record, frame_records, http_payload
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_tables
+from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, with_clashing_columns, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
@@ -111,3 +111,12 @@ def test_segments_join_across_files_and_damage_is_named(spark, tmp_path):
 def test_the_report_equals_its_sql(spark, folders, tmp_path):
     for folder in folders["sample"], write_tables(tmp_path, pages=[(n, None, html) for n, html in enumerate(PAGES)]):
         assert_same_rows(queries.warc_round_trip(spark, folder), run_sql(folder, queries_sql.WARC_ROUND_TRIP))
+
+
+def test_resolving_revisits_leaves_other_columns_alone(spark):
+    rows = [("a", "response", None, b"page"), ("b", "revisit", "a", None), ("c", "revisit", "gone", None), (None,) * 4]
+    schema = "record_id string, record_type string, refers_to string, body binary"
+    records = with_clashing_columns(table_of(spark, rows, schema))
+    resolved, originals = resolve_revisits(records, ["body"]), [None, (b"page",), None, None]
+    assert resolved.columns == [*records.columns, "original"]
+    assert rows_of(resolved) == [(*row, *CLASHING, original) for row, original in zip(rows, originals)]
