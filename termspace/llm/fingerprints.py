@@ -152,7 +152,11 @@ def _from_text(digest: str) -> np.ndarray:
 
 
 def fingerprint(text: Column) -> Column:
-    """The digest of each whole text, as Base64. It depends on the text alone; null counts as empty."""
+    """The digest of each whole text, as Base64. Null counts as empty, and an empty table gives no rows.
+
+    It depends on the text alone, so repeated rows get the same, and it grows with the text's length. Features are 64
+    bytes long, so a text of about twice that or less is like no other, unless they are nearly equal.
+    """
     return map_texts(text, lambda texts: _as_text(digests(texts)), "string", _PORTION_BYTES)
 
 

@@ -1,3 +1,5 @@
+import base64
+import math
 from collections import Counter
 
 import numpy as np
@@ -6,7 +8,9 @@ from pyspark.sql import functions as F
 
 from termspace.llm import fingerprints
 from termspace.llm.fingerprints import WINDOW, compare_texts, digests, entropy_levels, fingerprint, likeness, overlap
-from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, prose, reworded, with_clashing_columns
+from termspace.llm.successors import with_next_text
+from tests.llm.corpus import CLASHING, ODD_TEXTS, as_bytes, documents, prose, reworded, with_clashing_columns
+from tests.support import table_of
 
 
 def alike(first, second):
@@ -62,3 +66,40 @@ def test_one_pass_gives_what_stored_fingerprints_give(spark, cramped):
         assert 0 <= score <= 1
     assert docs.select(likeness(fingerprint(text), F.lit(None).cast("string"))).first()[0] is None
     assert not documents(spark, []).select(compare_texts(text, [other]), fingerprint(text)).collect()
+
+
+def plain_likeness(first, second):
+    """The overlap of two stored fingerprints, filter by filter."""
+
+    def filters(stored):
+        data = base64.b64decode(stored)
+        return [int.from_bytes(data[start : start + 256]) for start in range(0, len(data), 256)]
+
+    def score(one, other):
+        product = one.bit_count() * other.bit_count()
+        chance = product / 2048 + 2 * math.sqrt(product / 2048)
+        return max((one & other).bit_count() - chance, 0) / max(math.sqrt(product) - chance, 1)
+
+    def best(one, chain):
+        return min(1, max(sum(score(one, other) for other in chain[at : at + 2]) for at in range(len(chain))))
+
+    if first == second:
+        return 1
+    own, others = filters(first), filters(second)
+    weighted = sum(one.bit_count() * best(one, rest) for chain, rest in [(own, others), (others, own)] for one in chain)
+    return weighted / sum(one.bit_count() for one in own + others)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 200])
+def test_likeness_to_the_next_document_equals_a_plain_loop(spark, n_rows):
+    ids = [5, None, 2**63 - 1, 2**63 - 2, -7, 40, 40, *range(10, 3000, 10)]
+    versions = [reworded(prose(number // 4, 300), number, number % 9) for number in range(170)]
+    rows = list(zip(ids, [*versions, *ODD_TEXTS * 2, prose(1, 9000), reworded(prose(1, 9000), 0, 200)]))[:n_rows]
+    followed = with_next_text(with_clashing_columns(table_of(spark, rows, "doc_id bigint, text string")))
+    found = followed.withColumn("compared", compare_texts(F.col("text"), [F.col("next_text")])).collect()
+
+    ordered = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    expected = [(*row, following) for row, (_, following) in zip(ordered, ordered[1:] + ordered[:1])]
+    assert Counter((row.doc_id, row.text, row.next_text) for row in found) == Counter(expected)
+    assert all(list(row[2:-2]) == CLASHING for row in found)
+    assert all(row.compared.likeness == pytest.approx([plain_likeness(*row.compared.fingerprints)]) for row in found)
