@@ -106,7 +106,10 @@ class QualityModel(NamedTuple):
         return model
 
     def score(self, text: Column) -> Column:
-        """The probability that each text is good, from all of its bytes. Null is scored as the empty text."""
+        """The probability that each text is good, from all of its bytes. Null is scored as the empty text.
+
+        A score depends on its text alone, however long, so repeated rows score alike and an empty table gives none.
+        """
         return map_texts(text, lambda texts: pa.array(self.probabilities(texts)), "double", _PORTION_BYTES)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:

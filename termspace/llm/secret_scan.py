@@ -160,6 +160,7 @@ def find_secrets(
 
     A null text has no secrets. Null is one owner, and one repository of each owner. Repeated rows get the same
     findings but count once. Texts without a hint, which are nearly all, are neither stored nor shuffled.
+    Every row gives one, with its other columns unchanged, so an empty table gives none.
     """
     complete = F.col("row").withField("secrets", F.col("secrets"))
     return _scan(docs, owner, repository, example_owners).select(complete.alias("row")).select("row.*")

@@ -56,7 +56,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     The numbers of rows in the shards are at most one apart. No value is looked at, so nulls, repeated rows and hot
     keys are rows like any other. The same seed gives the same result for input that is partitioned and ordered in
-    the same way. The input is stored first, so a lost executor cannot change what a partition holds.
+    the same way. The input is stored first, so a lost executor cannot change what a partition holds. Other columns
+    are unchanged, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

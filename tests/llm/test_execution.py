@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from termspace.llm import queries
+from termspace.llm.frequent_phrases import frequent_phrases
 from termspace.llm.jaccard import JaccardJoin
 from termspace.llm.mixing import Mix
+from termspace.llm.repeats import remove_repeats
 from termspace.llm.secret_scan import find_secrets, redact_secrets
 from termspace.llm.sentence_pieces import PieceCodec
 from termspace.llm.sharding import shuffle_into_shards
+from termspace.llm.spelling import group_variants, letter_runs
 from tests.llm.corpus import documents, prose, reworded
 from tests.support import flaky, rows_of
 
@@ -56,7 +59,17 @@ def test_encoding_moves_chunks_and_texts_once_each_and_broadcasts_nothing(docs,
     assert plan.count("Exchange") == 2 and "Broadcast" not in plan and not stored_plans
 
 
-@pytest.mark.parametrize("operator", [JaccardJoin().classes, mixed, find_secrets, encoded])
+def phrases(docs):
+    return frequent_phrases(docs, min_count=5).counts
+
+
+def variants(docs):
+    return group_variants(letter_runs(docs))
+
+
+@pytest.mark.parametrize(
+    "operator", [JaccardJoin().classes, mixed, find_secrets, encoded, remove_repeats, phrases, variants]
+)
 def test_retried_tasks_change_nothing(spark, operator):
     # The tokens are made up.
     texts = [f"{reworded(prose(number % 9, 200), number % 20)} token=made-up-{number % 7}" for number in range(60)]
