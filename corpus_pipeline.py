@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+In every stage a text may have any length, an empty table gives no rows, and further columns pass through unchanged
+whatever they are called, except that the last stage replaces ``ids`` and ``n_tokens``.
 """
 
 import argparse
@@ -20,27 +23,43 @@ from termspace.sources.parquet import save_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, trained on the folder's labelled documents, rejects. Null counts as empty."""
+    """Drop what the quality classifier, trained on the folder's labelled documents, rejects.
+
+    A null text fares like the empty one, and repeated rows stay or go together. No row is shuffled.
+    """
     return docs.where(QUALITY.train(spark, sf_dir).score(F.col("text")) >= QUALITY.threshold)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies. Wordless texts are one group."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all texts without words, null among them. A null id stays only if its group
+    has no other. Only texts that may have a copy are shuffled.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret and count ``n_chars`` anew. No row goes, and a null text stays null."""
+    """Put a placeholder for every secret and count ``n_chars`` anew.
+
+    No row goes, and repeated rows are masked alike. A null text stays null and keeps its ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row twice, once or not at all, to give the sources their weights. A text without words goes."""
+    """Take each row twice, once or not at all, to give the sources their weights.
+
+    A text without words goes, null among them. Repeated rows are drawn separately, and null is a source like any.
+    """
     return Mix(docs, SOURCE_WEIGHTS, MIX_SHARE).documents(with_places=False)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ``ids``, closed by the end id, and their number. Null counts as empty."""
+    """Add each text's SentencePiece ``ids``, closed by the end id, and their number.
+
+    Every row gives one, repeated rows too. A null or empty text stays as it is and gets the end id alone.
+    """
     return PieceCodec().encode(docs).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
