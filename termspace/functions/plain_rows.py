@@ -1,16 +1,17 @@
 """Checking and decoding the plain kind of XML row, which is nearly every line of a dump, without a parser.
 
-A plain row closes itself, starts with its ``Id``, has a ``Text``, and otherwise only usual attributes of a comment,
+A plain row closes itself and has an ``Id`` of digits and a ``Text`` among attributes of any names, in any order,
 all in double quotes. Every plain row is well-formed XML. Another line may still be, and is left to a real parser.
 """
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The attributes that follow the Id of a comment, and the entities that XML declares.
-ATTRIBUTES = ("PostId", "Score", "Text", "CreationDate", "UserId", "UserDisplayName", "ContentLicense")
+MOST_ATTRIBUTES = 40
+# The entities that XML declares.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
 # References to tab, LF, CR, and most characters from the space on; none to a character that XML forbids.
@@ -20,10 +21,20 @@ _DECIMAL = "(?:9|1[03]|3[2-9]|[4-9][0-9]|[1-9][0-9]{2,3}|[1-4][0-9]{4}|1[0-9]{5}
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(0x20))
 _CHARACTERS = f'(?>[^"<&{_CONTROLS}]*)'
 _VALUE = f"{_CHARACTERS}(?:&(?:{'|'.join(ENTITIES)}|#x{_HEXADECIMAL}|#{_DECIMAL});{_CHARACTERS})*+"
-# An empty group records that a name was seen.
-_NEW_NAME = "|".join(rf"{name}(?!\{number})(?<{name}>)" for number, name in enumerate(ATTRIBUTES, 1))
-_TEXT_START = '" Text="'
-_ROW = rf'\A *<row Id="[0-9]*"(?: (?:{_NEW_NAME})=(?!{_TEXT_START})"{_VALUE}")*+\k<Text> */> *\z'
+# Letters that XML allows in names: Latin, Greek, Cyrillic and Chinese.
+_LETTERS = "A-Za-z_À-ÖØ-öø-ÿΑ-ΡΣ-ώА-я一-龥"
+_NAME = f"(?![0-9.-])(?:[A-Za-z0-9_.:-]++|[{_LETTERS}])++"
+# A value that ends like this would be mistaken for the start of a field.
+_FALSE_START = ' (?:Id|Text)="'
+
+
+def _attribute(later: str, number: int) -> str:
+    """The pattern of an attribute and the ``later`` ones. Its name is group ``number``, and unlike all before."""
+    is_new = "".join(rf"(?!\{earlier}=)" for earlier in range(1, number))
+    return f'(?: {is_new}(?!Id="[0-9]*+[^"])({_NAME})="(?!{_FALSE_START}){_VALUE}"{later})?+'
+
+
+_ROW = rf"\A *<row{reduce(_attribute, range(MOST_ATTRIBUTES, 0, -1), '')} */> *\z"
 # How U+FFC0 to U+FFFF begin in UTF-8. XML forbids the last two.
 _NEAR_FORBIDDEN = b"\xef\xbf"
 _BYTE_ORDER_MARK = "0000FEFF"
@@ -31,7 +42,18 @@ _BYTE_ORDER_MARK = "0000FEFF"
 
 def is_plain_row(line: Column) -> Column:
     """Whether the line is one plain row, in which no attribute comes twice."""
-    return line.rlike(_ROW) & F.is_valid_utf8(line) & ~F.contains(line, F.lit(_NEAR_FORBIDDEN).cast("string"))
+    has_id, has_text = (line.contains(f'<row {name}="') | line.contains(f'" {name}="') for name in ("Id", "Text"))
+    is_allowed = F.is_valid_utf8(line) & ~F.contains(line, F.lit(_NEAR_FORBIDDEN).cast("string"))
+    return line.rlike(_ROW) & has_id & has_text & is_allowed
+
+
+def _written(line: Column, name: str) -> Column:
+    return F.regexp_extract(line, f' {name}="(?<=(?:<row|") {name}=")([^"]*)', 1)
+
+
+def plain_id(line: Column) -> Column:
+    """The ``Id`` of a plain row, or null if it is empty or exceeds a bigint."""
+    return _written(line, "Id").try_cast("bigint")
 
 
 def plain_text(line: Column) -> Column:
@@ -42,7 +64,7 @@ def plain_text(line: Column) -> Column:
         rest = F.substr(piece, F.length(reference) + 2)
         return F.when(number == 0, piece).otherwise(F.concat(_character(reference), rest))
 
-    written = F.regexp_extract(line, f'{_TEXT_START}([^"]*)', 1)
+    written = _written(line, "Text")
     return F.when(line.contains("&"), F.array_join(F.transform(F.split(written, "&"), decoded), "")).otherwise(written)
 
 

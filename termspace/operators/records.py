@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.functions.markup import ROW_ID, ROW_TEXT, is_record, row_id, row_text
-from termspace.functions.plain_rows import is_plain_row, plain_text
+from termspace.functions.plain_rows import is_plain_row, plain_id, plain_text
 from termspace.functions.text import strip_entities, trim_white_space, whole_number
 
 # Rows that agree in these columns are the same line, delivered more than once.
@@ -81,7 +81,7 @@ def parse_xml_rows(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
     # As a deterministic function, the parser would run once more for every filter on its result.
     parse = F.arrow_udf(_parse_unusual, "Id string, Text string").asNondeterministic()
     examined = lines.withColumn("_parsed", parse(F.when(~is_plain_row(line), line)))
-    doc_id = F.when(parsed.isNull(), row_id(line)).when(parsed["Text"].isNotNull(), whole_number(parsed["Id"]))
+    doc_id = F.when(parsed.isNull(), plain_id(line)).when(parsed["Text"].isNotNull(), whole_number(parsed["Id"]))
     text = F.when(parsed.isNull(), plain_text(line)).otherwise(parsed["Text"])
     typed = examined.withColumns({"doc_id": doc_id, "text": F.btrim(text, F.lit(_XML_SPACE))}).drop("_parsed")
     return typed if keep_rejected else typed.where(F.col("doc_id").isNotNull()).drop("line")

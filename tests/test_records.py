@@ -78,9 +78,31 @@ def scrambled_rows(count):
         yield f'<row Id="{number}" Score="{chance.choice(harmless)}" Text="{"".join(pieces)}" UserId="7"/>'
 
 
+def rows_with_any_attributes(count):
+    chance = random.Random(1)
+    names = "Id Text Rank rank Ran Text2 xId a.b-c:d _ é Ω я 名 : 1a -a × a× xmlns".split()
+    values = ["7", "7", "", "a &amp; b", "&#55;", " 7", "+7", " Text=", " Id=", "x Text=", "x Id=", " Rank="]
+    for number in range(count):
+        chosen = ["Id", "Text"][: number % 11] + chance.choices(names, k=number % 5)
+        attributes = "".join(f' {name}="{chance.choice(values)}"' for name in chance.sample(chosen, len(chosen)))
+        yield f"<row{attributes}/>"
+    for code in [*range(0x80, 0x500), 0x4DFF, 0x4E00, 0x9FA5, 0x9FA6]:
+        yield f'<row Id="1" {chr(code)}="" Text="a"/>'
+    for n_more in (12, 37, 38, 60):
+        more = "".join(f' a{number}=""' for number in range(n_more))
+        yield from (f'<row{more} Text="a" Id="1"{last}/>' for last in ("", ' a0=""', ' a11=""'))
+
+
+def test_rows_are_plain_whatever_their_attributes_are_called(spark):
+    lines = ['<row Id="1" Rank="3" Text="a" Größe="" x:y-z="" />', '<row Body="b" Text="a &lt; b" Id="2"/>']
+    assert rows_of(lines_of(spark, lines).select(is_plain_row(F.col("line")))) == [(True,), (True,)]
+    assert rows_of(parse_xml_rows(lines_of(spark, lines))) == [(1, "a"), (2, "a < b")]
+
+
 def test_plain_rows_are_read_as_the_parser_reads_them(spark, folders, monkeypatch):
     lines = lines_of(spark, [*DUMP, *DUMP_LINES, *scrambled_rows(6000), f'<row Id="1" Text="{"&amp;a" * 50_000}"/>'])
     lines = lines.union(Tables(spark, folders["sample"]).dump_lines())
+    lines = lines.union(lines_of(spark, list(rows_with_any_attributes(6000))))
     both_ways = rows_of(parse_xml_rows(lines, keep_rejected=True))
     monkeypatch.setattr(records, "is_plain_row", lambda _: F.lit(False))
     assert both_ways == rows_of(parse_xml_rows(lines, keep_rejected=True))
