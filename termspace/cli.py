@@ -55,6 +55,8 @@ COMMANDS = {
     "fit-model": model_jobs.fit_model,
     "update-model": model_jobs.add_token_files,
     "place": model_jobs.place_documents,
+    "word-vectors": model_jobs.fit_context_model,
+    "align-model": model_jobs.align_model,
     "audit": delivery_jobs.audit_dump,
     "merge-documents": delivery_jobs.merge_documents,
     "merge-tokens": delivery_jobs.merge_tokens,
@@ -80,6 +82,7 @@ ARGUMENTS = {
     "word_list": {"help": "word list, one word per line"},
     "dictionary": {"help": "dictionary of index<TAB>word lines"},
     "model": {"help": "folder of a stored model"},
+    "earlier": {"help": "folder of the stored model whose axes are to be used"},
     "store": {"help": "folder of the store; it is created if need be"},
     "delivery": {"help": "a name for this delivery; one that was applied before is ignored"},
     "inbox": {"help": "folder of delivered lines"},
@@ -97,6 +100,7 @@ OPTIONS = {
     "k": {"type": int, "help": "number of words (default: %(default)s)"},
     "size": {"type": int, "help": "number of terms (default: %(default)s)"},
     "width": {"type": int, "help": "number of values in a line (default: what most lines have)"},
+    "window": {"type": int, "help": "how many positions apart words are neighbours (default: %(default)s)"},
     "dense": {"action": "store_true", "help": "write every weight, zeros included"},
     "raw_counts": {"action": "store_true", "help": "model counts instead of TF-IDF, so that the model can be updated"},
     "every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '1 minute'"},

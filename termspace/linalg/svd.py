@@ -7,7 +7,7 @@ and V therefore cost a single pass, each power iteration one more, and U another
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -134,3 +134,17 @@ def randomized_svd(
     """
     steps = power_iterations(matrix, matrix.gaussian(settings.width, settings.seed), earlier)
     return next(islice(steps, settings.power_iterations, None)).truncated(settings.rank)
+
+
+def settled_svd(matrix: SparseMatrix, settings: SvdSettings = SvdSettings(), gain: float = 0.02) -> Decomposition:
+    """``randomized_svd`` for singular values that fall too slowly for any fixed number of power iterations.
+
+    It goes on beyond those of the settings until one raises no singular value by more than the share ``gain``, nor
+    the first by more than a twentieth of that. They can only rise towards the true ones, so this ends.
+    """
+    steps = power_iterations(matrix, matrix.gaussian(settings.width, settings.seed))
+    for before, after in islice(pairwise(steps), max(settings.power_iterations - 1, 0), None):
+        found = after.truncated(settings.rank)
+        gains = found.sigma / before.sigma[: found.rank] - 1
+        if (gains <= gain).all() and (gains[:1] <= gain / 20).all():
+            return found

@@ -8,6 +8,7 @@ from termspace.functions.arrays import pairs_text
 from termspace.functions.scores import comparable
 from termspace.linalg.exact import Spectrum, predicted_entries, row_residuals, sparse_r_factor
 from termspace.linalg.layouts import dense_entries, distribute, small_table, sparse_entries
+from termspace.operators.coherence import strongest_terms, topic_coherence
 from termspace.operators.search import scan_nearest
 from termspace.plans import matrix_jobs
 from termspace.queries.shapes import by_component
@@ -84,6 +85,14 @@ def lsa_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("component", "place", "term", "loading", by_component(model.sigma).alias("sigma"))
 
 
+def lsa_topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the exact leading components, how much its ten strongest terms keep together: from -1 to 1."""
+    rows = materialize(Tables(spark, folder).count_rows().select("indices", "values"))
+    model = _exact_model(rows)
+    coherence, components = topic_coherence(rows, strongest_terms(model.v)), np.arange(len(model.sigma), dtype=np.int32)
+    return small_table(spark, component=components, sigma=model.sigma, coherence=coherence)
+
+
 def lsa_related_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's five nearest terms by the cosine of their rows of VΣ. Terms that the model ignores are left out."""
     tables = Tables(spark, folder)

@@ -1,6 +1,8 @@
 """The analyses that factor matrices, against NumPy on the whole matrix."""
 
+from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -333,11 +335,64 @@ def test_append_documents_to_svd(outcome, folder):
     assert_approaches(result.sigma, singular_values(pivot(cells, "doc_id", "term")), each=0.8, first=0.99)
 
 
+@checks(counts.lsa_topic_coherence)
+def test_topic_coherence(outcome, folder):
+    holds, svd, result = count_matrix(folder).to_numpy() != 0, count_svd(folder), by_component(outcome)
+
+    def score(x, y):
+        both = (holds[:, x] & holds[:, y]).mean()
+        return {0: -1, 1: 1}.get(both) or np.log(both / holds[:, x].mean() / holds[:, y].mean()) / -np.log(both)
+
+    rank = min(100, np.linalg.matrix_rank(count_matrix(folder)))
+    topics = [sorted(range(1000), key=lambda at: -round(abs(v[at]), 9))[:10] for v in svd.Vh[:rank]]
+    assert_close(result.sigma, svd.S[:rank])
+    assert_close(result.coherence, [np.mean([score(*pair) for pair in combinations(terms, 2)]) for terms in topics])
+
+
+@checks(wide.align_model_versions)
+def test_a_new_model_on_the_stored_axes(outcome, folder):
+    a, result = wide_matrix(folder), outcome.toPandas()
+    stored = dict(zip(*run_sql(folder, "SELECT col_id, vec FROM term_vectors").to_pydict().values()))
+    x, w = pivot(result, "col_id", "component").to_numpy(), np.array([stored.get(at, [0] * 100) for at in a.columns])
+    assert_close(x.T @ x @ x.T, x.T, 1e-7)
+    assert np.sum(x**2) == pytest.approx(min(100, np.linalg.matrix_rank(a)))
+    assert np.sum((a.to_numpy() @ x) ** 2) >= 0.9 * np.sum(wide_spectrum(folder)[:100] ** 2)
+    assert_close(x.T @ w, w.T @ x, 1e-7)
+    assert np.linalg.eigvalsh(x.T @ w).min() > -1e-7
+    lengths = np.linalg.norm([x, w], axis=2)
+    cosines = np.vecdot(x, w) / np.where(lengths < 1e-9, np.nan, lengths).prod(axis=0)
+    assert_close(result.groupby("col_id").similarity.max(), cosines)
+
+
+@checks(latent.context_word_vectors)
+def test_word_vectors_decompose_the_mutual_information(outcome, folder):
+    result, docs = outcome.toPandas(), run_sql(folder, "SELECT tokens FROM doc_tokens")["tokens"].to_pylist()
+    v, sigma = pivot(result, "term", "component", "loading"), result.groupby("component").sigma.max().to_numpy()
+    assert set(v.index) == {term for tokens in docs for term in tokens or []} - {None}
+    numbers, v, pairs = {term: number for number, term in enumerate(v.index)}, v.to_numpy(), Counter()
+    for doc in ([numbers[term] for term in tokens or [] if term is not None] for tokens in docs):
+        pairs.update([*zip(doc, doc[1:]), *zip(doc, doc[2:]), *zip(doc[1:], doc), *zip(doc[2:], doc)])
+    (rows, columns), n = np.transpose(list(pairs)), np.array(list(pairs.values()))
+    totals = np.bincount(rows, n)
+    values = np.log(n * n.sum() / totals[rows] / totals[columns]).clip(0)
+
+    def times(factor):
+        return np.stack([np.bincount(rows, values * column[columns], len(v)) for column in factor.T], axis=1)
+
+    basis = np.random.default_rng(0).normal(size=(len(v), 200))
+    for _ in range(12):
+        basis = np.linalg.qr(times(times(basis))).Q
+    assert_approaches(sigma, 1.001 * singular_values(times(basis)), each=0.9, first=0.99)
+    assert_orthonormal(v)
+    assert (np.linalg.norm(times(v), axis=0) >= sigma * (1 - 1e-9)).all()
+
+
 @on_empty_tables
 @checks(
     counts.lsa_related_terms,
     counts.lsa_row_residuals,
     counts.lsa_suggested_terms,
+    counts.lsa_topic_coherence,
     counts.lsa_topic_terms,
     counts.singular_spectrum,
     counts.tf_file_to_svd,
@@ -345,6 +400,7 @@ def test_append_documents_to_svd(outcome, folder):
     dumps.xml_to_r_factor,
     dumps.xml_to_stored_r_factor,
     latent.approx_lsa_neighbours,
+    latent.context_word_vectors,
     latent.lsa_document_clusters,
     latent.tfidf_lsa_model,
     streams.stream_truncated_svd,
@@ -354,6 +410,7 @@ def test_append_documents_to_svd(outcome, folder):
     tall.tall_matrix_svd,
     updates.append_documents_to_svd,
     wide.adaptive_rank_svd,
+    wide.align_model_versions,
     wide.converged_leading_components,
     wide.gradient_descent_factorization,
     wide.power_iteration_svd,
