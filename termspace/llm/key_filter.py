@@ -30,7 +30,7 @@ class KeyFilter:
         self._key, self._n_pages = key, max(1, min(room, math.ceil(n_keys * _BYTES_PER_KEY / _PAGE_BYTES)))
         best = round(math.log(2) * 8 * _PAGE_BYTES * self._n_pages / max(n_keys, 1))
         self._n_probes = max(1, min(_MOST_PROBES, best))
-        hashed = table.select(F.xxhash64(key).alias("_hash")).withColumn("_page", self._page())
+        hashed = table.select(F.xxhash64(key).alias("_hash")).distinct().withColumn("_page", self._page())
         bits = hashed.repartition("_page").select("_page", F.explode(F.array(*self._positions())).alias("position"))
         self._pages = materialize(bits.groupBy("_page").agg(F.bitmap_construct_agg("position").alias("_bits")))
 
