@@ -6,15 +6,17 @@ the corpus are split among small suffix arrays by their anchors, which equal win
 1. Only the anchors are shuffled. Each that occurs more than once is given a shard. That of a rare one is named after
    the first page of text that holds it, so the anchors of one passage agree. A common anchor is a shard of its own.
 2. Each run of a text that belongs to one shard is cut out as an excerpt. Equal excerpts become one, with a count.
-3. The excerpts of a shard go into one suffix array, in which equal windows are neighbours. Where there are too many,
-   as at the edge of a passage that is everywhere, they are a corpus of their own, to be split by longer anchors.
+3. The excerpts of a shard go into one suffix array, in which equal windows are neighbours.
 4. The repeated windows of each excerpt are carried back to all places at which it stands, and merged into spans.
 
 Anchors only decide where bytes are compared, so a collision of two costs a little time and changes no result.
+
+At the edge of a passage that is everywhere, one anchor has a different excerpt for each text. No task could hold
+such a shard, so its windows are counted one by one, spread over all tasks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from termspace.llm.suffix_arrays import repeated_windows
 from termspace.runtime.batches import map_runs, run_bounds
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.skew import salted_join, shuffle_partitions
-from termspace.runtime.workspace import materialize, materialize_and_measure
+from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, with_row_key
 
 SPANS = "array<struct<start int, end int>>"
 
@@ -42,7 +44,6 @@ _FEWEST_SORTED_BYTES_PER_TASK = 128 << 10
 _PAGE_BYTES = 4096
 # An anchor in more stretches than this is common.
 _MOST_RARE = 8
-_NARROWING = 12
 
 
 def _digest(text: Column) -> Column:
@@ -112,7 +113,7 @@ class _Search:
         listed = _map_portions(texts, self._list_anchors, schema)
         asking = Window.partitionBy("anchor", F.when(~F.col("asks"), F.hash("digest")))
         n_stretches, first_page = F.count("*").over(asking), F.min(F.xxhash64("digest", "page")).over(asking)
-        is_rare = (n_stretches <= _MOST_RARE) & ~F.bool_or("common").over(asking) & F.lit(self.n_choices > 1)
+        is_rare = (n_stretches <= _MOST_RARE) & ~F.bool_or("common").over(asking)
         shard = F.when(is_rare, first_page).otherwise(F.col("anchor"))
         shared = listed.withColumns({"shard": shard, "shared": F.col("shared") | (n_stretches > 1)}).where("shared")
         return shared.groupBy("digest").agg(F.collect_set(F.struct("anchor", "shard")).alias("shared"))
@@ -126,17 +127,25 @@ class _Search:
         return excerpts.withColumn("digest", _digest(F.col("text")))
 
     def _spans_of_excerpts(self, distinct: DataFrame, n_bytes: int) -> DataFrame:
-        """``spans`` for excerpts. With one choice, a shard is one anchor and so one window, and none is crowded."""
         sizes = distinct.groupBy("shard").agg(F.sum(F.length("text")).alias("n_bytes"))
-        is_crowded = (F.col("n_bytes") > self.shard_bytes) & F.lit(self.n_choices > 1)
-        crowded = Lookup(sizes.where(is_crowded).select("shard"), "shard")
+        crowded = Lookup(sizes.where(F.col("n_bytes") > self.shard_bytes).select("shard"), "shard")
         n_tasks = min(shuffle_partitions(distinct.sparkSession), n_bytes // _FEWEST_SORTED_BYTES_PER_TASK + 1)
         shards = crowded.join(distinct, "left_anti", reread=True).repartition(n_tasks, "shard")
         found = map_runs(shards.sortWithinPartitions("shard"), ["shard"], self._sort, f"digest binary, spans {SPANS}")
         if not crowded.n_rows:
             return found
-        finer = replace(self, n_choices=max(1, self.n_choices // _NARROWING))
-        return found.union(finer.spans(crowded.join(distinct, "left_semi", reread=True).drop("shard")))
+        return found.union(self._count_windows(crowded.join(distinct, "left_semi", reread=True)))
+
+    def _count_windows(self, excerpts: DataFrame) -> DataFrame:
+        """The spans of the excerpts of crowded shards. Only unique windows report back, so no repeat is a hot key."""
+        numbered, offsets = with_row_key(excerpts), F.sequence(F.lit(0), F.length("text") - self.length)
+        window = _digest(F.substring("text", F.col("offset") + 1, self.length))
+        counts = [F.sum("n_copies").alias("n"), *(F.min(name).alias(name) for name in (ROW_KEY, "offset"))]
+        windows = numbered.withColumn("offset", F.explode(offsets)).groupBy(window).agg(*counts)
+        unique = windows.where(F.col("n") == 1).groupBy(ROW_KEY).agg(F.collect_list("offset").alias("unique"))
+        repeated = F.array_except(offsets, F.coalesce("unique", F.array()))
+        spans = let(F.transform(repeated, lambda start: _span(start, start + self.length)), _merged)
+        return numbered.join(unique.hint("merge"), ROW_KEY, "left").select("digest", spans.alias("spans"))
 
     def _list_anchors(self, texts: pa.RecordBatch) -> Iterator[dict]:
         """Each stretch's anchor and place, and whether these texts alone show the anchor to be shared, or common.

@@ -83,7 +83,7 @@ def test_planted_repeats_go_and_nothing_else(spark):
     assert all(list(row[5:-2]) == CLASHING for row in found)
 
 
-def test_anchors_with_too_many_excerpts_are_split_down_to_single_windows(spark, cramped):
+def test_shards_with_too_many_excerpts_for_a_suffix_array_stay_exact(spark, cramped):
     texts = [f"{prose(seed, 5)} {prose(0, 35)} {prose(seed + 999, 5)} {prose(1, 20)} {seed}" for seed in range(2, 150)]
     assert_equals_brute_force(documents(spark, texts), texts, shard_bytes=1000)
 
