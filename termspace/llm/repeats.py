@@ -29,10 +29,11 @@ from termspace.llm.anchors import find_stretches
 from termspace.llm.buffers import bounds_of, cut_bytes, enumerate_runs, flat_bytes, portions, utf8
 from termspace.llm.key_filter import KeyFilter
 from termspace.llm.suffix_arrays import repeated_windows
+from termspace.llm.window_counts import with_unique_windows
 from termspace.runtime.batches import map_runs, run_bounds
 from termspace.runtime.lookup import Lookup
 from termspace.runtime.skew import salted_join, shuffle_partitions
-from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, with_row_key
+from termspace.runtime.workspace import materialize, materialize_and_measure
 
 SPANS = "array<struct<start int, end int>>"
 
@@ -137,15 +138,10 @@ class _Search:
         return found.union(self._count_windows(crowded.join(distinct, "left_semi", reread=True)))
 
     def _count_windows(self, excerpts: DataFrame) -> DataFrame:
-        """The spans of the excerpts of crowded shards. Only unique windows report back, so no repeat is a hot key."""
-        numbered, offsets = with_row_key(excerpts), F.sequence(F.lit(0), F.length("text") - self.length)
-        window = _digest(F.substring("text", F.col("offset") + 1, self.length))
-        counts = [F.sum("n_copies").alias("n"), *(F.min(name).alias(name) for name in (ROW_KEY, "offset"))]
-        windows = numbered.withColumn("offset", F.explode(offsets)).groupBy(window).agg(*counts)
-        unique = windows.where(F.col("n") == 1).groupBy(ROW_KEY).agg(F.collect_list("offset").alias("unique"))
-        repeated = F.array_except(offsets, F.coalesce("unique", F.array()))
+        """The spans of the excerpts of crowded shards."""
+        repeated = F.array_except(F.sequence(F.lit(0), F.length("text") - self.length), "unique")
         spans = let(F.transform(repeated, lambda start: _span(start, start + self.length)), _merged)
-        return numbered.join(unique.hint("merge"), ROW_KEY, "left").select("digest", spans.alias("spans"))
+        return with_unique_windows(excerpts, self.length).select("digest", spans.alias("spans"))
 
     def _list_anchors(self, texts: pa.RecordBatch) -> Iterator[dict]:
         """Each stretch's anchor and place, and whether these texts alone show the anchor to be shared, or common.
