@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from termspace.llm.buffers import bounds_of, cut_bytes, flat_bytes, hash_bytes, portions, text_portions, utf8
+from termspace.llm.buffers import bounds_of, cut_bytes, flat_bytes, hash_bytes, portions, text_portions
 from termspace.llm.packing import pack, pack_batch, unpack, unpack_batch
 from termspace.runtime.batches import list_bounds, run_bounds
 from termspace.runtime.ordering import POSITION_BITS

@@ -18,7 +18,8 @@ def count_everything(rows):
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
             words = re.findall(r"[^\x20\x09]+", piece)
             for size in range(1, 5):
-                counts.update(("und" if lang is None else lang, run) for run in zip(*(words[at:] for at in range(size))))
+                runs = zip(*(words[at:] for at in range(size)))
+                counts.update(("und" if lang is None else lang, run) for run in runs)
     return counts
 
 
@@ -45,7 +46,8 @@ def rows():
         return "".join(chance.choice(words) + chance.choice([*" " * 25, "  ", *".,;:!?\n\v\f\r"]) for _ in range(seed))
 
     mixed = [(["en", "en", None, "und", "", "de"][seed % 6], jumble(seed)) for seed in range(200)]
-    return [*mixed, *(("en", text) for text in ODD_TEXTS), *[("fr", "one two three four five")] * 9, ("la", "ha " * 9000)]
+    repeated = [*[("fr", "one two three four five")] * 9, ("la", "ha " * 9000)]
+    return [*mixed, *(("en", text) for text in ODD_TEXTS), *repeated]
 
 
 @pytest.mark.parametrize("n_shards", [1, 3, 20])

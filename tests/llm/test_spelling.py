@@ -34,7 +34,8 @@ def test_every_near_pair_is_found_once_however_blocks_are_split(spark, cramped,
 
 def test_forms_and_roots_equal_brute_force(spark):
     chance, long_word = random.Random(0), "x" * 70_000
-    counts = Counter({"".join(chance.choices("abÀ", k=chance.randint(5, 7))): 4 + chance.randrange(6) ** 3 for _ in range(600)})
+    words = ("".join(chance.choices("abÀ", k=chance.randint(5, 7))) for _ in range(600))
+    counts = Counter({word: 4 + chance.randrange(6) ** 3 for word in words})
     counts |= {"chained" + "s" * number: 5 ** (number + 1) for number in range(6)}
     counts |= {"tiedaa": 5, "tiedab": 25, "tiedaÀ": 25, "justaa": 5, "justab": 24, "lonely": 5, "rarely": 4}
     counts |= {long_word: 30, long_word + "y": 5, f"y{long_word}y": 5, long_word[:-2] + "yy": 5}
