@@ -1,7 +1,7 @@
 """Checking and decoding the plain kind of XML row, which is nearly every line of a dump, without a parser.
 
-A plain row closes itself and has an ``Id`` of digits and a ``Text`` among attributes of any names, in any order,
-all in double quotes. Every plain row is well-formed XML. Another line may still be, and is left to a real parser.
+A plain row closes itself and has an ``Id`` of digits and a ``Text`` among up to 24 attributes of any names, in any
+order, all in double quotes. Every plain row is well-formed XML. Another line may still be, and is left to a parser.
 """
 
 from functools import reduce
@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MOST_ATTRIBUTES = 40
+MOST_ATTRIBUTES = 24
 # The entities that XML declares.
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
@@ -23,7 +23,7 @@ _CHARACTERS = f'(?>[^"<&{_CONTROLS}]*)'
 _VALUE = f"{_CHARACTERS}(?:&(?:{'|'.join(ENTITIES)}|#x{_HEXADECIMAL}|#{_DECIMAL});{_CHARACTERS})*+"
 # Letters that XML allows in names: Latin, Greek, Cyrillic and Chinese.
 _LETTERS = "A-Za-z_À-ÖØ-öø-ÿΑ-ΡΣ-ώА-я一-龥"
-_NAME = f"(?![0-9.-])(?:[A-Za-z0-9_.:-]++|[{_LETTERS}])++"
+_NAME = f"(?>[A-Za-z]++(?==)|[{_LETTERS}][{_LETTERS}0-9.:-]*+)"
 # A value that ends like this would be mistaken for the start of a field.
 _FALSE_START = ' (?:Id|Text)="'
 

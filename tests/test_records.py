@@ -88,7 +88,7 @@ def rows_with_any_attributes(count):
         yield f"<row{attributes}/>"
     for code in [*range(0x80, 0x500), 0x4DFF, 0x4E00, 0x9FA5, 0x9FA6]:
         yield f'<row Id="1" {chr(code)}="" Text="a"/>'
-    for n_more in (12, 37, 38, 60):
+    for n_more in (12, 21, 22, 60):
         more = "".join(f' a{number}=""' for number in range(n_more))
         yield from (f'<row{more} Text="a" Id="1"{last}/>' for last in ("", ' a0=""', ' a11=""'))
 
