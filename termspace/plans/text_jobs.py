@@ -1,8 +1,7 @@
 """File-to-file jobs on dumps and token lines.
 
 An input is a file, a folder or a glob. Each job replaces earlier output at its output path, so it can simply be
-run again after a stop, and returns what it stored. Raw words are returned as computed and not read back, because text
-readers take a word's leading U+FEFF for a byte order mark if it starts a file.
+run again after a stop, and returns what it stored.
 """
 
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from termspace.operators.dictionary import (
     extend_dictionary,
 )
 from termspace.operators.records import parse_xml_rows
-from termspace.runtime.workspace import materialize, materialize_and_measure
+from termspace.runtime.workspace import materialize_and_measure
 from termspace.sources import text_files
 from termspace.sources.parquet import save_table
 
@@ -76,9 +75,8 @@ def _raw_word_counts(spark: SparkSession, dump: str) -> DataFrame:
 
 
 def _save_counts(counts: DataFrame, output: str) -> DataFrame:
-    counts = materialize(counts.select("term", "n"))
     text_files.write_word_counts(counts, output)
-    return counts
+    return text_files.read_word_counts(counts.sparkSession, output)
 
 
 def count_words(spark: SparkSession, dump: str, output: str) -> DataFrame:
@@ -99,9 +97,8 @@ def most_frequent_words(spark: SparkSession, dump: str, output: str) -> DataFram
 def list_raw_words(spark: SparkSession, files: str, output: str) -> DataFrame:
     """List the distinct raw words of any text files, markup included, one per line."""
     texts = text_files.read_lines(spark, files).toDF("text")
-    words = materialize(distinct_terms(tokenize(texts, raw_words)))
-    text_files.write_lines(words, "term", output)
-    return words
+    text_files.write_lines(distinct_terms(tokenize(texts, raw_words)), "term", output)
+    return text_files.read_lines(spark, output).toDF("term")
 
 
 def count_terms(spark: SparkSession, tokens: str, output: str) -> DataFrame:

@@ -21,6 +21,10 @@ from termspace.sources.filesystem import replacing
 
 DELIVERED_LINES = "file_name string, line_no bigint, arrived_at timestamp, line string"
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The ids that Spark gives the rows of a partition start at a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, as ``line``."""
@@ -55,9 +59,16 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(frame: DataFrame, line: Column | str, path: str) -> None:
-    """Write one line per row."""
+    """Write one line per row, and one file per partition.
+
+    Readers drop a U+FEFF that starts a file, as a byte order mark. So a file whose first line starts with that
+    character gets a real mark before it. No other file has one.
+    """
+    lines = frame.select(line, F.monotonically_increasing_id()).toDF("line", "position")
+    needs_mark = (F.col("position") % _IDS_PER_PARTITION == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     with replacing(frame.sparkSession, path) as folder:
-        frame.select(line).write.text(folder)
+        lines.select(marked.alias("line")).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def parse_token_lines(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,20 @@ def test_dictionaries_and_counts(spark, tmp_path):
     assert rows_of(text_files.read_word_counts(spark, f"{tmp_path}/counts")) == rows_of(counts)
 
 
+@pytest.mark.parametrize("lines_per_file", ["0", "2"])
+def test_words_that_start_like_a_byte_order_mark_survive(spark, tmp_path, lines_per_file):
+    rows = [("\ufeff" * (1 + n % 3) + "a" * n, n) for n in range(20)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": lines_per_file}):
+        text_files.write_word_counts(table_of(spark, rows, "term string, n bigint").repartition(3), f"{tmp_path}/out")
+    assert rows_of(text_files.read_word_counts(spark, f"{tmp_path}/out")) == sorted(rows)
+
+
+def test_no_other_file_gets_a_byte_order_mark(spark, tmp_path):
+    lines = table_of(spark, [("\ufeffb",), ("a",)], "line string").repartition(1).sortWithinPartitions("line")
+    text_files.write_lines(lines, "line", f"{tmp_path}/out")
+    assert lines_in(tmp_path / "out") == ["a", "\ufeffb"]
+
+
 def test_a_word_keeps_its_first_line_number(spark, tmp_path):
     (tmp_path / "words.txt").write_bytes(b"d\r\n a \n\nz\na")
     assert rows_of(text_files.read_word_list(spark, f"{tmp_path}/words.txt")) == [(0, "d"), (1, "a"), (3, "z")]
