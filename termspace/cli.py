@@ -35,6 +35,7 @@ COMMANDS = {
     "dump-to-model": dump_to_model.build_model,
     "tokenize": text_jobs.tokenize_dump,
     "profile-terms": text_jobs.profile_terms,
+    "compare-settings": text_jobs.compare_settings,
     "load-documents": text_jobs.load_documents,
     "count-words": text_jobs.count_words,
     "top-words": text_jobs.top_words,

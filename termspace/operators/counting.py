@@ -48,9 +48,9 @@ def document_frequency(docs: DataFrame) -> DataFrame:
     return _terms_held(docs).groupBy("term").agg(F.count("*").alias("df"))
 
 
-def term_statistics(docs: DataFrame) -> DataFrame:
-    """Each ``term`` with both ``n`` and ``df``, in one pass."""
-    return term_frequency(docs).groupBy("term").agg(F.sum("tf").alias("n"), F.count("*").alias("df"))
+def term_statistics(docs: DataFrame, *groups: str) -> DataFrame:
+    """Each ``term`` with both ``n`` and ``df``, in one pass; within each of the ``groups``, if any are given."""
+    return term_frequency(docs).groupBy(*groups, "term").agg(F.sum("tf").alias("n"), F.count("*").alias("df"))
 
 
 def documents_containing(docs: DataFrame, words: DataFrame) -> DataFrame:

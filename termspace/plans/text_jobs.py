@@ -20,6 +20,7 @@ from termspace.operators.dictionary import (
     count_matrix,
     extend_dictionary,
 )
+from termspace.operators.profiles import terms_by_setting
 from termspace.operators.records import parse_xml_rows
 from termspace.runtime.workspace import materialize_and_measure
 from termspace.sources import text_files
@@ -55,6 +56,14 @@ def profile_terms(
     return save_table(term_statistics(docs), output)
 
 
+def compare_settings(spark: SparkSession, dump: str, output: str, stop_words: DataFrame) -> DataFrame:
+    """Store each term's count and document frequency under all four analysis settings, reading an XML dump once.
+
+    Every fragment of a stop word is stopped too.
+    """
+    return save_table(terms_by_setting(text_files.read_lines(spark, dump), word_fragments(stop_words)), output)
+
+
 def load_documents(spark: SparkSession, dump: str, output: str) -> Load:
     """Parse an XML dump strictly into the table OUTPUT/documents, and keep the other lines in OUTPUT/rejected."""
     parsed = parse_xml_rows(text_files.read_lines(spark, dump), keep_rejected=True)

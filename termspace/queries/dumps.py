@@ -1,8 +1,5 @@
 """Analyses of the XML dump in ``dump_lines``."""
 
-from functools import reduce
-from itertools import product, starmap
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,12 +129,7 @@ def xml_to_stored_r_factor(spark: SparkSession, folder: str) -> DataFrame:
 def compare_analysis_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's count and document frequency, with and without greedy texts and spaces for entities."""
     dump, stop_words = _dump_files(spark, folder), Tables(spark, folder).stop_words()
-
-    def profile(greedy: bool, spaced: bool) -> DataFrame:
-        terms = text_jobs.profile_terms(spark, dump, scratch_folder(spark, "terms"), stop_words, greedy, spaced)
-        return terms.select(F.lit(greedy).alias("greedy"), F.lit(spaced).alias("spaced"), "*")
-
-    return reduce(DataFrame.union, starmap(profile, product([False, True], repeat=2)))
+    return text_jobs.compare_settings(spark, dump, scratch_folder(spark, "terms"), stop_words)
 
 
 def xml_to_lsa_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,17 @@ def test_analysis_settings_and_stop_fragments_reach_the_commands(spark, run, tmp
     assert lines_in(tmp_path / "tfidf/dictionary") == [f"{number}\t{term}" for number, term in enumerate(terms)]
 
 
+def test_comparing_settings_equals_profiling_each(spark, run, tmp_path):
+    with_entities = '<row Id="8" Text="cat&#xA;dog cat" User="x7" />\n<row Id="9" Text="cat" User="a&amp;b" />\n'
+    (tmp_path / "dump.xml").write_text(2 * with_entities + DUMP)
+    run("compare-settings /dump.xml /all")
+    expected = []
+    for greedy, spaced in (False, False), (False, True), (True, False), (True, True):
+        run(f"profile-terms /dump.xml /one {'--greedy' * greedy} {'--spaced' * spaced}")
+        expected += [(greedy, spaced, *row) for row in rows_of(spark.read.parquet(f"{tmp_path}/one"))]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/all")) == expected
+
+
 def test_r_alone_is_stored_even_for_dependent_columns(spark, run, tmp_path):
     (tmp_path / "dump.xml").write_text(DUMP.replace("dogs", "dogs dodos"))
     run("dump-to-r /dump.xml /out --size 4")
