@@ -201,6 +201,14 @@ class _Search:
             yield pa.record_batch({"digest": excerpts["digest"].take(rows), "spans": lists})
 
 
+def _with_spans(rows: DataFrame, spans: Lookup) -> DataFrame:
+    """Each row with the ``spans`` of its ``digest``, or null. Only rows that may have some are ever shuffled."""
+    if spans.is_small:
+        return spans.join(rows, "left")
+    suspects, clean = KeyFilter(spans.table, "digest", spans.n_rows).split(rows)
+    return spans.join(suspects, "left", reread=True).unionByName(clean, allowMissingColumns=True)
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 64 << 10) -> DataFrame:
     """Add ``removed`` and ``kept``: which bytes of each whole ``text``, in UTF-8, are repeated, and all the others.
 
@@ -217,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 64 <<
     data, digest = utf8(F.col("text")), _digest(utf8(F.col("text"))).alias("digest")
     texts = docs.where(F.octet_length("text") >= length).select(digest, data.alias("text"), F.lit(1).alias("n_copies"))
     spans = Lookup(_Search(length, length - length // 4, shard_bytes).spans(texts), "digest")
-    marked = spans.join(docs.select(digest, F.struct("*").alias("row")), "left", reread=True)
+    marked = _with_spans(docs.select(digest, F.struct("*").alias("row")), spans)
     removed = F.coalesce("spans", F.array().cast(SPANS))
     complete = F.col("row").withField("removed", removed).withField("kept", _outside(utf8(F.col("row.text")), removed))
     return marked.select(complete.alias("row")).select("row.*")

@@ -62,7 +62,7 @@ def assert_equals_brute_force(docs, texts, length=200, **settings):
     return found
 
 
-def test_planted_repeats_go_and_nothing_else(spark):
+def test_planted_repeats_go_and_nothing_else(spark, any_room):
     passage, edge, long_text = prose(1, 70), prose(2, 99), prose(3, 20_000)
     texts = [
         *ODD_TEXTS,
