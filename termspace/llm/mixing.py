@@ -9,6 +9,7 @@ of each source's permuted blocks, as a global shuffle of all blocks would give i
 import json
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from termspace.functions.arrays import let
 from termspace.functions.scores import uniform_draw
 from termspace.runtime.lookup import Lookup
+from termspace.runtime.ordering import index_rows
 from termspace.runtime.skew import BlockedFacts, shuffle_partitions
 from termspace.runtime.workspace import materialize, materialize_and_measure
 
@@ -28,6 +30,7 @@ _BLOCK_MULTIPLIER = 6364136223846793061
 # Beyond this many standard deviations, a hypergeometric probability is below the precision of a double.
 _REACH = 9
 _LEVELS_PER_STAGE = 8
+_SOURCES_PER_BAND = 1024
 _COPIES_PER_TASK = 4096
 
 
@@ -36,6 +39,10 @@ def word_count(text: Column) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")
 
 
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+
 def hypergeometric(good: Column, bad: Column, n_draws: Column, key: Column) -> Column:
     """How many good balls ``n_draws`` without replacement take. The outcome depends only on the arguments.
 
@@ -68,15 +75,12 @@ def multivariate_hypergeometric(urn: Column, n_draws: Column, key: Column) -> Co
     def group(first: Column, counts: Column, n_taken: Column) -> Column:
         return F.struct(first.alias("first"), counts.alias("counts"), n_taken.alias("n_taken"))
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
     def halve(whole: Column) -> Column:
         size = F.size(whole.counts)
         half = F.shiftright(size, 1)
         lower, upper = F.slice(whole.counts, 1, half), F.slice(whole.counts, half + 1, size)
         own_key = F.xxhash64(key, whole.first, size)
-        drawn = let(F.array(total(lower), total(upper)), lambda n: hypergeometric(n[0], n[1], whole.n_taken, own_key))
+        drawn = let(F.array(_total(lower), _total(upper)), lambda n: hypergeometric(n[0], n[1], whole.n_taken, own_key))
 
         def halves(taken: Column) -> Column:
             return F.array(group(whole.first, lower, taken), group(whole.first + half, upper, whole.n_taken - taken))
@@ -88,42 +92,105 @@ def multivariate_hypergeometric(urn: Column, n_draws: Column, key: Column) -> Co
     return F.aggregate(levels, everything, lambda groups, _: F.flatten(F.transform(groups, halve))).n_taken
 
 
-def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    """Divide the ``quota`` of each ``source_no``, ``n_blocks`` in all, among shards of equal size.
+@dataclass(frozen=True)
+class _SplittingTree:
+    """Halves ranges of shards, from ``low`` up to ``high``, together with the blocks that they hold of each colour.
 
-    The result has ``shard``, ``source_no``, and the ``first`` and ``count`` of that source's draws which it gets.
-    A node of the tree lists only the sources that it has blocks of, so no level holds more entries than blocks.
+    The colours of a node are kept in bands of ``band_size``, a row each. Where there are several, the bands are first
+    split as colours in their own right, and each then draws its part from its own colours. That is the same law as one
+    draw from all colours, but no row holds more than one band.
     """
-    low, high, ranges = map(F.col, ["low", "high", "ranges"])
-    middle = F.shiftright(low + high + 1, 1)
 
-    def blocks_before(shard: Column) -> Column:
-        return shard.cast("bigint") * (n_blocks // n_shards) + F.least(shard, F.lit(n_blocks % n_shards))
+    n_blocks: int
+    n_shards: int
+    seed: int
+    band_size: int
+
+    def descend(self, holdings: DataFrame, n_colours: int, n_levels: int) -> DataFrame:
+        """From rows of ``low, high, colour, first, count``, those ``n_levels`` down, with the ``origin`` of each."""
+        low, high, ranges = map(F.col, ["low", "high", "ranges"])
+        middle = F.shiftright(low + high + 1, 1)
+        banded = holdings.withColumns({"origin": low, "band": F.floor(F.col("colour") / self.band_size)})
+        spread = banded.repartition(shuffle_partitions(holdings.sparkSession), "origin", "band")
+        in_order = F.sort_array(F.collect_list(F.struct("colour", "first", "count")))
+        nodes = spread.groupBy("origin", "band", "low", "high").agg(in_order.alias("ranges"))
+        wanted = self._blocks_before(middle) - self._blocks_before(low)
+        if n_colours > self.band_size:
+            nodes = nodes.join(self._shares(banded, n_colours, n_levels).hint("merge"), ["origin", "band"])
+            wanted = _total(F.filter("shares", lambda share: share.low.between(low, middle - 1))["count"])
+
+        key = F.xxhash64(F.lit(self.seed), low, high, "band", F.lit(n_colours))
+        drawn = multivariate_hypergeometric(ranges["count"], wanted, key)
+        children = F.inline(let(drawn, lambda taken: _halves(low, middle, high, ranges, taken)))
+        carried = [name for name in nodes.columns if name not in ("low", "high", "ranges")]
+        for _ in range(n_levels):
+            nodes = nodes.select(*carried, children).where(F.size(ranges) > 0)
+        return nodes.select("origin", low, high, F.inline(ranges))
+
+    def _shares(self, banded: DataFrame, n_colours: int, n_levels: int) -> DataFrame:
+        """For each ``origin`` and ``band``, its ``shares``: the ``count`` of its blocks that each node below gets."""
+        totals = banded.groupBy("low", "high", F.col("band").alias("colour")).agg(F.sum("count").alias("count"))
+        bands = totals.withColumn("first", F.lit(0).cast("bigint"))
+        below = self.descend(bands, math.ceil(n_colours / self.band_size), n_levels)
+        shares = F.collect_list(F.struct("low", "count")).alias("shares")
+        return materialize(below.groupBy("origin", F.col("colour").alias("band")).agg(shares))
+
+    def _blocks_before(self, shard: Column) -> Column:
+        each, spare = divmod(self.n_blocks, self.n_shards)
+        return shard.cast("bigint") * each + F.least(shard, F.lit(spare))
+
+
+def _halves(low: Column, middle: Column, high: Column, ranges: Column, taken: Column) -> Column:
+    """The two children of a node. The lower gets the first ``taken`` blocks of each range, the upper the rest."""
 
-    def block_range(source_no: Column, first: Column, count: Column) -> Column:
-        return F.struct(source_no.alias("source_no"), first.alias("first"), count.alias("count"))
+    def block_range(colour: Column, first: Column, count: Column) -> Column:
+        return F.struct(colour.alias("colour"), first.alias("first"), count.alias("count"))
 
     def node(start: Column, stop: Column, parts: Column) -> Column:
         filled = F.filter(parts, lambda part: part["count"] > 0)
         return F.struct(start.alias("low"), stop.alias("high"), filled.alias("ranges"))
 
-    def halves(taken: Column) -> Column:
-        lower = F.zip_with(ranges, taken, lambda part, n: block_range(part.source_no, part.first, n))
-        upper = F.zip_with(
-            ranges, taken, lambda part, n: block_range(part.source_no, part.first + n, part["count"] - n)
-        )
-        return F.array(node(low, middle, lower), node(middle, high, upper))
-
-    whole = block_range(F.col("source_no"), F.lit(0).cast("bigint"), F.col("quota"))
-    root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
-    nodes = root.withColumns({"low": F.lit(0), "high": F.lit(n_shards)})
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        wanted, key = blocks_before(middle) - blocks_before(low), F.xxhash64(F.lit(seed), low, high)
-        drawn = multivariate_hypergeometric(ranges["count"], wanted, key)
-        nodes = nodes.select(F.inline(let(drawn, halves))).where(low < high)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = materialize(nodes.repartition(shuffle_partitions(quotas.sparkSession), "low"))
-    return nodes.select(low.alias("shard"), F.inline(ranges))
+    lower = F.zip_with(ranges, taken, lambda part, n: block_range(part.colour, part.first, n))
+    upper = F.zip_with(ranges, taken, lambda part, n: block_range(part.colour, part.first + n, part["count"] - n))
+    return F.array(node(low, middle, lower), node(middle, high, upper))
+
+
+def split_quotas(
+    quotas: DataFrame, n_blocks: int, n_shards: int, seed: int, band_size: int = _SOURCES_PER_BAND
+) -> DataFrame:
+    """Divide the ``quota`` of each ``source_no``, from 0, and ``n_blocks`` in all, among shards of equal size.
+
+    The result has ``shard``, ``source_no``, and the ``first`` and ``count`` of that source's draws which it gets.
+    A node of the tree lists only the sources that it has blocks of, so no level holds more entries than blocks.
+    No row lists more than ``band_size`` sources, however many there are.
+    """
+    if band_size < 2:
+        raise ValueError("band_size must be at least 2")
+    tree, depth = _SplittingTree(n_blocks, n_shards, seed, band_size), (n_shards - 1).bit_length()
+    n_sources = (quotas.agg(F.max("source_no")).first()[0] or 0) + 1
+    root = {"low": F.lit(0), "high": F.lit(n_shards), "first": F.lit(0).cast("bigint")}
+    holdings = quotas.where(F.col("quota") > 0).select("source_no", "quota").toDF("colour", "count").withColumns(root)
+    for level in range(0, depth, _LEVELS_PER_STAGE):
+        holdings = materialize(tree.descend(holdings, n_sources, min(_LEVELS_PER_STAGE, depth - level)))
+    return holdings.select("low", "colour", "first", "count").toDF("shard", "source_no", "first", "count")
+
+
+def _size_per_weight(sources: DataFrame, share: float, max_repeats: int) -> float:
+    """What each unit of ``weight`` gets once the sources that would exceed their caps are held there.
+
+    Each pass shares the excess again, and collects at most two totals per distinct weight. It at least halves either
+    the excess or the weight that is still below its cap, so few passes are needed.
+    """
+    size, level = F.col("source_size"), 0.0
+    while True:
+        is_capped = (size * float(max_repeats) < F.col("weight") * level).alias("is_capped")
+        groups = sources.groupBy(is_capped, "weight").agg(F.count("*").alias("n"), F.sum(size).alias("size")).collect()
+        held = max_repeats * sum(group.size for group in groups if group.is_capped)
+        left_over = share * sum(group.size for group in groups) - held
+        open_weight = math.fsum(group.weight * group.n for group in groups if not group.is_capped)
+        if not open_weight or left_over / open_weight <= level:
+            return level
+        level = left_over / open_weight
 
 
 def source_targets(
@@ -132,30 +199,20 @@ def source_targets(
     """Add ``source_no`` and ``target`` to one row per ``source`` with its ``source_size``.
 
     The sources share ``share`` times their total size by weight. A target stops at ``max_repeats`` times its source's
-    size, and the excess is shared again until none is above. That ends at one level of size per weight: the highest
-    of those that result from capping the first few sources, in the order in which they reach their caps.
+    size, and the excess is shared again until none is above. The sources are never gathered in one task.
     """
     source, size, weight = F.col("source"), F.col("source_size"), F.col("weight")
-    numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
+    numbered = index_rows(sizes, [source.asc_nulls_last()], "source_no").rows
     if isinstance(weights, Mapping):
         listed = json.dumps([{"name": name, "weight": float(value)} for name, value in weights.items()])
         entries = F.inline(F.from_json(F.lit(listed), "array<struct<name string, weight double>>"))
         named = sizes.sparkSession.range(1).select(entries).hint("merge")
-        weighed = numbered.join(named, source.eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0})
+        weighed = materialize(numbered.join(named, source.eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0}))
     else:
         cycle = F.lit([float(value) for value in weights])
-        weighed = numbered.withColumn("weight", F.get(cycle, F.col("source_no") % len(weights)))
-
-    room = F.try_divide(size, weight)
-    by_room = Window.orderBy(room.asc_nulls_last(), "source_no")
-    everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    # Spark would sum a frame that reaches to the end anew for every row. In reverse order it is a running sum.
-    rest = Window.orderBy(room.desc_nulls_first(), F.desc("source_no")).rowsBetween(Window.unboundedPreceding, 0)
-    left_over = share * F.sum(size).over(everything) - max_repeats * F.zeroifnull(F.sum(size).over(earlier))
-    levels = weighed.withColumn("level", F.try_divide(left_over, F.sum(weight).over(rest)))
-    target = F.least(size * float(max_repeats), weight * F.zeroifnull(F.max("level").over(everything)))
-    return levels.select("source", "source_size", "source_no", target.alias("target"))
+        weighed = numbered.withColumn("weight", F.get(cycle, (F.col("source_no") % len(weights)).cast("int")))
+    target = F.least(size * float(max_repeats), weight * _size_per_weight(weighed, share, max_repeats))
+    return weighed.select("source", "source_size", "source_no", target.alias("target"))
 
 
 def _exact_in_json(value: Column, kind: T.DataType) -> Column:
@@ -197,7 +254,7 @@ class Mix:
     """A mix of the rows of ``docs`` in which each ``source`` has its target, as ``source_targets`` defines it.
 
     ``weights`` maps sources to weights, leaving out those it does not name; or it is a list that is dealt to the
-    sources again and again, in code point order with null last. One task holds a few numbers per source.
+    sources again and again, in code point order with null last. There may be any number of sources.
     ``size`` measures a row, by default as the words of its ``text``.
 
     Rows are taken whole, so a source misses its target by at most half a row, and none is taken over ``max_repeats``

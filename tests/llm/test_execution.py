@@ -46,6 +46,10 @@ def test_mixing_and_secrets_run_no_python(docs, stored_plans, plan_of, operator)
     assert len(plans) > 2 and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_mixing_gathers_nothing_in_one_task(docs, stored_plans, plan_of):
+    assert "SinglePartition" not in "".join([plan_of(mixed(docs)), *stored_plans])
+
+
 def test_sharding_has_one_exchange(docs, plan_of):
     assert plan_of(shuffle_into_shards(docs, 3)).count("Exchange") == 1
 

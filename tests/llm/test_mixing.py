@@ -47,16 +47,28 @@ def test_draws_from_large_urns_have_the_right_mean_and_spread(spark, good, bad,
     assert draws.std() == pytest.approx(spread, rel=0.15)
 
 
+@pytest.mark.parametrize("band_size", [2, 1024])
 @pytest.mark.parametrize("n_shards", [1, 5, 300])
-def test_the_tree_deals_every_block_once_into_equal_shards(spark, n_shards):
+def test_the_tree_deals_every_block_once_into_equal_shards(spark, n_shards, band_size):
     quotas = [700, 0, 1, 312]
     table = table_of(spark, list(enumerate(quotas)), "source_no int, quota bigint")
-    ranges = split_quotas(table, sum(quotas), n_shards, seed=0).collect()
+    ranges = split_quotas(table, sum(quotas), n_shards, seed=0, band_size=band_size).collect()
     blocks = [(shard, source, first + n) for shard, source, first, count in ranges for n in range(count)]
     assert sorted(block[1:] for block in blocks) == [(s, n) for s, quota in enumerate(quotas) for n in range(quota)]
     assert Counter(block[0] for block in blocks) == Counter(n % n_shards for n in range(sum(quotas)))
 
 
+def test_bands_of_bands_scatter_like_one_global_shuffle(spark):
+    quotas, n_shards = [600 + 40 * number for number in range(36)], 32
+    table = table_of(spark, list(enumerate(quotas)), "source_no int, quota bigint")
+    ranges = split_quotas(table, sum(quotas), n_shards, seed=0, band_size=4).toPandas()
+    for together in 1, 4:
+        counts = ranges.pivot_table("count", ranges.source_no // together, "shard", "sum", fill_value=0).to_numpy()
+        expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / sum(quotas)
+        freedom = (len(counts) - 1) * (n_shards - 1)
+        assert ((counts - expected) ** 2 / expected).sum() == pytest.approx(freedom, abs=3 * math.sqrt(2 * freedom))
+
+
 @pytest.mark.parametrize("n_colours", [0, 1, 2, 3, 8, 9])
 def test_drawing_everything_empties_an_urn_of_any_length(spark, n_colours):
     urn = list(range(n_colours))
