@@ -36,6 +36,11 @@ class KeyFilter:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the table, and those whose key is not. Neither are shuffled."""
+        marked = self.mark(rows, "_passes")
+        return marked.where("_passes").drop("_passes"), marked.where(~F.col("_passes")).drop("_passes")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row's key may be in the table. No row is shuffled."""
 
         def is_set(position: Column) -> Column:
             byte = F.conv(F.hex(F.substring("_bits", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
@@ -44,7 +49,7 @@ class KeyFilter:
         hashed = rows.withColumn("_hash", F.xxhash64(self._key))
         paged = hashed.join(F.broadcast(self._pages), self._page() == F.col("_page"), "left")
         passes = F.coalesce(reduce(and_, map(is_set, self._positions())), F.lit(False))
-        return paged.where(passes).select(rows.columns), paged.where(~passes).select(rows.columns)
+        return paged.select(*rows.columns, passes.alias(name))
 
     def _page(self) -> Column:
         return F.pmod(F.xxhash64("_hash"), F.lit(self._n_pages))

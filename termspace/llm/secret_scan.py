@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termspace.functions.arrays import let
+from termspace.llm.key_filter import KeyFilter
 from termspace.runtime.skew import salted_join
 from termspace.runtime.workspace import ROW_KEY, materialize, with_row_key
 
@@ -103,11 +104,23 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     return holdings.groupBy("hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
 
 
+def _split_by_hints(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` whose text has a hint, stored under a key; and each other one, which is read again where it lies.
+
+    A Bloom filter of the former clears nearly all of the latter, so that they are searched for hints only once.
+    """
+    text = F.coalesce("row.text", F.lit(""))
+    has_hint, text_hash = reduce(or_, (text.rlike(rule.hint) for rule in RULES)), F.xxhash64(text).alias("text_hash")
+    rows = docs.select(F.struct("*").alias("row"))
+    suspects = with_row_key(rows.where(has_hint))
+    hinted = KeyFilter(suspects.select(text_hash), "text_hash", suspects.count())
+    marked = hinted.mark(rows.select("row", text_hash), "in_doubt")
+    return suspects, marked.where(~F.col("in_doubt") | ~has_hint).select("row")
+
+
 def _scan(docs: DataFrame, owner: str, repository: str, example_owners: int) -> DataFrame:
     """Each ``row`` as a struct, and its ``secrets``."""
-    text = F.coalesce("text", F.lit(""))
-    has_hint = reduce(or_, (text.rlike(rule.hint) for rule in RULES))
-    suspects = with_row_key(docs.where(has_hint).select(F.struct("*").alias("row")))
+    suspects, clean = _split_by_hints(docs)
     candidates = materialize(_candidates(suspects, F.col("row")[owner], F.col("row")[repository]))
     counted = salted_join(candidates, _ownership(candidates), ["hash"], [ROW_KEY])
 
@@ -124,7 +137,7 @@ def _scan(docs: DataFrame, owner: str, repository: str, example_owners: int) ->
 
     nothing = F.array().cast(SECRETS)
     examined = suspects.join(findings.hint("merge"), ROW_KEY, "left").select("row", F.coalesce("secrets", nothing))
-    return docs.where(~has_hint).select(F.struct("*").alias("row"), nothing.alias("secrets")).union(examined)
+    return clean.withColumn("secrets", nothing).union(examined)
 
 
 def _masked(text: Column, secrets: Column, placeholder: str) -> Column:
