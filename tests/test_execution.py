@@ -128,6 +128,13 @@ def test_a_last_column_that_every_row_uses_joins_the_head(spark, tail_joins):
     assert tail_joins[0].count() < 900 and max(map(largest_share, tail_joins)) < 0.25
 
 
+def test_a_product_beyond_the_head_takes_one_shuffle_and_no_join(spark, cramped, plan_of):
+    rows = spark.range(900).selectExpr("array(id, 900) AS indices", "array(1.0, 1.0) AS values")
+    matrix = SparseMatrix.from_rows(rows, 901, width=2, busiest_first=True)
+    plan = plan_of(matrix.times(matrix.gaussian(2, seed=0)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
     table = spark.range(5000).selectExpr("id AS key", "-id AS value")

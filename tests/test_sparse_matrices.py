@@ -16,6 +16,7 @@ from tests.support import (
     assert_orthonormal,
     cells_of,
     dense_rows,
+    positive_r,
     settings,
     stacked,
 )
@@ -81,6 +82,24 @@ def test_rows_with_one_id_stay_separate(spark, any_room):
     assert_decomposes(counts(), stacked(svd.left_vectors(), "line"), svd.sigma, stacked(svd.right_vectors(), "col_id"))
 
 
+@pytest.mark.parametrize("longest", [35, 4096])
+@pytest.mark.parametrize("layout", ["rows", "cells"])
+def test_products_are_whole_with_and_without_long_rows(spark, cramped, monkeypatch, layout, longest):
+    monkeypatch.setattr("termspace.runtime.skew.BLOCK_FACTS", longest)
+    values, x = counts(), np.random.default_rng(1).standard_normal((90, 10))
+    if layout == "rows":
+        matrix = SparseMatrix.from_rows(to_sparse(dense_rows(spark, values)), 90, width=10, busiest_first=True)
+    else:
+        matrix = SparseMatrix.from_cells(cells_of(spark, values).where("value != 0 OR row_id = 5"), width=10)
+    x[::7] = 0
+    factor = matrix.factor_of(dense_rows(spark, x).toDF("col_id", "vec").where("col_id % 7 > 0"), 10)
+    r, back = matrix.sweep(factor)
+    assert matrix.squared_norm == np.sum(values**2)
+    assert_close(r, positive_r(values @ x))
+    assert_close(stacked(matrix.vectors_of(back), "col_id"), values.T @ values @ x)
+    assert_close(stacked(matrix.times(factor), "row_id"), values @ x)
+
+
 def test_sketches_of_two_halves_are_the_rows_of_the_whole_sketch(spark, any_room):
     def sketch(cells):
         matrix = SparseMatrix.from_cells(cells.where("value != 0"), width=5)
