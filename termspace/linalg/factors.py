@@ -1,8 +1,9 @@
 """Dense matrices with one row for each column of a sparse matrix: test matrices, term vectors and the like."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ class _PackedRows:
     frame: DataFrame
     width: int
     draw: _Draw | None = None
+    # Other rows that were joined into these whole, each with the mix that gives them back.
+    parts: WeakKeyDictionary = field(default_factory=WeakKeyDictionary)
 
     @cached_property
     def r(self) -> np.ndarray:
@@ -89,14 +92,29 @@ class Tail:
         return summarize(self.source.frame.select("vec"), (1, self.width), of_batch, leaders).matrix
 
     def beside(self, other: "Tail") -> "Tail":
-        if self.source is other.source:
-            return Tail(self.source, np.hstack([self.mix, other.mix]))
-        own = self.rows().withColumnsRenamed({"vec": "left", "blocks": "left_blocks"})
-        joined = own.join(other.rows().hint("merge"), "col_no", "full")
-        left, right = (F.lit(np.zeros(side.width).tobytes()) for side in (self, other))
+        """These columns followed by the other's. Rows that have been joined once are not joined again."""
+        for source in (self.source, other.source):
+            mixes = [side._mix_from(source) for side in (self, other)]
+            if all(mix is not None for mix in mixes):
+                return Tail(source, np.hstack(mixes))
+        (own, own_mix), (others, other_mix) = self.narrowest(), other.narrowest()
+        own = own.withColumnsRenamed({"vec": "left", "blocks": "left_blocks"})
+        joined = own.join(others.hint("merge"), "col_no", "full")
+        left, right = (F.lit(np.zeros(len(mix)).tobytes()) for mix in (own_mix, other_mix))
         vec = F.concat(F.coalesce("left", left), F.coalesce("vec", right)).alias("vec")
         both = joined.select("col_no", vec, F.coalesce("left_blocks", "blocks").alias("blocks"))
-        return Tail.of(materialize(both), self.width + other.width)
+        source = _PackedRows(materialize(both), len(own_mix) + len(other_mix))
+        picks = np.hsplit(np.eye(source.width), [len(own_mix)])
+        for side, pick in zip((self, other), picks):
+            if side.source.width <= side.width:
+                source.parts[side.source] = pick
+        return Tail(source, np.hstack([picks[0] @ own_mix, picks[1] @ other_mix]))
+
+    def _mix_from(self, source: _PackedRows) -> np.ndarray | None:
+        """The mix that makes these rows of the source's, if it holds them."""
+        if source is self.source:
+            return self.mix
+        return source.parts[self.source] @ self.mix if self.source in source.parts else None
 
 
 @dataclass(frozen=True)

@@ -135,6 +135,14 @@ def test_a_product_beyond_the_head_takes_one_shuffle_and_no_join(spark, cramped,
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_factors_that_were_added_are_not_joined_again(spark, cramped):
+    matrix = SparseMatrix.from_rows(to_sparse(dense_rows(spark, np.eye(60))), 60, width=10, busiest_first=True)
+    first, second = matrix.gaussian(10, seed=0), matrix.gaussian(10, seed=1)
+    total = first.plus(second)
+    assert second.beside(total).tail.source is total.tail.source
+    assert_close(second.inner(total), second.inner(first) + second.inner(second))
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
     table = spark.range(5000).selectExpr("id AS key", "-id AS value")
