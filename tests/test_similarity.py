@@ -84,6 +84,13 @@ def test_the_broadcast_limit_does_not_change_the_neighbours(spark):
         assert rows_of(approximate_neighbours(docs, 12, k=5, recall=0.8).drop("score")) == roomy
 
 
+def test_a_document_reports_once_per_region_however_many_cells_it_visits(spark, monkeypatch):
+    monkeypatch.setattr("termspace.operators.copies.Copies.neighbours", lambda _, matches: matches)
+    docs, n_regions = vectors(spark, unit(np.random.default_rng(0).standard_normal((512, 12)))), 4
+    reports = approximate_neighbours(docs, 12, k=5).groupBy("doc_id").count()
+    assert reports.agg(F.max("count")).first()[0] <= n_regions
+
+
 def test_fewer_documents_than_neighbours(spark):
     found = approximate_neighbours(vectors(spark, [[1, 0], [-1, 0]]), 2, k=10)
     assert rows_of(found) == [(0, 1, 1, -1), (1, 1, 0, -1)]
