@@ -53,6 +53,15 @@ def test_documents_stay_in_place_when_the_vocabulary_is_small(tables, plan_of):
         assert "Exchange" not in plan_of(frame)
 
 
+def test_no_document_vector_is_joined_when_the_model_is_large(spark, cramped, plan_of):
+    terms = spark.range(400).selectExpr("string(id) AS term", "array(double(id), 1D) AS vec")
+    docs = spark.range(401).selectExpr("id", "if(id < 400, array('1', string(id), 'unknown', '1'), NULL) AS tokens")
+    placed = LatentSpace(terms, 2).fold_in(docs)
+    assert "Join" not in plan_of(placed)
+    assert rows_of(placed) == [*((number, [number + 2, 3]) for number in range(400)), (400, [0, 0])]
+    assert rows_of(LatentSpace(terms, 2).fold_in(docs.where("id = 400"))) == [(400, [0, 0])]
+
+
 def test_old_versions_are_dropped_before_the_shuffle(tables, plan_of):
     plan = plan_of(latest_rows(tables.read("dump_lines"), ["file_name"], ["line_no"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
