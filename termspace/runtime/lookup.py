@@ -3,6 +3,7 @@
 from copy import copy
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -14,6 +15,7 @@ from termspace.runtime.batches import list_bounds, map_batches
 from termspace.runtime.limits import DOUBLE_BYTES, broadcast_limit
 from termspace.runtime.workspace import ROW_KEY, materialize, materialize_and_measure, with_row_key
 
+_RARE = "_rare"
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_SIZE = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -89,22 +91,28 @@ class Lookup:
         """Look up every element of the array ``column``. The table's keys must be unique.
 
         Each other column of the table is added to ``rows`` as an array of the same length and order, with null
-        where an element is not in the table. With a small table, nothing is shuffled.
+        where an element is not in the table. With a small table, nothing is shuffled. With a large one, only the
+        rare elements leave their row.
         """
         fields = [field for field in self.table.schema if field.name != self.key]
         names, key = [field.name for field in fields], self.key
-        if not self.is_small:
-            return self._each_by_join(rows, column, names)
-        table = self.broadcast
+        near, rows = (self, rows) if self.is_small else self._with_rare_elements(rows, column, names)
+        table, has_rare = near.broadcast, not self.is_small
 
         def look_up(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = table.value.select(names).take(pc.index_in(batch[column].flatten(), table.value[key]))
-            bounds = list_bounds(batch[column])
-            return [pa.ListArray.from_arrays(bounds, values) for values in found.columns]
-
-        arrays = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in fields]
+            picks, bounds = pc.index_in(batch[column].flatten(), table.value[key]), list_bounds(batch[column])
+            found = table.value.select(names).take(picks).columns
+            if has_rare:
+                rare, order = batch[_RARE].flatten(), np.arange(len(picks))
+                places = bounds[:-1].repeat(np.diff(list_bounds(batch[_RARE]))) + rare.field("_position").to_numpy()
+                order[places] = len(picks) + np.arange(len(rare))
+                both = ([values, rare.field(name).cast(values.type)] for name, values in zip(names, found))
+                found = [pa.concat_arrays(parts).take(order) for parts in both]
+            return [pa.ListArray.from_arrays(bounds, values) for values in found]
+
+        arrays = T.StructType([T.StructField(field.name, T.ArrayType(field.dataType)) for field in fields])
         # Each call hashes the table's keys anew, so it must be given more elements than that.
-        return map_batches(rows, look_up, T.StructType(arrays), min_bytes=min(self._limit, 4 * table.value[key].nbytes))
+        return map_batches(rows, look_up, arrays, [_RARE], min_bytes=min(self._limit, 4 * table.value[key].nbytes))
 
     def _hot_part(self, facts: DataFrame) -> tuple["Lookup", "Lookup"]:
         """The most frequent keys of the facts and this table's rows for them, both measured to be small.
@@ -119,11 +127,11 @@ class Lookup:
                 return keys, rows
             room /= 4
 
-    def _each_by_join(self, rows: DataFrame, column: str, names: list[str]) -> DataFrame:
+    def _with_rare_elements(self, rows: DataFrame, column: str, names: list[str]) -> tuple["Lookup", DataFrame]:
+        """This table's small part for the frequent elements, and the rows with what a join finds for the others."""
         keyed = with_row_key(rows)
         elements = keyed.select(ROW_KEY, F.posexplode(column).alias("_position", self.key))
-        found = self.join(elements, "left", reread=True)
-        in_order = F.sort_array(F.collect_list(F.struct("_position", *names)))
-        regrouped = found.groupBy(ROW_KEY).agg(in_order.alias("_found"))
-        arrays = {name: F.coalesce(F.col("_found")[name], F.array()) for name in names}
-        return keyed.join(regrouped.hint("merge"), ROW_KEY, "left").withColumns(arrays).drop(ROW_KEY, "_found")
+        hot_keys, hot_rows = self._hot_part(elements)
+        found = self.match(hot_keys.join(elements, "left_anti"))
+        regrouped = found.groupBy(ROW_KEY).agg(F.collect_list(F.struct("_position", *names)).alias(_RARE))
+        return hot_rows, keyed.join(regrouped.hint("merge"), ROW_KEY, "left").drop(ROW_KEY)

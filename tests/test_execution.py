@@ -85,6 +85,13 @@ def test_facts_that_meet_a_large_table_are_computed_once(spark, cramped):
     assert computed.value == 900
 
 
+def test_only_rare_elements_leave_their_row_to_meet_a_large_table(spark, cramped, plan_of):
+    rows = spark.range(900).selectExpr("id AS row", "array(1, id, -id - 1, NULL, 1) AS ids")
+    found = Lookup(spark.range(900).selectExpr("id", "string(id) AS name"), "id").each(rows, "ids")
+    assert "Union" not in plan_of(found)
+    assert rows_of(found.drop("ids")) == [(row, ["1", str(row), None, None, "1"]) for row in range(900)]
+
+
 def test_short_batches_are_gathered_for_a_costly_call(spark, cramped):
     rows = spark.range(5000, numPartitions=1)
     sized = map_batches(rows, lambda batch: [np.full(len(batch), len(batch))], "n bigint", min_bytes=8000)
