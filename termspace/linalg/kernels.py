@@ -22,7 +22,7 @@ def weighted_sums(matrix: np.ndarray, picks: np.ndarray, weights: np.ndarray, bo
 
     Segments of equal length are stacked into one batched product, in pieces that stay in the processor's cache.
     """
-    lengths = np.diff(bounds)
+    matrix, lengths = np.ascontiguousarray(matrix), np.diff(bounds)
     sums = np.zeros((len(lengths), matrix.shape[1]))
     piece = max(1, _CACHED_VALUES // max(1, matrix.shape[1]))
     by_length = np.argsort(lengths)
@@ -33,7 +33,7 @@ def weighted_sums(matrix: np.ndarray, picks: np.ndarray, weights: np.ndarray, bo
             segments = by_length[start : min(start + step, last)]
             for offset in range(0, length, piece):
                 entries = bounds[segments, None] + np.arange(offset, min(offset + piece, length))
-                sums[segments] += np.einsum("se,sew->sw", weights[entries], matrix[picks[entries]])
+                sums[segments] += np.einsum("se,sew->sw", weights[entries], matrix.take(picks[entries], axis=0))
     return sums
 
 
