@@ -1,33 +1,49 @@
 """What each choice of analysis settings would make of a dump, to decide among them before building a matrix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termspace.functions.markup import row_text
 from termspace.functions.text import stemmed_tokens
-from termspace.operators.analysis import remove_words, tokenize
-from termspace.operators.counting import term_statistics
+from termspace.operators.counting import occurrences
 from termspace.operators.records import clean_text, filter_records
+from termspace.runtime.lookup import Lookup
 
 SETTINGS = ("greedy", "spaced")
 
 
-def _texts_by_setting(lines: DataFrame) -> DataFrame:
-    """Each record's cleaned ``text`` under all ``SETTINGS``. Where there is no entity, ``spaced`` is just null."""
-    line, text = F.col("line"), F.col("text")
-    readings = F.stack(F.lit(2), F.lit(False), row_text(line), F.lit(True), row_text(line, greedy=True))
-    written = filter_records(lines).select(readings.alias("greedy", "text"))
-    variants = written.withColumn("spaced", F.explode_outer(F.when(text.contains("&"), F.lit([False, True]))))
-    return variants.withColumn("text", F.when(F.col("spaced"), clean_text(text, " ")).otherwise(clean_text(text)))
+def _tokens_by_setting(lines: DataFrame) -> DataFrame:
+    """The stems of each record's ``own`` text, and the ``further`` ones that a greedy text has after them.
+
+    No word or entity crosses the quote between the two. Where there is no entity, ``spaced`` is just null.
+    """
+
+    def stems(text: Column) -> Column:
+        return stemmed_tokens(F.when(F.col("spaced"), clean_text(text, " ")).otherwise(clean_text(text)))
+
+    line, text, whole = F.col("line"), F.col("text"), F.col("whole")
+    written = filter_records(lines).select(row_text(line).alias("text"), row_text(line, greedy=True).alias("whole"))
+    variants = written.withColumn("spaced", F.explode_outer(F.when(whole.contains("&"), F.lit([False, True]))))
+    rest = F.substr(whole, F.length(text) + 1)
+    return variants.select("spaced", stems(text).alias("own"), stems(rest).alias("further"))
 
 
 def terms_by_setting(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``greedy, spaced, term, n, df``: the ``term_statistics`` of ``analyse_dump`` under all four settings.
 
-    The lines are read once. A text without entities is stemmed and counted once for both values of ``spaced``, and
-    only its terms' totals are then copied. Repeated lines are separate documents; an empty dump gives no rows.
+    The lines are read once. A text is stemmed and counted once for both values of ``greedy`` and, if it has no
+    entities, of ``spaced``; only its terms' totals are then copied. Stop words are dropped from the totals.
+    Repeated lines are separate documents; an empty dump gives no rows.
     """
-    docs = remove_words(tokenize(_texts_by_setting(lines), stemmed_tokens), stop_words)
+    own, further = F.col("own"), F.col("further")
+    counted = {"n": own, "df": F.array_distinct(own), "more_n": further, "more_df": F.array_except(further, own)}
+    numbered = F.posexplode_outer(F.array(*counted.values())).alias("kind", "tokens")
+    terms = occurrences(_tokens_by_setting(lines).select("spaced", numbered), "spaced", "kind")
+    counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted))
+    kept = Lookup(stop_words.select("term"), "term").match(terms.groupBy("spaced", "term").agg(*counts), "left_anti")
+
     meant = F.when(F.isnull("spaced"), F.lit([False, True])).otherwise(F.array("spaced"))
-    shares = term_statistics(docs, *SETTINGS).withColumn("spaced", F.explode(meant))
-    return shares.groupBy(*SETTINGS, "term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+    shares = kept.withColumn("spaced", F.explode(meant)).withColumn("greedy", F.explode(F.lit([False, True])))
+    is_greedy = F.col("greedy").cast("int")
+    totals = (F.sum(F.col(name) + is_greedy * F.col(f"more_{name}")).alias(name) for name in ("n", "df"))
+    return shares.groupBy(*SETTINGS, "term").agg(*totals).where(F.col("n") > 0)

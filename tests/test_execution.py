@@ -16,6 +16,7 @@ from termspace.operators.cooccurrence import column_products
 from termspace.operators.counting import term_counts, term_frequency
 from termspace.operators.dictionary import count_matrix
 from termspace.operators.latent import LatentSpace
+from termspace.operators.profiles import terms_by_setting
 from termspace.operators.search import search_by_terms
 from termspace.operators.weights import TfIdf
 from termspace.plans.matrix_jobs import build_tfidf_matrix
@@ -45,6 +46,24 @@ def test_texts_are_stemmed_once_and_counted_before_the_shuffle(tables, plan_of):
     assert plan.count("lower(") == 1 and plan.count("Exchange") == 1 and "partial_count" in plan
 
 
+def test_a_text_is_stemmed_once_for_its_plain_and_its_greedy_reading(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def split(text):
+        seen.add(text.count("word"))
+        return re.findall(r"\w+", text)
+
+    monkeypatch.setattr("termspace.operators.profiles.stemmed_tokens", split)
+    lines = spark.range(1).select(F.lit('<row Id="1" Text="a word the" a="b" />').alias("line"))
+    found = terms_by_setting(lines, spark.range(1).select(F.lit("the").alias("term"))).collect()
+    assert sorted((row.greedy, *row[2:]) for row in found if row.spaced) == [
+        *((False, term, 1, 1) for term in ("a", "word")),
+        *((True, term, n, 1) for term, n in (("a", 2), ("b", 1), ("word", 1))),
+    ]
+    assert seen.value == 1
+
+
 def test_documents_stay_in_place_when_the_vocabulary_is_small(tables, plan_of):
     rows = count_matrix(tables.corpus(), tables.dictionary())
     matrix = SparseMatrix.from_rows(rows, 1000, width=8)
