@@ -5,13 +5,17 @@ rarest shared term, so their cosine is at most the length of either vector up to
 filed only under the terms at which that length reaches the threshold, which are its rarest few, and is compared only
 with others filed under the same term. Common terms count in every score but gather no crowds.
 
-In a large corpus even rare terms gather crowds. There the argument is taken one step further: unless the term alone
-reaches the threshold, a match must share a second one, so its documents are filed under pairs of terms instead.
-
-Documents first meet as short sketches: the lengths of their vectors within groups of terms. The product of two
-sketches is at least the cosine, so only the few documents for which it reaches the threshold have their vectors moved.
+A document is sent, packed, once to each term it is filed under, and a task searches the crowd under one term. So what
+moves grows with the corpus, not with the comparisons. Documents are first compared by short sketches: the lengths of
+their vectors within groups of terms. The product of two sketches is at least the cosine, so only the few pairs for
+which it reaches the threshold are scored.
+
+For a crowd too large for one task, the argument is taken one step further: unless the term alone reaches the
+threshold, a match must share a second one, so its documents are filed under pairs of terms instead. These meet in
+tiles as sketches, and only those that may match have their vectors moved.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termspace.functions.arrays import squared_length, unit_length
+from termspace.functions.arrays import squared_length
 from termspace.functions.scores import SCORE_STEPS
 from termspace.linalg.kernels import best_per_row, contenders, segment_products
 from termspace.operators.copies import MATCHES, Copies, matches_in
+from termspace.operators.packed_bags import IdfSteps, SparseRows, pack_bags, prefix_sizes
 from termspace.operators.weights import TfIdf
 from termspace.runtime.batches import list_bounds, map_batches, map_groups, pack_rows, run_bounds, to_matrix
 from termspace.runtime.lookup import Lookup
@@ -37,40 +42,139 @@ _DENSE_SHARE = 32
 _PAIRS_PER_ROW = 32
 _SKETCH_BYTES = 128
 _SKETCH_STEPS = 255
+# In a task, a document's sketch takes the memory of this many entries.
+_SKETCH_ENTRIES = 32
+# One task searches a crowd whose entries are no more than the scores of this many tiles.
+_TILES_PER_CROWD = 8
+# More than rounding can take from a product of sketches in single precision, or from a running sum of squares.
+_SLACK = 2e-5
+
+# Rows of a batch, rows that match them, and the scores.
+type _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def related_documents(corpus: TfIdf, k: int, threshold: float, block_size: int = 1024) -> DataFrame:
     """Up to ``k`` others per document with a cosine of at least ``threshold``: ``doc_id, place, other_id, score``.
 
     The documents under one heading are cut into blocks of about ``block_size``. A task scores two blocks at a time,
-    and passes on only each document's best matches.
+    holds no more entries than a few such tiles have scores, and passes on only each document's best matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     least = threshold - 0.5 / SCORE_STEPS
-    copies = Copies(_shared_weights(corpus), ["indices", "values"], k)
-
-    fetched = candidate_tiles(copies.originals, least, block_size).join(copies.originals.hint("merge"), "doc_id")
-    tiled = fetched.withColumns({name: F.slice(name, 1, F.col("length")) for name in ("indices", "values")})
-    score = partial(_score_tiles, k=k + 1, least=least)
-    between = map_groups(tiled, TILE, ["block", "doc_id"], score, MATCHES)
-    repeated = copies.originals.where(F.size("ids") > 1)
+    dictionary = corpus.dictionary(common_first=True).rows
+    idfs, copies = IdfSteps.of(dictionary), Copies(_shared_bags(corpus, dictionary), ["bag", "norm"], k)
+
+    filed = file_bags(copies.originals, idfs, least)
+    sizes = filed.groupBy("term_id").agg(F.sum(F.col("length") + _SKETCH_ENTRIES).alias("size"))
+    too_large = Lookup(sizes.where(F.col("size") > _TILES_PER_CROWD * block_size**2).select("term_id"), "term_id")
+    fitting = too_large.join(filed, "left_anti", reread=True).drop("length")
+    search = partial(_search_crowds, idfs=idfs, k=k + 1, least=least, block_size=block_size)
+    between = map_groups(fitting, ["term_id"], ["doc_id"], search, MATCHES)
+    if too_large.n_rows:
+        originals = idfs.rows(copies.originals)
+        fetched = candidate_tiles(originals, least, block_size, too_large).join(originals.hint("merge"), "doc_id")
+        tiled = fetched.withColumns({name: F.slice(name, 1, F.col("length")) for name in ("indices", "values")})
+        score = partial(_score_tiles, k=k + 1, least=least)
+        between = between.unionByName(map_groups(tiled, TILE, ["block", "doc_id"], score, MATCHES))
+    repeated = idfs.rows(copies.originals.where(F.size("ids") > 1))
     within = repeated.select("doc_id", "fingerprint", "ids", squared_length(F.col("values")).alias("score"))
     alike = within.where(F.col("score") >= least).withColumn("scores", F.array_repeat("score", F.size("ids")))
     return copies.neighbours(between.unionByName(alike.drop("score")))
 
 
-def _shared_weights(corpus: TfIdf) -> DataFrame:
-    """Unit vectors, common terms first, cut before the terms that no other document holds.
+def _shared_bags(corpus: TfIdf, dictionary: DataFrame) -> DataFrame:
+    """Packed unit vectors, common terms first, cut before the terms that no other document holds.
 
     Those terms add to no cosine, and without them a text that recurs with a unique number in it is a plain copy.
     """
-    dictionary = corpus.dictionary(common_first=True).rows
     n_shared = dictionary.where(F.col("df") > 1).count()
-    scaled = corpus.rows(dictionary).withColumn("values", F.coalesce(unit_length(F.col("values")), F.array()))
+    rows = corpus.rows(dictionary).withColumn("norm", F.sqrt(squared_length(F.col("values"))))
     shared = F.filter("indices", lambda index: index < n_shared)
-    cut = scaled.withColumn("length", F.least(F.size("values"), F.size(shared)))
-    return cut.select("doc_id", *(F.slice(name, 1, F.col("length")).alias(name) for name in ("indices", "values")))
+    sized = rows.withColumn("length", F.when(F.col("norm") > 0, F.size(shared)).otherwise(0))
+    cut = (F.slice(name, 1, F.col("length")).alias(name) for name in ("indices", "counts"))
+    return map_batches(sized.select("doc_id", "norm", *cut), pack_bags, "bag binary", drops=["indices", "counts"])
+
+
+def file_bags(originals: DataFrame, idfs: IdfSteps, least: float) -> DataFrame:
+    """Each document with every ``term_id`` it is filed under, and its ``bag`` and ``length`` up to that term."""
+
+    def cuts(batch: pa.RecordBatch) -> list[pa.Array]:
+        rows = idfs.unpack(batch)
+        squares, starts = np.concatenate([[0], np.cumsum(rows.values**2)]), rows.bounds[rows.owners()]
+        filed = np.flatnonzero(squares[1:] - squares[starts] >= least**2 - _SLACK)
+        fields = [rows.columns[filed], filed + 1 - starts[filed], prefix_sizes(batch["bag"])[filed].astype(np.int32)]
+        structs = pa.StructArray.from_arrays(fields, ["term_id", "length", "n_bytes"])
+        return [pa.ListArray.from_arrays(np.searchsorted(filed, rows.bounds), structs)]
+
+    listed = map_batches(originals, cuts, "cuts array<struct<term_id: bigint, length: bigint, n_bytes: int>>")
+    each = listed.select(*originals.columns, F.inline("cuts"))
+    return each.withColumn("bag", F.col("bag").substr(F.lit(1), F.col("n_bytes"))).drop("n_bytes")
+
+
+def _search_crowds(
+    batch: pa.RecordBatch, crowds: np.ndarray, idfs: IdfSteps, k: int, least: float, block_size: int
+) -> list[pa.RecordBatch]:
+    """Each document's ``k`` best matches in each crowd."""
+    search, found, n_new = _CrowdSearch(idfs.unpack(batch), k, least, block_size), [], 0
+    for start, end in pairwise(crowds):
+        for piece in search.matches(start, end) if end - start > 1 else ():
+            found.append(piece)
+            n_new += len(piece[0])
+            if n_new > 2 * k * len(batch):
+                found, n_new = [_best(found, k)], 0
+    return matches_in(batch, found and [_best(found, k)])
+
+
+def _best(found: list[_Found], k: int) -> _Found:
+    rows, partners, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((partners, rows))
+    best = order[best_per_row(rows[order], scores[order], k)]
+    return rows[best], partners[best], scores[best]
+
+
+class _CrowdSearch:
+    """Finds the matches within runs of a batch's rows."""
+
+    def __init__(self, rows: SparseRows, k: int, least: float, block_size: int):
+        self._rows, self._k, self._least, self._block_size = rows, k, least, block_size
+        self._lengths, self._n_cols, owners = np.diff(rows.bounds), rows.columns.max() + 1, rows.owners()
+        self._norms = np.sqrt(np.bincount(owners, rows.values**2))
+        self._cells = owners * self._n_cols + rows.columns
+
+    def matches(self, start: int, end: int) -> Iterator[_Found]:
+        """Matches that include each row's ``k`` best. Blocks go by falling norm, so that weak ones need not meet."""
+        by_norm, bar = start + np.argsort(-self._norms[start:end]), self._least - _SLACK
+        blocks = [np.sort(by_norm[at : at + self._block_size]) for at in range(0, len(by_norm), self._block_size)]
+        norms = self._norms[by_norm[:: self._block_size]]
+        sketches = [_group_lengths(self._rows.take(block)).astype(np.float32) for block in blocks]
+        for low, own in enumerate(blocks):
+            for high in range(low, np.count_nonzero(norms[low] * norms >= bar)):
+                allowed = sketches[low] @ sketches[high].T >= bar
+                rows, partners = np.divmod(np.flatnonzero(allowed), allowed.shape[1])
+                if low == high:
+                    rows, partners = rows[rows < partners], partners[rows < partners]
+                if len(rows):
+                    yield from self._scored(own[rows], blocks[high][partners], own, blocks[high])
+
+    def _scored(self, rows: np.ndarray, partners: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[_Found]:
+        """The matches among some pairs of two blocks. If they are many, it is cheaper to score the whole tile."""
+        is_shorter = self._lengths[rows] <= self._lengths[partners]
+        shorter, longer = np.where(is_shorter, rows, partners), np.where(is_shorter, partners, rows)
+        if self._lengths[shorter].sum() > self._block_size**2:
+            members, split = (low, 0) if low is high else (np.concatenate([low, high]), len(low))
+            for asking, matching, scores in _tile_matches(self._rows.take(members), split, self._k, self._least):
+                yield members[asking], members[matching], scores
+            return
+        entries = self._rows.take(shorter)
+        wanted = (longer * self._n_cols).repeat(np.diff(entries.bounds)) + entries.columns
+        places = np.searchsorted(self._cells, wanted).clip(max=len(self._cells) - 1)
+        products = entries.values * self._rows.values[places] * (self._cells[places] == wanted)
+        scores = np.add.reduceat(products, entries.bounds[:-1])
+        kept = scores >= self._least
+        if kept.any():
+            yield rows[kept], partners[kept], scores[kept]
+            yield partners[kept], rows[kept], scores[kept]
 
 
 def _entries_below(values: Column, squares: Column) -> Column:
@@ -83,28 +187,40 @@ def _entries_below(values: Column, squares: Column) -> Column:
     return F.aggregate(values, F.struct(F.lit(0.0).alias("squares"), F.lit(0).alias("n")), take)["n"]
 
 
+def _sparse_rows(batch: pa.RecordBatch) -> SparseRows:
+    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
+    return SparseRows(columns, values, list_bounds(batch["indices"]))
+
+
+def _group_lengths(rows: SparseRows) -> np.ndarray:
+    """Each vector's length within each of a few groups of terms."""
+    slots = rows.owners() * _SKETCH_BYTES + rows.columns % _SKETCH_BYTES
+    squares = np.bincount(slots, rows.values**2, (len(rows.bounds) - 1) * _SKETCH_BYTES)
+    return np.sqrt(squares).reshape(-1, _SKETCH_BYTES)
+
+
 def _sketches(batch: pa.RecordBatch) -> list[pa.Array]:
-    """Each vector's length within each of a few groups of terms, rounded up to one byte."""
-    rows = np.arange(len(batch)).repeat(np.diff(list_bounds(batch["indices"])))
-    slots = rows * _SKETCH_BYTES + batch["indices"].flatten().to_numpy() % _SKETCH_BYTES
-    squares = np.bincount(slots, batch["values"].flatten().to_numpy() ** 2, len(batch) * _SKETCH_BYTES)
-    steps = np.ceil(np.sqrt(squares).clip(max=1) * _SKETCH_STEPS)
-    return [pack_rows(steps.reshape(len(batch), -1), np.uint8)]
+    """Those lengths, rounded up to one byte."""
+    return [pack_rows(np.ceil(_group_lengths(_sparse_rows(batch)).clip(max=1) * _SKETCH_STEPS), np.uint8)]
 
 
-def file_documents(originals: DataFrame, least: float) -> DataFrame:
-    """Each ``doc_id`` and ``sketch`` with every ``heading`` it is filed under, and its ``length`` up to that term."""
+def file_documents(originals: DataFrame, least: float, terms: Lookup | None = None) -> DataFrame:
+    """Each ``doc_id`` and ``sketch`` with every ``heading`` it is filed under, and its ``length`` up to that term.
+
+    If ``terms`` are given, documents are filed only under those.
+    """
     indices, values, length, first = map(F.col, ["indices", "values", "length", "first"])
     needed = F.lit(least**2 - 1e-12)
     lengths = F.slice(F.sequence(F.lit(0), F.size(indices)), _entries_below(values, needed) + 2, F.size(indices))
     # What the term leaves to be made up by the next rarest shared one and those before it.
     lacking = needed - F.element_at(values, length) ** 2
     sketched = map_batches(originals.select("doc_id", indices, values), _sketches, "sketch binary")
-    cut = sketched.withColumn("length", F.explode(lengths)).withColumn("first", _entries_below(values, lacking))
+    cut = sketched.withColumn("length", F.explode(lengths)).withColumn("term_id", F.element_at(indices, length))
+    cut = terms.join(cut, "left_semi", reread=True) if terms else cut
+    cut = cut.withColumn("first", _entries_below(values, lacking))
     # A term that suffices alone is also its own second.
     seconds = F.slice(indices, first + 1, F.greatest(length - first - (lacking > 0).cast("int"), F.lit(0)))
-    term_id = F.element_at(indices, length)
-    by_term = materialize(cut.select("doc_id", "sketch", length, term_id.alias("term_id"), seconds.alias("seconds")))
+    by_term = materialize(cut.select("doc_id", "sketch", length, "term_id", seconds.alias("seconds")))
 
     n_pairs = F.count("*") * (F.count("*") - 1.0) / 2
     is_crowded = n_pairs > _PAIRS_PER_ROW * F.sum(F.size("seconds"))
@@ -114,9 +230,9 @@ def file_documents(originals: DataFrame, least: float) -> DataFrame:
     return filed.select("doc_id", "sketch", F.xxhash64("term_id", "second").alias("heading"), length)
 
 
-def candidate_tiles(originals: DataFrame, least: float, block_size: int) -> DataFrame:
+def candidate_tiles(originals: DataFrame, least: float, block_size: int, terms: Lookup | None = None) -> DataFrame:
     """The documents of each tile whose sketch allows a match with another in it."""
-    filed = file_documents(originals, least)
+    filed = file_documents(originals, least, terms)
     crowds = filed.groupBy("heading").count().where(F.col("count") > 1)
     sizes = Lookup(crowds.select("heading", F.ceil(F.col("count") / block_size).alias("blocks")), "heading")
     block, partners = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -143,24 +259,29 @@ def _screen_tiles(batch: pa.RecordBatch, tiles: np.ndarray, least: float) -> lis
 
 def _score_tiles(batch: pa.RecordBatch, tiles: np.ndarray, k: int, least: float) -> list[pa.RecordBatch]:
     """Each document's ``k`` best matches in each tile. A tile is one block against another, or against itself."""
-    columns, values = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-    bounds, blocks, found = list_bounds(batch["indices"]), batch["block"].to_numpy(), []
+    rows, blocks, found = _sparse_rows(batch), batch["block"].to_numpy(), []
+    for start, end in pairwise(tiles):
+        split = np.searchsorted(blocks[start:end], blocks[end - 1])
+        for asking, matching, scores in _tile_matches(rows.take(np.arange(start, end)), split, k, least):
+            found.append((start + asking, start + matching, scores))
+    return matches_in(batch, found)
 
-    def keep_best(scores: np.ndarray, first_row: int, first_column: int) -> None:
-        if scores.max() >= least:
-            rows, partners = contenders(scores, k, 2 / SCORE_STEPS, least)
-            best = best_per_row(rows, scores[rows, partners], k)
-            found.append((first_row + rows[best], first_column + partners[best], scores[rows[best], partners[best]]))
 
-    for start, end in pairwise(tiles):
-        entries, split = slice(bounds[start], bounds[end]), np.searchsorted(blocks[start:end], blocks[end - 1])
-        scores = _cosines(columns[entries], values[entries], np.diff(bounds[start : end + 1]), split)
+def _tile_matches(tile: SparseRows, split: int, k: int, least: float) -> Iterator[_Found]:
+    """Each row's ``k`` best matches on the other side of ``split``; among all others if it is 0."""
+
+    def best_of(scores: np.ndarray, first_row: int, first_column: int) -> _Found:
+        rows, partners = contenders(scores, k, 2 / SCORE_STEPS, least)
+        best = best_per_row(rows, scores[rows, partners], k)
+        return first_row + rows[best], first_column + partners[best], scores[rows[best], partners[best]]
+
+    scores = _cosines(tile.columns, tile.values, np.diff(tile.bounds), split)
+    if not split:
+        np.fill_diagonal(scores, 0)
+    if scores.max() >= least:
         if split:
-            keep_best(scores.T, start + split, start)
-        else:
-            np.fill_diagonal(scores, 0)
-        keep_best(scores, start, start + split)
-    return matches_in(batch, found)
+            yield best_of(scores.T, split, 0)
+        yield best_of(scores, 0, split)
 
 
 def _cosines(columns: np.ndarray, values: np.ndarray, lengths: np.ndarray, split: int) -> np.ndarray:

@@ -1,14 +1,17 @@
 """Related documents, neighbours, clusters and classes, where groups are crowded or degenerate."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from termspace.operators.classification import train_and_evaluate
 from termspace.operators.clustering import k_means
 from termspace.operators.neighbours import approximate_neighbours
+from termspace.operators.packed_bags import IdfSteps, pack_bags, prefix_sizes
 from termspace.operators.related import candidate_tiles, file_documents, related_documents
 from termspace.operators.weights import TfIdf
+from termspace.runtime.batches import map_groups
 from termspace.runtime.limits import BROADCAST_SETTING
 from tests.support import assert_close, dense_rows, documents, rows_of, settings, table_of
 
@@ -45,6 +48,42 @@ def test_no_related_document_is_missed_under_crowded_terms(
     assert rows_of(found) == exact_neighbours(weights, 3, threshold, first_id=1)
 
 
+def test_documents_move_no_more_often_as_their_crowds_grow(spark, monkeypatch):
+    moved = []
+
+    def counted(frame, *arguments):
+        moved[-1] += frame.count()
+        return map_groups(frame, *arguments)
+
+    monkeypatch.setattr("termspace.operators.related.map_groups", counted)
+    for n_docs in (300, 1200):
+        moved.append(0)
+        counts = np.random.default_rng(0).poisson(0.5, (n_docs, 24))
+        docs = documents(spark, [np.repeat(np.arange(24), row).astype(str).tolist() for row in counts])
+        weights = unit(counts * np.log(n_docs / np.count_nonzero(counts, axis=0)))
+        found = related_documents(TfIdf.fit(docs), 3, 0.7, block_size=64).drop("score")
+        assert rows_of(found) == exact_neighbours(weights, 3, 0.7, first_id=1)
+    assert moved[1] < 4.4 * moved[0]
+
+
+def test_near_copies_in_one_crowd_keep_their_ties_in_order(spark):
+    counts = np.random.default_rng(0).poisson(0.3, (400, 14))
+    counts[:200, 8:], counts[200:, 8:], counts[200:, 0] = 3, 0, 1
+    docs = documents(spark, [np.repeat(np.arange(14), row).astype(str).tolist() for row in counts])
+    weights = unit(counts * np.log(400 / np.count_nonzero(counts, axis=0)))
+    found = related_documents(TfIdf.fit(docs), 3, 0.7, block_size=32).drop("score")
+    assert rows_of(found) == exact_neighbours(weights, 3, 0.7, first_id=1)
+
+
+def test_bags_are_packed_without_loss():
+    rows = pa.record_batch({"indices": [[5], [], [0, 128, 1 << 40], [127]], "counts": [[1], [], [1, 70_000, 2], [128]]})
+    packed = pa.record_batch({"bag": pack_bags(rows)[0], "norm": [1.0, 0.0, 2.0, 4.0]})[1:]
+    columns, values, bounds = IdfSteps(np.array([0, 128]), np.array([1.0, 3.0])).unpack(packed)
+    assert (columns.tolist(), bounds.tolist()) == ([0, 128, 1 << 40, 127], [0, 0, 3, 4])
+    assert values.tolist() == [0.5, 105_000, 3, 32]
+    assert prefix_sizes(packed["bag"]).tolist() == [2, 7, 14, 3]
+
+
 def test_a_crowd_under_one_term_is_split_by_a_second(spark):
     rows = [(number, [number % 50, 99], [0.8, 0.6]) for number in range(1000)]
     filed = file_documents(table_of(spark, rows, "doc_id bigint, indices array<bigint>, values array<double>"), 0.7)
