@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from termspace.functions.arrays import squared_length, tally
 from termspace.functions.scores import uniform_draw
 from termspace.linalg.svd import SvdSettings
+from termspace.operators.counting import distinct_terms
 from termspace.operators.lsa import LSA_SETTINGS, LsaModel, fit_counts
 from termspace.runtime.lookup import Lookup
-from termspace.runtime.workspace import materialize_and_measure
 
 
 def _placed(model: LsaModel, docs: DataFrame) -> DataFrame:
@@ -26,17 +26,20 @@ def energy_by_rank(docs: DataFrame, settings: SvdSettings = LSA_SETTINGS, holdou
     """
     is_held_out = uniform_draw(F.col("doc_id"), settings.seed) < holdout
     fit = fit_counts(docs.where(~is_held_out).select("tokens"), settings)
-    placed = _placed(fit.model(), docs.where(is_held_out).select("tokens"))
-    placed, measured = materialize_and_measure(placed, squares=F.sum("squares"))
-
-    coordinates = placed.select(F.posexplode("vec").alias("component", "value"))
-    captured = coordinates.groupBy("component").agg(F.sum(F.col("value") ** 2).alias("captured"))
+    held_out = docs.where(is_held_out).select("tokens")
+    # Most terms are rare and in no held-out document. Their vectors would be stored and moved for nothing.
+    used = fit.dictionary.join(distinct_terms(held_out).hint("merge"), "term", "left_semi")
+    placed = _placed(LsaModel.of(fit.svd, used), held_out)
+
+    coordinates = placed.select("squares", F.posexplode("vec").alias("component", "value"))
+    totals = F.sum(F.col("value") ** 2).alias("captured"), F.sum("squares").alias("squares")
+    captured = coordinates.groupBy("component").agg(*totals)
     so_far = F.sum("captured").over(Window.orderBy("component"))
     by_component = fit.svd.singular_values().join(captured, "component", "left")
     return by_component.select(
         (F.col("component") + 1).alias("rank"),
         F.col("energy").alias("train_energy"),
-        F.try_divide(so_far, F.lit(measured["squares"] or 0.0)).alias("holdout_energy"),
+        F.try_divide(so_far, F.col("squares")).alias("holdout_energy"),
     )
 
 

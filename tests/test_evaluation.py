@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from termspace.functions.scores import uniform_draw
 from termspace.linalg.svd import SvdSettings
 from termspace.operators.evaluation import drift, energy_by_rank
-from termspace.operators.lsa import fit_counts
+from termspace.operators.lsa import LsaModel, fit_counts
 from termspace.queries import latent
 from termspace.queries.common_sql import CORPUS, DELIVERIES
 from termspace.sources.tables import Tables
@@ -23,6 +23,15 @@ def test_energy_by_rank_equals_that_of_an_exact_decomposition(spark):
     assert_close(rows_of(energy_by_rank(docs, SvdSettings(rank=5, seed=7))), np.column_stack([range(1, 6), *shares]))
 
 
+def test_only_the_vectors_of_held_out_terms_are_used_to_place_documents(spark, monkeypatch):
+    models, space = [], LsaModel.space
+    monkeypatch.setattr(LsaModel, "space", lambda model: models.append(model) or space(model))
+    docs = documents(spark, [["a", "b", f"only{number}"] for number in range(60)])
+    ((rank, _, holdout_energy),) = rows_of(energy_by_rank(docs, SvdSettings(rank=1)))
+    assert rows_of(models[0].terms.select("term")) == [("a",), ("b",)]
+    assert rank == 1 and holdout_energy == pytest.approx(2 / 3, abs=0.01)
+
+
 def test_drift_tells_familiar_text_from_new(spark):
     model = fit_counts(documents(spark, [["a", "b"], ["b", "a", "b", "a"]])).model()
     files = [("same", ["a", "b"]), ("skewed", ["a"]), ("new", ["a", "b"]), ("new", ["x", "x"]), ("empty", [])]
