@@ -169,6 +169,17 @@ def test_the_rank_grows_until_the_target_is_held(spark, any_room):
     assert_decomposes(counts(), u, svd.sigma, v)
 
 
+def test_a_guess_that_falls_just_short_costs_one_more_sweep(spark, any_room, monkeypatch):
+    widths, sweep, exact = [], SparseMatrix.sweep, exact_sigma(counts())
+    monkeypatch.setattr(SparseMatrix, "sweep", lambda self, factor: widths.append(factor.width) or sweep(self, factor))
+    target = np.mean(np.cumsum(exact**2)[7:9]) / np.sum(exact**2)
+    svd = iterative.svd_to_energy(cells_of(spark, counts()), target, SvdSettings(7, 8, power_iterations=2))
+    assert widths == [15] * 4 and svd.rank == 9
+    assert_approaches(svd.sigma, exact, each=0.9, first=0.999)
+    u, v = stacked(svd.left_vectors(), "row_id"), stacked(svd.right_vectors(), "col_id")
+    assert_decomposes(counts(), u, svd.sigma, v)
+
+
 def test_a_target_out_of_reach_is_an_error(spark):
     with pytest.raises(iterative.NotConvergedError, match="4 components"):
         iterative.svd_to_energy(cells_of(spark, counts()), 0.99, max_rank=4)
