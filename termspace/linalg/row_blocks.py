@@ -35,6 +35,7 @@ _ENTRY_BYTES = 16
 # Every task hands on totals as large as the head, so there is one per core until each would read more than this.
 _TASK_BYTES = 384 << 20
 _VALUES_AT_ONCE = 1 << 19
+_UNPACKED_AT_ONCE = 1 << 16
 # Rows that are kept together for a column they share hold at most about one in this many of the entries.
 _LARGEST_SHARE = 256
 _BLOCK, _COL_NO, _COL_ID, _VEC = "_block", "_col_no", "_col_id", "_vec"
@@ -72,11 +73,24 @@ def _runs(batches: Iterable[pa.RecordBatch], n_cols: int) -> Iterator[tuple[int,
 
 
 def _sum_batches(columns: np.ndarray, sums: np.ndarray, block: int = NO_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Each batch is a copy. As a view, the last one sent would keep all sums alive while the next block is worked."""
     step = max(1, _VALUES_AT_ONCE // sums.shape[1])
     for start in range(0, len(columns), step):
         part = slice(start, start + step)
         blocks = np.full(len(columns[part]), block, np.int32)
-        yield pa.record_batch({"col_no": columns[part], "vec": pack_rows(sums[part]), "blocks": blocks})
+        yield pa.record_batch({"col_no": columns[part], "vec": pack_rows(sums[part].copy()), "blocks": blocks})
+
+
+def _received(
+    runs: Iterable[pa.RecordBatch], unpack: Callable[[pa.RecordBatch], np.ndarray], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's columns and vectors. They are unpacked a few at a time and appended in place, so are held once."""
+    columns, vectors, step = bytearray(), bytearray(), max(1, _UNPACKED_AT_ONCE // width)
+    for run in runs:
+        columns += run[_COL_NO].to_numpy().astype(np.int64).tobytes()
+        for start in range(0, len(run), step):
+            vectors += unpack(run[start : start + step]).tobytes()
+    return np.frombuffer(columns, np.int64), np.frombuffer(vectors).reshape(-1, width)
 
 
 @dataclass(frozen=True)
@@ -117,6 +131,7 @@ class RowBlocks:
                 for rows in batches:
                     columns = [*rows.select(names).columns, to_vectors(block.products(rows))]
                     yield pa.record_batch(columns, [*names, "vec"])
+                del block
 
         schema = StructType(kept.toNullable().fields + StructType.fromDDL("vec array<double>").fields)
         return self._meet(head, tail, shares, of_task, schema)
@@ -195,18 +210,14 @@ class RowBlocks:
                 return to_matrix(run[_VEC], len(mix)) @ mix
             return standard_normal(run[_COL_ID].to_numpy(), len(mix), seed) @ mix
 
-        def received(runs: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            parts = [(run[_COL_NO].to_numpy().copy(), unpack(run)) for run in runs]
-            return map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros((0, width))), *parts))
-
         def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Block, Iterator[pa.RecordBatch]]]:
             for number, of_block in groupby(_runs(batches, n_cols), itemgetter(0)):
-                columns, vectors = received([])
+                columns, vectors = _received([], unpack, width)
                 for are_rows, runs in groupby(of_block, itemgetter(1)):
                     if are_rows:
                         yield _Block(number, n_cols, head.value, columns, vectors), map(itemgetter(2), runs)
                     else:
-                        columns, vectors = received(map(itemgetter(2), runs))
+                        columns, vectors = _received(map(itemgetter(2), runs), unpack, width)
 
         dealt = together.repartitionById(self.n_tasks, F.col(_BLOCK) % self.n_tasks)
         ordered = dealt.sortWithinPartitions(_BLOCK, F.asc_nulls_last(_COL_NO))
